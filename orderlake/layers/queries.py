@@ -5,6 +5,7 @@ Nothing is stored. The tables that the steps add up to are in :mod:`orderlake.pl
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.functions.aggregates import money_sum
 from orderlake.layers import gold, kpis, silver, views
 from orderlake.layers.mode import Mode
 from orderlake.operators import totals
@@ -67,7 +68,7 @@ def with_item_count_literal(spark: SparkSession, folder: str) -> DataFrame:
 def with_grand_total(spark: SparkSession, folder: str) -> DataFrame:
     """Literal-mode lines, each with the sum of ``total_amount`` over all of them."""
     lines = _lines(spark, folder, Mode.LITERAL)
-    return totals.with_grand_total(lines, "total_amount", "total_sales")
+    return totals.with_grand_total(lines, money_sum(), "total_sales")
 
 
 def order_rollup(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,7 +77,7 @@ def to_lines(
 def with_item_count(lines: DataFrame, mode: Mode = Mode.DOCUMENTED) -> DataFrame:
     """Add ``item_count``: the quantity of the line's order, or of the whole table if literal."""
     if Mode(mode) is Mode.LITERAL:
-        return with_grand_total(lines, "quantity", "item_count")
+        return with_grand_total(lines, F.sum("quantity"), "item_count")
     hot = find_hot_keys(lines, ORDER_FIELDS)
     if not hot:
         return _count_ordinary_orders(lines)

@@ -25,10 +25,10 @@ def distinct_lines(order_docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     return silver.to_lines(silver.clean_order_fields(order_docs), keep=keep).distinct()
 
 
-def current_orders(order_docs: DataFrame, with_items: bool = False) -> DataFrame:
+def current_orders(order_docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The last stored document of each ``order_id``, with its ``oid`` and a ``document_count``."""
     cleaned = silver.clean_order_fields(with_oid(order_docs)).where(F.col("order_id").isNotNull())
-    versions = cleaned.select(*ORDER_FIELDS, "oid", *(["items"] if with_items else []))
+    versions = cleaned.select(*ORDER_FIELDS, "oid", *keep)
     return last_per_key(versions, "order_id", ["oid"], document_count=F.count("*"))
 
 

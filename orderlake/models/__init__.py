@@ -1 +1 @@
-"""Models learned from orders and customers."""
+"""Models learned from orders and customers, with Spark's own machine learning library."""

@@ -1 +1,78 @@
-"""Ready-made models on a shop folder."""
+"""Ready-made models on a shop folder.
+
+The predictive ones are backtests: they learn from the time before a cutoff and return their
+predictions for the time after it, beside what really happened.
+"""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderlake.analytics.customers import rfm_values
+from orderlake.functions.derived import CANCELLED, days_to_ship, has_status
+from orderlake.layers import views
+from orderlake.models import buyers, forecast, matching, recommend
+from orderlake.models.orders import CancellationModel, ShippingModel, order_facts
+from orderlake.sources.scratch import materialize, new_folder
+from orderlake.sources.shop import SNAPSHOT_DATE, Shop
+
+LAST_HALF_YEAR = date(2024, 7, 1)
+LAST_QUARTER = date(2024, 10, 1)
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn five segments of buyers from recency, frequency and spending."""
+    orders = views.distinct_orders(Shop(spark, folder).order_docs)
+    return buyers.with_segments(rfm_values(orders, SNAPSHOT_DATE))
+
+
+def predict_shipping_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict how many days each order of the last half year took to ship."""
+    shop = Shop(spark, folder)
+    shipped = order_facts(shop.order_docs, shop.customer_docs).where(days_to_ship() >= 0)
+    model = ShippingModel.fit(shipped.where(F.col("shipping_date") < LAST_HALF_YEAR))
+    model.save(new_folder(spark, "shipping-model"))
+    predicted = model.predict(shipped.where(F.col("order_date") >= LAST_HALF_YEAR))
+    return predicted.select("order_id", days_to_ship().alias("actual_days"), "predicted_days")
+
+
+def predict_cancellation(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each order of the last half year for its risk of being cancelled."""
+    shop = Shop(spark, folder)
+    orders = order_facts(shop.order_docs, shop.customer_docs)
+    model = CancellationModel.fit(orders.where(F.col("order_date") < LAST_HALF_YEAR))
+    model.save(new_folder(spark, "cancellation-model"))
+    scored = model.predict(orders.where(F.col("order_date") >= LAST_HALF_YEAR))
+    return scored.select("order_id", has_status([CANCELLED]).alias("cancelled"), "risk")
+
+
+def predict_repeat_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict which earlier buyers ordered again in the last half year."""
+    orders = views.distinct_orders(Shop(spark, folder).order_docs)
+    visits = materialize(orders.select("customer_id", "order_date"))
+    days = (SNAPSHOT_DATE - LAST_HALF_YEAR).days
+    model = buyers.RepeatPurchaseModel.fit(visits, LAST_HALF_YEAR, days)
+    model.save(new_folder(spark, "repeat-purchase-model"))
+    scored = model.predict(buyers.buyer_history(visits, LAST_HALF_YEAR, days))
+    return scored.select("customer_id", "prior_orders", "ordered_again", "probability")
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Recommend ten new products to everyone who had bought before the last half year."""
+    purchases = recommend.purchases(Shop(spark, folder).order_docs)
+    known = materialize(purchases.where(F.col("first_bought") < LAST_HALF_YEAR))
+    return recommend.recommend(known, recommend.taste_clusters(known))
+
+
+def forecast_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast the last quarter's daily order volume per region."""
+    shop = Shop(spark, folder)
+    placed = views.with_customer_region(shop.order_docs, shop.customer_docs, shop.state_regions)
+    orders = views.distinct_orders(placed, keep=["region"])
+    return forecast.forecast_orders(orders, LAST_QUARTER, SNAPSHOT_DATE - timedelta(1))
+
+
+def match_similar_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Link the customer ids that are probably one person, going by name and street."""
+    return matching.match_customers(Shop(spark, folder).customer_docs)

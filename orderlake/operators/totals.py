@@ -6,13 +6,13 @@ every task, with no join and no window over the whole table.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_grand_total(frame: DataFrame, column: str, name: str) -> DataFrame:
-    """Add the sum of ``column`` over the whole frame to every row."""
-    return frame.withColumn(name, frame.agg(F.sum(column)).scalar())
+def with_grand_total(frame: DataFrame, total: Column, name: str) -> DataFrame:
+    """Add ``total``, an aggregate over the whole frame, to every row."""
+    return frame.withColumn(name, frame.agg(total).scalar())
 
 
 def attach_kpis(kpis: DataFrame, breakdown: DataFrame) -> DataFrame:

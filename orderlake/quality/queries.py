@@ -60,7 +60,7 @@ def conflicting_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def suspected_double_orders(spark: SparkSession, folder: str) -> DataFrame:
     """List the orders that were submitted again under another order number."""
-    orders = views.current_orders(Shop(spark, folder).order_docs, with_items=True)
+    orders = views.current_orders(Shop(spark, folder).order_docs, keep=["items"])
     return duplicates.double_orders(orders)
 
 
