@@ -1,8 +1,10 @@
 """Products that are bought together.
 
 Sets grow one product at a time, as in FP-growth, but breadth first and in DataFrames, which
-spill to disk where a tree in one task's memory cannot. A set is only ever extended by products
-that are frequent with its prefix, and baskets that have the same products left are merged.
+spill to disk where a tree in one task's memory cannot. The unit of work is a stem: a ``chosen``
+set, the ``rest`` of a basket that could extend it, and the number of ``baskets`` that agree on
+both. Rare products never enter a stem, equal stems are merged, and extensions are counted inside
+each task before anything is shuffled.
 """
 
 import math
@@ -10,16 +12,13 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.aggregates import ratio
+from orderlake.functions.aggregates import or_zero, ratio
 from orderlake.operators.skew import salted_join
 from orderlake.sources.scratch import materialize
 
-# A basket with more frequent products than this is oversize, and its work is shared among tasks.
-TILE_PRODUCTS = 256
-
 
 @dataclass(frozen=True)
 class Baskets:
@@ -31,8 +30,8 @@ class Baskets:
     @classmethod
     def of_orders(cls, order_docs: DataFrame) -> "Baskets":
         """A basket holds the products of all documents that share an order number."""
-        items = order_docs.select("order_id", F.explode("items.product_id")).toDF("basket", "product")
-        members = materialize(items.dropna().distinct())
+        items = order_docs.select("order_id", F.explode("items.product_id"))
+        members = materialize(items.toDF("basket", "product").dropna().distinct())
         return cls(members, members.select("basket").distinct().count())
 
     def frequent_products(self, min_baskets: int) -> DataFrame:
@@ -46,18 +45,20 @@ class Baskets:
 
 
 def frequent_sets(baskets: Baskets, min_baskets: int = 5, min_support: float = 0.001) -> DataFrame:
-    """All sets of products, of any size, that enough baskets contain."""
+    """All sets of products, of any size, that enough baskets contain.
+
+    At most (mean basket size / ``min_support``) products are frequent, which bounds every stem.
+    """
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * baskets.count))
     products = baskets.frequent_products(needed)
     found = [products.select(F.array("product").alias("chosen"), "baskets")]
-    nothing = F.array().cast("array<string>")
-    stems = _stems(_merged_baskets(baskets.only(products)).withColumn("chosen", nothing))
+    stems = _first_stems(_product_lists(baskets.only(products), "basket"))
     while True:
-        grown = materialize(_count_extensions(stems).where(F.col("baskets") >= needed))
+        grown = materialize(_count(_extensions(stems)).where(F.col("baskets") >= needed))
         if grown.isEmpty():
             break
         found.append(grown.select(F.array_append("chosen", F.col("product")), "baskets"))
-        stems = _stems(_narrowed(stems, grown))
+        stems = _next_stems(_narrowed(stems, grown))
     return reduce(DataFrame.union, found).select(
         F.array_join("chosen", ",").alias("products"),
         F.size("chosen").alias("set_size"),
@@ -66,35 +67,40 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 5, min_support: float = 0
     )
 
 
-def pair_affinity(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
+def pair_affinity(baskets: Baskets, min_baskets: int = 3, tile_size: int = 512) -> DataFrame:
     """The pairs of products that share enough baskets, with their confidence and lift.
 
-    Such a pair also lies in a basket outside any ``min_baskets - 1`` given ones. That many of the
-    largest oversize baskets are therefore never expanded: they only add to the count of pairs
-    that other baskets propose.
+    Such a pair also lies in a basket outside any ``min_baskets - 1`` given ones. So that many of
+    the baskets above ``tile_size``, the largest, are never expanded: they only add to the count
+    of pairs that other baskets propose. Any further ones are cut into tiles for many tasks.
     """
     products = baskets.frequent_products(min_baskets)
     members = baskets.only(products)
-    sizes = members.groupBy("basket").count().where(F.col("count") > TILE_PRODUCTS)
-    largest = sizes.orderBy(F.desc("count"), "basket").limit(min_baskets - 1)
-    held_back = [row.basket for row in largest.collect()]
+    tiles = F.ceil(F.count("*") / tile_size).alias("tiles")
+    oversize = materialize(members.groupBy("basket").agg(tiles).where(F.col("tiles") > 1))
+    largest = oversize.orderBy(F.desc("tiles"), "basket").limit(min_baskets).collect()
+    held_back = [row.basket for row in largest[: min_baskets - 1]]
     is_held = F.col("basket").isin(held_back)
 
-    nothing = F.array().cast("array<string>")
-    stems = _stems(_merged_baskets(members.where(~is_held)).withColumn("chosen", nothing))
-    proposed = _count_extensions(stems).where(F.col("baskets") + len(held_back) >= min_baskets)
-    pairs = proposed.select(F.col("chosen")[0], "product", "baskets")
-    pairs = materialize(pairs.toDF("product_a", "product_b", "pair_baskets"))
+    if len(largest) > len(held_back):
+        extensions = _tiled_extensions(members.where(~is_held), oversize)
+    else:
+        extensions = _extensions(_first_stems(_product_lists(members.where(~is_held), "basket")))
+    proposed = _count(extensions).where(F.col("baskets") + len(held_back) >= min_baskets)
+    pairs = materialize(proposed.select(F.col("chosen")[0], "product", "baskets"))
 
     holdings = members.where(is_held).groupBy("product").agg(F.collect_set("basket"))
-    facts = materialize(products.join(holdings, "product", "left"))
+    per_product = materialize(products.join(holdings, "product", "left"))
+    scored = _score(pairs.toDF("product_a", "product_b", "proposals"), per_product, baskets.count)
+    return scored.where(F.col("pair_baskets") >= min_baskets)
+
+
+def _score(pairs: DataFrame, per_product: DataFrame, all_baskets: int) -> DataFrame:
     for side in "ab":
-        named = facts.toDF(f"product_{side}", f"baskets_{side}", f"held_{side}")
+        named = per_product.toDF(f"product_{side}", f"baskets_{side}", f"held_{side}")
         pairs = salted_join(pairs, named, [f"product_{side}"])
-    held_together = F.coalesce(F.array_size(F.array_intersect("held_a", "held_b")), F.lit(0))
-    both = F.col("pair_baskets") + held_together
-    expected = F.col("baskets_a").cast("double") * F.col("baskets_b") / max(baskets.count, 1)
-    return pairs.where(both >= min_baskets).select(
+    both = F.col("proposals") + or_zero(F.array_size(F.array_intersect("held_a", "held_b")))
+    return pairs.select(
         "product_a",
         "product_b",
         both.alias("pair_baskets"),
@@ -102,35 +108,65 @@ def pair_affinity(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
         "baskets_b",
         ratio(both, "baskets_a").alias("confidence_ab"),
         ratio(both, "baskets_b").alias("confidence_ba"),
-        ratio(both, expected).alias("lift"),
+        (ratio(both, "baskets_a") * ratio(F.lit(all_baskets), "baskets_b")).alias("lift"),
     )
 
 
-def _merged_baskets(members: DataFrame) -> DataFrame:
-    """Each distinct sorted list of products, as ``rest``, with the ``baskets`` that hold it."""
-    lists = members.groupBy("basket").agg(F.sort_array(F.collect_list("product")).alias("rest"))
-    return materialize(lists.where(F.size("rest") > 1).groupBy("rest").agg(F.count("*").alias("baskets")))
+def _tiled_extensions(members: DataFrame, oversize: DataFrame) -> DataFrame:
+    """The two-product extensions within each tile of a basket and between any two of its tiles."""
+    sized = salted_join(members, oversize, ["basket"], "left").fillna(1, "tiles")
+    tiled = sized.withColumn("tile", F.pmod(F.hash("product"), F.col("tiles")))
+    lists = materialize(_product_lists(tiled, "basket", "tiles", "tile"))
+    earlier = lists.where(F.col("tile") < F.col("tiles") - 1).select(
+        "basket",
+        F.col("rest").alias("others"),
+        F.explode(F.sequence(F.col("tile") + 1, F.col("tiles") - 1)).alias("tile"),
+    )
+    # These rows are small but costly, so adaptive execution must not merge their partitions.
+    tasks = 4 * members.sparkSession.sparkContext.defaultParallelism
+    met = earlier.join(lists, ["basket", "tile"]).repartition(tasks, "basket", "tile", "others")
+    between = (
+        met.select(F.explode("others").alias("one"), "rest")
+        .select("one", F.explode("rest").alias("other"))
+        .select(F.array(F.least("one", "other")), F.greatest("one", "other"), F.lit(1))
+    )
+    return _extensions(_first_stems(lists)).union(between)
 
 
-def _stems(lists: DataFrame) -> DataFrame:
+def _product_lists(members: DataFrame, *keys: str) -> DataFrame:
+    return members.groupBy(*keys).agg(F.sort_array(F.collect_list("product")).alias("rest"))
+
+
+def _first_stems(lists: DataFrame) -> DataFrame:
+    nothing = F.array().cast("array<string>")
+    return _next_stems(lists.select(nothing.alias("chosen"), "rest", F.lit(1).alias("baskets")))
+
+
+def _next_stems(stems: DataFrame) -> DataFrame:
     """Move each product of ``rest`` to ``chosen`` in turn, keeping the products after it."""
-    picked = lists.select("*", F.posexplode(F.slice("rest", 1, F.size("rest") - 1)))
-    return picked.select(
-        F.array_append("chosen", F.col("col")).alias("chosen"),
-        F.slice("rest", F.col("pos") + 2, F.size("rest")).alias("rest"),
+    growable = stems.where(F.size("rest") > 1).groupBy("chosen", "rest")
+    merged = materialize(growable.agg(F.sum("baskets").alias("baskets")))
+    picks = F.posexplode(F.slice("rest", 1, F.size("rest") - 1)).alias("index", "product")
+    return merged.select("*", picks).select(
+        F.array_append("chosen", F.col("product")).alias("chosen"),
+        F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
         "baskets",
     )
 
 
-def _count_extensions(stems: DataFrame) -> DataFrame:
-    extended = stems.select("chosen", F.explode("rest").alias("product"), "baskets")
-    return extended.groupBy("chosen", "product").agg(F.sum("baskets").alias("baskets"))
+def _extensions(stems: DataFrame) -> DataFrame:
+    return stems.select("chosen", F.explode("rest").alias("product"), "baskets")
+
+
+def _count(extensions: DataFrame) -> DataFrame:
+    return extensions.groupBy("chosen", "product").agg(F.sum("baskets").alias("baskets"))
 
 
 def _narrowed(stems: DataFrame, grown: DataFrame) -> DataFrame:
     """Keep in each stem only the products that proved frequent with its chosen set."""
     allowed = grown.groupBy("chosen").agg(F.collect_list("product").alias("allowed"))
-    joined = stems.join(materialize(allowed.where(F.size("allowed") > 1)), "chosen")
-    kept = joined.select("chosen", F.array_intersect("rest", "allowed").alias("rest"), "baskets")
-    merged = kept.where(F.size("rest") > 1).groupBy("chosen", "rest")
-    return materialize(merged.agg(F.sum("baskets").alias("baskets")))
+    joined = salted_join(
+        stems.where(F.size("rest") > 1), allowed.where(F.size("allowed") > 1), ["chosen"]
+    )
+    kept = F.filter("rest", lambda product: F.array_contains("allowed", product))
+    return joined.select("chosen", kept.alias("rest"), "baskets")

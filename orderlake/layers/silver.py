@@ -37,9 +37,9 @@ def normalize_money(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.withColumns({name: to_cents(name) for name in columns})
 
 
-def fill_numeric_nulls(frame: DataFrame) -> DataFrame:
-    """Replace null and NaN by 0 in every top-level numeric column. Text and dates stay null."""
-    return frame.fillna(0)
+def fill_numeric_nulls(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Replace null and NaN by 0 in the given numeric columns, or in all. Other nulls stay."""
+    return frame.fillna(0, columns and list(columns))
 
 
 def dedupe_rows(frame: DataFrame) -> DataFrame:
@@ -71,7 +71,8 @@ def to_lines(
 ) -> DataFrame:
     """Clean lines, repeats included, of documents that passed :func:`clean_order_fields`."""
     lines = project_order_lines(explode_items(cleaned, mode), keep)
-    return fill_numeric_nulls(normalize_money(lines, ["unit_price"]))
+    # Leaving the order's own columns untouched lets Spark keep a partitioning by them.
+    return fill_numeric_nulls(normalize_money(lines, ["unit_price"]), ["quantity", "unit_price"])
 
 
 def with_item_count(lines: DataFrame, mode: Mode = Mode.DOCUMENTED) -> DataFrame:
@@ -79,14 +80,18 @@ def with_item_count(lines: DataFrame, mode: Mode = Mode.DOCUMENTED) -> DataFrame
     if Mode(mode) is Mode.LITERAL:
         return with_grand_total(lines, F.sum("quantity"), "item_count")
     hot = find_hot_keys(lines, ORDER_FIELDS)
-    if not hot:
-        return _count_ordinary_orders(lines)
-    ordinary = _count_ordinary_orders(lines.where(~hot.holds_row))
-    return ordinary.unionByName(_count_hot_orders(lines.where(hot.holds_row)))
+    counted = _count_gathered_orders(_gather_orders(lines.where(~hot.holds_row)))
+    return counted.unionByName(_count_hot_orders(lines.where(hot.holds_row))) if hot else counted
+
+
+def _gather_orders(cleaned: DataFrame) -> DataFrame:
+    """Bring each order's rows to one task, by a hash that is also quicker to sort on than text."""
+    return cleaned.withColumn("_order", F.xxhash64(*ORDER_FIELDS)).repartition("_order")
 
 
-def _count_ordinary_orders(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("item_count", F.sum("quantity").over(Window.partitionBy(*ORDER_FIELDS)))
+def _count_gathered_orders(lines: DataFrame) -> DataFrame:
+    order = Window.partitionBy("_order", *ORDER_FIELDS)
+    return lines.withColumn("item_count", F.sum("quantity").over(order)).drop("_order")
 
 
 def _count_hot_orders(lines: DataFrame) -> DataFrame:
@@ -105,9 +110,9 @@ def silver_orders(bronze: DataFrame, mode: Mode = Mode.DOCUMENTED) -> DataFrame:
     if Mode(mode) is Mode.LITERAL:
         return dedupe_rows(with_item_count(to_lines(cleaned, mode), mode))
     hot = find_hot_keys(cleaned, ORDER_FIELDS)
-    ordinary = cleaned.where(~hot.holds_row) if hot else cleaned
     # One shuffle of the compact documents serves both the de-duplication and the count.
-    lines = _count_ordinary_orders(dedupe_rows(to_lines(ordinary.repartition(*ORDER_FIELDS))))
+    gathered = _gather_orders(cleaned.where(~hot.holds_row))
+    lines = _count_gathered_orders(dedupe_rows(to_lines(gathered, keep=["_order"])))
     if not hot:
         return lines
     return lines.unionByName(_count_hot_orders(dedupe_rows(to_lines(cleaned.where(hot.holds_row)))))

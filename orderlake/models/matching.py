@@ -4,11 +4,12 @@ No pairs of records are compared. Each record yields signatures, such as its fir
 near spelling of its last name, and the ids with the same signature form a group. A model learns
 how often such a group is one person, from the kind of signature and how common its parts are.
 
-Shared emails supply the examples. They mark only some of the true duplicates, so the model is
-scaled by how many they mark under the strictest rule (Elkan and Noto, "Learning classifiers from
-only positive and unlabeled data", KDD 2008).
+Shared emails supply the examples. They confirm only some of the true duplicates, so the model is
+corrected by how many they confirm under the strictest rule (Elkan and Noto, "Learning classifiers
+from only positive and unlabeled data", KDD 2008).
 """
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,20 +23,28 @@ from orderlake.operators.skew import find_hot_keys, salted_join
 from orderlake.quality.identities import email_key
 from orderlake.sources.scratch import materialize
 
-STRICTEST_RULE = "same name and street"
+_FIELDS = {"first": "first_name", "last": "last_name", "street": "address.street"}
 
-# Each rule's fields that must be equal, and the field that may be misspelled.
-RULES = {
-    STRICTEST_RULE: (("first", "last", "street"), None),
-    "similar last name, same first name and street": (("first", "street"), "last"),
-    "same first name and street": (("first", "street"), None),
-    "same last name and street": (("last", "street"), None),
-    "same name": (("first", "last"), None),
-    "similar last name, same first name": (("first",), "last"),
-    "similar first name, same last name": (("last",), "first"),
-}
 
-_FIELDS = {"first": "first_name", "last": "last_name", "street": "address.street"}
+@dataclass(frozen=True)
+class Rule:
+    """Records match under a rule if the ``equal`` fields are, and ``similar`` nearly is."""
+
+    evidence: str
+    equal: tuple[str, ...]
+    similar: str | None = None
+
+
+STRICTEST = Rule("same name and street", ("first", "last", "street"))
+RULES = (
+    STRICTEST,
+    Rule("same first name and street, similar last name", ("first", "street"), similar="last"),
+    Rule("same first name and street", ("first", "street")),
+    Rule("same last name and street", ("last", "street")),
+    Rule("same name", ("first", "last")),
+    Rule("same first name, similar last name", ("first",), similar="last"),
+    Rule("same last name, similar first name", ("last",), similar="first"),
+)
 
 
 def match_customers(customer_docs: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -43,88 +52,93 @@ def match_customers(customer_docs: DataFrame, threshold: float = 0.5) -> DataFra
 
     Each has its best ``evidence`` and ``probability``, and the ``person_id`` its chain leads to.
     """
-    signatures = materialize(_signatures(_records(customer_docs)))
+    records = _records(customer_docs)
+    signatures = reduce(DataFrame.union, (_signatures(records, rule) for rule in RULES))
+    signatures = materialize(signatures)
     groups = _with_probability(materialize(_groups(signatures)))
-    likely = groups.where(F.col("probability") >= threshold).select("signature", "hub", "probability")
+    likely = groups.where(F.col("probability") >= threshold)
     links = materialize(
-        salted_join(signatures, likely, ["signature"])
+        salted_join(signatures, likely.select("signature", "hub", "probability"), ["signature"])
         .where(F.col("id") != F.col("hub"))
         .groupBy("id", "hub")
-        .agg(F.max(F.struct("probability", "rule")).alias("best"))
+        .agg(F.max("probability").alias("probability"), F.min("rule").alias("rule"))
     )
-    people = connected_components(links.select("id").distinct(), links.select("id", "hub").toDF("src", "dst"))
+    edges = links.select("id", "hub").toDF("src", "dst")
+    people = connected_components(links.select("id").distinct(), edges)
     return links.join(people, "id").select(
         F.col("id").alias("customer_id"),
         F.col("hub").alias("matched_customer_id"),
-        F.col("best.rule").alias("evidence"),
-        "best.probability",
+        F.get(F.lit([rule.evidence for rule in RULES]), "rule").alias("evidence"),
+        "probability",
         F.col("component").alias("person_id"),
     )
 
 
 def _records(customer_docs: DataFrame) -> DataFrame:
     """The folded fields of each distinct record, with the log of how many records share each."""
-    folded = (fold(source).alias(name) for name, source in _FIELDS.items())
-    known = customer_docs.where(F.col("customer_id").isNotNull())
-    distinct = known.select(F.col("customer_id").alias("id"), email_key().alias("email"), *folded).distinct()
-    records = counted = materialize(distinct)
+    folded = customer_docs.where(F.col("customer_id").isNotNull()).select(
+        F.col("customer_id").alias("id"),
+        email_key().alias("email"),
+        *(fold(source).alias(name) for name, source in _FIELDS.items()),
+    )
+    records = counted = materialize(folded.distinct())
     for name in _FIELDS:
-        commonness = records.groupBy(name).agg(F.log(F.count("*")).alias(f"{name}_commonness"))
-        counted = salted_join(counted, commonness, [name], "left", hot=find_hot_keys(records, [name]))
+        shared = records.groupBy(name).agg(F.log(F.count("*")).alias(f"{name}_commonness"))
+        counted = salted_join(counted, shared, [name], "left", hot=find_hot_keys(records, [name]))
     return materialize(counted)
 
 
-def _signatures(records: DataFrame) -> DataFrame:
-    def under(rule: str) -> DataFrame:
-        equal, similar = RULES[rule]
-        used = [*equal, similar] if similar else list(equal)
-        spellings = near_spellings(F.col(similar)) if similar else F.array(F.lit(0))
-        return (
-            records.dropna(subset=used)
-            .withColumn("spelling", F.explode(spellings))
-            .select(
-                F.unhex(F.md5(F.concat_ws("|", F.lit(rule), *equal, "spelling"))).alias("signature"),
-                F.lit(rule).alias("rule"),
-                "id",
-                "email",
-                sum(F.col(f"{name}_commonness") for name in used).alias("commonness"),
-            )
-        )
-
-    return reduce(DataFrame.unionByName, map(under, RULES))
+def _signatures(records: DataFrame, rule: Rule) -> DataFrame:
+    used = [*rule.equal, rule.similar] if rule.similar else list(rule.equal)
+    spellings = near_spellings(F.col(rule.similar)) if rule.similar else F.array(F.lit(0))
+    spelled = records.dropna(subset=used).withColumn("spelling", F.explode(spellings))
+    number = F.lit(RULES.index(rule))
+    others = [name for name in _FIELDS if name not in rule.equal] or ["id"]
+    return spelled.select(
+        F.xxhash64(number, *rule.equal, "spelling").alias("signature"),
+        number.alias("rule"),
+        "id",
+        "email",
+        sum(F.col(f"{name}_commonness") for name in used).alias("commonness"),
+        F.xxhash64(*others).alias("others"),
+    )
 
 
 def _groups(signatures: DataFrame) -> DataFrame:
-    """Signatures that several ids share, and the share of their pairs that an email confirms."""
-    per_id = signatures.groupBy("signature", "rule", "id").agg(
-        F.max("email").alias("email"), F.max("commonness").alias("commonness")
-    )
+    """Signatures that several ids share, and the share of their pairs that an email confirms.
+
+    A group that also agrees on all other fields is left to the stricter rule that it meets.
+    """
+    variety = signatures.groupBy("signature").agg((F.min("others") < F.max("others")).alias("varies"))
+    shared = salted_join(signatures, variety.where("varies"), ["signature"], "left_semi")
+    commonness = F.max("commonness").alias("commonness")
+    per_id = shared.groupBy("signature", "rule", "id").agg(F.max("email").alias("email"), commonness)
     per_email = per_id.groupBy("signature", "rule", "email").agg(
-        F.count("*").alias("ids"), F.min("id").alias("hub"), F.max("commonness").alias("commonness")
+        F.count("*").alias("ids"), F.min("id").alias("hub"), commonness
     )
     confirmed = F.sum(F.when(F.col("email").isNull(), 0).otherwise(_pairs(F.col("ids"))))
-    return (
-        per_email.groupBy("signature", "rule")
-        .agg(
-            F.sum("ids").alias("size"),
-            F.min("hub").alias("hub"),
-            F.max("commonness").alias("commonness"),
-            ratio(confirmed, _pairs(F.sum("ids"))).alias("confirmed"),
-        )
-        .where(F.col("size") > 1)
+    groups = per_email.groupBy("signature", "rule").agg(
+        F.sum("ids").alias("size"),
+        F.min("hub").alias("hub"),
+        commonness,
+        ratio(confirmed, _pairs(F.sum("ids"))).alias("confirmed"),
     )
+    return groups.where(F.col("size") > 1)
 
 
 def _with_probability(groups: DataFrame) -> DataFrame:
+    rule, confirmed = F.col("rule"), F.col("confirmed")
+    is_strictest = rule == RULES.index(STRICTEST)
+    recall = groups.where(is_strictest).agg(F.avg(confirmed)).first()[0]
+    if not recall:
+        return groups.withColumn("probability", F.when(is_strictest, 1.0).otherwise(confirmed))
     # A common name is weak evidence alone but not beside a street, so each rule gets a slope.
-    slopes = {
-        f"commonness_{number}": F.when(F.col("rule") == rule, F.col("commonness"))
-        for number, rule in enumerate(RULES)
-    }
-    regression = Regression("binomial", {"rule": F.col("rule")}, {"size": F.log("size"), **slopes}, 0.01)
-    scored = regression.predict(regression.fit(groups, F.col("confirmed")), groups, "confirmable")
-    marked = groups.where(F.col("rule") == STRICTEST_RULE).agg(F.avg("confirmed")).first()[0]
-    return scored.withColumn("probability", F.least(F.col("confirmable") / (marked or 1.0), F.lit(1.0)))
+    numbers = {f"commonness_{n}": F.when(rule == n, F.col("commonness")) for n in range(len(RULES))}
+    regression = Regression("binomial", {"rule": rule}, numbers | {"size": F.log("size")}, 0.01)
+    scored = regression.predict(regression.fit(groups, confirmed), groups, "expected")
+    odds = F.col("expected") / (1 - F.col("expected"))
+    unconfirmed = F.when(is_strictest, 1.0).otherwise(F.least(odds * (1 / recall - 1), F.lit(1.0)))
+    return scored.withColumn("probability", confirmed + (1 - confirmed) * unconfirmed)
 
 
 def _pairs(count: Column) -> Column:

@@ -1,7 +1,7 @@
 """Arranging rows so that the minimum and maximum kept with each file let readers skip it."""
 
+import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.ranges import CutPoints
 
 _MAX_RANK_BITS = 13
+_RANK_BITS_WITHIN_FILE = 4
 
 
 def cluster(frame: DataFrame, keys: Sequence[str], files: int | None = None) -> DataFrame:
@@ -24,30 +25,37 @@ def cluster(frame: DataFrame, keys: Sequence[str], files: int | None = None) ->
     if len(keys) == 1:
         placed = placed.withColumn("_place", F.col(keys[0]))
     else:
-        placed = _with_z_value(placed, keys)
+        placed = _with_z_value(placed, keys, files)
     ranges = [files, "_place", "_tie"] if files else ["_place", "_tie"]
     return placed.repartitionByRange(*ranges).sortWithinPartitions("_place").select(*frame.columns)
 
 
-def _with_z_value(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread(frame: DataFrame, by: str) -> DataFrame:
+    """Redistribute a scan that has far fewer splits than the cluster has cores; else leave it."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, by) if 2 * frame.rdd.getNumPartitions() < cores else frame
+
+
+def _with_z_value(frame: DataFrame, keys: Sequence[str], files: int | None) -> DataFrame:
     """Interleave the bits of each key's rank. Ranks are evenly spread, whatever the values are."""
     bits = min(_MAX_RANK_BITS, 62 // len(keys))
+    if files:
+        bits = min(bits, math.ceil(math.log2(files) / len(keys)) + _RANK_BITS_WITHIN_FILE)
     rows = frame.count()
-    ranks = {f"_rank_{key}": _rank(frame, key, rows, bits) for key in keys}
-    placed_bits = (
-        F.shiftleft(F.getbit(rank, F.lit(bit)).cast("bigint"), bit * len(keys) + lane)
-        for lane, rank in enumerate(reversed(ranks))
-        for bit in range(bits)
-    )
-    return frame.withColumns(ranks).withColumn(
-        "_place", reduce(lambda left, right: left.bitwiseOR(right), placed_bits)
-    )
-
-
-def _rank(frame: DataFrame, key: str, rows: int, bits: int) -> Column:
-    """A row's rank by ``key`` on a scale of ``bits`` bits. Ties spread over the ranks they share."""
+    placed_bits = []
+    for lane, key in enumerate(reversed(keys)):
+        frame = _with_rank(frame, key, f"_rank_{lane}", rows, bits)
+        placed_bits += [
+            F.shiftleft(F.getbit(f"_rank_{lane}", F.lit(bit)).cast("bigint"), bit * len(keys) + lane)
+            for bit in range(bits)
+        ]
+    return frame.withColumn("_place", sum(placed_bits))
+
+
+def _with_rank(frame: DataFrame, key: str, name: str, rows: int, bits: int) -> DataFrame:
+    """Add a row's rank by ``key`` in ``bits`` bits. Ties spread over the ranks that they share."""
     cuts = CutPoints.sample(frame, F.col(key), rows, 2**bits)
-    low = cuts.count_below(F.col(key))
-    high = cuts.count_below(F.col(key), or_equal=True)
+    low, high = F.col(name), cuts.count_below(F.col(key), or_equal=True)
     rank = low + F.pmod(F.xxhash64("_tie", F.lit(key)), high - low + 1)
-    return F.floor(rank * 2**bits / (cuts.count + 1))
+    ranked = frame.withColumn(name, cuts.count_below(F.col(key)))
+    return ranked.withColumn(name, F.floor(rank * 2**bits / (cuts.count + 1)))

@@ -5,14 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+
+_DRAWS_PER_CUT = 16
 
 
 @dataclass(frozen=True)
 class CutPoints:
-    """A sorted sample of a column, as an array constant.
+    """Approximate quantiles of a column of any orderable type, as a sorted array constant.
 
-    Being constant, it gives every pass and every retry of a task the same ranges.
+    Being constant, they give every pass and every retry of a task the same ranges.
     """
 
     values: Column
@@ -20,25 +21,30 @@ class CutPoints:
 
     @classmethod
     def sample(cls, frame: DataFrame, value: Column, rows: int, wanted: int) -> "CutPoints":
-        """Draw about ``wanted`` values, at most twice as many, from a frame of ``rows`` rows."""
-        drawn = frame.sample(min(1.0, wanted / max(rows, 1)), seed=0).select(_boxed(value))
-        text = drawn.limit(2 * wanted).agg(F.to_json(F.collect_list("box"))).first()[0]
-        values = F.from_json(F.lit(text), ArrayType(drawn.schema["box"].dataType))
-        return cls(F.sort_array(values), len(json.loads(text)))
+        """Find about ``wanted`` cut points from a bounded sample of a frame of ``rows`` rows."""
+        draws = wanted * _DRAWS_PER_CUT
+        spacing = max(1, min(rows, draws) // wanted)
+        # The struct keeps null values in the sample.
+        drawn = frame.sample(min(1.0, draws / max(rows, 1)), seed=0).select(value.alias("value"))
+        ordered = F.sort_array(F.collect_list(F.struct("value")))
+        spaced = drawn.limit(2 * draws).agg(
+            F.filter(ordered, lambda _, index: (index + 1) % spacing == 0).alias("cuts")
+        )
+        text = spaced.select(F.to_json("cuts")).first()[0]
+        cuts = F.from_json(F.lit(text), spaced.schema["cuts"].dataType)
+        return cls(F.sort_array(cuts["value"]), len(json.loads(text)))
 
     def count_below(self, value: Column, or_equal: bool = False) -> Column:
         """How many cut points are below ``value``, by binary search. Null sorts first."""
-        probe = _boxed(value)
 
         def advance(passed: Column, stride: Column) -> Column:
-            cut = F.try_element_at(self.values, passed + stride)
-            is_below = cut <= probe if or_equal else cut < probe
-            return F.when(is_below, passed + stride).otherwise(passed)
+            reach = passed + stride
+            cut = F.get(self.values, reach - 1)
+            if or_equal:
+                is_below = F.coalesce(cut <= value, cut.isNull())
+            else:
+                is_below = F.coalesce(cut < value, value.isNotNull())
+            return F.when((reach <= self.count) & is_below, reach).otherwise(passed)
 
         strides = [2**bit for bit in reversed(range(max(self.count, 1).bit_length()))]
         return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-
-def _boxed(value: Column) -> Column:
-    """Inside a struct, null compares as the least value instead of as unknown."""
-    return F.struct(value.alias("value")).alias("box")

@@ -33,7 +33,7 @@ class HotKeys:
     @property
     def holds_row(self) -> Column:
         """Whether a row has one of the keys. A null key is a key like any other."""
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        return F.xxhash64(*self.keys).isin(*self.hashes) if self else F.lit(False)
 
 
 def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:

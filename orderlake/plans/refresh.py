@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from orderlake.layers import gold, kpis, silver
 from orderlake.layers.mode import Mode
+from orderlake.operators.layout import spread
 from orderlake.plans import ingest
 from orderlake.plans.lake import Lake, control_totals
 from orderlake.plans.parallel import run_together
@@ -63,14 +64,14 @@ def refresh_from_export(
 def land_bronze(lake: Lake, orders: Source, customers: Source) -> dict[str, DataFrame]:
     """Store both collections unchanged, ids and nesting included."""
     return lake.write_all(
-        bronze_orders=scan_orders(lake.spark, orders),
+        bronze_orders=spread(scan_orders(lake.spark, orders), "_id"),
         bronze_customers=scan_customers(lake.spark, customers),
     )
 
 
 def load_orders(lake: Lake, orders: Source, mode: Mode = Mode.DOCUMENTED) -> DataFrame:
     """Rebuild only the bronze and silver order tables; returns the stored lines."""
-    bronze = lake.write("bronze_orders", scan_orders(lake.spark, orders))
+    bronze = lake.write("bronze_orders", spread(scan_orders(lake.spark, orders), "_id"))
     return lake.write("silver_orders", silver.silver_orders(bronze, mode))
 
 
