@@ -47,9 +47,14 @@ def stated_queries() -> list[str]:
 
 
 def expected_sql(name: str) -> str:
-    """One self-contained statement for a query, with the shared definitions filled in."""
+    """The self-contained statement of a query's result."""
     (path,) = _PACKAGE.glob(f"*/sql/{name}.sql")
-    text = f"{(_PACKAGE / 'definitions.sql').read_text()}SELECT * FROM (\n{path.read_text()})"
+    return with_definitions(path.read_text())
+
+
+def with_definitions(statement: str) -> str:
+    """Put the shared definitions before a statement, and spell out their shorthands."""
+    text = f"{(_PACKAGE / 'definitions.sql').read_text()}SELECT * FROM (\n{statement})"
     text = re.sub(r"read_date\(([\w.]+)\)", lambda call: _read_date(call[1]), text)
     return re.sub(r"read_money\(([\w.]+)\)", lambda call: _read_money(call[1]), text)
 

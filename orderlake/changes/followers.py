@@ -12,7 +12,7 @@ from orderlake.changes.mirror import Merge
 from orderlake.functions.aggregates import money_sum
 from orderlake.functions.cleaning import read_money
 from orderlake.layers import silver
-from orderlake.operators.skew import key_set
+from orderlake.operators.skew import KeySet
 from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.scratch import materialize
 
@@ -64,12 +64,15 @@ class SilverFollower:
 
     def follow(self, merge: Merge) -> None:
         """Replace the rows of every group that a document left or joined."""
-        outgoing, incoming, unchanged = (
-            self._grouped(self._recipe.clean(documents))
-            for documents in (merge.outgoing, merge.incoming, merge.unchanged)
-        )
-        touched = materialize(outgoing.unionByName(incoming).select("_group").distinct())
-        remaining = unchanged.join(key_set(touched, "_group"), "_group", "left_semi")
+
+        def grouped(documents: DataFrame) -> DataFrame:
+            return self._grouped(self._recipe.clean(documents))
+
+        incoming = grouped(merge.incoming)
+        moved = grouped(merge.outgoing).unionByName(incoming)
+        touched = materialize(moved.select("_group").distinct())
+        groups = KeySet(touched, "_group")
+        remaining = merge.unchanged(only=lambda documents: groups.keep(grouped(documents)))
         rebuilt = self._recipe.build(materialize(remaining.unionByName(incoming)))
         self._table.replace_keys(merge.version, touched, self._grouped(rebuilt))
 

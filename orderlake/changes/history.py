@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.changes import feed
 from orderlake.changes.feed import CHANGE_ORDER
 from orderlake.operators.ordered import last_before, next_value, running_sum, scan_in_order
-from orderlake.operators.skew import key_set, salted_join
+from orderlake.operators.skew import KeySet, salted_join
 from orderlake.operators.temporal import as_of_join, greatest_over_time
 from orderlake.schemas import ADDRESS_FIELDS
 from orderlake.sources.keyed_table import KeyedTable
@@ -75,7 +75,7 @@ class AddressHistory:
         version = self._steps.version() + 1
         arrived = materialize(to_steps(feed.effective_changes(changes), _ADDRESS).distinct())
         touched = arrived.select("oid").distinct()
-        earlier = self._steps.read().join(key_set(touched, "oid"), "oid", "left_semi")
+        earlier = self._steps.read(only=KeySet(arrived, "oid").keep)
         derived = runs(earlier.unionByName(arrived)).select("*", "held.*")
         self._versions.replace_keys(version, touched, derived)
         self._steps.append(version, arrived)

@@ -7,30 +7,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.changes.feed import CHANGE_ORDER, as_changes, effective_changes
-from orderlake.operators.skew import key_set
+from orderlake.operators.skew import KeySet
 from orderlake.operators.versions import last_per_key
-from orderlake.sources.keyed_table import KeyedTable
+from orderlake.sources.keyed_table import KeyedTable, RowFilter
 from orderlake.sources.scratch import materialize
 
 
 class Merge:
     """What one batch does to the stored documents."""
 
-    def __init__(self, version: int, stored: DataFrame, winners: DataFrame):
+    def __init__(self, version: int, table: KeyedTable, winners: DataFrame):
         self.version = version
-        self._stored = stored
-        self._changed = key_set(winners, "oid")
-        self.incoming = winners.where(~F.col("deleted")).select(*stored.columns)
+        self.incoming = winners.where(~F.col("deleted"))
+        self._table = table
+        self._changed = KeySet(winners, "oid")
 
     @property
     def outgoing(self) -> DataFrame:
         """The stored documents that the batch replaces or deletes."""
-        return self._stored.join(self._changed, "oid", "left_semi")
+        return self._table.read(only=self._changed.keep).where(~F.col("deleted"))
 
-    @property
-    def unchanged(self) -> DataFrame:
-        """The stored documents that the batch leaves alone."""
-        return self._stored.join(self._changed, "oid", "left_anti")
+    def unchanged(self, only: RowFilter) -> DataFrame:
+        """Some of the stored documents that the batch leaves alone."""
+        return self._changed.drop(self._table.read(only=only).where(~F.col("deleted")))
 
 
 class Follower(Protocol):
@@ -68,7 +67,7 @@ class DocumentMirror:
         winners = self._winners(changes)
         if self._followers:
             winners = materialize(winners)
-            merge = Merge(version, self.documents().drop("last_change_id"), winners)
+            merge = Merge(version, self._table, winners)
             for follower in self._followers:
                 follower.follow(merge)
         self._table.upsert(version, winners)

@@ -1,22 +1,25 @@
 """Strict reading of exported JSON documents against a declared schema.
 
 Export tools wrap some values in an object of one key, such as ``{"$date": "2024-05-01"}`` or
-``{"$numberLong": "3"}``. ``from_json`` cannot read a field that is wrapped on some lines and bare
-on others, and it silently turns numbers into text. These expressions work on Spark's variant type
-instead, which keeps the JSON type of every value.
+``{"$numberLong": "3"}``, so a field is an object on some lines and a plain value on others.
+``from_json`` can only take both if every leaf is read as text, and then ``"5"`` and ``5`` look
+alike. So every JSON string, keys included, first gets a tag in front. A leaf that starts with the
+tag was text; any other is the JSON of a number, a wrapper or something unfit.
 """
 
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
     StringType,
+    StructField,
     StructType,
 )
 
@@ -24,106 +27,119 @@ from pyspark.sql.types import (
 TEXT_WRAPPERS = ("$date",)
 NUMBER_WRAPPERS = ("$numberInt", "$numberLong", "$numberDouble", "$numberDecimal")
 
-_NUMBER_TEXT = r"\A[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity|NaN)\z"
+# What stands between the quotes of a JSON string.
+STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 
+_TAG = "~"
+_NUMBER = r"\A[+-]?(([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]+)?|Infinity|NaN)\z"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 
-def parse_object(line: Column) -> Column:
-    """The line as a variant if it is exactly one JSON object, else null.
-
-    Spark's parser stops after the first value and ignores what follows. Parsing the line as the
-    first element of an array that must end in the line's own hash exposes any such remainder.
-    """
-    seal = F.xxhash64(line)
-    sealed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]")))
-    whole = line.rlike(r"\A\s*\{") & (F.try_variant_get(sealed, "$[1]", "bigint") == seal)
-    return F.when(whole, F.try_variant_get(sealed, "$[0]", "variant"))
 
+def tag_strings(line: Column) -> Column:
+    """The line with the tag after each opening quote. It is valid JSON only if the line was."""
+    return F.regexp_replace(line, f'"({STRING_BODY}"?)', f'"{_TAG}$1')
 
-def member(value: Column, key: str) -> Column:
-    """The variant under ``key``; null if it is absent or ``value`` is no object."""
-    return F.try_variant_get(value, f'$["{key}"]', "variant")
 
+def parse(tagged_line: Column, body: StructType) -> Column:
+    """Parse a tagged line for its ``_id`` and the fields of ``body``; see :func:`parsed_object`.
 
-def members(value: Column) -> Column:
-    """A map of an object's members; null if ``value`` is no object."""
-    return value.try_cast("map<string,variant>")
+    Spark stops after the first JSON value and ignores what follows. Reading the line as the first
+    element of an array, which must go on with a seal, exposes any such remainder.
+    """
+    element = _leaves_as_text(body).add(f"{_TAG}_id", StringType()).add("seal", BooleanType())
+    envelope = StructType().add("values", ArrayType(element)).add("error", StringType())
+    sealed = F.concat(F.lit('{"values":['), tagged_line, F.lit(',{"seal":true}]}'))
+    return F.from_json(sealed, envelope, _STRICT)
 
 
-def elements(value: Column) -> Column:
-    """An array's elements; null if ``value`` is no array."""
-    return value.try_cast("array<variant>")
+def parsed_object(parsed: Column) -> Column:
+    """The leaves of a line; null unless it is one object with the declared nesting."""
+    is_whole = parsed["error"].isNull() & F.get(parsed["values"], 1)["seal"]
+    return F.when(is_whole, F.get(parsed["values"], 0))
 
 
-def json_type(value: Column) -> Column:
-    """One of object, array, string, number, boolean and null."""
-    kind = F.substring(F.schema_of_variant(value), 1, 2)
-    return (
-        F.when(kind == "ST", "string")
-        .when(kind == "OB", "object")
-        .when(kind == "AR", "array")
-        .when(kind == "BO", "boolean")
-        .when(kind == "VO", "null")
-        .when(kind.isNotNull(), "number")
-    )
+def id_members(document: Column) -> Column:
+    """The members of a parsed object's ``_id``, for :func:`document_id`."""
+    return _members(document[f"{_TAG}_id"])
 
 
-def document_id(document: Column) -> Column:
-    """The text under ``_id.$oid`` or, failing that, under ``_id.oid``."""
-    holder = member(document, "_id")
-    return F.coalesce(_text(member(holder, "$oid")), _text(member(holder, "oid")))
+def document_id(members: Column) -> Column:
+    """The text under ``$oid`` or, failing that, under ``oid``."""
+    return F.coalesce(*(_text(members[f"{_TAG}{key}"]) for key in ("$oid", "oid")))
 
 
-def convert(value: Column, declared: DataType) -> Column:
-    """A variant as the declared type, with wrappers removed. Parts that do not fit give null."""
+def convert(raw: Column, declared: DataType) -> Column:
+    """Parsed leaves as the declared type, with wrappers removed. Unfit ones give null."""
     if isinstance(declared, StructType):
-        fields = (convert(member(value, f.name), f.dataType).alias(f.name) for f in declared)
-        return F.when(_is_document(value), F.struct(*fields))
+        fields = (convert(raw[_TAG + f.name], f.dataType).alias(f.name) for f in declared)
+        return F.when(raw.isNotNull(), F.struct(*fields))
     if isinstance(declared, ArrayType):
-        return F.transform(elements(value), lambda element: convert(element, declared.elementType))
+        return F.transform(raw, lambda element: convert(element, declared.elementType))
     if isinstance(declared, StringType):
-        return _text(value)
+        return _text(raw)
     if isinstance(declared, DoubleType):
-        return _number(value)
+        return _number(raw)
     if isinstance(declared, IntegerType):
-        number = _number(value)
+        number = _number(raw)
         return F.when(number % 1 == 0, number.try_cast(declared))
     raise TypeError(f"documents cannot declare a field of type {declared.simpleString()}")
 
 
-def fits(value: Column, converted: Column, declared: DataType) -> Column:
-    """Whether ``converted``, the result of :func:`convert`, lost no declared part of ``value``."""
-    kept = converted.isNotNull()
+def fits(raw: Column, converted: Column, declared: DataType) -> Column:
+    """Whether ``converted``, the result of :func:`convert`, lost no declared part of ``raw``."""
     if isinstance(declared, StructType):
-        parts = (fits(member(value, f.name), converted[f.name], f.dataType) for f in declared)
-        kept = reduce(and_, parts, kept)
+        parts = (fits(raw[_TAG + f.name], converted[f.name], f.dataType) for f in declared)
+        kept = reduce(and_, parts, ~_is_wrapper(raw, declared))
     elif isinstance(declared, ArrayType):
-        each = F.zip_with(elements(value), converted, lambda v, c: fits(v, c, declared.elementType))
-        kept = kept & ~F.array_contains(each, False)
-    return kept | value.isNull() | F.is_variant_null(value)
+        each = F.zip_with(raw, converted, lambda r, c: fits(r, c, declared.elementType))
+        kept = ~F.array_contains(each, False)
+    else:
+        kept = converted.isNotNull()
+    return raw.isNull() | kept
+
+
+def _leaves_as_text(declared: DataType) -> DataType:
+    if isinstance(declared, StructType):
+        fields = [StructField(_TAG + f.name, _leaves_as_text(f.dataType)) for f in declared]
+        wrappers = TEXT_WRAPPERS + NUMBER_WRAPPERS
+        return StructType(fields + [StructField(_TAG + key, StringType()) for key in wrappers])
+    if isinstance(declared, ArrayType):
+        return ArrayType(_leaves_as_text(declared.elementType))
+    return StringType()
+
+
+def _is_wrapper(raw: Column, declared: StructType) -> Column:
+    """Whether a wrapped text or number stands where an object of declared fields should."""
+    wrapped = F.coalesce(*(raw[_TAG + key] for key in TEXT_WRAPPERS + NUMBER_WRAPPERS))
+    return reduce(and_, (raw[_TAG + name].isNull() for name in declared.names), wrapped.isNotNull())
+
+
+def _members(leaf: Column) -> Column:
+    return F.when(leaf.startswith("{"), F.from_json(leaf, "map<string,string>"))
 
 
-def _bare_text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _bare_text(leaf: Column) -> Column:
+    return F.when(leaf.startswith(_TAG), F.substr(leaf, F.lit(2)))
 
 
-def _wrapped_text(value: Column, wrappers: tuple[str, ...]) -> Column:
+def _wrapped_text(leaf: Column, wrappers: tuple[str, ...]) -> Column:
     """The text in an object that holds nothing but text under one of ``wrappers``."""
-    entries = members(value)
-    wraps = reduce(or_, (member(value, key).isNotNull() for key in wrappers))
-    return F.when(wraps & (F.size(entries) == 1), _bare_text(F.get(F.map_values(entries), 0)))
+    keys = [_TAG + key for key in wrappers]
 
+    def unwrap(entry: Column, index: Column) -> Column:
+        return F.when((index == 0) & entry["key"].isin(keys), _bare_text(entry["value"]))
 
-def _text(value: Column) -> Column:
-    return F.coalesce(_bare_text(value), _wrapped_text(value, TEXT_WRAPPERS))
+    return F.try_element_at(F.transform(F.map_entries(_members(leaf)), unwrap), F.lit(-1))
 
 
-def _number(value: Column) -> Column:
-    is_bare = F.substring(F.schema_of_variant(value), 1, 6).isin("BIGINT", "DOUBLE", "DECIMA")
-    spelled = F.regexp_extract(_wrapped_text(value, NUMBER_WRAPPERS), _NUMBER_TEXT, 0)
-    return F.when(is_bare, value.try_cast("double")).otherwise(spelled.try_cast("double"))
+def _text(leaf: Column) -> Column:
+    return F.coalesce(_bare_text(leaf), _wrapped_text(leaf, TEXT_WRAPPERS))
 
 
-def _is_document(value: Column) -> Column:
-    """Whether the value is an object in its own right, not a wrapped text or number."""
-    unwrapped = _wrapped_text(value, TEXT_WRAPPERS + NUMBER_WRAPPERS)
-    return members(value).isNotNull() & unwrapped.isNull()
+def _number(leaf: Column) -> Column:
+    wrapped = F.regexp_extract(_wrapped_text(leaf, NUMBER_WRAPPERS), _NUMBER, 0)
+    return F.when(leaf.startswith("{"), wrapped).otherwise(leaf).try_cast("double")

@@ -85,13 +85,24 @@ def salted_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def key_set(frame: DataFrame, key: str) -> DataFrame:
-    """One column of a materialized frame, to semi-join or anti-join a large table with.
+class KeySet:
+    """The keys in one column of a materialized frame, to filter a large table by.
 
-    It is broadcast if it measures under ``BROADCAST_BYTES``, which spares the table a shuffle.
-    A larger set takes a shuffled join.
+    They are broadcast if they measure under ``BROADCAST_BYTES``, which spares the table a
+    shuffle. A larger set takes a shuffled join.
     """
-    keys = frame.select(key)
-    width = F.octet_length(F.col(key).cast("string")) + _BYTES_PER_BROADCAST_ROW
-    size = keys.agg(F.sum(width)).first()[0] or 0
-    return F.broadcast(keys) if size <= BROADCAST_BYTES else keys
+
+    def __init__(self, frame: DataFrame, key: str):
+        keys = frame.select(key)
+        width = F.octet_length(F.col(key).cast("string")) + _BYTES_PER_BROADCAST_ROW
+        size = keys.agg(F.sum(width)).first()[0] or 0
+        self._key = key
+        self._keys = F.broadcast(keys) if size <= BROADCAST_BYTES else keys
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return rows.join(self._keys, self._key, "left_semi")
+
+    def drop(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        return rows.join(self._keys, self._key, "left_anti")

@@ -25,5 +25,6 @@ def _one_per_key(
 ) -> DataFrame:
     row = F.struct(*(name for name in frame.columns if name != key and name not in extra))
     aggregates = (value.alias(name) for name, value in extra.items())
-    picked = frame.groupBy(key).agg(pick(row, F.struct(*order)).alias("_row"), *aggregates)
+    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    picked = frame.groupBy(key).agg(pick(row, position).alias("_row"), *aggregates)
     return picked.select(key, "_row.*", *extra)

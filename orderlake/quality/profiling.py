@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions import extended_json
+from orderlake.functions import variants
 from orderlake.functions.aggregates import or_zero
 from orderlake.operators.projection import with_computed
 
@@ -62,24 +62,27 @@ def describe_columns(table_name: str, frame: DataFrame) -> DataFrame:
 def field_census(export_lines: DataFrame) -> DataFrame:
     """Every field path in an export's JSON objects, the types it takes and how often.
 
-    Paths join keys with a dot and mark array elements with ``[]``. Each line is walked to its
-    full depth within its row, so the only shuffle carries the pre-aggregated counts.
+    Paths join keys with a dot and mark array elements with ``[]``. Most lines share their shape
+    with many others, so lines are counted by shape and each shape is walked only once.
     """
-    parsed = with_computed(export_lines, tree=extended_json.parse_object(F.col("raw_line")))
-    objects = parsed.where(F.col("tree").isNotNull())
-    # No line nests deeper than it has opening brackets.
-    depth_bound = F.regexp_count("raw_line", F.lit(r"[\[{]"))
-    walked = with_computed(objects, found=_all_fields(F.col("tree"), depth_bound))
-    # Every value is listed, and after those every distinct one again to count the line once.
-    listed = walked.select(
-        "line_id",
-        F.size("found").alias("values"),
-        F.concat("found", F.array_distinct("found")).alias("found"),
-    ).select("line_id", "values", F.posexplode("found").alias("position", "field"))
+    line = F.col("raw_line")
+    shapes = (
+        export_lines.where(variants.is_object(line))
+        .groupBy(variants.skeleton(line).alias("shape"))
+        .agg(F.count("*").alias("lines"), F.min("line_id").alias("first_line_id"))
+    )
+    # No shape nests deeper than it has opening brackets.
+    depth_bound = F.regexp_count("shape", F.lit(r"[\[{]"))
+    walked = with_computed(shapes, found=_all_fields(F.parse_json("shape"), depth_bound))
+    # Every value is listed, and after those every distinct one again to count its lines once.
+    listed = walked.withColumn("values", F.size("found")).select(
+        "*", F.posexplode(F.concat("found", F.array_distinct("found"))).alias("position", "field")
+    )
+    is_value, lines = F.col("position") < F.col("values"), F.col("lines")
     counts = listed.groupBy("field").agg(
-        F.count_if(F.col("position") < F.col("values")).alias("value_count"),
-        F.count_if(F.col("position") >= F.col("values")).alias("line_count"),
-        F.min("line_id").alias("first_line_id"),
+        F.sum(F.when(is_value, lines)).alias("value_count"),
+        F.sum(F.when(~is_value, lines)).alias("line_count"),
+        F.min("first_line_id").alias("first_line_id"),
     )
     parts = F.split("field", r"\.", 2)
     described = parts[1].alias("field_path"), parts[0].alias("json_type")
@@ -91,7 +94,7 @@ def _all_fields(tree: Column, depth_bound: Column) -> Column:
 
     def descend(walk: Column, _level: Column) -> Column:
         nodes = walk["nodes"]
-        labels = F.transform(nodes, lambda n: F.concat(extended_json.json_type(n["value"]), n["path"]))
+        labels = F.transform(nodes, lambda n: F.concat(variants.json_type(n["value"]), n["path"]))
         deeper = _walk(F.flatten(F.transform(nodes, _children)), F.concat(walk["found"], labels))
         return F.when(F.size(nodes) == 0, walk).otherwise(deeper)
 
@@ -102,11 +105,11 @@ def _all_fields(tree: Column, depth_bound: Column) -> Column:
 def _children(node: Column) -> Column:
     path, value = node["path"], node["value"]
     of_object = F.transform(
-        F.map_entries(extended_json.members(value)),
+        F.map_entries(variants.members(value)),
         lambda entry: _node(F.concat(path, F.lit("."), entry["key"]), entry["value"]),
     )
     of_array = F.transform(
-        extended_json.elements(value), lambda element: _node(F.concat(path, F.lit("[]")), element)
+        variants.elements(value), lambda element: _node(F.concat(path, F.lit("[]")), element)
     )
     return F.coalesce(of_object, of_array, F.array())
 

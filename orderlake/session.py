@@ -11,6 +11,9 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning a small batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no jars, so their sessions and tasks can share one cache of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

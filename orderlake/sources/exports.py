@@ -57,15 +57,23 @@ def classify_lines(lines: DataFrame, document: StructType) -> DataFrame:
     and ``ok``. Fields that ``document`` does not declare are ignored.
     """
     body = body_of(document)
-    tree, fields = F.col("_tree"), F.col("_fields")
-    parsed = with_computed(lines, _tree=extended_json.parse_object(F.col("raw_line")))
+    tagged, fields = F.col("_tagged"), F.col("_fields")
+    parsed = with_computed(lines, _tagged=extended_json.tag_strings(F.col("raw_line")))
+    parsed = with_computed(parsed, _parsed=extended_json.parse(tagged, body))
+    tree = extended_json.parsed_object(F.col("_parsed"))
+    # The few lines that fail are parsed again for their id alone, to tell what is wrong.
+    retried = F.when(tree.isNull(), extended_json.parse(tagged, StructType()))
+    parsed = with_computed(parsed, _tree=tree, _bare=extended_json.parsed_object(retried))
+    tree, bare = F.col("_tree"), F.col("_bare")
     parsed = with_computed(
-        parsed, oid=extended_json.document_id(tree), _fields=extended_json.convert(tree, body)
-    )
+        parsed,
+        _id=F.coalesce(extended_json.id_members(tree), extended_json.id_members(bare)),
+        _fields=extended_json.convert(tree, body),
+    ).withColumn("oid", extended_json.document_id(F.col("_id")))
     outcome = (
-        F.when(tree.isNull(), "malformed")
+        F.when(tree.isNull() & bare.isNull(), "malformed")
         .when(F.col("oid").isNull(), "no_id")
-        .when(extended_json.fits(tree, fields, body), OK)
+        .when(tree.isNotNull() & extended_json.fits(tree, fields, body), OK)
         .otherwise("wrong_type")
     )
     is_ok = F.col("outcome") == OK

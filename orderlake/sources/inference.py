@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NullType, StructField, StructType, VariantType
 
-from orderlake.functions import extended_json
+from orderlake.functions import extended_json, variants
 from orderlake.operators.projection import with_computed
 from orderlake.sources.exports import OK
 
@@ -14,7 +14,7 @@ MAX_COLUMNS = 500
 OTHER_FIELDS = "_other_fields"
 
 _PLAIN_NAME = r"\A[A-Za-z_][A-Za-z0-9_]*\z"
-_JSON_TEXT = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_TEXT = f'"{extended_json.STRING_BODY}"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
@@ -26,7 +26,7 @@ def parse_unwrapped(lines: DataFrame) -> DataFrame:
     """
     text_keys = "|".join(map(re.escape, extended_json.TEXT_WRAPPERS))
     number_keys = "|".join(map(re.escape, extended_json.NUMBER_WRAPPERS))
-    text = F.to_json(extended_json.parse_object(F.col("raw_line")))
+    text = F.when(variants.is_object(F.col("raw_line")), F.to_json(F.try_parse_json("raw_line")))
     text = F.regexp_replace(text, rf'\{{"(?:{number_keys})":"({_JSON_NUMBER})"\}}', "$1")
     text = F.regexp_replace(text, rf'\{{"(?:{text_keys}|{number_keys})":({_JSON_TEXT})\}}', "$1")
     text = F.regexp_replace(text, rf'\{{"\$oid":({_JSON_TEXT})\}}', '{"oid":$1}')
@@ -45,7 +45,7 @@ def to_columns(documents: DataFrame) -> DataFrame:
     The commonest ``MAX_COLUMNS`` fields get a column. The rest, and those whose names a table
     cannot hold or tell apart, are kept in the map ``_other_fields``, so no value is lost.
     """
-    fields = extended_json.members(F.col("document"))
+    fields = variants.members(F.col("document"))
     census = (
         documents.select(F.explode(fields))
         .where(F.col("key").rlike(_PLAIN_NAME))
@@ -82,6 +82,6 @@ def conform(bronze: DataFrame, document: StructType) -> DataFrame:
         if field.name not in bronze.columns:
             return F.lit(None).cast(field.dataType)
         boxed = F.to_variant_object(F.struct(field.name))
-        return extended_json.member(boxed, field.name).try_cast(field.dataType)
+        return variants.member(boxed, field.name).try_cast(field.dataType)
 
     return bronze.select(*(declared(field).alias(field.name) for field in document))

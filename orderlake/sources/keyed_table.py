@@ -1,6 +1,6 @@
 """Upserts on plain Parquet, at a cost that follows the change and not the table."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,8 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from orderlake.sources import files
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 _SNAPSHOT, _INCREMENT = "snapshot", "increment"
 
 _BOOKKEEPING = (
@@ -38,24 +40,28 @@ class KeyedTable:
         """The last complete version, or None if nothing has been stored."""
         return next((version for version, _ in self._complete(None)), None)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows as they stood after version ``as_of``, or as they stand now."""
+    def read(self, as_of: int | None = None, only: RowFilter = lambda rows: rows) -> DataFrame:
+        """The rows as they stood after version ``as_of``, or as they stand now.
+
+        ``only`` may narrow the rows, typically by a semi-join. It applies before replaced rows
+        are taken out, so that looking up a batch's keys never shuffles the whole table.
+        """
         snapshot, increments = [], []
         for version, kind in self._complete(as_of):
             (snapshot if kind == _SNAPSHOT else increments).append(self._folder(version, kind))
             if snapshot:
                 break
-        rows = self.spark.read.schema(self.schema).parquet(*snapshot)
+        rows = only(self.spark.read.schema(self.schema).parquet(*snapshot))
         if not increments:
             return rows
         log = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING])).parquet(*increments)
-        added = log.where("_is_row")
+        added = only(log.where("_is_row"))
         if self.key:
             replaced = log.where("_replaces_key").select(self.key, "_version").toDF("_key", "_by")
             same_key = F.col(self.key) == F.col("_key")
             rows = rows.join(replaced, same_key, "left_anti")
             added = added.join(replaced, same_key & (F.col("_version") < F.col("_by")), "left_anti")
-        return rows.unionByName(added.select(*self.schema.names))
+        return rows.unionByName(added.select(*rows.columns))
 
     def replace_all(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.changes import feed
 from orderlake.changes.feed import CHANGE_ORDER
 from orderlake.functions.derived import CANCELLED, FULFILLED
-from orderlake.operators.skew import key_set, salted_join
+from orderlake.operators.skew import KeySet, salted_join
 from orderlake.operators.versions import first_per_key
 from orderlake.plans.parallel import run_together
 from orderlake.sources.scratch import materialize
@@ -61,11 +61,11 @@ class ShippingDeadlines(VersionedStreamJob):
             lambda: self._events.append(version, events),
             lambda: materialize(events.select("doc_oid").distinct()),
         )
-        touched_ids = key_set(touched, "doc_oid")
-        history = self._events.read(as_of=version).join(touched_ids, "doc_oid", "left_semi")
+        touched_ids = KeySet(touched, "doc_oid")
+        history = self._events.read(as_of=version, only=touched_ids.keep)
         reviewed = materialize(self._not_closed_in_time(materialize(history)))
 
-        quiet = self._watched.read(as_of=version - 1).join(touched_ids, "doc_oid", "left_anti")
+        quiet = self._watched.read(as_of=version - 1, only=touched_ids.drop)
         not_yet_raised = reviewed.union(quiet.where(F.col("deadline") >= self._time(version - 1)))
         raised = not_yet_raised.where(F.col("deadline") < self._time(version))
         run_together(

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from orderlake.changes.feed import inserted_documents
 from orderlake.layers import silver, views
-from orderlake.operators.skew import key_set
+from orderlake.operators.skew import KeySet
 from orderlake.operators.versions import last_per_key
 from orderlake.plans.parallel import run_together
 from orderlake.schemas import ORDER_DOCUMENT, SILVER_ORDER_LINE, body_of
@@ -40,11 +40,11 @@ class ExportToBronze(VersionedStreamJob):
         )
 
     def _upsert(self, accepted: DataFrame, version: int) -> None:
-        stored = self._bronze.read(as_of=version - 1)
-        known = stored.join(key_set(accepted, "oid"), "oid", "left_semi")
-        arrived = accepted.withColumn("deliveries", F.lit(1)).select(*stored.columns)
+        known = self._bronze.read(as_of=version - 1, only=KeySet(accepted, "oid").keep)
+        arrived = accepted.withColumn("deliveries", F.lit(1)).select(*known.columns)
         both = known.unionByName(arrived)
-        self._bronze.upsert(version, last_per_key(both, "oid", ["line_id"], deliveries=F.sum("deliveries")))
+        current = last_per_key(both, "oid", ["line_id"], deliveries=F.sum("deliveries"))
+        self._bronze.upsert(version, current)
 
     def result(self) -> DataFrame:
         return self._bronze.read()

@@ -1,13 +1,17 @@
 """Comparing a DataFrame with expected rows, in any order."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from orderlake import catalog
+
 
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the Parquet tables of a folder."""
@@ -23,6 +27,18 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def assert_matches_sql(frame: DataFrame, folder: str, name: str) -> None:
+    """The frame is what the named query's statement gives on a shop folder."""
+    assert_matches_table(frame, run_sql(folder, catalog.expected_sql(name)))
+
+
 def assert_matches_table(frame: DataFrame, expected: pa.Table) -> None:
     """Equal column names, flat column types and rows."""
     actual = frame.toArrow()
