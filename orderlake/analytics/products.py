@@ -31,7 +31,8 @@ def top_products(lines: DataFrame, by: str = "state", top: int = 10) -> DataFram
 def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Rank all earning products, and class each by the share of revenue ranked before it."""
     revenue = F.col("revenue")
-    sales = named_products(lines).groupBy("product_id").agg(money_sum(line_revenue()).alias("revenue"))
+    earned = money_sum(line_revenue()).alias("revenue")
+    sales = named_products(lines).groupBy("product_id").agg(earned)
     ranked = scan_in_order(
         sales.where(revenue > 0).withColumn("best_first", -revenue),
         keys=[],

@@ -74,7 +74,11 @@ def daily_sales(orders: DataFrame) -> DataFrame:
     series = daily_series(days_spanned(visits), events, ["sales_7d", "sales_28d", "customers_28d"])
     year_to_date = F.sum("total_sales").over(Window.partitionBy(F.year(day)).orderBy(day))
     return series.select(
-        day.alias("sales_date"), "order_count", *placed, year_to_date.alias("sales_ytd"), "customers_28d"
+        day.alias("sales_date"),
+        "order_count",
+        *placed,
+        year_to_date.alias("sales_ytd"),
+        "customers_28d",
     )
 
 
@@ -90,9 +94,11 @@ def monthly_growth(orders: DataFrame, by: str = "state") -> DataFrame:
     def growth(base: str) -> Column:
         return F.when(F.col(base) > 0, ratio(F.col("total_sales") - F.col(base), base))
 
-    compared = monthly.withColumns(
-        {"previous_month_sales": earlier(1), "previous_year_sales": earlier(12)}
+    compared = monthly.select(
+        "*", earlier(1).alias("previous_month_sales"), earlier(12).alias("previous_year_sales")
     )
-    return compared.withColumns(
-        {"month_growth": growth("previous_month_sales"), "year_growth": growth("previous_year_sales")}
+    return compared.select(
+        "*",
+        growth("previous_month_sales").alias("month_growth"),
+        growth("previous_year_sales").alias("year_growth"),
     )

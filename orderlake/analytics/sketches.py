@@ -35,7 +35,9 @@ def active_customers(summaries: DataFrame, by: str = "state") -> DataFrame:
     )
 
 
-def order_value_quantiles(orders: DataFrame, by: str = "state", rank_error: float = 0.0002) -> DataFrame:
+def order_value_quantiles(
+    orders: DataFrame, by: str = "state", rank_error: float = 0.0002
+) -> DataFrame:
     """Each group's median, 90th and 99th percentile total, within ``rank_error`` in position."""
     percents = (50, 90, 99)
     estimates = F.percentile_approx(

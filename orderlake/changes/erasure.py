@@ -1,7 +1,7 @@
 """Removing the personal data of deleted customers from every layer, while keeping their sales."""
 
-from collections.abc import Callable
-from functools import partial, reduce
+import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +13,17 @@ from orderlake.plans.parallel import run_together
 from orderlake.sources import files
 from orderlake.sources.tables import PLAIN_FORMATS, overwrite_table, read_table
 
-PERSONAL_COLUMNS = (
-    "first_name",
-    "last_name",
-    "Customer_name",
-    "email",
-    "phone",
-    "street",
-    "city",
-    "zip",
-)
+logger = logging.getLogger(__name__)
+
+# The tables that lose an erased customer's rows, and those that only lose these columns.
+CUSTOMER_TABLES = ("bronze_customers", "silver_customers", "valid_customers", "invalid_customers")
+PERSONAL_COLUMNS = {
+    "customer_orders": (
+        *("first_name", "last_name", "Customer_name"),
+        *("email", "phone", "street", "city", "zip"),
+    ),
+    "gold_order_details": ("customer_name", "customer_email"),
+}
 
 _COUNTED_AS = {
     "bronze_customers": "documents_removed",
@@ -44,54 +45,52 @@ def erase_customers(lake: Lake, customer_ids: DataFrame, request: str) -> DataFr
 
     The receipt is stored first, under the name of the ``request``. Calling again with that name
     finishes a stopped erasure from the receipt, even if the ids can no longer be derived.
+    Quarantined export lines have no readable customer id and are not searched.
     """
     if lake.fmt not in PLAIN_FORMATS:
         raise ValueError(f"{lake.fmt} tables keep old files; erase with that format's own tools")
     folder = f"{lake.root}/erasures/{request}"
-    if not _is_complete(lake, f"{folder}/receipt"):
+    if not files.is_complete(lake.spark, f"{folder}/receipt"):
         overwrite_table(_receipt(lake, customer_ids), f"{folder}/receipt", lake.fmt)
     receipt = read_table(lake.spark, f"{folder}/receipt", lake.fmt)
-    erased = receipt.select("customer_id")
-    scrubbers = {"bronze_customers": _remove, "silver_customers": _remove, "customer_orders": _blank}
-    rewrites = (
-        partial(_rewrite, lake, name, f"{folder}/{name}", partial(scrub, erased=erased))
-        for name, scrub in scrubbers.items()
-    )
-    run_together(lake.spark, *rewrites)
+    if not receipt.isEmpty():
+        rewrite = partial(_rewrite, lake, folder, receipt.select("customer_id"))
+        tables = (*CUSTOMER_TABLES, *PERSONAL_COLUMNS)
+        run_together(lake.spark, *(partial(rewrite, name) for name in tables))
     return receipt
 
 
 def _receipt(lake: Lake, customer_ids: DataFrame) -> DataFrame:
-    counts = (
-        lake.read(name).groupBy("customer_id").agg(F.count("*").alias(column))
-        for name, column in _COUNTED_AS.items()
-    )
-    return reduce(lambda ids, rows: ids.join(rows, "customer_id", "left"), counts, customer_ids).fillna(0)
-
-
-def _remove(table: DataFrame, erased: DataFrame) -> DataFrame:
-    return salted_join(table, erased, ["customer_id"], "left_anti")
-
-
-def _blank(table: DataFrame, erased: DataFrame) -> DataFrame:
+    receipt = customer_ids
+    for name, column in _COUNTED_AS.items():
+        counts = lake.read(name).groupBy("customer_id").agg(F.count("*").alias(column))
+        receipt = receipt.join(counts, "customer_id", "left")
+    return receipt.fillna(0)
+
+
+def _rewrite(lake: Lake, folder: str, erased: DataFrame, name: str) -> None:
+    """Replace a table by its scrubbed self, through a copy, so that one is always complete."""
+    spark, copy, done = lake.spark, f"{folder}/{name}", f"{folder}/{name}.done"
+    is_resumed = files.is_complete(spark, copy)
+    if files.exists(spark, done) or not (is_resumed or files.exists(spark, lake.path(name))):
+        return
+    if is_resumed:
+        scrubbed = read_table(spark, copy, lake.fmt)
+    else:
+        scrubbed = overwrite_table(_scrub(name, lake.read(name), erased), copy, lake.fmt)
+    stored = lake.write(name, scrubbed)
+    files.mark(spark, done)
+    # The copy holds no erased value, but must not outlive the erasure of the next customer.
+    if is_resumed:
+        logger.warning("The stopped run left a copy of %s in %s; please remove it", name, copy)
+    else:
+        overwrite_table(stored.limit(0), copy, lake.fmt)
+
+
+def _scrub(name: str, table: DataFrame, erased: DataFrame) -> DataFrame:
+    if name in CUSTOMER_TABLES:
+        return salted_join(table, erased, ["customer_id"], "left_anti").select(*table.columns)
     marked = salted_join(table, erased.withColumn("_erased", F.lit(True)), ["customer_id"], "left")
     is_kept = F.col("_erased").isNull()
-    return marked.withColumns({name: F.when(is_kept, F.col(name)) for name in PERSONAL_COLUMNS})
-
-
-def _rewrite(lake: Lake, name: str, staging: str, scrub: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace a table by its scrubbed self, through a staged copy.
-
-    At every moment either the table or the copy is complete. The copy is emptied at the end, as
-    it would otherwise outlive the erasure of the next customer.
-    """
-    copy = f"{staging}/state=pending"
-    if not _is_complete(lake, copy):
-        table = lake.read(name)
-        overwrite_table(scrub(table).select(*table.columns), copy, lake.fmt)
-    stored = lake.write(name, read_table(lake.spark, copy, lake.fmt))
-    overwrite_table(stored.limit(0), staging, lake.fmt)
-
-
-def _is_complete(lake: Lake, path: str) -> bool:
-    return files.exists(lake.spark, f"{path}/_SUCCESS")
+    blanked = {column: F.when(is_kept, F.col(column)) for column in PERSONAL_COLUMNS[name]}
+    return marked.withColumns(blanked).select(*table.columns)

@@ -27,9 +27,12 @@ def is_insert() -> Column:
 
 
 def effective_changes(changes: DataFrame) -> DataFrame:
-    """The changes that do something: ``oid``, their order, ``deleted`` and the document's fields."""
+    """The changes that do something: ``oid``, their order, ``deleted`` and the new fields."""
     return changes.where(is_delete() | F.col("full_document").isNotNull()).select(
-        F.col("doc_oid").alias("oid"), *CHANGE_ORDER, is_delete().alias("deleted"), "full_document.*"
+        F.col("doc_oid").alias("oid"),
+        *CHANGE_ORDER,
+        is_delete().alias("deleted"),
+        "full_document.*",
     )
 
 

@@ -28,8 +28,8 @@ def runs(steps: DataFrame) -> DataFrame:
 
     ``version`` numbers a document's runs from 1, and ``next_held`` is what followed the run.
     """
-    # A repeated delivery follows its first copy and changes nothing, so it starts no run.
-    compared = scan_in_order(steps.distinct(), ["oid"], CHANGE_ORDER, before=last_before(F.struct("held")))
+    before = last_before(F.struct("held"))
+    compared = scan_in_order(steps.distinct(), ["oid"], CHANGE_ORDER, before=before)
     starts = compared.where(~F.col("held").eqNullSafe(F.col("before.held"))).drop("before")
     exists = F.col("held").isNotNull()
     numbered = scan_in_order(
@@ -60,9 +60,11 @@ class AddressHistory:
         """Open the history, first storing one open version per document if it is new."""
         spark = customer_docs.sparkSession
         steps = to_steps(feed.as_changes(customer_docs), _ADDRESS)
-        never = F.col("changed_at")
         versions = steps.select(
-            "oid", F.lit(1).alias("version"), "held.*", never.alias("valid_from"), never.alias("valid_to")
+            "oid",
+            F.lit(1).alias("version"),
+            "held.*",
+            *(F.lit(None).cast("timestamp_ntz").alias(name) for name in ("valid_from", "valid_to")),
         )
         self._steps = KeyedTable(spark, f"{folder}/address_steps", steps.schema)
         self._versions = KeyedTable(spark, f"{folder}/address_history", versions.schema, key="oid")

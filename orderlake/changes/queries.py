@@ -52,8 +52,8 @@ def restate_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the months that the feed touches and report how their sales changed."""
     shop, ledger = Shop(spark, folder), MonthlyLedger(spark, new_folder(spark, "ledger"))
     ledger.publish(shop.order_docs)
-    ledger.restate(shop.order_docs, shop.order_changes)
-    return ledger.restatements()
+    ledger.restate(1, shop.order_docs, shop.order_changes)
+    return ledger.restatements(1)
 
 
 def erase_deleted_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,69 +1,61 @@
 """Orders and their sales stored by month, with a backfill that rewrites only touched months."""
 
-from dataclasses import dataclass
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from orderlake.changes import feed
 from orderlake.functions.cleaning import read_date
 from orderlake.layers import gold, views
-from orderlake.plans.parallel import run_together
-from orderlake.schemas import ORDER_FIELDS
-from orderlake.sources import files
+from orderlake.operators.skew import KeySet
+from orderlake.schemas import ORDER_FIELDS, SILVER_ORDER_LINE
+from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.scratch import materialize
 
 UNDATED = "undated"
 
-_SALES_SCHEMA = "year int, month int, total_sales decimal(38,2), total_orders bigint, period string"
+_SALES = "year int, month int, total_sales decimal(38,2), total_orders bigint, period string"
 
 
-@dataclass(frozen=True)
 class MonthlyLedger:
-    """Three tables in ``folder``, the first two partitioned by ``period``, such as 2024-05.
+    """The ``orders`` and the ``sales`` of each ``period``, such as 2024-05, in numbered revisions.
 
-    They are the orders, their current monthly sales, and those sales as first published.
+    Revision 0 is the collection as first published. Each later one replaces whole months, and
+    readers see either all of them or none. A finished revision is not run again.
     """
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        order = StructType([SILVER_ORDER_LINE[name] for name in ORDER_FIELDS])
+        order.add("period", StringType())
+        self.orders = KeyedTable(spark, f"{folder}/orders", order, "period", folder_per_key=True)
+        self.sales = KeyedTable(spark, f"{folder}/sales", StructType.fromDDL(_SALES), "period")
 
     def publish(self, order_docs: DataFrame) -> None:
-        """Store all three tables from the collection, unless that has been done."""
-        if files.exists(self.spark, f"{self.folder}/published_sales/_SUCCESS"):
-            return
-        orders = materialize(views.distinct_orders(order_docs))
-        self._write_months(orders, "static")
-        self.sales().write.parquet(f"{self.folder}/published_sales", mode="overwrite")
+        """Store revision 0."""
+        if self.sales.version() is None:
+            self.orders.replace_all(0, views.distinct_orders(_with_period(order_docs), ["period"]))
+            self.sales.replace_all(0, _monthly_sales(self.orders.read()))
 
-    def restate(self, order_docs: DataFrame, order_changes: DataFrame) -> list[str]:
-        """Rebuild the months that the feed touches, and return their periods.
+    def restate(self, revision: int, order_docs: DataFrame, order_changes: DataFrame) -> None:
+        """Rebuild the months that the feed touches; one that is left without orders disappears.
 
-        They are derived from the collection and the whole feed, never from the tables being
-        replaced, so a stopped or repeated run ends in the same state.
+        ``order_changes`` is the whole feed since ``order_docs`` was published.
         """
+        if self.sales.version() >= revision:
+            return
         headers = order_docs.select("_id", *ORDER_FIELDS)
-        touched = _touched_periods(headers, order_changes)
-        after = feed.documents_after(headers, order_changes)
-        affected = after.where(_period(read_date("order_date")).isin(touched))
-        orders = materialize(views.distinct_orders(affected))
-        self._write_months(orders, "dynamic")
-        for period in set(touched) - set(_distinct_periods(orders, F.col("order_date"))):
-            for name, rows in self._tables(orders.limit(0)).items():
-                emptied = f"{self.folder}/{name}/period={period}"
-                rows.drop("period").write.parquet(emptied, mode="overwrite")
-        return touched
-
-    def sales(self) -> DataFrame:
-        """The current sales per month."""
-        return self.spark.read.schema(_SALES_SCHEMA).parquet(f"{self.folder}/monthly_sales")
-
-    def restatements(self) -> DataFrame:
-        """The months whose sales or order count are no longer as first published."""
-        published = self.spark.read.schema(_SALES_SCHEMA).parquet(f"{self.folder}/published_sales")
-        both = published.alias("before").join(self.sales().alias("after"), "period", "full")
-        compared = both.select(
+        touched = materialize(_touched_periods(headers, order_changes))
+        after = _with_period(feed.documents_after(headers, order_changes))
+        affected = KeySet(touched, "period").keep(after)
+        orders = materialize(views.distinct_orders(affected, ["period"]))
+        self.orders.replace_keys(revision, touched, orders)
+        self.sales.replace_keys(revision, touched, _monthly_sales(orders))
+
+    def restatements(self, revision: int) -> DataFrame:
+        """The months whose sales or order count a revision changed."""
+        before = self.sales.read(as_of=revision - 1).alias("before")
+        after = self.sales.read(as_of=revision).alias("after")
+        compared = before.join(after, "period", "full").select(
             F.coalesce("before.year", "after.year").alias("year"),
             F.coalesce("before.month", "after.month").alias("month"),
             F.col("before.total_sales").alias("sales_before"),
@@ -75,34 +67,23 @@ class MonthlyLedger:
             "sales_before != sales_after OR orders_before != orders_after"
         )
 
-    def _tables(self, orders: DataFrame) -> dict[str, DataFrame]:
-        month_start = F.make_date("year", "month", F.lit(1))
-        return {
-            "orders": orders.withColumn("period", _period(F.col("order_date"))),
-            "monthly_sales": gold.sales_trend_monthly(orders).withColumn("period", _period(month_start)),
-        }
-
-    def _write_months(self, orders: DataFrame, overwrite_mode: str) -> None:
-        def write(name: str, rows: DataFrame) -> None:
-            # Rebalancing gives each month few files, yet splits a month too large for one task.
-            writer = rows.hint("rebalance", "period").write.partitionBy("period")
-            writer.option("partitionOverwriteMode", overwrite_mode)
-            writer.parquet(f"{self.folder}/{name}", mode="overwrite")
-
-        run_together(self.spark, *(partial(write, *table) for table in self._tables(orders).items()))
-
 
 def _period(day: Column) -> Column:
     return F.coalesce(F.substring(day.cast("string"), 1, 7), F.lit(UNDATED))
 
 
-def _distinct_periods(frame: DataFrame, day: Column) -> list[str]:
-    """A short list: the calendar bounds the number of months."""
-    return sorted(row[0] for row in frame.select(_period(day)).distinct().collect())
+def _with_period(documents: DataFrame) -> DataFrame:
+    return documents.withColumn("period", _period(read_date("order_date")))
+
+
+def _monthly_sales(orders: DataFrame) -> DataFrame:
+    month_start = F.make_date("year", "month", F.lit(1))
+    return gold.sales_trend_monthly(orders).withColumn("period", _period(month_start))
 
 
-def _touched_periods(order_docs: DataFrame, order_changes: DataFrame) -> list[str]:
+def _touched_periods(order_docs: DataFrame, order_changes: DataFrame) -> DataFrame:
     """The months that a changed document was in at first, or after any of its changes."""
     versions = feed.effective_changes(order_changes).select("oid", "order_date")
-    originals = order_docs.select("_id.oid", "order_date").join(versions, "oid", "left_semi")
-    return _distinct_periods(originals.union(versions), read_date("order_date"))
+    changed = versions.select("oid").distinct()
+    originals = order_docs.select("_id.oid", "order_date").join(changed, "oid", "left_semi")
+    return _with_period(originals.union(versions)).select("period").distinct()

@@ -3,7 +3,8 @@ WITH kept AS (
     FROM order_steps
     WHERE doc IS NOT NULL AND change_id IS NOT NULL
     WINDOW earlier AS (PARTITION BY oid ORDER BY step)
-    QUALIFY row_number() OVER earlier = 1 OR doc.status IS DISTINCT FROM lag(doc.status) OVER earlier
+    QUALIFY row_number() OVER earlier = 1
+         OR doc.status IS DISTINCT FROM lag(doc.status) OVER earlier
 ),
 moves AS (
     SELECT oid, status AS from_status, lead(status) OVER later AS to_status,

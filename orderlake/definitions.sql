@@ -139,7 +139,7 @@ basket_members AS (
 ),
 -- Every state of every document in order; doc is null once it is deleted.
 order_steps AS (
-    SELECT *, row_number() OVER (PARTITION BY oid ORDER BY changed_at NULLS FIRST, change_id) AS step
+    SELECT *, rank() OVER (PARTITION BY oid ORDER BY changed_at NULLS FIRST, change_id) AS step
     FROM (
         SELECT DISTINCT doc_oid AS oid, changed_at, change_id,
                if(operation_type = 'delete', NULL, full_document) AS doc
@@ -150,7 +150,7 @@ order_steps AS (
     )
 ),
 customer_steps AS (
-    SELECT *, row_number() OVER (PARTITION BY oid ORDER BY changed_at NULLS FIRST, change_id) AS step
+    SELECT *, rank() OVER (PARTITION BY oid ORDER BY changed_at NULLS FIRST, change_id) AS step
     FROM (
         SELECT DISTINCT doc_oid AS oid, changed_at, change_id,
                if(operation_type = 'delete', NULL, full_document) AS doc

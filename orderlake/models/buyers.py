@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.derived import days_until
 from orderlake.models.regression import Regression, log_scale
+from orderlake.operators.layout import in_repeatable_order
 from orderlake.sources.scratch import materialize
 
 _RFM = ("recency_days", "frequency", "monetary")
@@ -18,15 +19,15 @@ _RFM = ("recency_days", "frequency", "monetary")
 
 def with_segments(buyers: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
     """Add each buyer's k-means ``segment``, on standardized log recency, frequency and spending."""
-    buyers = materialize(buyers)
+    buyers = materialize(in_repeatable_order(buyers, "customer_id"))
     logs = [log_scale(name) for name in _RFM]
     count, *moments = buyers.agg(
         F.count("*"), *(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)
     ).first()
     if count == 0:
         return buyers.withColumn("segment", F.lit(0))
-    standardized = ((value - mean) / (spread or 1.0) for value, (mean, spread) in zip(logs, moments))
-    points = buyers.withColumn("features", array_to_vector(F.array(*standardized)))
+    scaled = ((value - mean) / (spread or 1.0) for value, (mean, spread) in zip(logs, moments))
+    points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=40, tol=5e-3, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
@@ -82,7 +83,8 @@ class RepeatPurchaseModel:
     def _regression() -> Regression:
         orders = F.col("prior_orders")
         counts = ("prior_orders", "orders_in_quarter", "orders_in_year")
-        numbers = {name: log_scale(name) for name in (*counts, "days_since_last", "days_since_first")}
+        ages = ("days_since_last", "days_since_first")
+        numbers = {name: log_scale(name) for name in counts + ages}
         # How many orders the customer's usual pace would have brought during their silence.
         missed = orders * F.col("days_since_last") / F.col("days_since_first")
         numbers["missed_orders"] = log_scale(missed)

@@ -12,7 +12,11 @@ from orderlake.sources.scratch import materialize
 
 
 def forecast_orders(
-    orders: DataFrame, first_day: date, last_day: date, history_days: int = 1096, level_days: int = 91
+    orders: DataFrame,
+    first_day: date,
+    last_day: date,
+    history_days: int = 1096,
+    level_days: int = 91,
 ) -> DataFrame:
     """Forecast each day's orders per ``region`` from earlier orders, beside the actual count.
 
@@ -23,7 +27,7 @@ def forecast_orders(
     day, start = F.col("day"), F.lit(first_day)
     counts = materialize(orders.groupBy("region", F.col("order_date").alias("day")).count())
     past = counts.where(day < start)
-    curve = _seasonal_curve(past, first_day, last_day, history_days)
+    curve = _fitted_curve(past, first_day, last_day, history_days)
 
     is_recent = day.between(start - level_days, start - 1)
     expected = curve.where(is_recent).agg(F.sum("curve")).scalar()
@@ -43,7 +47,7 @@ def forecast_orders(
     )
 
 
-def _seasonal_curve(past: DataFrame, first_day: date, last_day: date, history_days: int) -> DataFrame:
+def _fitted_curve(past: DataFrame, first_day: date, last_day: date, history_days: int) -> DataFrame:
     """The fitted orders of all regions on each day of the history and of the forecast."""
     day = F.col("day")
     history = past.where(day >= first_day - timedelta(history_days))

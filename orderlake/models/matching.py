@@ -109,10 +109,11 @@ def _groups(signatures: DataFrame) -> DataFrame:
 
     A group that also agrees on all other fields is left to the stricter rule that it meets.
     """
-    variety = signatures.groupBy("signature").agg((F.min("others") < F.max("others")).alias("varies"))
-    shared = salted_join(signatures, variety.where("varies"), ["signature"], "left_semi")
-    commonness = F.max("commonness").alias("commonness")
-    per_id = shared.groupBy("signature", "rule", "id").agg(F.max("email").alias("email"), commonness)
+    varies = (F.min("others") < F.max("others")).alias("varies")
+    varied = signatures.groupBy("signature").agg(varies).where("varies")
+    shared = salted_join(signatures, varied, ["signature"], "left_semi")
+    email, commonness = (F.max(name).alias(name) for name in ("email", "commonness"))
+    per_id = shared.groupBy("signature", "rule", "id").agg(email, commonness)
     per_email = per_id.groupBy("signature", "rule", "email").agg(
         F.count("*").alias("ids"), F.min("id").alias("hub"), commonness
     )

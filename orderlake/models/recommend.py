@@ -6,12 +6,14 @@ has the same ranking, so the best products that a customer lacks lie within its
 (products owned) places. That makes the lists exact without scoring every customer and product.
 """
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.cleaning import read_date
+from orderlake.operators.layout import in_repeatable_order
 from orderlake.operators.ordered import row_number, scan_in_order
 from orderlake.operators.skew import salted_join
 from orderlake.sources.scratch import materialize
@@ -29,53 +31,61 @@ def purchases(order_docs: DataFrame) -> DataFrame:
         read_date("order_date").alias("day"),
         F.explode("items.product_id").alias("product_id"),
     )
-    return items.dropna().groupBy("customer_id", "product_id").agg(F.min("day").alias("first_bought"))
+    first_bought = F.min("day").alias("first_bought")
+    return items.dropna().groupBy("customer_id", "product_id").agg(first_bought)
 
 
 def taste_clusters(bought: DataFrame, tastes: int = 96, seed: int = 7) -> DataFrame:
     """Each customer's ``taste`` cluster and the number of products they have ``owned``."""
     # Hashing bounds a customer's profile, however many products they bought.
     slots = F.collect_set(F.pmod(F.hash("product_id"), F.lit(16 * _HASH_SLOTS))).alias("slots")
-    profiles = materialize(bought.groupBy("customer_id").agg(slots, F.count("*").alias("owned")))
+    profiles = bought.groupBy("customer_id").agg(slots, F.count("*").alias("owned"))
+    profiles = materialize(in_repeatable_order(profiles, "customer_id"))
     if profiles.isEmpty():
         return profiles.select("customer_id", F.lit(0).alias("taste"), "owned")
-    hashing = HashingTF(inputCol="slots", outputCol="features", numFeatures=_HASH_SLOTS, binary=True)
-    points = hashing.transform(profiles)
-    clustering = KMeans(
-        k=tastes, seed=seed, distanceMeasure="cosine", initMode="random", maxIter=10
-    ).setPredictionCol("taste")
-    return materialize(clustering.fit(points).transform(points).select("customer_id", "taste", "owned"))
+    stages = [
+        HashingTF(inputCol="slots", outputCol="features", numFeatures=_HASH_SLOTS, binary=True),
+        KMeans(k=tastes, seed=seed, distanceMeasure="cosine", initMode="random", maxIter=10),
+    ]
+    clustered = Pipeline(stages=stages).fit(profiles).transform(profiles)
+    return materialize(clustered.select("customer_id", F.col("prediction").alias("taste"), "owned"))
 
 
 def recommend(bought: DataFrame, customers: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` products that each customer has not ``bought``, given :func:`taste_clusters`."""
-    headcount = max(customers.count(), 1)
-    sizes = customers.groupBy("taste").agg(F.count("*").alias("peers"))
-    listed = salted_join(_places_to_read(customers, top), _rankings(bought, customers, headcount), ["list", "place"])
-    # A product can be on both of a customer's lists; an owned one is marked to be left out.
-    marked = listed.unionByName(bought.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
+    places, rankings = _places_to_read(customers, top), _rankings(bought, customers)
+    listed = salted_join(places, rankings, ["list", "place"])
+    # A product can be on both of a customer's lists. An owned one adds a row without a weight.
     candidates = (
-        marked.groupBy("customer_id", "product_id")
-        .agg(F.max("weight").alias("weight"), F.max("taste").alias("taste"), F.count("is_owned").alias("has"))
-        .where(F.col("has") == 0)
+        listed.unionByName(bought, allowMissingColumns=True)
+        .groupBy("customer_id", "product_id")
+        .agg(
+            F.max("weight").alias("weight"),
+            F.max("taste").alias("taste"),
+            F.every(F.col("weight").isNotNull()).alias("is_new"),
+        )
+        .where("is_new")
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("weight"), "product_id")
-    best = candidates.withColumn("list_rank", F.row_number().over(best_first))
-    score = F.col("weight") / (F.col("peers") + _PRIOR_CUSTOMERS)
+    ranked = candidates.withColumn("list_rank", F.row_number().over(best_first))
     # There is one size per cluster, so the number of clusters bounds the broadcast.
-    sized = best.where(F.col("list_rank") <= top).join(F.broadcast(sizes), "taste")
-    return sized.select("customer_id", "list_rank", "product_id", score.alias("score"))
+    sizes = F.broadcast(customers.groupBy("taste").agg(F.count("*").alias("peers")))
+    best = ranked.where(F.col("list_rank") <= top).join(sizes, "taste")
+    score = F.col("weight") / (F.col("peers") + _PRIOR_CUSTOMERS)
+    return best.select("customer_id", "list_rank", "product_id", score.alias("score"))
 
 
-def _rankings(bought: DataFrame, customers: DataFrame, headcount: int) -> DataFrame:
+def _rankings(bought: DataFrame, customers: DataFrame) -> DataFrame:
     """One ``list`` per taste of the products bought there, and one of all products."""
-    per_taste = materialize(salted_join(bought, customers, ["customer_id"]).groupBy("product_id", "taste").count())
-    prior = (_PRIOR_CUSTOMERS * F.sum("count") / headcount).alias("prior")
-    overall = per_taste.groupBy("product_id").agg(prior)
+    tasted = salted_join(bought, customers, ["customer_id"])
+    buyers = materialize(tasted.groupBy("product_id", "taste").count())
+    prior = _PRIOR_CUSTOMERS * F.sum("count") / max(customers.count(), 1)
+    overall = buyers.groupBy("product_id").agg(prior.alias("prior"))
     weights = (
-        per_taste.join(overall, "product_id")
-        .select("product_id", F.col("taste").alias("list"), (F.col("count") + F.col("prior")).alias("weight"))
+        buyers.join(overall, "product_id")
+        .select("product_id", "taste", F.col("count") + F.col("prior"))
         .union(overall.select("product_id", F.lit(_EVERYONE), "prior"))
+        .toDF("product_id", "list", "weight")
         .withColumn("best_first", -F.col("weight"))
     )
     return scan_in_order(weights, ["list"], ["best_first", "product_id"], place=row_number())
@@ -84,10 +94,12 @@ def _rankings(bought: DataFrame, customers: DataFrame, headcount: int) -> DataFr
 def _places_to_read(customers: DataFrame, top: int) -> DataFrame:
     """The places each customer needs on both lists, spread over tasks in bounded pieces."""
     depth = F.col("owned") + top
-    pieces = customers.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))))
+    firsts = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))
     places = F.sequence("first", F.least(depth, F.col("first") + _PLACES_PER_ROW - 1))
+    tasks = customers.sparkSession.sparkContext.defaultParallelism
     return (
-        pieces.repartition("customer_id", "first")
+        customers.withColumn("first", F.explode(firsts))
+        .repartition(tasks, "customer_id", "first")
         .withColumn("list", F.explode(F.array("taste", F.lit(_EVERYONE))))
         .select("customer_id", "taste", "list", F.explode(places).alias("place"))
     )

@@ -13,6 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.aggregates import or_zero
 from orderlake.sources.scratch import materialize
 
 # Only the commonest category values get a coefficient; the others count as average.
@@ -68,8 +69,8 @@ class Regression:
 
     def _with_features(self, rows: DataFrame) -> DataFrame:
         tokens = (F.concat_ws("=", F.lit(name), value) for name, value in self.categories.items())
-        numbers = (F.coalesce(F.rint(10 * value) / 10, F.lit(0.0)) for value in self.numbers.values())
-        return rows.withColumns({"_tokens": F.array(*tokens), **dict(zip(self._number_columns, numbers))})
+        tenths = {f"_{name}": or_zero(F.rint(10 * x) / 10) for name, x in self.numbers.items()}
+        return rows.withColumns({"_tokens": F.array(*tokens), **tenths})
 
 
 def log_scale(value: Column | str) -> Column:

@@ -29,7 +29,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``edges`` has the columns ``src`` and ``dst``, both ids of ``nodes``.
     """
-    members = _roots(_contract(edges))
+    members = _roots(_shrink(edges))
     components = members.groupBy("root").agg(
         F.min("id").alias("component"), F.count("*").alias("size")
     )
@@ -41,8 +41,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame) -> list[DataFrame]:
-    """Contract until no edge is left. Returns, per step, the ``root`` each ``id`` merged into."""
+def _shrink(edges: DataFrame) -> list[DataFrame]:
+    """Merge until no edge is left. Returns, per step, the ``root`` each ``id`` merged into."""
     both_ways = F.array(_arc("src", "dst"), _arc("dst", "src"))
     arcs = materialize(edges.select(F.inline(both_ways)).distinct())
     merges: list[DataFrame] = []
@@ -64,7 +64,7 @@ def _arc(tail: str, head: str) -> Column:
 
 
 def _ranked(node: str, step: int) -> Column:
-    """The first step uses the ids' own order, which collapses a star around its least id at once."""
+    """Step 0 uses the ids' own order, which collapses a star around its least id at once."""
     rank = F.xxhash64(node, F.lit(step)) if step else F.lit(0)
     return F.struct(rank.alias("rank"), F.col(node).alias("id"))
 

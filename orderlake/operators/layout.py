@@ -1,9 +1,9 @@
-"""Arranging rows so that the minimum and maximum kept with each file let readers skip it."""
+"""Arranging rows over tasks and files, above all so that readers can skip most files."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.ranges import CutPoints
@@ -36,26 +36,34 @@ def spread(frame: DataFrame, by: str) -> DataFrame:
     return frame.repartition(cores, by) if 2 * frame.rdd.getNumPartitions() < cores else frame
 
 
+def in_repeatable_order(frame: DataFrame, key: str) -> DataFrame:
+    """Lay rows out by a unique key, so that a seeded algorithm draws the same ones on every run."""
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(partitions, key).sortWithinPartitions(key)
+
+
 def _with_z_value(frame: DataFrame, keys: Sequence[str], files: int | None) -> DataFrame:
     """Interleave the bits of each key's rank. Ranks are evenly spread, whatever the values are."""
     bits = min(_MAX_RANK_BITS, 62 // len(keys))
     if files:
         bits = min(bits, math.ceil(math.log2(files) / len(keys)) + _RANK_BITS_WITHIN_FILE)
     rows = frame.count()
-    placed_bits = []
+    lanes = len(keys)
     for lane, key in enumerate(reversed(keys)):
         frame = _with_rank(frame, key, f"_rank_{lane}", rows, bits)
-        placed_bits += [
-            F.shiftleft(F.getbit(f"_rank_{lane}", F.lit(bit)).cast("bigint"), bit * len(keys) + lane)
-            for bit in range(bits)
-        ]
-    return frame.withColumn("_place", sum(placed_bits))
+    placed_bits = (
+        f"shiftleft(bigint(getbit(_rank_{lane}, {bit})), {bit * lanes + lane})"
+        for lane in range(lanes)
+        for bit in range(bits)
+    )
+    return frame.withColumn("_place", F.expr(" | ".join(placed_bits)))
 
 
 def _with_rank(frame: DataFrame, key: str, name: str, rows: int, bits: int) -> DataFrame:
     """Add a row's rank by ``key`` in ``bits`` bits. Ties spread over the ranks that they share."""
     cuts = CutPoints.sample(frame, F.col(key), rows, 2**bits)
-    low, high = F.col(name), cuts.count_below(F.col(key), or_equal=True)
+    frame = cuts.with_count_below(frame, F.col(key), "_low")
+    frame = cuts.with_count_below(frame, F.col(key), "_high", or_equal=True)
+    low, high = F.col("_low"), F.col("_high")
     rank = low + F.pmod(F.xxhash64("_tie", F.lit(key)), high - low + 1)
-    ranked = frame.withColumn(name, cuts.count_below(F.col(key)))
-    return ranked.withColumn(name, F.floor(rank * 2**bits / (cuts.count + 1)))
+    return frame.withColumn(name, F.floor(rank * 2**bits / (cuts.count + 1))).drop("_low", "_high")

@@ -98,7 +98,9 @@ def scan_in_order(
     position = F.struct(*keys, *order)
     wanted = slices_for(frame.sparkSession, rows)
     cuts = CutPoints.sample(frame.where(is_sliced), position, rows, wanted)
-    return scan_slices(frame, keys, order, F.when(is_sliced, cuts.count_below(position)), measures)
+    located = frame.withColumn("_at", F.when(is_sliced, position))
+    ranged = cuts.with_count_below(located, F.col("_at"), "_range").drop("_at")
+    return scan_slices(ranged, keys, order, F.col("_range"), measures, is_sliced).drop("_range")
 
 
 def scan_slices(
@@ -107,23 +109,25 @@ def scan_slices(
     order: Sequence[str],
     slice_number: Column,
     measures: Mapping[str, Measure],
+    is_sliced: Column | None = None,
 ) -> DataFrame:
     """As :func:`scan_in_order`, with slices that the caller chooses.
 
-    ``slice_number`` must not decrease along ``order``, and is null in groups that stay whole.
+    ``slice_number`` must not decrease along ``order``. Groups outside ``is_sliced`` stay whole.
     One row per slice is broadcast, so the caller vouches that their number is bounded.
     """
-    sliced = frame.withColumn("_slice", slice_number)
+    is_sliced = F.lit(True) if is_sliced is None else is_sliced
+    sliced = frame.withColumn("_slice", F.when(is_sliced, slice_number))
     position = F.struct(*order)
     summaries = (
-        sliced.where(F.col("_slice").isNotNull())
+        sliced.where(is_sliced)
         .groupBy(*keys, "_slice")
         .agg(*(each.summarize_slice(position).alias(name) for name, each in measures.items()))
     )
     # Summaries are few. The always-true term only spares a keyless scan Spark's window warning.
     slices = Window.partitionBy(*keys, F.col("_slice") >= 0).orderBy("_slice")
     slice_key = F.struct(*keys, "_slice").alias("_slice_key")
-    others = (each.across_slices(F.col(name), slices).alias(name) for name, each in measures.items())
+    others = (measures[name].across_slices(F.col(name), slices).alias(name) for name in measures)
     corrections = summaries.select(slice_key, F.struct(*others).alias("_others"))
     return (
         _windowed(sliced, [*keys, "_slice"], order, measures)

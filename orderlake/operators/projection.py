@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, but each new column is evaluated exactly once per row.
 
-    Catalyst copies a column's expression into every filter that mentions it, which would parse
-    the same JSON many times over. It copies nothing through a generator.
+    Catalyst copies a column's expression into every filter that mentions it, which can mean
+    parsing the same JSON many times over. It copies nothing through a generator.
     """
     row = F.struct(*(value.alias(name) for name, value in columns.items()))
     return frame.select("*", F.inline(F.array(row)))

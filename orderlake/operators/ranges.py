@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.projection import with_computed
+
 _DRAWS_PER_CUT = 16
 
 
@@ -34,17 +36,21 @@ class CutPoints:
         cuts = F.from_json(F.lit(text), spaced.schema["cuts"].dataType)
         return cls(F.sort_array(cuts["value"]), len(json.loads(text)))
 
-    def count_below(self, value: Column, or_equal: bool = False) -> Column:
-        """How many cut points are below ``value``, by binary search. Null sorts first."""
+    def with_count_below(
+        self, frame: DataFrame, value: Column, name: str, or_equal: bool = False
+    ) -> DataFrame:
+        """Add how many cut points are below ``value``. Null sorts first.
 
-        def advance(passed: Column, stride: Column) -> Column:
-            reach = passed + stride
+        The binary search is unrolled into projections, which Spark compiles into one loop body.
+        """
+        passed, searched = F.col("_passed"), frame.withColumn("_passed", F.lit(0))
+        for bit in reversed(range(self.count.bit_length())):
+            reach = passed + 2**bit
             cut = F.get(self.values, reach - 1)
             if or_equal:
                 is_below = F.coalesce(cut <= value, cut.isNull())
             else:
                 is_below = F.coalesce(cut < value, value.isNotNull())
-            return F.when((reach <= self.count) & is_below, reach).otherwise(passed)
-
-        strides = [2**bit for bit in reversed(range(max(self.count, 1).bit_length()))]
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+            advanced = F.when((reach <= self.count) & is_below, reach).otherwise(passed)
+            searched = searched.withColumn("_passed", advanced)
+        return with_computed(searched, **{name: passed}).drop("_passed")

@@ -23,7 +23,7 @@ _BYTES_PER_BROADCAST_ROW = 32
 class HotKeys:
     """The hashes of the most frequent keys of a frame, and about how many rows they hold."""
 
-    keys: tuple[str, ...]
+    key_hash: Column
     hashes: tuple[int, ...]
     rows: int
 
@@ -33,7 +33,7 @@ class HotKeys:
     @property
     def holds_row(self) -> Column:
         """Whether a row has one of the keys. A null key is a key like any other."""
-        return F.xxhash64(*self.keys).isin(*self.hashes) if self else F.lit(False)
+        return self.key_hash.isin(*self.hashes) if self else F.lit(False)
 
 
 def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -43,10 +43,12 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
     """
     hot_rows = _hot_rows(frame.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    counts = frame.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash")).count()
+    # The casts make a key hash alike in another frame that holds it in a wider or narrower type.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(frame.schema[key].dataType) for key in keys))
+    counts = frame.sample(fraction, seed=0).groupBy(key_hash.alias("hash")).count()
     frequent = counts.where(F.col("count") >= hot_rows * fraction)
     hottest = dict(frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
-    return HotKeys(tuple(keys), tuple(hottest), math.ceil(sum(hottest.values()) / fraction))
+    return HotKeys(key_hash, tuple(hottest), math.ceil(sum(hottest.values()) / fraction))
 
 
 def slices_for(spark: SparkSession, rows: int) -> int:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.ordered import group_sum, last_before, row_number, scan_in_order
-from orderlake.operators.skew import salted_join
+from orderlake.operators.skew import find_hot_keys, salted_join
 from orderlake.sources.scratch import materialize
 
 
@@ -42,12 +42,13 @@ def greatest_over_time(spans: DataFrame, key: str) -> DataFrame:
     leaf = (F.col("times") + F.col("position") - 1).alias("leaf")
     moments = materialize(counted.select(key, "since", "times", leaf))
 
-    def with_leaf(frame: DataFrame, bound: str, name: str) -> DataFrame:
-        leaves = moments.select(key, F.array("since").alias("_time"), F.col("leaf").alias(name), "times")
-        timed = frame.drop("times").withColumn("_time", F.array(bound))
-        return timed.join(leaves, [key, "_time"])
-
-    located = with_leaf(with_leaf(spans, "valid_from", "start"), "valid_to", "stop")
+    # Inside an array, a null time equals a null time.
+    leaves = moments.select(key, F.array("since"), "leaf", "times")
+    starts = leaves.drop("times").toDF(key, "_from", "start")
+    stops = leaves.toDF(key, "_to", "stop", "times")
+    timed = spans.withColumns({"_from": F.array("valid_from"), "_to": F.array("valid_to")})
+    started = salted_join(timed, starts, [key, "_from"])
+    located = salted_join(started, stops, [key, "_to"], hot=find_hot_keys(timed, [key, "_to"]))
     stop = F.when(F.col("valid_to").isNull(), 2 * F.col("times")).otherwise(F.col("stop"))
     marked = located.select(key, "value", F.explode(_tiling(F.col("start"), stop)).alias("node"))
     best = marked.groupBy(key, "node").agg(F.max("value").alias("value"))

@@ -6,13 +6,13 @@ The new layout goes to another path, so a stop at any point leaves the source co
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.aggregates import or_zero
 from orderlake.operators.layout import cluster
-from orderlake.operators.ordered import row_number, scan_in_order
-from orderlake.sources.scratch import new_folder
-from orderlake.sources.tables import overwrite_table, read_table
+from orderlake.sources.tables import PLAIN_FORMATS, overwrite_table, read_table
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -30,9 +30,11 @@ def compact_table(
     exceeds twice the target are the rows redistributed.
     """
     table = read_table(spark, source, fmt)
-    files = _files_needed(table, target_bytes)
+    total, _ = _file_sizes(table, source, fmt)
+    files = max(1, math.ceil(total / target_bytes))
     compacted = overwrite_table(table.coalesce(files), target, fmt)
-    if not file_inventory(compacted).where(F.col("bytes") > 2 * target_bytes).isEmpty():
+    _, largest = _file_sizes(compacted, target, fmt)
+    if largest > 2 * target_bytes:
         compacted = overwrite_table(table.repartition(files), target, fmt)
     return compacted
 
@@ -50,7 +52,9 @@ def zorder_table(
     Readers find each file's value ranges in its footer. By default files are of the target size.
     """
     table = read_table(spark, source, fmt)
-    files = files or _files_needed(table, TARGET_FILE_BYTES)
+    if files is None:
+        total, _ = _file_sizes(table, source, fmt)
+        files = max(1, math.ceil(total / TARGET_FILE_BYTES))
     return overwrite_table(cluster(table, keys, files), target, fmt)
 
 
@@ -69,14 +73,18 @@ def file_inventory(stored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def with_file_number(stored: DataFrame) -> DataFrame:
     """Add ``file_no``, which numbers the files that hold rows from 0, in order of their names."""
-    numbered = scan_in_order(file_inventory(stored), [], ["file"], position=row_number())
-    numbers = numbered.select("file", (F.col("position") - 1).cast("int").alias("file_no"))
-    # Once written, the list has a known size, by which Spark decides whether to broadcast it.
-    numbers = overwrite_table(numbers, new_folder(stored.sparkSession, "file-numbers"))
     located = stored.withColumn("_file", F.col("_metadata.file_path"))
-    return located.join(numbers.withColumnRenamed("file", "_file"), "_file").drop("_file")
+    # This is no more than the listing that Spark already holds of any table it reads. Spark knows
+    # the size of the list, and decides by it whether to broadcast.
+    names = sorted(row[0] for row in located.select("_file").distinct().collect())
+    numbers = pa.table(
+        {"_file": pa.array(names, pa.string()), "file_no": pa.array(range(len(names)), pa.int32())}
+    )
+    return located.join(stored.sparkSession.createDataFrame(numbers), "_file").drop("_file")
 
 
-def _files_needed(table: DataFrame, target_bytes: int) -> int:
-    total = file_inventory(table).agg(F.sum("bytes")).first()[0] or 0
-    return max(1, math.ceil(total / target_bytes))
+def _file_sizes(table: DataFrame, path: str, fmt: str) -> tuple[int, int]:
+    """The total and the greatest size of a table's files, from their listing alone."""
+    paths = [path] if fmt in PLAIN_FORMATS else table.inputFiles()
+    listing = table.sparkSession.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return tuple(listing.agg(or_zero(F.sum("length")), or_zero(F.max("length"))).first())

@@ -7,7 +7,6 @@ folder, and returns rows read back from there.
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake.layers import gold, kpis, silver, views
 from orderlake.layers.mode import Mode

@@ -134,11 +134,12 @@ def _from_bronze(
         silver_customers=silver.silver_customers(bronze["bronze_customers"]),
     )
     lines, customers = cleaned["silver_orders"], cleaned["silver_customers"]
-    joined, published, customer_kpis = run_together(
+    joined, published = run_together(
         lake.spark,
         lambda: lake.write_all(customer_orders=silver.customer_orders(lines, customers)),
         lambda: publish_gold(lake, lines, customers, mode, as_of),
-        lambda: gold.customer_kpis(customers, as_of).first().asDict(),
     )
+    kpi_row = published.get("gold_customer_kpis", gold.customer_kpis(customers, as_of))
+    customer_kpis = kpi_row.first().asDict()
     logger.info("Refreshed %s; customer KPIs: %s", lake.root, customer_kpis)
     return Refresh(bronze | cleaned | joined | published, customer_kpis)

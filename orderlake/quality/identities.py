@@ -27,5 +27,6 @@ def resolve_identities(customers: DataFrame) -> DataFrame:
     known = customers.withColumnRenamed("customer_id", "id").where(F.col("id").isNotNull())
     # An email key holds an @ and a phone key does not, so the two cannot collide.
     contacts = known.select("id", F.explode(F.array(email_key(), phone_key())).alias("key"))
-    people = connected_components(known.select("id").distinct(), link_by_shared_key(contacts.dropna()))
+    links = link_by_shared_key(contacts.dropna())
+    people = connected_components(known.select("id").distinct(), links)
     return people.toDF("customer_id", "person_id", "group_size")

@@ -75,12 +75,11 @@ def export_differences(export_lines: DataFrame, order_docs: DataFrame) -> DataFr
     exported = materialize(accepted.select("line_id", "oid", F.struct(*fields).alias("exported")))
     landed = order_docs.select("_id.oid", F.struct(*fields).alias("landed"))
 
-    def comparable(side: str, name: str) -> Column:
-        return read_date(f"{side}.{name}") if name in silver.ORDER_DATES else F.col(side)[name]
+    def differs(name: str) -> Column:
+        read = read_date if name in silver.ORDER_DATES else F.col
+        return ~read(f"exported.{name}").eqNullSafe(read(f"landed.{name}"))
 
-    differing = names_where(
-        {name: ~comparable("exported", name).eqNullSafe(comparable("landed", name)) for name in fields}
-    )
+    differing = names_where({name: differs(name) for name in fields})
     is_found = F.col("landed").isNotNull()
     compared = salted_join(exported, landed, ["oid"], "left", spread_by=["line_id"]).select(
         "line_id",

@@ -65,8 +65,8 @@ def check_customers(
 def quarantine(lake: Lake, checked: DataFrame, valid: str, invalid: str) -> DataFrame:
     """Store each checked document in exactly one of two tables; returns the ``invalid`` one."""
     is_sound = F.size("broken_rules") == 0
-    frames = {valid: checked.where(is_sound).drop("broken_rules"), invalid: checked.where(~is_sound)}
-    return lake.write_all(**frames)[invalid]
+    sound, broken = checked.where(is_sound).drop("broken_rules"), checked.where(~is_sound)
+    return lake.write_all(**{valid: sound, invalid: broken})[invalid]
 
 
 def violations(checked: DataFrame, business_id: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Read-only questions about folders, asked through the cluster's own file system client."""
+"""Looking into folders and leaving marker files, through the cluster's own file system client."""
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +14,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has marked a folder as completely written."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless it exists."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -4,7 +4,16 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NullType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    NullType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from orderlake.functions import extended_json, variants
 from orderlake.operators.projection import with_computed
@@ -64,7 +73,7 @@ def to_columns(documents: DataFrame) -> DataFrame:
 
 
 def _storable(kind: DataType) -> DataType:
-    """Fall back to variant for what a columnar file cannot store."""
+    """Keep fractions as doubles, and fall back to variant for what a columnar file cannot store."""
     if isinstance(kind, ArrayType):
         return ArrayType(_storable(kind.elementType))
     if isinstance(kind, StructType):
@@ -72,6 +81,8 @@ def _storable(kind: DataType) -> DataType:
         if not 0 < len(kind) == len(distinct_names) <= MAX_COLUMNS:
             return VariantType()
         return StructType([StructField(field.name, _storable(field.dataType)) for field in kind])
+    if isinstance(kind, DecimalType) and kind.scale > 0:
+        return DoubleType()
     return VariantType() if isinstance(kind, NullType) else kind
 
 

@@ -1,6 +1,6 @@
 """Upserts on plain Parquet, at a cost that follows the change and not the table."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,19 +26,22 @@ class KeyedTable:
 
     A version counts once Spark has marked its folder as complete, so a stopped write leaves the
     table as it was. Writing a version again replaces it, which makes replaying a batch harmless.
-    After ``fold_every`` increments the next version is a snapshot, so that reads stay cheap.
-    A table has one writer at a time.
+
+    To keep reads cheap, every ``merge_every``-th version takes in the increments before it, or
+    becomes a snapshot if they have grown to a quarter of the table. There is one writer at a time.
+    ``folder_per_key`` suits a key with few values, such as a month.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: str | None = None
-    fold_every: int = 24
+    merge_every: int = 16
+    folder_per_key: bool = False
 
     def version(self) -> int | None:
         """The last complete version, or None if nothing has been stored."""
-        return next((version for version, _ in self._complete(None)), None)
+        return next((n for n, kind in self._written() if self._is_complete(n, kind)), None)
 
     def read(self, as_of: int | None = None, only: RowFilter = lambda rows: rows) -> DataFrame:
         """The rows as they stood after version ``as_of``, or as they stand now.
@@ -46,15 +49,11 @@ class KeyedTable:
         ``only`` may narrow the rows, typically by a semi-join. It applies before replaced rows
         are taken out, so that looking up a batch's keys never shuffles the whole table.
         """
-        snapshot, increments = [], []
-        for version, kind in self._complete(as_of):
-            (snapshot if kind == _SNAPSHOT else increments).append(self._folder(version, kind))
-            if snapshot:
-                break
-        rows = only(self.spark.read.schema(self.schema).parquet(*snapshot))
+        snapshot, increments = self._chain(as_of)
+        rows = only(self._read(self.schema, snapshot))
         if not increments:
             return rows
-        log = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING])).parquet(*increments)
+        log = self._read_log(increments.values())
         added = only(log.where("_is_row"))
         if self.key:
             replaced = log.where("_replaces_key").select(self.key, "_version").toDF("_key", "_by")
@@ -82,32 +81,71 @@ class KeyedTable:
         self._add_increment(version, additions.unionByName(removals, allowMissingColumns=True))
 
     def superseded_folders(self) -> list[str]:
-        """Folders that neither a read nor a replay needs any more, for a retention job to expire."""
-        versions = list(self._complete(None))
-        base = next((version for version, kind in versions[1:] if kind == _SNAPSHOT), 0)
-        return [self._folder(version, kind) for version, kind in versions if version < base]
+        """Folders that no read or replay needs any more, for a retention job to expire."""
+        latest, needed = self.version() or 0, set()
+        for snapshot, increments in map(self._chain, (latest, latest - 1)):
+            needed.update(snapshot, increments.values())
+        older = {self._folder(number, kind) for number, kind in self._written() if number < latest}
+        return sorted(older - needed)
 
     def _add_increment(self, version: int, log: DataFrame) -> None:
-        if self.key and version % (self.fold_every + 1) == 0:
-            replaced = log.where("_replaces_key").select(self.key)
-            kept = self.read(as_of=version - 1).join(replaced, self.key, "left_anti")
-            self.replace_all(version, kept.unionByName(log.where("_is_row").select(*kept.columns)))
-        else:
-            stamped = log.withColumn("_version", F.lit(version).cast("bigint"))
-            columns = [field.name for field in (*self.schema, *_BOOKKEEPING)]
-            self._write(stamped.select(*columns), version, _INCREMENT)
+        stamped = log.withColumn("_version", F.lit(version).cast("bigint"))
+        log = stamped.select(*(field.name for field in (*self.schema, *_BOOKKEEPING)))
+        if self._span(version) > 1:
+            snapshot, increments = self._chain(version - 1)
+            if self.key and 4 * self._size(increments.values()) >= self._size(snapshot):
+                replaced = log.where("_replaces_key").select(self.key)
+                kept = self.read(as_of=version - 1).join(replaced, self.key, "left_anti")
+                added = log.where("_is_row").select(*self.schema.names)
+                self.replace_all(version, kept.unionByName(added))
+                return
+            first = version - self._span(version) + 1
+            log = log.union(self._read_log(path for n, path in increments.items() if n >= first))
+        self._write(log, version, _INCREMENT)
+
+    def _span(self, version: int) -> int:
+        """How many versions an increment holds: the greatest power of ``merge_every`` in it."""
+        span = 1
+        while version % (span * self.merge_every) == 0 and span < version:
+            span *= self.merge_every
+        return span
+
+    def _chain(self, as_of: int | None) -> tuple[list[str], dict[int, str]]:
+        """The folders that make up a version: its snapshot, if any, and the increments since."""
+        increments: dict[int, str] = {}
+        for version, kind in self._written():
+            if (as_of is None or version <= as_of) and self._is_complete(version, kind):
+                if kind == _SNAPSHOT:
+                    return [self._folder(version, kind)], increments
+                increments[version] = self._folder(version, kind)
+                as_of = version - self._span(version)
+        return [], increments
+
+    def _read_log(self, folders: Iterable[str]) -> DataFrame:
+        return self._read(StructType([*self.schema, *_BOOKKEEPING]), folders)
+
+    def _read(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _size(self, folders: Iterable[str]) -> int:
+        return sum(files.size(self.spark, folder) for folder in folders)
 
     def _write(self, frame: DataFrame, version: int, kind: str) -> None:
-        writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = frame.write
+        if self.folder_per_key:
+            # Rebalancing gives each key few files, yet splits a key too large for one task.
+            named = frame.withColumn("key", F.col(self.key))
+            writer = named.hint("rebalance", "key").write.partitionBy("key")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(version, kind), mode="overwrite")
 
-    def _complete(self, as_of: int | None) -> Iterator[tuple[int, str]]:
-        """The complete versions up to ``as_of``, newest first."""
-        for name in sorted(files.list_names(self.spark, self.path), reverse=True):
-            number, _, kind = name.partition("-")
-            is_wanted = number.isdigit() and (as_of is None or int(number) <= as_of)
-            if is_wanted and files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                yield int(number), kind
+    def _written(self) -> list[tuple[int, str]]:
+        """The number and kind of every version that was begun, newest first."""
+        names = (name.partition("-") for name in files.list_names(self.spark, self.path))
+        return sorted(((int(n), kind) for n, _, kind in names if n.isdigit()), reverse=True)
+
+    def _is_complete(self, version: int, kind: str) -> bool:
+        return files.is_complete(self.spark, self._folder(version, kind))
 
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:012d}-{kind}"

@@ -54,10 +54,11 @@ class ShippingDeadlines(VersionedStreamJob):
 
     def store(self, batch: DataFrame, version: int) -> None:
         times = self._clock.read(as_of=version - 1).union(batch.select("changed_at"))
+        latest = times.agg(F.max("changed_at").alias("changed_at"))
         events = batch.where("opens OR closes")
         *_, touched = run_together(
             self.spark,
-            lambda: self._clock.replace_all(version, times.agg(F.max("changed_at").alias("changed_at"))),
+            lambda: self._clock.replace_all(version, latest),
             lambda: self._events.append(version, events),
             lambda: materialize(events.select("doc_oid").distinct()),
         )
@@ -88,7 +89,7 @@ class ShippingDeadlines(VersionedStreamJob):
             F.col("changed_at").alias("placed_at"),
             (F.col("changed_at") + self._allowed).alias("deadline"),
         )
-        events = salted_join(history.select("doc_oid", *CHANGE_ORDER, "closes"), placed, ["doc_oid"])
+        events = salted_join(history.drop("order_id", "customer_id"), placed, ["doc_oid"])
         is_closing = F.col("closes") & (F.col("changed_at") >= F.col("placed_at"))
         closed_at = F.min(F.when(is_closing, F.col("changed_at"))).alias("closed_at")
         orders = events.groupBy(*placed.columns).agg(closed_at)

@@ -1,7 +1,5 @@
 """The order feed as a stream, live or replayed from a stored table."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.changes.feed import split_by_arrival
@@ -32,4 +30,4 @@ def replay_export(archive: DataFrame, inbox: str, batches: int) -> DataFrame:
 
 
 def _files_per_batch(delivered: DataFrame, batches: int) -> int:
-    return max(1, math.floor(len(delivered.inputFiles()) / batches))
+    return max(1, len(delivered.inputFiles()) // batches)

@@ -34,12 +34,14 @@ def stream_regional_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Keep sales per region up to date as new orders arrive."""
     shop = Shop(spark, folder)
     regions = views.customer_regions(shop.customer_docs, shop.state_regions)
-    return _follow_orders(RegionalSales(spark, new_folder(spark, "regional-sales"), regions), folder)
+    job = RegionalSales(spark, new_folder(spark, "regional-sales"), regions)
+    return _follow_orders(job, folder)
 
 
 def stream_status_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Keep live counts and amounts per order status."""
-    job = LiveStatusTotals(spark, new_folder(spark, "status-totals"), Shop(spark, folder).order_docs)
+    order_docs = Shop(spark, folder).order_docs
+    job = LiveStatusTotals(spark, new_folder(spark, "status-totals"), order_docs)
     return _follow_orders(job, folder)
 
 

@@ -25,7 +25,8 @@ class ExportToBronze(VersionedStreamJob):
         document = StructType([*delivery, *body_of(ORDER_DOCUMENT)])
         self._bronze = self.table("bronze_orders", document, key="oid")
         self.quarantine = self.table(
-            "rejected_order_lines", "line_id bigint, file_name string, raw_line string, reason string"
+            "rejected_order_lines",
+            "line_id bigint, file_name string, raw_line string, reason string",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ class RegionalSales(VersionedStreamJob):
 class HourlyOrders(VersionedStreamJob):
     """New orders per hour of event time. Those that arrive late are counted and kept apart."""
 
-    def __init__(self, spark: SparkSession, folder: str, late_after: timedelta = timedelta(hours=24)):
+    def __init__(self, spark: SparkSession, folder: str, late_after: timedelta = timedelta(days=1)):
         super().__init__(spark, folder)
         self._is_late = F.col("received_at") - F.col("changed_at") > late_after
         self._hours = self.table(
@@ -78,7 +78,8 @@ class HourlyOrders(VersionedStreamJob):
     def store(self, batch: DataFrame, version: int) -> None:
         inserts = materialize(batch)
         both = self._hours.read(as_of=version - 1).unionByName(self._contributions(inserts))
-        hours = both.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in both.columns[1:]))
+        sums = (F.sum(name).alias(name) for name in both.columns if name != "hour_start")
+        hours = both.groupBy("hour_start").agg(*sums)
         run_together(
             self.spark,
             lambda: self._hours.replace_all(version, hours),

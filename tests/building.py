@@ -13,6 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderlake import schemas
+from orderlake.operators.skew import HOT_ROWS_SETTING
+
+# These send a few rows down the paths that a huge table takes: split keys and shuffled joins.
+AS_IF_LARGE = {HOT_ROWS_SETTING: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 FEED_START = datetime(2025, 1, 1)
 

@@ -50,7 +50,8 @@ def assert_matches_table(frame: DataFrame, expected: pa.Table) -> None:
 
 def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     """The frame holds exactly these rows."""
-    assert_same_rows(rows_of(frame), [dict(zip(frame.columns, row, strict=True)) for row in expected])
+    named = [dict(zip(frame.columns, row, strict=True)) for row in expected]
+    assert_same_rows(rows_of(frame), named)
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:

@@ -6,10 +6,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from orderlake.operators.skew import HOT_ROWS_SETTING
 from orderlake.session import build_session
 from tests import awkward_shop as awkward
-from tests.building import settings, write_shop
+from tests.building import AS_IF_LARGE, settings, write_shop
 
 
 @pytest.fixture(scope="session")
@@ -54,6 +53,5 @@ def empty_shop(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Send a few rows down the paths that a huge table takes: split keys and shuffled joins."""
-    with settings(spark, {HOT_ROWS_SETTING: "12", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -1,8 +1,8 @@
 """Sketches stay within their stated error, and basket mining is exact however it is split."""
 
-import itertools
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -26,7 +26,8 @@ def shop(request) -> str:
 
 def test_active_customers(spark, shop):
     buyers = defaultdict(set)
-    for state, day, buyer in exact(shop, "SELECT state, order_date, customer_id FROM placed_orders"):
+    visits = exact(shop, "SELECT state, order_date, customer_id FROM placed_orders")
+    for state, day, buyer in visits:
         if day and buyer is not None:
             for period in (f"{day:%Y-%m}", f"{day:%Y}", "all"):
                 buyers[state, period].add(buyer)
@@ -37,7 +38,7 @@ def test_active_customers(spark, shop):
 
 
 def test_order_value_quantiles(spark, shop):
-    statement = "SELECT state, list(total_amount ORDER BY total_amount) FROM placed_orders GROUP BY 1"
+    statement = "SELECT state, list_sort(list(total_amount)) FROM placed_orders GROUP BY 1"
     amounts = dict(exact(shop, statement))
     for state, count, *estimates in queries.approx_order_value_quantiles(spark, shop).collect():
         ordered, slack = amounts.pop(state), 0.001 * count + 1
@@ -79,10 +80,9 @@ def test_best_sellers_among_more_products_than_the_sketch_tracks(spark):
 def test_pairs_are_exact_with_held_back_and_tiled_baskets(spark, min_baskets, tile_size):
     random, products = Random(4), [f"P{number}" for number in range(24)]
     contents = [random.sample(products, size) for size in [24, 20, 15, 9, *[1, 2, 3] * 15]]
-    documents = stored(
-        *(order(f"O{n}", items=[(name, 1, 1.0) for name in each]) for n, each in enumerate(contents))
-    )
-    together = Counter(pair for each in contents for pair in itertools.combinations(sorted(each), 2))
+    items = [[(name, 1, 1.0) for name in names] for names in contents]
+    documents = stored(*(order(f"O{number}", items=each) for number, each in enumerate(items)))
+    together = Counter(pair for names in contents for pair in combinations(sorted(names), 2))
     mined = baskets.Baskets.of_orders(frame(spark, "order_docs", documents))
     pairs = baskets.pair_affinity(mined, min_baskets, tile_size)
     assert_rows(

@@ -142,7 +142,7 @@ def test_export_differences(spark):
 def test_inferred_bronze_keeps_new_and_drifting_fields_while_silver_keeps_its_own(spark, tmp_path):
     plain, drifted = stored(
         order("O1", order_date={"$date": "2024-01-10T00:00:00Z"}) | {"coupon": {"code": "X"}},
-        order(2, items={"note": "none"}, total_amount={"$numberDecimal": "7.5"}) | {"odd key": 1},
+        order(2, total_amount={"$numberDecimal": "7.5"}) | {"items": {"a": "b"}, "odd key": 1},
     )
     folder = write_lines(tmp_path / "export", plain | {"_id": {"$oid": "a"}}, drifted, "[")
     tables = ingest.ingest_inferred(Lake.scratch(spark), ingest.ORDERS, folder)

@@ -70,7 +70,8 @@ def test_returning_customers_rank_as_likelier(spark, medium_shop):
 
 
 def test_the_repeat_purchase_model_sees_nothing_after_its_cutoff(spark, small_shop, tmp_path):
-    cutoff, orders = queries.LAST_HALF_YEAR, views.distinct_orders(Shop(spark, small_shop).order_docs)
+    cutoff = queries.LAST_HALF_YEAR
+    orders = views.distinct_orders(Shop(spark, small_shop).order_docs)
     past = orders.where(F.col("order_date") < cutoff)
     buyers.RepeatPurchaseModel.fit(past, cutoff, 184).save(f"{tmp_path}/model")
     models = (
@@ -101,7 +102,8 @@ def test_stored_order_models_need_no_outcome_and_survive_odd_rows(spark, awkward
 
 def test_the_forecast_beats_the_recent_mean(spark, medium_shop):
     statement = """
-        SELECT region, count(*) FILTER (order_date BETWEEN '2024-09-03' AND '2024-09-30') / 28 AS mean,
+        SELECT region,
+               count(*) FILTER (order_date BETWEEN '2024-09-03' AND '2024-09-30') / 28 AS mean,
                count(*) FILTER (order_date BETWEEN '2024-10-01' AND '2024-12-31') AS quarter
         FROM placed_orders GROUP BY ALL"""
     regions = known(medium_shop, statement)

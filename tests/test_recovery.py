@@ -12,9 +12,9 @@ from orderlake.changes import erasure, followers
 from orderlake.changes.history import AddressHistory
 from orderlake.changes.mirror import DocumentMirror
 from orderlake.changes.restatement import MonthlyLedger
-from orderlake.layers import silver, views
+from orderlake.layers import views
 from orderlake.plans.lake import Lake
-from orderlake.plans.refresh import load_both
+from orderlake.plans.refresh import refresh
 from orderlake.schemas import ORDER_DOCUMENT
 from orderlake.sources import exports
 from orderlake.sources.keyed_table import KeyedTable
@@ -179,29 +179,31 @@ def test_export_stream_counts_each_line_once_after_a_stop(spark, awkward_shop, t
     assert job.quarantine.read().count() == archive.count() - accepted
 
 
-def test_restating_rewrites_only_touched_months_and_empties_abandoned_ones(spark, tmp_path):
+def test_restating_rewrites_only_touched_months_and_drops_abandoned_ones(spark, tmp_path):
     months = [order(f"O{month}", order_date=f"2024-{month}") for month in (1, 2)]
     documents = frame(spark, "order_docs", stored(*months))
     moved = change(1, "update", 1, 0, order("O2", order_date=None, total_amount=4.0))
     ledger = MonthlyLedger(spark, str(tmp_path))
     ledger.publish(documents)
-    january = set(tmp_path.glob("*/period=2024-01/*"))
+    published = set(tmp_path.rglob("*.parquet"))
+    written = []
     for _ in range(2):
         ledger.publish(documents)
-        touched = ledger.restate(documents, frame(spark, "order_changes", [moved]))
-        assert touched == ["2024-02", "undated"]
-        assert_rows(ledger.restatements(), [(2024, 2, 10, 0, 1, 0), (None, None, 0, 4, 0, 1)])
-    assert january and january == set(tmp_path.glob("*/period=2024-01/*"))
-    orders = spark.read.parquet(f"{tmp_path}/orders")
-    assert_rows(orders.select("order_id", "period"), [("O1", "2024-01"), ("O2", "undated")])
+        ledger.restate(1, documents, frame(spark, "order_changes", [moved]))
+        written.append(set(tmp_path.rglob("*.parquet")))
+    assert published < written[0] == written[1]
+    assert len(list(tmp_path.glob("orders/*/*2024-01"))) == 1
+    assert_rows(ledger.restatements(1), [(2024, 2, 10, 0, 1, 0), (None, None, 0, 4, 0, 1)])
+    orders = ledger.orders.read().select("order_id", "period")
+    assert_rows(orders, [("O1", "2024-01"), ("O2", "undated")])
 
 
 def test_an_erasure_stopped_while_replacing_a_table_is_finished_by_a_restart(
     spark, awkward_shop, tmp_path, monkeypatch
 ):
     shop, lake, write = Shop(spark, awkward_shop), Lake(spark, str(tmp_path)), Lake.write
-    joined = silver.customer_orders(*load_both(lake, shop.order_source, shop.customer_source))
-    before = rows_of(lake.write("customer_orders", joined))
+    refresh(lake, shop.order_source, shop.customer_source)
+    before = rows_of(lake.read("customer_orders"))
     gone = frame(spark, "customer_id string", [("C-gone",)])
 
     def lose_the_table(self, name, rows):
@@ -213,7 +215,7 @@ def test_an_erasure_stopped_while_replacing_a_table_is_finished_by_a_restart(
         erasure.erase_customers(lake, gone, "request-1")
     assert_rows(erasure.erase_customers(lake, gone, "request-1"), [("C-gone", 2, 2, 4)])
 
-    blank = dict.fromkeys(erasure.PERSONAL_COLUMNS)
+    blank = dict.fromkeys(erasure.PERSONAL_COLUMNS["customer_orders"])
     expected = [row | blank if row["customer_id"] == "C-gone" else row for row in before]
     assert_same_rows(rows_of(lake.read("customer_orders")), expected)
     assert lake.read("bronze_customers").count() == shop.customer_docs.count() - 2

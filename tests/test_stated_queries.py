@@ -1,59 +1,64 @@
 """Every query whose result SQL can state returns exactly that result."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from orderlake import catalog
+from tests.building import AS_IF_LARGE, settings
 from tests.comparing import assert_matches_sql
 
 QUERIES = catalog.queries()
 
-# These only rearrange steps that the stored tables already take down the paths for large data.
-SINGLE_STEPS = [name for name, run in QUERIES.items() if ".layers." in run.__module__]
-JOBS_AND_REPORTS = [name for name in catalog.stated_queries() if name not in SINGLE_STEPS]
+ON_THE_SAMPLE = (
+    "full_refresh",
+    "full_refresh_literal",
+    "customer_order_sequence",
+    "order_status_transitions",
+    "order_value_outliers",
+    "product_pair_affinity",
+)
+WITHOUT_ROWS = (
+    "full_refresh",
+    "gold_sales_metrics",
+    "gold_sales_metrics_literal",
+    "gold_orders_analytics_literal",
+    "profile_silver_orders",
+    "daily_sales_rolling",
+    "product_abc_classes",
+    "restate_monthly_sales",
+    "stream_silver_orders",
+)
+CASES = [
+    *((name, "awkward") for name in catalog.stated_queries()),
+    *((name, "sample") for name in ON_THE_SAMPLE),
+    *((name, "empty") for name in WITHOUT_ROWS),
+]
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", [*JOBS_AND_REPORTS, "with_item_count"])
-def test_with_odd_rows_and_hot_keys(spark, awkward_shop, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_shop), awkward_shop, name)
+@pytest.fixture(scope="module")
+def comparisons(
+    request, spark, awkward_shop, small_shop, empty_shop
+) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs the selected cases side by side, because small queries spend their time planning."""
+    shops = {"awkward": awkward_shop, "sample": small_shop, "empty": empty_shop}
 
+    def compare(name: str, shop: str) -> None:
+        session = spark.newSession()
+        with settings(session, AS_IF_LARGE if shop == "awkward" else {}):
+            assert_matches_sql(QUERIES[name](session, shops[shop]), shops[shop], name)
 
-@pytest.mark.parametrize("name", SINGLE_STEPS)
-def test_single_step_with_odd_rows(spark, awkward_shop, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_shop), awkward_shop, name)
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [item.callspec.params["case"] for item in selected]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "full_refresh",
-        "full_refresh_literal",
-        "customer_order_sequence",
-        "order_status_transitions",
-        "order_value_outliers",
-        "product_pair_affinity",
-    ],
-)
-def test_on_the_sample_shop(spark, small_shop, name):
-    assert_matches_sql(QUERIES[name](spark, small_shop), small_shop, name)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "full_refresh",
-        "gold_sales_metrics",
-        "gold_sales_metrics_literal",
-        "gold_orders_analytics_literal",
-        "profile_silver_orders",
-        "daily_sales_rolling",
-        "product_abc_classes",
-        "restate_monthly_sales",
-        "stream_silver_orders",
-    ],
-)
-def test_on_an_empty_shop(spark, empty_shop, name):
-    assert_matches_sql(QUERIES[name](spark, empty_shop), empty_shop, name)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_statement(comparisons, case):
+    comparisons[case].result()
 
 
 def test_every_statement_belongs_to_a_documented_query():

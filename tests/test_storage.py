@@ -3,7 +3,6 @@
 import csv
 import json
 import math
-from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -98,7 +97,7 @@ def test_csv_files_follow_the_standard_dialect(spark, tmp_path):
         (row,) = csv.DictReader(file)
     assert list(row) == list(document)
     assert row["status"] == document["status"]
-    assert [json.loads(row["_id"]), json.loads(row["items"])] == [document["_id"], document["items"]]
+    assert all(json.loads(row[name]) == document[name] for name in ("_id", "items"))
 
 
 @pytest.mark.parametrize("fragments", [60, 1])
@@ -110,7 +109,8 @@ def test_compaction_gives_few_files_of_the_target_size(spark, tmp_path, fragment
     rows.write.parquet(f"{tmp_path}/source")
     target = 150_000
     for source, copy in (("source", "once"), ("once", "twice")):
-        table = maintenance.compact_table(spark, f"{tmp_path}/{source}", f"{tmp_path}/{copy}", target)
+        paths = f"{tmp_path}/{source}", f"{tmp_path}/{copy}"
+        table = maintenance.compact_table(spark, *paths, target)
         assert len(sizes(copy)) <= math.ceil(sum(sizes(source)) / target)
         assert max(sizes(copy)) <= 2 * target
     assert len(sizes("twice")) <= len(sizes("once"))
@@ -157,22 +157,26 @@ def test_the_extract_holds_all_documents_of_about_a_tenth_of_the_customers(spark
     assert everyone.where(extract.is_chosen(0.1, 42) & ~extract.is_chosen(0.2, 42)).isEmpty()
 
 
-@pytest.mark.parametrize("fold_every", [24, 1])
-def test_keyed_table_versions(spark, tmp_path, fold_every):
+@pytest.mark.parametrize(
+    ("merge_every", "other_rows", "second_version", "superseded"),
+    [(16, 0, "increment", 0), (2, 0, "snapshot", 2), (2, 5000, "increment", 1)],
+)
+def test_keyed_table_versions(spark, tmp_path, merge_every, other_rows, second_version, superseded):
     def rows(*pairs):
         return frame(spark, "key string, value int", list(pairs))
 
-    table = KeyedTable(spark, str(tmp_path), rows().schema, "key", fold_every)
+    others = [(f"other {number}", number) for number in range(other_rows)]
+    table = KeyedTable(spark, str(tmp_path), rows().schema, "key", merge_every)
     assert table.version() is None and table.read().isEmpty()
-    table.replace_all(0, rows(("a", 1), ("a", 2), ("b", 3), ("c", 4)))
-    table.upsert(1, rows(("a", 5)))
+    table.replace_all(0, rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), ("d", 0), *others))
+    table.upsert(1, rows(("a", 5), ("d", 1)))
     table.replace_keys(2, rows(("a", 0), ("b", 0)), rows(("b", 6), ("b", 7)))
     table.append(3, rows(("lost", 0)))
     table.append(3, rows(("c", 8)))
-    assert_rows(table.read(as_of=1), [("a", 5), ("b", 3), ("c", 4)])
+    assert_rows(table.read(as_of=1), [("a", 5), ("b", 3), ("c", 4), ("d", 1), *others])
 
     table.upsert(4, rows(("c", 9)))
-    next(Path(tmp_path).glob("*4-*/_SUCCESS")).unlink()
-    assert table.version() == 3
-    assert_rows(table.read(), [("b", 6), ("b", 7), ("c", 4), ("c", 8)])
-    assert len(table.superseded_folders()) == (2 if fold_every == 1 else 0)
+    next(tmp_path.glob("*4-*/_SUCCESS")).unlink()
+    assert table.version() == 3 and list(tmp_path.glob(f"*2-{second_version}"))
+    assert_rows(table.read(), [("b", 6), ("b", 7), ("c", 4), ("c", 8), ("d", 1), *others])
+    assert len(table.superseded_folders()) == superseded
