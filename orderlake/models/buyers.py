@@ -28,8 +28,9 @@ def with_segments(buyers: DataFrame, segments: int = 5, seed: int = 7) -> DataFr
         return buyers.withColumn("segment", F.lit(0))
     scaled = ((value - mean) / (spread or 1.0) for value, (mean, spread) in zip(logs, moments))
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=5e-3, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    # Only the row solver copes with fewer distinct buyers than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=40, tol=5e-3, solver="row").fit(points)
+    return model.transform(points).select(*buyers.columns, F.col("prediction").alias("segment"))
 
 
 def buyer_history(orders: DataFrame, cutoff: date, days: int) -> DataFrame:
