@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.analytics import baskets, customers, products, sales, shipping, sketches
-from orderlake.layers import views
+from orderlake.layers import silver, views
 from orderlake.sources.scratch import new_folder
 from orderlake.sources.shop import SNAPSHOT_DATE, Shop
 from orderlake.sources.tables import overwrite_table
@@ -28,12 +28,12 @@ def monthly_growth_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_products_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-earning products in each state and year."""
-    return products.top_products(views.distinct_lines(_with_state(spark, folder), keep=["state"]))
+    return products.top_products(silver.order_lines(_with_state(spark, folder), keep=["state"]))
 
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The product range sorted into the few that earn most and the long tail."""
-    return products.abc_classes(views.distinct_lines(Shop(spark, folder).order_docs))
+    return products.abc_classes(silver.order_lines(Shop(spark, folder).order_docs))
 
 
 def product_pair_affinity(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +62,7 @@ def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
     return customers.lifetime_summary(
         views.current_customers(shop.customer_docs, "email", "address.state"),
         views.distinct_orders(shop.order_docs),
-        views.distinct_lines(shop.order_docs),
+        silver.order_lines(shop.order_docs),
     )
 
 

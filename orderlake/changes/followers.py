@@ -54,13 +54,18 @@ class SilverFollower:
         self._table = KeyedTable(spark, path, schema, key="_group")
         self._recipe = recipe
 
+    def exists(self) -> bool:
+        """Whether the table has been started."""
+        return self._table.version() is not None
+
     def read(self) -> DataFrame:
         """The silver table as stored."""
         return self._table.read().drop("_group")
 
     def start(self, documents: DataFrame) -> None:
         """Store the table as a full build would."""
-        self._table.replace_all(0, self._grouped(self._recipe.build(documents)))
+        if not self.exists():
+            self._table.create(self._grouped(self._recipe.build(documents)))
 
     def follow(self, merge: Merge) -> None:
         """Replace the rows of every group that a document left or joined."""
@@ -94,18 +99,20 @@ class StatusTotals:
 
     def start(self, documents: DataFrame) -> None:
         """Count the collection."""
-        self._store(0, _contributions(documents, 1))
+        self._table.create(_add_up(_contributions(documents, 1)))
 
     def follow(self, merge: Merge) -> None:
         """Retract the replaced documents and add the new ones."""
         moves = _contributions(merge.outgoing, -1).union(_contributions(merge.incoming, 1))
-        self._store(merge.version, self._table.read(as_of=merge.version - 1).unionByName(moves))
+        before = self._table.read(as_of=merge.version - 1)
+        self._table.replace_all(merge.version, _add_up(before.unionByName(moves)))
+
 
-    def _store(self, version: int, contributions: DataFrame) -> None:
-        totals = contributions.groupBy("status").agg(
-            F.sum("documents").alias("documents"), money_sum("total_sales").alias("total_sales")
-        )
-        self._table.replace_all(version, totals.where(F.col("documents") > 0))
+def _add_up(contributions: DataFrame) -> DataFrame:
+    totals = contributions.groupBy("status").agg(
+        F.sum("documents").alias("documents"), money_sum("total_sales").alias("total_sales")
+    )
+    return totals.where(F.col("documents") > 0)
 
 
 def _contributions(documents: DataFrame, sign: int) -> DataFrame:

@@ -68,9 +68,8 @@ class AddressHistory:
         )
         self._steps = KeyedTable(spark, f"{folder}/address_steps", steps.schema)
         self._versions = KeyedTable(spark, f"{folder}/address_history", versions.schema, key="oid")
-        if self._steps.version() is None:
-            self._versions.replace_all(0, versions)
-            self._steps.replace_all(0, steps)
+        self._versions.create(versions)
+        self._steps.create(steps)
 
     def apply(self, changes: DataFrame) -> None:
         """Close, add and repair the versions of the documents in one batch of the feed."""

@@ -1,6 +1,7 @@
 """A bronze table that follows its collection through the change feed."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.changes.feed import CHANGE_ORDER, as_changes, effective_changes
 from orderlake.operators.skew import KeySet
 from orderlake.operators.versions import last_per_key
+from orderlake.plans.parallel import run_together
 from orderlake.sources.keyed_table import KeyedTable, RowFilter
 from orderlake.sources.scratch import materialize
 
@@ -36,7 +38,7 @@ class Follower(Protocol):
     """A table that is derived from a mirror and updated with it."""
 
     def start(self, documents: DataFrame) -> None:
-        """Store version 0 from the collection."""
+        """Store version 0 from the collection, unless that has been done."""
 
     def follow(self, merge: Merge) -> None:
         """Store ``merge.version``, reading no later version than the one before it."""
@@ -56,10 +58,8 @@ class DocumentMirror:
         initial = as_changes(documents)
         self._table = KeyedTable(documents.sparkSession, path, initial.schema, key="oid")
         self._followers = followers
-        if self._table.version() is None:
-            for follower in followers:
-                follower.start(documents)
-            self._table.replace_all(0, initial)
+        starts = (partial(follower.start, documents) for follower in followers)
+        run_together(documents.sparkSession, partial(self._table.create, initial), *starts)
 
     def apply(self, changes: DataFrame) -> None:
         """Merge one batch of the feed."""

@@ -11,7 +11,7 @@ from orderlake.changes.mirror import DocumentMirror
 from orderlake.changes.restatement import MonthlyLedger
 from orderlake.layers import silver
 from orderlake.plans.lake import Lake
-from orderlake.plans.refresh import load_both
+from orderlake.plans.refresh import load_customers
 from orderlake.sources.scratch import new_folder
 from orderlake.sources.shop import Shop
 
@@ -59,7 +59,8 @@ def restate_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
 def erase_deleted_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Erase the customers deleted at the source from every layer, and count the rows affected."""
     shop, lake = Shop(spark, folder), Lake.scratch(spark)
-    lines, customers = load_both(lake, shop.order_source, shop.customer_source)
+    customers = load_customers(lake, shop.customer_source)
+    lines = lake.write("silver_orders", silver.silver_orders(shop.order_docs))
     lake.write("customer_orders", silver.customer_orders(lines, customers))
     deleted = erasure.deleted_customer_ids(shop.customer_docs, shop.customer_changes)
     return erasure.erase_customers(lake, deleted, request="deleted-at-source")

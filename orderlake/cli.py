@@ -13,7 +13,7 @@ from orderlake.changes.mirror import DocumentMirror
 from orderlake.layers import views
 from orderlake.layers.mode import Mode
 from orderlake.plans import maintenance, refresh
-from orderlake.plans.lake import Lake
+from orderlake.plans.lake import Lake, control_totals
 from orderlake.session import build_session
 from orderlake.sources import csv_files, exports
 from orderlake.sources.documents import Source, scan_documents
@@ -88,13 +88,28 @@ def _export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _apply_changes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a batch of a change feed into a collection's bronze and silver tables."""
-    document, recipe = _COLLECTIONS[args.collection]
-    silver = followers.SilverFollower(spark, f"{args.output}/silver", recipe)
+    document, _ = _COLLECTIONS[args.collection]
     documents = scan_documents(spark, Source(args.documents), document)
-    mirror = DocumentMirror(f"{args.output}/bronze", documents, [silver])
+    silver = _live_silver(spark, args.live, args.collection)
+    mirror = DocumentMirror(f"{args.live}/bronze_{args.collection}", documents, [silver])
     mirror.apply(read_table(spark, args.changes, schema=schemas.change_of(document)))
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the gold tables from the silver tables that apply-changes keeps current."""
+    lines, customers = (_live_silver(spark, args.live, name) for name in _COLLECTIONS)
+    if not (lines.exists() and customers.exists()):
+        raise SystemExit(f"run apply-changes on {args.live} for both collections first")
+    lake = Lake(spark, args.lake, args.format)
+    tables = refresh.publish_gold(lake, lines.read(), customers.read(), as_of=args.as_of)
+    control_totals(tables).show(truncate=False)
+
+
+def _live_silver(spark: SparkSession, folder: str, collection: str) -> followers.SilverFollower:
+    _, recipe = _COLLECTIONS[collection]
+    return followers.SilverFollower(spark, f"{folder}/silver_{collection}", recipe)
+
+
 def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
     """Erase the personal data of the customers listed in a text file, one id per line."""
     ids = spark.read.text(args.ids).toDF("customer_id").where("customer_id != ''").distinct()
@@ -138,7 +153,10 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--source-format", default="parquet", help="parquet, json, mongodb, ...")
     rebuild.add_argument("--option", nargs=2, action="append", default=[], help="for the reader")
     rebuild.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.DOCUMENTED)
-    rebuild.add_argument("--as-of", type=date.fromisoformat, help="for tenure; default today")
+
+    publish = command("publish", _publish, "live", "lake")
+    for sub in (rebuild, publish):
+        sub.add_argument("--as-of", type=date.fromisoformat, help="for tenure; default today")
 
     compact = command("compact", _compact, "table", "output")
     compact.add_argument("--file-mib", type=int, default=maintenance.TARGET_FILE_BYTES // 2**20)
@@ -150,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     export = command("export-csv", _export_csv, "table", "output")
     erase = command("erase", _erase, "lake", "ids", "request")
 
-    merge = command("apply-changes", _apply_changes, "documents", "changes", "output")
+    merge = command("apply-changes", _apply_changes, "documents", "changes", "live")
     merge.add_argument("collection", choices=_COLLECTIONS)
 
     follow = command("follow-feed", _follow_feed, "shop", "inbox", "output")
@@ -166,6 +184,6 @@ def _parser() -> argparse.ArgumentParser:
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}: {run.__doc__}" for name, run in catalog.queries().items())
 
-    for sub in (rebuild, compact, zorder, export, erase, query):
+    for sub in (rebuild, publish, compact, zorder, export, erase, query):
         sub.add_argument("--format", default="parquet", help="of tables: parquet, orc, delta, ...")
     return parser

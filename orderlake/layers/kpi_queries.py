@@ -153,7 +153,7 @@ def sales_kpi_average_shipping_time_literal(spark: SparkSession, folder: str) ->
 
 def sales_kpi_total_revenue_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Quantity times price, summed per product."""
-    return kpis.product_revenue(views.distinct_lines(Shop(spark, folder).order_docs))
+    return kpis.product_revenue(silver.order_lines(Shop(spark, folder).order_docs))
 
 
 def sales_kpi_total_revenue_by_product_literal(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,7 +51,7 @@ def fill_numeric_nulls(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct clean order lines."""
-    return views.distinct_lines(Shop(spark, folder).order_docs)
+    return silver.order_lines(Shop(spark, folder).order_docs)
 
 
 def with_item_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,16 +106,31 @@ def silver_orders(bronze: DataFrame, mode: Mode = Mode.DOCUMENTED) -> DataFrame:
 
     Identical lines collapse, also within one document. Differing versions of an order all stay.
     """
-    cleaned = clean_order_fields(bronze)
     if Mode(mode) is Mode.LITERAL:
-        return dedupe_rows(with_item_count(to_lines(cleaned, mode), mode))
+        return dedupe_rows(with_item_count(to_lines(clean_order_fields(bronze), mode), mode))
+    gathered, hot = _distinct_lines(bronze)
+    lines = _count_gathered_orders(gathered)
+    return lines if hot is None else lines.unionByName(_count_hot_orders(hot))
+
+
+def order_lines(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The lines of :func:`silver_orders` without ``item_count``, with the columns to ``keep``."""
+    gathered, hot = _distinct_lines(bronze, keep)
+    return gathered.drop("_order") if hot is None else gathered.drop("_order").unionByName(hot)
+
+
+def _distinct_lines(
+    bronze: DataFrame, keep: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame | None]:
+    """The gathered lines of ordinary orders, and the lines of hot orders if there are any.
+
+    One shuffle of the compact documents serves both the de-duplication and a count per order.
+    """
+    cleaned = clean_order_fields(bronze)
     hot = find_hot_keys(cleaned, ORDER_FIELDS)
-    # One shuffle of the compact documents serves both the de-duplication and the count.
-    gathered = _gather_orders(cleaned.where(~hot.holds_row))
-    lines = _count_gathered_orders(dedupe_rows(to_lines(gathered, keep=["_order"])))
-    if not hot:
-        return lines
-    return lines.unionByName(_count_hot_orders(dedupe_rows(to_lines(cleaned.where(hot.holds_row)))))
+    gathered = to_lines(_gather_orders(cleaned.where(~hot.holds_row)), keep=[*keep, "_order"])
+    hot_lines = dedupe_rows(to_lines(cleaned.where(hot.holds_row), keep=keep)) if hot else None
+    return dedupe_rows(gathered), hot_lines
 
 
 def flatten_address(customers: DataFrame) -> DataFrame:

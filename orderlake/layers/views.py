@@ -20,11 +20,6 @@ def distinct_orders(order_docs: DataFrame, keep: Sequence[str] = ()) -> DataFram
     return silver.clean_order_fields(order_docs).select(*ORDER_FIELDS, *keep).distinct()
 
 
-def distinct_lines(order_docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The silver order lines without their ``item_count``."""
-    return silver.to_lines(silver.clean_order_fields(order_docs), keep=keep).distinct()
-
-
 def current_orders(order_docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The last stored document of each ``order_id``, with its ``oid`` and a ``document_count``."""
     cleaned = silver.clean_order_fields(with_oid(order_docs)).where(F.col("order_id").isNotNull())

@@ -91,20 +91,23 @@ class KeySet:
     """The keys in one column of a materialized frame, to filter a large table by.
 
     They are broadcast if they measure under ``BROADCAST_BYTES``, which spares the table a
-    shuffle. A larger set takes a shuffled join.
+    shuffle. A larger set takes a salted join.
     """
 
     def __init__(self, frame: DataFrame, key: str):
-        keys = frame.select(key)
+        self._key, self._keys = key, frame.select(key)
         width = F.octet_length(F.col(key).cast("string")) + _BYTES_PER_BROADCAST_ROW
-        size = keys.agg(F.sum(width)).first()[0] or 0
-        self._key = key
-        self._keys = F.broadcast(keys) if size <= BROADCAST_BYTES else keys
+        self._bytes = self._keys.agg(F.sum(width)).first()[0] or 0
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        return rows.join(self._keys, self._key, "left_semi")
+        return self._filter(rows, "left_semi")
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
-        return rows.join(self._keys, self._key, "left_anti")
+        return self._filter(rows, "left_anti")
+
+    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        if self._bytes <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(self._keys), self._key, how)
+        return salted_join(rows, self._keys.distinct(), [self._key], how)

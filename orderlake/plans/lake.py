@@ -1,5 +1,7 @@
 """The tables of a lake: where each lies, how it is clustered and what checks it."""
 
+import logging
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -14,6 +16,8 @@ from orderlake.schemas import MONEY_TOTAL
 from orderlake.sources.scratch import new_folder
 from orderlake.sources.tables import overwrite_table, read_table
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -76,7 +80,10 @@ class Lake:
         """
         if key := TABLES[name].cluster_by:
             frame = cluster(frame, [key])
-        return overwrite_table(frame, self.path(name), self.fmt)
+        started = time.monotonic()
+        stored = overwrite_table(frame, self.path(name), self.fmt)
+        logger.info("Replaced %s in %.1f s", self.path(name), time.monotonic() - started)
+        return stored
 
     def write_all(self, **frames: DataFrame) -> dict[str, DataFrame]:
         """Replace several tables at the same time, none of which reads another."""

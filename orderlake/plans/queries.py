@@ -1,6 +1,6 @@
 """Ready-made runs of the batch jobs on a shop folder.
 
-Each writes its tables, and those they are built from, into a new lake in the cluster's shared
+Each writes its tables, and the layer they are built from, into a new lake in the cluster's shared
 folder, and returns rows read back from there.
 """
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.layers import gold, kpis, silver, views
 from orderlake.layers.mode import Mode
+from orderlake.operators.layout import spread
 from orderlake.plans import extract, ingest, maintenance, refresh
 from orderlake.plans.lake import Lake
 from orderlake.plans.parallel import run_together
@@ -50,17 +51,17 @@ def bronze_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Store the distinct clean order lines, each with its order's item count."""
-    return _store_lines(Lake.scratch(spark), folder)
+    return refresh.load_orders(Lake.scratch(spark), Shop(spark, folder).order_source)
 
 
 def silver_orders_literal(spark: SparkSession, folder: str) -> DataFrame:
     """Store the distinct clean lines of orders with items, with the table-wide item count."""
-    return _store_lines(Lake.scratch(spark), folder, Mode.LITERAL)
+    return refresh.load_orders(Lake.scratch(spark), Shop(spark, folder).order_source, Mode.LITERAL)
 
 
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Store the distinct flat customer records."""
-    return _store_customers(Lake.scratch(spark), folder)
+    return refresh.load_customers(Lake.scratch(spark), Shop(spark, folder).customer_source)
 
 
 def customer_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,7 +172,7 @@ def ingest_with_inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_orders_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the order documents as CSV and read the files back."""
-    return with_oid(_through_csv(Shop(spark, folder).order_docs))
+    return with_oid(_through_csv(spread(Shop(spark, folder).order_docs, "_id")))
 
 
 def export_customers_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,16 +198,19 @@ def sample_customers_with_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _store_silver(lake: Lake, folder: str, mode: Mode = Mode.DOCUMENTED) -> list[DataFrame]:
-    shop = Shop(lake.spark, folder)
-    return refresh.load_both(lake, shop.order_source, shop.customer_source, mode)
+    return run_together(
+        lake.spark, lambda: _store_lines(lake, folder, mode), lambda: _store_customers(lake, folder)
+    )
 
 
 def _store_lines(lake: Lake, folder: str, mode: Mode = Mode.DOCUMENTED) -> DataFrame:
-    return refresh.load_orders(lake, Shop(lake.spark, folder).order_source, mode)
+    documents = Shop(lake.spark, folder).order_docs
+    return lake.write("silver_orders", silver.silver_orders(documents, mode))
 
 
 def _store_customers(lake: Lake, folder: str) -> DataFrame:
-    return refresh.load_customers(lake, Shop(lake.spark, folder).customer_source)
+    documents = Shop(lake.spark, folder).customer_docs
+    return lake.write("silver_customers", silver.silver_customers(documents))
 
 
 def _stored_orders(lake: Lake, folder: str) -> DataFrame:

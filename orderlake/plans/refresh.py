@@ -81,15 +81,6 @@ def load_customers(lake: Lake, customers: Source) -> DataFrame:
     return lake.write("silver_customers", silver.silver_customers(bronze))
 
 
-def load_both(
-    lake: Lake, orders: Source, customers: Source, mode: Mode = Mode.DOCUMENTED
-) -> list[DataFrame]:
-    """Run both loads at once; returns the stored lines and the stored records."""
-    return run_together(
-        lake.spark, lambda: load_orders(lake, orders, mode), lambda: load_customers(lake, customers)
-    )
-
-
 def publish_gold(
     lake: Lake,
     lines: DataFrame,

@@ -71,7 +71,7 @@ def resolve_customer_identities(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every column of the silver order lines."""
-    lines = views.distinct_lines(Shop(spark, folder).order_docs)
+    lines = silver.order_lines(Shop(spark, folder).order_docs)
     return profiling.profile_columns(lines.withColumnRenamed("Product_id", "product_id"))
 
 

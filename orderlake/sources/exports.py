@@ -11,6 +11,7 @@ from orderlake.schemas import body_of
 OK = "ok"
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+_MAX_NAME_LENGTH = 200
 
 
 def read_lines(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
@@ -45,7 +46,9 @@ def _to_lines(text: DataFrame, numbered: bool) -> DataFrame:
 def restore_files(archive: DataFrame, folder: str, numbered: bool = False) -> str:
     """Unpack an export that was archived as a table of lines into a new folder of text files."""
     line = F.concat_ws("\t", "line_id", "raw_line") if numbered else F.col("raw_line")
-    archive.select("file_name", line).write.partitionBy("file_name").text(folder, lineSep="\n")
+    # An archived name need not be one that a file system accepts.
+    name = F.substring(F.regexp_replace("file_name", r"[^A-Za-z0-9.-]", "-"), 1, _MAX_NAME_LENGTH)
+    archive.select(name.alias("file"), line).write.partitionBy("file").text(folder, lineSep="\n")
     return folder
 
 

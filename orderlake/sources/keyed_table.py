@@ -62,6 +62,11 @@ class KeyedTable:
             added = added.join(replaced, same_key & (F.col("_version") < F.col("_by")), "left_anti")
         return rows.unionByName(added.select(*rows.columns))
 
+    def create(self, rows: DataFrame) -> None:
+        """Store ``rows`` as version 0, unless the table exists."""
+        if self.version() is None:
+            self.replace_all(0, rows)
+
     def replace_all(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows.select(*self.schema.names), version, _SNAPSHOT)

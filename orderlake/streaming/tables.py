@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from orderlake.changes.feed import inserted_documents
-from orderlake.layers import silver, views
+from orderlake.layers import silver
 from orderlake.operators.skew import KeySet
 from orderlake.operators.versions import last_per_key
 from orderlake.plans.parallel import run_together
@@ -55,7 +55,8 @@ class NewOrderLines(StreamJob):
     """The distinct clean lines of inserted orders, appended to a table as they arrive."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        lines = views.distinct_lines(inserted_documents(stream))
+        cleaned = silver.clean_order_fields(inserted_documents(stream))
+        lines = silver.dedupe_rows(silver.to_lines(cleaned))
         return lines.writeStream.format("parquet").option("path", self._path)
 
     def result(self) -> DataFrame:

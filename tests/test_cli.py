@@ -36,9 +36,17 @@ def test_refresh_then_maintain_export_and_erase(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/lake/silver/silver_customers").isEmpty()
 
 
-def test_feed_commands(spark, run, tmp_path):
-    run("apply-changes orders --documents @/order_docs.parquet --changes @/inbox --output @/live")
-    assert len(list(tmp_path.glob("live/*/*-increment/_SUCCESS"))) == 2
+def test_gold_is_published_from_tables_that_follow_the_feeds(spark, run, tmp_path):
+    run("apply-changes orders --documents @/order_docs.parquet --changes @/inbox --live @/live")
+    with pytest.raises(SystemExit, match="both collections"):
+        run("publish --live @/live --lake @/lake")
+    feed = "--documents @/customer_docs.parquet --changes @/customer_changes.parquet"
+    run(f"apply-changes customers {feed} --live @/live")
+    run("publish --live @/live --lake @/lake")
+    assert spark.read.parquet(f"{tmp_path}/lake/gold/gold_regional_sales").first().total_orders == 2
+
+
+def test_stream_commands(spark, run, tmp_path):
     run("follow-feed order-lines --shop @ --inbox @/inbox --output @/lines")
     assert NewOrderLines(spark, f"{tmp_path}/lines").result().first().order_id == "O2"
 
