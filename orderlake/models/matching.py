@@ -1,12 +1,12 @@
-"""Customer ids that are one person although they share no email or phone.
+"""Customer ids that are one person, even if they share no email or phone.
 
 No pairs of records are compared. Each record yields signatures, such as its first name with a
 near spelling of its last name, and the ids with the same signature form a group. A model learns
-how often such a group is one person, from the kind of signature and how common its parts are.
+how often such a group is one person, from the kind of signature and how common the names are.
 
-Shared emails supply the examples. They confirm only some of the true duplicates, so the model is
-corrected by how many they confirm under the strictest rule (Elkan and Noto, "Learning classifiers
-from only positive and unlabeled data", KDD 2008).
+Shared emails and phones supply the examples. They confirm only some of the true duplicates, so
+the model is corrected by how many they confirm among records of the same name and street (Elkan
+and Noto, "Learning classifiers from only positive and unlabeled data", KDD 2008).
 """
 
 from dataclasses import dataclass
@@ -19,31 +19,39 @@ from orderlake.functions.aggregates import ratio
 from orderlake.functions.text import fold, near_spellings
 from orderlake.models.regression import Regression
 from orderlake.operators.components import connected_components
-from orderlake.operators.skew import find_hot_keys, salted_join
-from orderlake.quality.identities import email_key
+from orderlake.operators.skew import KeySet, find_hot_keys, salted_join
+from orderlake.quality.identities import email_key, phone_key
 from orderlake.sources.scratch import materialize
 
 _FIELDS = {"first": "first_name", "last": "last_name", "street": "address.street"}
+_NAMES = ("first", "last")
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Records match under a rule if the ``equal`` fields are, and ``similar`` nearly is."""
+    """Records match under a rule if the ``equal`` fields are, and ``similar`` nearly is.
+
+    They must also differ in ``varying``, or else they are left to a stricter rule. A rule that
+    asks for nothing but different ids is taken as conclusive; the others are weighed by the model.
+    """
 
     evidence: str
     equal: tuple[str, ...]
+    varying: str = "id"
     similar: str | None = None
 
 
-STRICTEST = Rule("same name and street", ("first", "last", "street"))
+NAME_AND_STREET = Rule("same name and street", ("first", "last", "street"))
 RULES = (
-    STRICTEST,
-    Rule("same first name and street, similar last name", ("first", "street"), similar="last"),
-    Rule("same first name and street", ("first", "street")),
-    Rule("same last name and street", ("last", "street")),
-    Rule("same name", ("first", "last")),
-    Rule("same first name, similar last name", ("first",), similar="last"),
-    Rule("same last name, similar first name", ("last",), similar="first"),
+    NAME_AND_STREET,
+    Rule("same first name and email", ("first", "email")),
+    Rule("same first name and phone", ("first", "phone")),
+    Rule("same first name and street, similar last name", ("first", "street"), "last", "last"),
+    Rule("same first name and street", ("first", "street"), varying="last"),
+    Rule("same last name and street", ("last", "street"), varying="first"),
+    Rule("same name", ("first", "last"), varying="street"),
+    Rule("same first name, similar last name", ("first",), varying="last", similar="last"),
+    Rule("same last name, similar first name", ("last",), varying="first", similar="first"),
 )
 
 
@@ -52,9 +60,7 @@ def match_customers(customer_docs: DataFrame, threshold: float = 0.5) -> DataFra
 
     Each has its best ``evidence`` and ``probability``, and the ``person_id`` its chain leads to.
     """
-    records = _records(customer_docs)
-    signatures = reduce(DataFrame.union, (_signatures(records, rule) for rule in RULES))
-    signatures = materialize(signatures)
+    signatures = _shared_signatures(_records(customer_docs))
     groups = _with_probability(materialize(_groups(signatures)))
     likely = groups.where(F.col("probability") >= threshold)
     links = materialize(
@@ -75,71 +81,82 @@ def match_customers(customer_docs: DataFrame, threshold: float = 0.5) -> DataFra
 
 
 def _records(customer_docs: DataFrame) -> DataFrame:
-    """The folded fields of each distinct record, with the log of how many records share each."""
+    """The folded fields of each distinct record, and how many customers bear either name."""
     folded = customer_docs.where(F.col("customer_id").isNotNull()).select(
         F.col("customer_id").alias("id"),
         email_key().alias("email"),
+        phone_key().alias("phone"),
         *(fold(source).alias(name) for name, source in _FIELDS.items()),
     )
     records = counted = materialize(folded.distinct())
-    for name in _FIELDS:
-        shared = records.groupBy(name).agg(F.log(F.count("*")).alias(f"{name}_commonness"))
-        counted = salted_join(counted, shared, [name], "left", hot=find_hot_keys(records, [name]))
+    for name in _NAMES:
+        bearers = records.groupBy(name).agg(F.count_distinct("id").alias(f"{name}_bearers"))
+        counted = salted_join(counted, bearers, [name], "left", hot=find_hot_keys(records, [name]))
     return materialize(counted)
 
 
+def _shared_signatures(records: DataFrame) -> DataFrame:
+    """One row per id and signature that records share. Most signatures go no further than this."""
+    signatures = reduce(DataFrame.union, (_signatures(records, rule) for rule in RULES))
+    varies = (F.min("variety") < F.max("variety")).alias("varies")
+    varied = materialize(signatures.groupBy("signature").agg(varies).where("varies"))
+    facts = ("email", "phone", "first_bearers", "last_bearers")
+    per_id = KeySet(varied, "signature").keep(signatures).groupBy("signature", "rule", "id")
+    return materialize(per_id.agg(*(F.max(name).alias(name) for name in facts)))
+
+
 def _signatures(records: DataFrame, rule: Rule) -> DataFrame:
-    used = [*rule.equal, rule.similar] if rule.similar else list(rule.equal)
     spellings = near_spellings(F.col(rule.similar)) if rule.similar else F.array(F.lit(0))
-    spelled = records.dropna(subset=used).withColumn("spelling", F.explode(spellings))
+    spelled = records.dropna(subset=list(rule.equal)).withColumn("spelling", F.explode(spellings))
     number = F.lit(RULES.index(rule))
-    others = [name for name in _FIELDS if name not in rule.equal] or ["id"]
-    return spelled.select(
-        F.xxhash64(number, *rule.equal, "spelling").alias("signature"),
-        number.alias("rule"),
-        "id",
-        "email",
-        sum(F.col(f"{name}_commonness") for name in used).alias("commonness"),
-        F.xxhash64(*others).alias("others"),
+    signature = F.xxhash64(number, *rule.equal, "spelling")
+    return spelled.withColumns(
+        {"rule": number, "signature": signature, "variety": F.xxhash64(rule.varying)}
     )
 
 
 def _groups(signatures: DataFrame) -> DataFrame:
-    """Signatures that several ids share, and the share of their pairs that an email confirms.
+    """Signatures that several ids share, and the share of their pairs that a contact confirms.
 
-    A group that also agrees on all other fields is left to the stricter rule that it meets.
+    The pairs are counted, not listed: those with one email, plus those with one phone, less
+    those with both.
     """
-    varies = (F.min("others") < F.max("others")).alias("varies")
-    varied = signatures.groupBy("signature").agg(varies).where("varies")
-    shared = salted_join(signatures, varied, ["signature"], "left_semi")
-    email, commonness = (F.max(name).alias(name) for name in ("email", "commonness"))
-    per_id = shared.groupBy("signature", "rule", "id").agg(email, commonness)
-    per_email = per_id.groupBy("signature", "rule", "email").agg(
-        F.count("*").alias("ids"), F.min("id").alias("hub"), commonness
+    group = ["signature", "rule"]
+    described = [F.max(f"{name}_bearers").alias(f"{name}_bearers") for name in _NAMES]
+    contacts = ([], ["email"], ["phone"], ["email", "phone"])
+    subgroups = signatures.groupingSets([group + each for each in contacts], *group, *contacts[-1])
+    counted = subgroups.agg(
+        F.count("*").alias("ids"),
+        F.min("id").alias("hub"),
+        (2 - F.grouping("email") - F.grouping("phone")).alias("compared"),
+        *described,
     )
-    confirmed = F.sum(F.when(F.col("email").isNull(), 0).otherwise(_pairs(F.col("ids"))))
-    groups = per_email.groupBy("signature", "rule").agg(
-        F.sum("ids").alias("size"),
+    shared = F.size(F.array_compact(F.array("email", "phone")))
+    sign = F.when(shared == 2, -1).when((shared == 1) & (F.col("compared") == 1), 1).otherwise(0)
+    groups = counted.groupBy(*group).agg(
+        F.max("ids").alias("size"),
         F.min("hub").alias("hub"),
-        commonness,
-        ratio(confirmed, _pairs(F.sum("ids"))).alias("confirmed"),
+        ratio(F.sum(sign * _pairs(F.col("ids"))), _pairs(F.max("ids"))).alias("confirmed"),
+        *described,
     )
     return groups.where(F.col("size") > 1)
 
 
 def _with_probability(groups: DataFrame) -> DataFrame:
+    """Add the chance that two ids of a group are one person although no contact confirms it."""
     rule, confirmed = F.col("rule"), F.col("confirmed")
-    is_strictest = rule == RULES.index(STRICTEST)
-    recall = groups.where(is_strictest).agg(F.avg(confirmed)).first()[0]
+    is_conclusive = rule.isin([n for n, each in enumerate(RULES) if each.varying == "id"])
+    recall = groups.where(rule == RULES.index(NAME_AND_STREET)).agg(F.avg(confirmed)).first()[0]
     if not recall:
-        return groups.withColumn("probability", F.when(is_strictest, 1.0).otherwise(confirmed))
-    # A common name is weak evidence alone but not beside a street, so each rule gets a slope.
-    numbers = {f"commonness_{n}": F.when(rule == n, F.col("commonness")) for n in range(len(RULES))}
-    regression = Regression("binomial", {"rule": rule}, numbers | {"size": F.log("size")}, 0.01)
-    scored = regression.predict(regression.fit(groups, confirmed), groups, "expected")
+        return groups.withColumn("probability", is_conclusive.cast("double"))
+    # A common name is weak evidence on its own, but not beside a street.
+    by_name_alone = rule.isin([n for n, each in enumerate(RULES) if "street" not in each.equal])
+    numbers = {name: F.when(by_name_alone, F.log(f"{name}_bearers")) for name in _NAMES}
+    regression = Regression("binomial", {"rule": rule}, numbers | {"size": F.log("size")})
+    model = regression.fit(groups.where(~is_conclusive), confirmed)
     odds = F.col("expected") / (1 - F.col("expected"))
-    unconfirmed = F.when(is_strictest, 1.0).otherwise(F.least(odds * (1 / recall - 1), F.lit(1.0)))
-    return scored.withColumn("probability", confirmed + (1 - confirmed) * unconfirmed)
+    chance = F.when(is_conclusive, 1.0).otherwise(F.least(odds * (1 / recall - 1), F.lit(1.0)))
+    return regression.predict(model, groups, "expected").withColumn("probability", chance)
 
 
 def _pairs(count: Column) -> Column:

@@ -13,6 +13,7 @@ from orderlake import catalog
 from orderlake.layers import views
 from orderlake.models import buyers, matching, queries, recommend
 from orderlake.models.orders import CancellationModel, ShippingModel, order_facts
+from orderlake.quality.identities import phone_key
 from orderlake.sources.shop import Shop
 from tests.building import customer, frame, stored
 from tests.comparing import assert_rows, assert_same_rows, rows_of, run_sql
@@ -184,3 +185,13 @@ def test_matching_finds_duplicates_that_share_no_contact(spark):
     links = matching.match_customers(frame(spark, "customer_docs", stored(*documents))).collect()
     assert all(link.person_id == link.customer_id.replace("B", "A") for link in links)
     assert len(hidden & {link.customer_id for link in links}) > 0.9 * len(hidden)
+
+
+def test_matching_recovers_people_whose_shared_phone_is_hidden(spark, medium_shop):
+    documents = Shop(spark, medium_shop).customer_docs
+    holders = documents.groupBy(phone_key()).agg(F.sort_array(F.collect_set("customer_id")))
+    pairs = {tuple(ids) for phone, ids in holders.collect() if phone and len(ids) == 2}
+    links = matching.match_customers(documents.withColumn("phone", F.lit(""))).collect()
+    found = {(link.matched_customer_id, link.customer_id) for link in links}
+    assert len(found & pairs) > 0.5 * len(pairs)
+    assert len(found) < 0.06 * documents.count()
