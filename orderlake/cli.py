@@ -124,8 +124,8 @@ def _follow_feed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _follow_exports(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep bronze current from the numbered export files that arrive in a folder."""
-    stream = exports.stream_lines(spark, args.inbox, args.files_per_batch, numbered=True)
+    """Keep bronze current from the JSON-lines export files that arrive in a folder."""
+    stream = exports.stream_lines(spark, args.inbox, args.files_per_batch)
     ExportToBronze(spark, args.output).start(stream, args.every).awaitTermination()
 
 

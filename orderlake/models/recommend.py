@@ -54,7 +54,8 @@ def taste_clusters(bought: DataFrame, tastes: int = 96, seed: int = 7) -> DataFr
 def recommend(bought: DataFrame, customers: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` products that each customer has not ``bought``, given :func:`taste_clusters`."""
     places, rankings = _places_to_read(customers, top), _rankings(bought, customers)
-    listed = salted_join(places, rankings, ["list", "place"])
+    # Spark underestimates generated rows, and would otherwise broadcast the places.
+    listed = salted_join(places, rankings.hint("merge"), ["list", "place"])
     # A product can be on both of a customer's lists. An owned one adds a row without a weight.
     candidates = (
         listed.unionByName(bought, allowMissingColumns=True)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.functions import extended_json
+from orderlake.operators.ordered import row_number, scan_in_order
 from orderlake.operators.projection import with_computed
 from orderlake.schemas import body_of
 
@@ -34,7 +35,8 @@ def stream_lines(
 def _to_lines(text: DataFrame, numbered: bool) -> DataFrame:
     file_name = F.col("_metadata.file_path").alias("file_name")
     if not numbered:
-        return text.select(file_name, F.col("value").alias("raw_line"))
+        split_start = F.col("_metadata.file_block_start").alias("split_start")
+        return text.select(file_name, split_start, F.col("value").alias("raw_line"))
     parts = F.split("value", "\t", 2)
     return text.select(
         parts[0].cast("bigint").alias("line_id"),
@@ -43,6 +45,15 @@ def _to_lines(text: DataFrame, numbered: bool) -> DataFrame:
     )
 
 
+def number_lines(lines: DataFrame, after: int = 0) -> DataFrame:
+    """Give freshly read plain lines a ``line_id`` that counts on from ``after``, file by file."""
+    # Within one split of one file, Spark's running id follows the order of the lines.
+    sequenced = lines.withColumn("_sequence", F.monotonically_increasing_id())
+    order = ["file_name", "split_start", "_sequence"]
+    counted = scan_in_order(sequenced, [], order, _count=row_number())
+    return counted.select((after + F.col("_count")).alias("line_id"), "file_name", "raw_line")
+
+
 def restore_files(archive: DataFrame, folder: str, numbered: bool = False) -> str:
     """Unpack an export that was archived as a table of lines into a new folder of text files."""
     line = F.concat_ws("\t", "line_id", "raw_line") if numbered else F.col("raw_line")
@@ -60,16 +71,9 @@ def classify_lines(lines: DataFrame, document: StructType) -> DataFrame:
     and ``ok``. Fields that ``document`` does not declare are ignored.
     """
     body = body_of(document)
-    tagged, fields = F.col("_tagged"), F.col("_fields")
-    parsed = with_computed(lines, _tagged=extended_json.tag_strings(F.col("raw_line")))
-    parsed = with_computed(parsed, _parsed=extended_json.parse(tagged, body))
-    tree = extended_json.parsed_object(F.col("_parsed"))
-    # The few lines that fail are parsed again for their id alone, to tell what is wrong.
-    retried = F.when(tree.isNull(), extended_json.parse(tagged, StructType()))
-    parsed = with_computed(parsed, _tree=tree, _bare=extended_json.parsed_object(retried))
-    tree, bare = F.col("_tree"), F.col("_bare")
+    tree, bare, fields = F.col("_tree"), F.col("_bare"), F.col("_fields")
     parsed = with_computed(
-        parsed,
+        _with_trees(lines, body),
         _id=F.coalesce(extended_json.id_members(tree), extended_json.id_members(bare)),
         _fields=extended_json.convert(tree, body),
     ).withColumn("oid", extended_json.document_id(F.col("_id")))
@@ -88,6 +92,20 @@ def classify_lines(lines: DataFrame, document: StructType) -> DataFrame:
     )
 
 
+def _with_trees(lines: DataFrame, body: StructType) -> DataFrame:
+    """Add the parsed ``_tree`` of each line.
+
+    The few lines without one are parsed again for their id alone, as ``_bare``. That tells a
+    malformed line from a well-formed one of the wrong shape.
+    """
+    tagged = F.col("_tagged")
+    parsed = with_computed(lines, _tagged=extended_json.tag_strings(F.col("raw_line")))
+    parsed = with_computed(parsed, _parsed=extended_json.parse(tagged, body))
+    tree = extended_json.parsed_object(F.col("_parsed"))
+    retried = F.when(tree.isNull(), extended_json.parse(tagged, StructType()))
+    return with_computed(parsed, _tree=tree, _bare=extended_json.parsed_object(retried))
+
+
 def accepted_documents(classified: DataFrame, document: StructType) -> DataFrame:
     """The ok lines, shaped as the collection's documents."""
     accepted = classified.where(F.col("outcome") == OK)

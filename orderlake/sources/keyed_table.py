@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from orderlake.sources import files
+from orderlake.sources.tables import WRITE_OPTIONS
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -57,6 +58,7 @@ class KeyedTable:
         added = only(log.where("_is_row"))
         if self.key:
             replaced = log.where("_replaces_key").select(self.key, "_version").toDF("_key", "_by")
+            # Both sides are plain scans, so adaptive execution can split a hot key's rows.
             same_key = F.col(self.key) == F.col("_key")
             rows = rows.join(replaced, same_key, "left_anti")
             added = added.join(replaced, same_key & (F.col("_version") < F.col("_by")), "left_anti")
@@ -136,13 +138,14 @@ class KeyedTable:
         return sum(files.size(self.spark, folder) for folder in folders)
 
     def _write(self, frame: DataFrame, version: int, kind: str) -> None:
+        if version < (self.version() or 0):
+            raise ValueError(f"{self.path} is past version {version}; was a checkpoint lost?")
         writer = frame.write
         if self.folder_per_key:
             # Rebalancing gives each key few files, yet splits a key too large for one task.
             named = frame.withColumn("key", F.col(self.key))
             writer = named.hint("rebalance", "key").write.partitionBy("key")
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(version, kind), mode="overwrite")
+        writer.options(**WRITE_OPTIONS).parquet(self._folder(version, kind), mode="overwrite")
 
     def _written(self) -> list[tuple[int, str]]:
         """The number and kind of every version that was begun, newest first."""

@@ -10,6 +10,12 @@ from orderlake.sources import files
 # Formats that are nothing but files in a folder. Any other, such as Delta, keeps its own log.
 PLAIN_FORMATS = ("parquet", "orc", "json", "csv", "text")
 
+# Whatever the cluster's defaults, a write replaces its whole folder and marks it as complete.
+WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def read_table(
     spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None
@@ -25,7 +31,7 @@ def overwrite_table(frame: DataFrame, path: str, fmt: str = "parquet") -> DataFr
     """Replace the table at ``path`` and return it as stored. Repeating this changes nothing."""
     if fmt in PLAIN_FORMATS:
         check_replaceable(frame, path)
-    frame.write.save(path, format=fmt, mode="overwrite", overwriteSchema=True)
+    frame.write.save(path, format=fmt, mode="overwrite", overwriteSchema=True, **WRITE_OPTIONS)
     return read_table(frame.sparkSession, path, fmt, frame.schema)
 
 

@@ -17,7 +17,12 @@ from orderlake.streaming.job import StreamJob, VersionedStreamJob
 
 
 class ExportToBronze(VersionedStreamJob):
-    """One current row per document from numbered export lines; bad lines go to quarantine."""
+    """One current row per document, from its last export line. Bad lines go to quarantine.
+
+    Numbered lines may arrive in any order. Plain lines are numbered as they arrive.
+    """
+
+    _LINE_IDS_PER_BATCH = 10**11
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -29,11 +34,10 @@ class ExportToBronze(VersionedStreamJob):
             "line_id bigint, file_name string, raw_line string, reason string",
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return exports.classify_lines(stream, ORDER_DOCUMENT)
-
     def store(self, batch: DataFrame, version: int) -> None:
-        lines = materialize(batch)
+        if "line_id" not in batch.columns:
+            batch = exports.number_lines(batch, after=version * self._LINE_IDS_PER_BATCH)
+        lines = materialize(exports.classify_lines(batch, ORDER_DOCUMENT))
         run_together(
             self.spark,
             lambda: self._upsert(lines.where(F.col("outcome") == exports.OK), version),

@@ -51,9 +51,9 @@ def test_stream_commands(spark, run, tmp_path):
     assert NewOrderLines(spark, f"{tmp_path}/lines").result().first().order_id == "O2"
 
     (tmp_path / "exports").mkdir()
-    (tmp_path / "exports" / "0.jsonl").write_text(f"     1\t{json.dumps(stored(order())[0])}\n")
+    (tmp_path / "exports" / "0.jsonl").write_text(json.dumps(stored(order())[0]))
     run("follow-exports --inbox @/exports --output @/bronze")
-    assert ExportToBronze(spark, f"{tmp_path}/bronze").result().first().line_id == 1
+    assert ExportToBronze(spark, f"{tmp_path}/bronze").result().first().order_id == "O1"
 
 
 def test_query(run):

@@ -1,5 +1,6 @@
 """Feed jobs end in the same tables after stops, replays and any order of arrival."""
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -25,7 +26,7 @@ from orderlake.streaming.queries import stream_export_to_bronze
 from orderlake.streaming.tables import ExportToBronze, NewOrderLines
 from orderlake.streaming.totals import HourlyOrders, LiveStatusTotals, RegionalSales
 from tests.brute_force import classify_export, table_rows
-from tests.building import change, frame, order, stored, write_rows
+from tests.building import change, frame, order, settings, stored, write_rows
 from tests.comparing import assert_matches_sql, assert_rows, assert_same_rows, rows_of
 
 
@@ -179,6 +180,22 @@ def test_export_stream_counts_each_line_once_after_a_stop(spark, awkward_shop, t
     assert job.quarantine.read().count() == archive.count() - accepted
 
 
+def test_plain_export_files_count_in_order_of_arrival_name_and_line(spark, tmp_path):
+    def arrive(name: str, count: int) -> None:
+        lines = (json.dumps(stored(order(status=f"{name}{n}"))[0]) for n in range(count))
+        (tmp_path / "inbox" / f"{name}.jsonl").write_text("\n".join(lines))
+
+    (tmp_path / "inbox").mkdir()
+    job = ExportToBronze(spark, f"{tmp_path}/job")
+    stream = exports.stream_lines(spark, f"{tmp_path}/inbox", 10)
+    arrive("c", 40)
+    arrive("b", 60)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        assert_rows(job.catch_up(stream).select("status", "deliveries"), [("c39", 100)])
+    arrive("a", 1)
+    assert_rows(job.catch_up(stream).select("status", "deliveries"), [("a0", 101)])
+
+
 def test_restating_rewrites_only_touched_months_and_drops_abandoned_ones(spark, tmp_path):
     months = [order(f"O{month}", order_date=f"2024-{month}") for month in (1, 2)]
     documents = frame(spark, "order_docs", stored(*months))

@@ -180,3 +180,5 @@ def test_keyed_table_versions(spark, tmp_path, merge_every, other_rows, second_v
     assert table.version() == 3 and list(tmp_path.glob(f"*2-{second_version}"))
     assert_rows(table.read(), [("b", 6), ("b", 7), ("c", 4), ("c", 8), ("d", 1), *others])
     assert len(table.superseded_folders()) == superseded
+    with pytest.raises(ValueError, match="past version 1"):
+        table.append(1, rows())
