@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.aggregates import or_zero, ratio
 from orderlake.operators.skew import salted_join
-from orderlake.sources.scratch import materialize
+from orderlake.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -124,11 +124,12 @@ def _tiled_extensions(members: DataFrame, oversize: DataFrame) -> DataFrame:
     )
     # These rows are small but costly, so adaptive execution must not merge their partitions.
     tasks = 4 * members.sparkSession.sparkContext.defaultParallelism
-    met = earlier.join(lists, ["basket", "tile"]).repartition(tasks, "basket", "tile", "others")
+    met = earlier.join(lists, ["basket", "tile"]).groupBy("others", "rest").count()
     between = (
-        met.select(F.explode("others").alias("one"), "rest")
-        .select("one", F.explode("rest").alias("other"))
-        .select(F.array(F.least("one", "other")), F.greatest("one", "other"), F.lit(1))
+        met.repartition(tasks, F.xxhash64("others", "rest"))
+        .withColumn("one", F.explode("others"))
+        .withColumn("other", F.explode("rest"))
+        .select(F.array(F.least("one", "other")), F.greatest("one", "other"), "count")
     )
     return _extensions(_first_stems(lists)).union(between)
 

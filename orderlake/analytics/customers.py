@@ -19,7 +19,7 @@ from orderlake.operators.ordered import (
 from orderlake.operators.skew import find_hot_keys, salted_join
 from orderlake.operators.totals import attach_kpis
 from orderlake.schemas import MONEY_TOTAL
-from orderlake.sources.scratch import materialize
+from orderlake.scratch import materialize
 
 TOP_SCORE = 5
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.analytics import baskets, customers, products, sales, shipping, sketches
 from orderlake.layers import silver, views
-from orderlake.sources.scratch import new_folder
+from orderlake.scratch import new_folder
 from orderlake.sources.shop import SNAPSHOT_DATE, Shop
 from orderlake.sources.tables import overwrite_table
 

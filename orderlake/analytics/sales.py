@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.aggregates import money_sum, ratio
 from orderlake.functions.derived import order_month, order_year
 from orderlake.operators.calendar import daily_series, days_spanned, events_of
-from orderlake.sources.scratch import materialize
+from orderlake.scratch import materialize
 
 
 def sales_cube(orders: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from orderlake.functions.aggregates import money_sum, or_zero, ratio
 from orderlake.functions.derived import WAITING, days_to_ship, has_status, order_year
 from orderlake.layers import kpis
 from orderlake.operators.calendar import daily_series, days_spanned, events_of
-from orderlake.sources.scratch import materialize
+from orderlake.scratch import materialize
 
 
 def shipping_percentiles(orders: DataFrame, by: str = "state", late_after: int = 7) -> DataFrame:

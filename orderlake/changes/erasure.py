@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from orderlake.changes import feed
 from orderlake.operators.skew import salted_join
+from orderlake.parallel import run_together
 from orderlake.plans.lake import Lake
-from orderlake.plans.parallel import run_together
 from orderlake.sources import files
 from orderlake.sources.tables import PLAIN_FORMATS, overwrite_table, read_table
 

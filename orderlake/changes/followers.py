@@ -13,8 +13,8 @@ from orderlake.functions.aggregates import money_sum
 from orderlake.functions.cleaning import read_money
 from orderlake.layers import silver
 from orderlake.operators.skew import KeySet
+from orderlake.scratch import materialize
 from orderlake.sources.keyed_table import KeyedTable
-from orderlake.sources.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -11,8 +11,8 @@ from orderlake.operators.ordered import last_before, next_value, running_sum, sc
 from orderlake.operators.skew import KeySet, salted_join
 from orderlake.operators.temporal import as_of_join, greatest_over_time
 from orderlake.schemas import ADDRESS_FIELDS
+from orderlake.scratch import materialize
 from orderlake.sources.keyed_table import KeyedTable
-from orderlake.sources.scratch import materialize
 
 _ADDRESS = ("customer_id", *(f"address.{name}" for name in ADDRESS_FIELDS))
 

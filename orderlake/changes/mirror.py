@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from orderlake.changes.feed import CHANGE_ORDER, as_changes, effective_changes
 from orderlake.operators.skew import KeySet
 from orderlake.operators.versions import last_per_key
-from orderlake.plans.parallel import run_together
+from orderlake.parallel import run_together
+from orderlake.scratch import materialize
 from orderlake.sources.keyed_table import KeyedTable, RowFilter
-from orderlake.sources.scratch import materialize
 
 
 class Merge:

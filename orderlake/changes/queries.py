@@ -12,7 +12,7 @@ from orderlake.changes.restatement import MonthlyLedger
 from orderlake.layers import silver
 from orderlake.plans.lake import Lake
 from orderlake.plans.refresh import load_customers
-from orderlake.sources.scratch import new_folder
+from orderlake.scratch import new_folder
 from orderlake.sources.shop import Shop
 
 BATCHES = 3

@@ -9,8 +9,8 @@ from orderlake.functions.cleaning import read_date
 from orderlake.layers import gold, views
 from orderlake.operators.skew import KeySet
 from orderlake.schemas import ORDER_FIELDS, SILVER_ORDER_LINE
+from orderlake.scratch import materialize
 from orderlake.sources.keyed_table import KeyedTable
-from orderlake.sources.scratch import materialize
 
 UNDATED = "undated"
 

@@ -2,11 +2,14 @@
 
 Export tools wrap some values in an object of one key, such as ``{"$date": "2024-05-01"}`` or
 ``{"$numberLong": "3"}``, so a field is an object on some lines and a plain value on others.
-``from_json`` can only take both if every leaf is read as text, and then ``"5"`` and ``5`` look
-alike. So every JSON string, keys included, first gets a tag in front. A leaf that starts with the
-tag was text; any other is the JSON of a number, a wrapper or something unfit.
+``from_json`` cannot take both, and it reads ``5`` and ``"5"`` alike into a text field.
+
+One pass over the line therefore removes the wrappers and tags every string with its origin, and
+then all leaves are read as text: ``~5`` was text, ``numberLong~5`` a wrapped number, and anything
+without a tag is the JSON of a number or of something unfit.
 """
 
+import re
 from functools import reduce
 from operator import and_
 
@@ -23,15 +26,19 @@ from pyspark.sql.types import (
     StructType,
 )
 
-# The keys under which an export wraps text and numbers.
-TEXT_WRAPPERS = ("$date",)
-NUMBER_WRAPPERS = ("$numberInt", "$numberLong", "$numberDouble", "$numberDecimal")
+# The keys, after their leading $, under which an export wraps text and numbers.
+TEXT_WRAPPERS = ("date",)
+NUMBER_WRAPPERS = ("numberInt", "numberLong", "numberDouble", "numberDecimal")
+
+# The two spellings of a document id, in order of preference.
+ID_FIELD = StructField("_id", StructType().add("$oid", StringType()).add("oid", StringType()))
 
 # What stands between the quotes of a JSON string.
 STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 
 _TAG = "~"
-_NUMBER = r"\A[+-]?(([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]+)?|Infinity|NaN)\z"
+_GAP = r"[ \t\r\n]*+"
+_NUMBER = r"[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)?|Infinity|NaN)"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -40,17 +47,19 @@ _STRICT = {
 
 
 def tag_strings(line: Column) -> Column:
-    """The line with the tag after each opening quote. It is valid JSON only if the line was."""
-    return F.regexp_replace(line, f'"({STRING_BODY}"?)', f'"{_TAG}$1')
+    """The line without wrappers and with every string tagged. It stays as valid as it was."""
+    key = f'"{_spellings("$")}(?:{_spellings(*TEXT_WRAPPERS)}|({_spellings(*NUMBER_WRAPPERS)}))"'
+    wrapper = rf'\{{{_GAP}{key}{_GAP}:{_GAP}"({STRING_BODY}"){_GAP}\}}(?!{_GAP}:)'
+    return F.regexp_replace(line, f'{wrapper}|"({STRING_BODY}"?)', f'"$1{_TAG}$2$3')
 
 
-def parse(tagged_line: Column, body: StructType) -> Column:
-    """Parse a tagged line for its ``_id`` and the fields of ``body``; see :func:`parsed_object`.
+def parse(tagged_line: Column, *fields: StructField) -> Column:
+    """Parse a tagged line for the given fields; :func:`parsed_object` tells what came of it.
 
     Spark stops after the first JSON value and ignores what follows. Reading the line as the first
-    element of an array, which must go on with a seal, exposes any such remainder.
+    element of an array, which must go on with an untagged seal, exposes any such remainder.
     """
-    element = _leaves_as_text(body).add(f"{_TAG}_id", StringType()).add("seal", BooleanType())
+    element = _leaves_as_text(StructType(list(fields))).add("seal", BooleanType())
     envelope = StructType().add("values", ArrayType(element)).add("error", StringType())
     sealed = F.concat(F.lit('{"values":['), tagged_line, F.lit(',{"seal":true}]}'))
     return F.from_json(sealed, envelope, _STRICT)
@@ -62,18 +71,14 @@ def parsed_object(parsed: Column) -> Column:
     return F.when(is_whole, F.get(parsed["values"], 0))
 
 
-def id_members(document: Column) -> Column:
-    """The members of a parsed object's ``_id``, for :func:`document_id`."""
-    return _members(document[f"{_TAG}_id"])
-
-
-def document_id(members: Column) -> Column:
-    """The text under ``$oid`` or, failing that, under ``oid``."""
-    return F.coalesce(*(_text(members[f"{_TAG}{key}"]) for key in ("$oid", "oid")))
+def document_id(raw: Column) -> Column:
+    """The id in an object that was parsed for ``ID_FIELD``."""
+    holder = raw[_TAG + ID_FIELD.name]
+    return F.coalesce(*(_text(holder[_TAG + key]) for key in ID_FIELD.dataType.names))
 
 
 def convert(raw: Column, declared: DataType) -> Column:
-    """Parsed leaves as the declared type, with wrappers removed. Unfit ones give null."""
+    """Parsed leaves as the declared type. Unfit ones give null."""
     if isinstance(declared, StructType):
         fields = (convert(raw[_TAG + f.name], f.dataType).alias(f.name) for f in declared)
         return F.when(raw.isNotNull(), F.struct(*fields))
@@ -93,7 +98,7 @@ def fits(raw: Column, converted: Column, declared: DataType) -> Column:
     """Whether ``converted``, the result of :func:`convert`, lost no declared part of ``raw``."""
     if isinstance(declared, StructType):
         parts = (fits(raw[_TAG + f.name], converted[f.name], f.dataType) for f in declared)
-        kept = reduce(and_, parts, ~_is_wrapper(raw, declared))
+        kept = reduce(and_, parts)
     elif isinstance(declared, ArrayType):
         each = F.zip_with(raw, converted, lambda r, c: fits(r, c, declared.elementType))
         kept = ~F.array_contains(each, False)
@@ -102,44 +107,28 @@ def fits(raw: Column, converted: Column, declared: DataType) -> Column:
     return raw.isNull() | kept
 
 
+def _spellings(*words: str) -> str:
+    """A pattern for any of the words, each letter written plainly or as a Unicode escape."""
+    spelled = (
+        "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in word)
+        for word in words
+    )
+    return f"(?:{'|'.join(spelled)})"
+
+
 def _leaves_as_text(declared: DataType) -> DataType:
     if isinstance(declared, StructType):
-        fields = [StructField(_TAG + f.name, _leaves_as_text(f.dataType)) for f in declared]
-        wrappers = TEXT_WRAPPERS + NUMBER_WRAPPERS
-        return StructType(fields + [StructField(_TAG + key, StringType()) for key in wrappers])
+        fields = (StructField(_TAG + f.name, _leaves_as_text(f.dataType)) for f in declared)
+        return StructType(list(fields))
     if isinstance(declared, ArrayType):
         return ArrayType(_leaves_as_text(declared.elementType))
     return StringType()
 
 
-def _is_wrapper(raw: Column, declared: StructType) -> Column:
-    """Whether a wrapped text or number stands where an object of declared fields should."""
-    wrapped = F.coalesce(*(raw[_TAG + key] for key in TEXT_WRAPPERS + NUMBER_WRAPPERS))
-    return reduce(and_, (raw[_TAG + name].isNull() for name in declared.names), wrapped.isNotNull())
-
-
-def _members(leaf: Column) -> Column:
-    return F.when(leaf.startswith("{"), F.from_json(leaf, "map<string,string>"))
-
-
-def _bare_text(leaf: Column) -> Column:
-    return F.when(leaf.startswith(_TAG), F.substr(leaf, F.lit(2)))
-
-
-def _wrapped_text(leaf: Column, wrappers: tuple[str, ...]) -> Column:
-    """The text in an object that holds nothing but text under one of ``wrappers``."""
-    keys = [_TAG + key for key in wrappers]
-
-    def unwrap(entry: Column, index: Column) -> Column:
-        return F.when((index == 0) & entry["key"].isin(keys), _bare_text(entry["value"]))
-
-    return F.try_element_at(F.transform(F.map_entries(_members(leaf)), unwrap), F.lit(-1))
-
-
 def _text(leaf: Column) -> Column:
-    return F.coalesce(_bare_text(leaf), _wrapped_text(leaf, TEXT_WRAPPERS))
+    return F.when(leaf.startswith(_TAG), F.substr(leaf, F.lit(2)))
 
 
 def _number(leaf: Column) -> Column:
-    wrapped = F.regexp_extract(_wrapped_text(leaf, NUMBER_WRAPPERS), _NUMBER, 0)
-    return F.when(leaf.startswith("{"), wrapped).otherwise(leaf).try_cast("double")
+    wrapped = F.regexp_extract(leaf, rf"\Anumber\w+{_TAG}({_NUMBER})\z", 1)
+    return F.when(leaf.startswith("number"), wrapped).otherwise(leaf).try_cast("double")

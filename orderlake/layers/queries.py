@@ -9,8 +9,8 @@ from orderlake.functions.aggregates import money_sum
 from orderlake.layers import gold, kpis, silver, views
 from orderlake.layers.mode import Mode
 from orderlake.operators import totals
+from orderlake.scratch import materialize
 from orderlake.sources.documents import with_oid
-from orderlake.sources.scratch import materialize
 from orderlake.sources.shop import SNAPSHOT_DATE, Shop
 
 

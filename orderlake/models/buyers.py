@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.derived import days_until
 from orderlake.models.regression import Regression, log_scale
 from orderlake.operators.layout import in_repeatable_order
-from orderlake.sources.scratch import materialize
+from orderlake.scratch import materialize
 
 _RFM = ("recency_days", "frequency", "monetary")
 

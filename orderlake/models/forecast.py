@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.aggregates import or_zero, ratio
 from orderlake.models.regression import Regression
 from orderlake.operators.calendar import days_spanned
-from orderlake.sources.scratch import materialize
+from orderlake.scratch import materialize
 
 
 def forecast_orders(

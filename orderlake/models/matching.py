@@ -21,7 +21,7 @@ from orderlake.models.regression import Regression
 from orderlake.operators.components import connected_components
 from orderlake.operators.skew import KeySet, find_hot_keys, salted_join
 from orderlake.quality.identities import email_key, phone_key
-from orderlake.sources.scratch import materialize
+from orderlake.scratch import materialize
 
 _FIELDS = {"first": "first_name", "last": "last_name", "street": "address.street"}
 _NAMES = ("first", "last")

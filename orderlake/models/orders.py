@@ -14,7 +14,7 @@ from orderlake.functions.derived import CANCELLED, days_to_ship, has_status
 from orderlake.layers import views
 from orderlake.models.regression import Regression, log_scale
 from orderlake.operators.skew import salted_join
-from orderlake.sources.scratch import materialize
+from orderlake.scratch import materialize
 from orderlake.sources.tables import overwrite_table, read_table
 
 # A few orders take months. Counting them as this many days keeps them from steering the fit.

@@ -14,7 +14,7 @@ from orderlake.functions.derived import CANCELLED, days_to_ship, has_status
 from orderlake.layers import views
 from orderlake.models import buyers, forecast, matching, recommend
 from orderlake.models.orders import CancellationModel, ShippingModel, order_facts
-from orderlake.sources.scratch import materialize, new_folder
+from orderlake.scratch import materialize, new_folder
 from orderlake.sources.shop import SNAPSHOT_DATE, Shop
 
 LAST_HALF_YEAR = date(2024, 7, 1)

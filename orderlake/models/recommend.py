@@ -16,7 +16,7 @@ from orderlake.functions.cleaning import read_date
 from orderlake.operators.layout import in_repeatable_order
 from orderlake.operators.ordered import row_number, scan_in_order
 from orderlake.operators.skew import salted_join
-from orderlake.sources.scratch import materialize
+from orderlake.scratch import materialize
 
 _HASH_SLOTS = 4096
 _PRIOR_CUSTOMERS = 10

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.aggregates import or_zero
-from orderlake.sources.scratch import materialize
+from orderlake.scratch import materialize
 
 # Only the commonest category values get a coefficient; the others count as average.
 MAX_CATEGORY_VALUES = 512

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.skew import find_hot_keys, salted_join
-from orderlake.sources.scratch import materialize
+from orderlake.scratch import materialize
 
 
 def link_by_shared_key(holders: DataFrame) -> DataFrame:

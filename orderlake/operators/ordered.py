@@ -15,7 +15,7 @@ from orderlake.functions.aggregates import or_zero
 from orderlake.functions.cleaning import as_column
 from orderlake.operators.ranges import CutPoints
 from orderlake.operators.skew import find_hot_keys, slices_for
-from orderlake.sources.scratch import materialize
+from orderlake.scratch import materialize
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 

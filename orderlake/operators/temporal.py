@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.ordered import group_sum, last_before, row_number, scan_in_order
 from orderlake.operators.skew import find_hot_keys, salted_join
-from orderlake.sources.scratch import materialize
+from orderlake.scratch import materialize
 
 
 def as_of_join(facts: DataFrame, timeline: DataFrame, key: str, at: str, name: str) -> DataFrame:

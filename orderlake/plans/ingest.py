@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 from orderlake.layers import silver
 from orderlake.plans.lake import Lake
 from orderlake.schemas import CUSTOMER_DOCUMENT, ORDER_DOCUMENT
+from orderlake.scratch import materialize
 from orderlake.sources import exports, inference
-from orderlake.sources.scratch import materialize
 
 
 @dataclass(frozen=True)

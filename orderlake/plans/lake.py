@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.aggregates import money_sum
 from orderlake.operators.layout import cluster
-from orderlake.plans.parallel import run_together
+from orderlake.parallel import run_together
 from orderlake.schemas import MONEY_TOTAL
-from orderlake.sources.scratch import new_folder
+from orderlake.scratch import new_folder
 from orderlake.sources.tables import overwrite_table, read_table
 
 logger = logging.getLogger(__name__)

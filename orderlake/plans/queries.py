@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.layers import gold, kpis, silver, views
 from orderlake.layers.mode import Mode
 from orderlake.operators.layout import spread
+from orderlake.parallel import run_together
 from orderlake.plans import extract, ingest, maintenance, refresh
 from orderlake.plans.lake import Lake
-from orderlake.plans.parallel import run_together
-from orderlake.quality.profiling import describe_columns
+from orderlake.scratch import materialize, new_folder
 from orderlake.sources import csv_files, exports
 from orderlake.sources.documents import with_oid
-from orderlake.sources.scratch import materialize, new_folder
+from orderlake.sources.inference import describe_columns
 from orderlake.sources.shop import SNAPSHOT_DATE, Shop
 
 

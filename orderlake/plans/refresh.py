@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from orderlake.layers import gold, kpis, silver
 from orderlake.layers.mode import Mode
 from orderlake.operators.layout import spread
+from orderlake.parallel import run_together
 from orderlake.plans import ingest
 from orderlake.plans.lake import Lake, control_totals
-from orderlake.plans.parallel import run_together
+from orderlake.scratch import materialize
 from orderlake.sources.documents import Source, scan_customers, scan_orders
-from orderlake.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.cleaning import read_item
 from orderlake.functions.derived import names_where
 from orderlake.operators.skew import salted_join
-from orderlake.sources.scratch import materialize
+from orderlake.scratch import materialize
 
 
 def conflicting_versions(records: DataFrame, business_id: str) -> DataFrame:

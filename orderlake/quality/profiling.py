@@ -44,21 +44,6 @@ def profile_columns(frame: DataFrame) -> DataFrame:
     )
 
 
-def describe_columns(table_name: str, frame: DataFrame) -> DataFrame:
-    """The type of each column of a table and the number of rows that fill it."""
-    described = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(kind).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count(name).alias("filled_count"),
-        )
-        for name, kind in frame.dtypes
-    )
-    measured = frame.agg(F.array(*described).alias("columns"))
-    return measured.select(F.lit(table_name).alias("table_name"), F.inline("columns"))
-
-
 def field_census(export_lines: DataFrame) -> DataFrame:
     """Every field path in an export's JSON objects, the types it takes and how often.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.layers import silver, views
+from orderlake.operators.layout import spread
 from orderlake.plans.lake import Lake
 from orderlake.quality import duplicates, identities, profiling, reconciliation, validation
 from orderlake.sources.shop import SNAPSHOT_DATE, Shop
@@ -39,7 +40,7 @@ def reconcile_layers(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_export(spark: SparkSession, folder: str) -> DataFrame:
     """List the exported orders that are absent from the collection or differ from it."""
     shop = Shop(spark, folder)
-    return reconciliation.export_differences(shop.order_export, shop.order_docs)
+    return reconciliation.export_differences(spread(shop.order_export, "line_id"), shop.order_docs)
 
 
 def unmatched_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,9 +79,8 @@ def profile_silver_orders(spark: SparkSession, folder: str) -> DataFrame:
 def export_field_census(spark: SparkSession, folder: str) -> DataFrame:
     """List every field path of both exports with the JSON types it takes."""
     shop = Shop(spark, folder)
-    return _by_collection(
-        profiling.field_census(shop.order_export), profiling.field_census(shop.customer_export)
-    )
+    exports = (spread(lines, "line_id") for lines in (shop.order_export, shop.customer_export))
+    return _by_collection(*map(profiling.field_census, exports))
 
 
 def _by_collection(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from orderlake.layers import silver
 from orderlake.operators.projection import with_computed
 from orderlake.operators.skew import salted_join
 from orderlake.schemas import MONEY_TOTAL, ORDER_DOCUMENT, ORDER_FIELDS, body_of
+from orderlake.scratch import materialize
 from orderlake.sources import exports
-from orderlake.sources.scratch import materialize
 
 
 def mismatched_totals(order_docs: DataFrame, allowance: Decimal = Decimal("0.01")) -> DataFrame:

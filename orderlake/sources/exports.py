@@ -1,10 +1,11 @@
 """JSON-lines exports of a collection: reading the files and telling good lines from bad."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.functions import extended_json
+from orderlake.functions.extended_json import ID_FIELD
 from orderlake.operators.ordered import row_number, scan_in_order
 from orderlake.operators.projection import with_computed
 from orderlake.schemas import body_of
@@ -71,20 +72,16 @@ def classify_lines(lines: DataFrame, document: StructType) -> DataFrame:
     and ``ok``. Fields that ``document`` does not declare are ignored.
     """
     body = body_of(document)
-    tree, bare, fields = F.col("_tree"), F.col("_bare"), F.col("_fields")
+    tagged, tree, fields = F.col("_tagged"), F.col("_tree"), F.col("_fields")
+    parsed = with_computed(lines, _tagged=extended_json.tag_strings(F.col("raw_line")))
+    parsed = with_computed(parsed, _parsed=extended_json.parse(tagged, ID_FIELD, *body))
+    parsed = with_computed(parsed, _tree=extended_json.parsed_object(F.col("_parsed")))
     parsed = with_computed(
-        _with_trees(lines, body),
-        _id=F.coalesce(extended_json.id_members(tree), extended_json.id_members(bare)),
-        _fields=extended_json.convert(tree, body),
-    ).withColumn("oid", extended_json.document_id(F.col("_id")))
-    outcome = (
-        F.when(tree.isNull() & bare.isNull(), "malformed")
-        .when(F.col("oid").isNull(), "no_id")
-        .when(tree.isNotNull() & extended_json.fits(tree, fields, body), OK)
-        .otherwise("wrong_type")
+        parsed, oid=extended_json.document_id(tree), _fields=extended_json.convert(tree, body)
     )
+    is_sound = F.col("oid").isNotNull() & extended_json.fits(tree, fields, body)
     is_ok = F.col("outcome") == OK
-    return with_computed(parsed, outcome=outcome).select(
+    return with_computed(parsed, outcome=F.when(is_sound, OK).otherwise(_fault(tagged))).select(
         *lines.columns,
         "outcome",
         F.when(is_ok, F.col("oid")).alias("oid"),
@@ -92,18 +89,15 @@ def classify_lines(lines: DataFrame, document: StructType) -> DataFrame:
     )
 
 
-def _with_trees(lines: DataFrame, body: StructType) -> DataFrame:
-    """Add the parsed ``_tree`` of each line.
-
-    The few lines without one are parsed again for their id alone, as ``_bare``. That tells a
-    malformed line from a well-formed one of the wrong shape.
-    """
-    tagged = F.col("_tagged")
-    parsed = with_computed(lines, _tagged=extended_json.tag_strings(F.col("raw_line")))
-    parsed = with_computed(parsed, _parsed=extended_json.parse(tagged, body))
-    tree = extended_json.parsed_object(F.col("_parsed"))
-    retried = F.when(tree.isNull(), extended_json.parse(tagged, StructType()))
-    return with_computed(parsed, _tree=tree, _bare=extended_json.parsed_object(retried))
+def _fault(tagged: Column) -> Column:
+    """What is wrong with one of the few unsound lines, found by asking less and less of it."""
+    with_id = extended_json.parsed_object(extended_json.parse(tagged, ID_FIELD))
+    any_object = extended_json.parsed_object(extended_json.parse(tagged))
+    return (
+        F.when(extended_json.document_id(with_id).isNotNull(), "wrong_type")
+        .when(any_object.isNotNull(), "no_id")
+        .otherwise("malformed")
+    )
 
 
 def accepted_documents(classified: DataFrame, document: StructType) -> DataFrame:

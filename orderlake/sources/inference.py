@@ -1,7 +1,5 @@
 """Documents without a declared schema: finding their columns, and narrowing them again."""
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -33,11 +31,11 @@ def parse_unwrapped(lines: DataFrame) -> DataFrame:
     Wrappers may sit at any depth of an unknown shape. They are removed from the object's
     canonical JSON text, where spacing and escapes cannot hide them.
     """
-    text_keys = "|".join(map(re.escape, extended_json.TEXT_WRAPPERS))
-    number_keys = "|".join(map(re.escape, extended_json.NUMBER_WRAPPERS))
+    text_keys = "|".join(extended_json.TEXT_WRAPPERS)
+    number_keys = "|".join(extended_json.NUMBER_WRAPPERS)
     text = F.when(variants.is_object(F.col("raw_line")), F.to_json(F.try_parse_json("raw_line")))
-    text = F.regexp_replace(text, rf'\{{"(?:{number_keys})":"({_JSON_NUMBER})"\}}', "$1")
-    text = F.regexp_replace(text, rf'\{{"(?:{text_keys}|{number_keys})":({_JSON_TEXT})\}}', "$1")
+    text = F.regexp_replace(text, rf'\{{"\$(?:{number_keys})":"({_JSON_NUMBER})"\}}', "$1")
+    text = F.regexp_replace(text, rf'\{{"\$(?:{text_keys}|{number_keys})":({_JSON_TEXT})\}}', "$1")
     text = F.regexp_replace(text, rf'\{{"\$oid":({_JSON_TEXT})\}}', '{"oid":$1}')
     is_object = F.col("document").isNotNull()
     return with_computed(lines, document=F.try_parse_json(text)).withColumns(
@@ -96,3 +94,18 @@ def conform(bronze: DataFrame, document: StructType) -> DataFrame:
         return variants.member(boxed, field.name).try_cast(field.dataType)
 
     return bronze.select(*(declared(field).alias(field.name) for field in document))
+
+
+def describe_columns(table_name: str, frame: DataFrame) -> DataFrame:
+    """The type of each column of a table and the number of rows that fill it."""
+    described = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count(name).alias("filled_count"),
+        )
+        for name, kind in frame.dtypes
+    )
+    measured = frame.agg(F.array(*described).alias("columns"))
+    return measured.select(F.lit(table_name).alias("table_name"), F.inline("columns"))

@@ -10,8 +10,8 @@ from orderlake.changes.feed import CHANGE_ORDER
 from orderlake.functions.derived import CANCELLED, FULFILLED
 from orderlake.operators.skew import KeySet, salted_join
 from orderlake.operators.versions import first_per_key
-from orderlake.plans.parallel import run_together
-from orderlake.sources.scratch import materialize
+from orderlake.parallel import run_together
+from orderlake.scratch import materialize
 from orderlake.streaming.job import VersionedStreamJob
 
 _EVENT = (

@@ -7,7 +7,7 @@ returns the table that the job keeps in the cluster's shared folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.layers import views
-from orderlake.sources.scratch import new_folder
+from orderlake.scratch import new_folder
 from orderlake.sources.shop import Shop
 from orderlake.streaming import feeds
 from orderlake.streaming.deadlines import ShippingDeadlines

@@ -9,10 +9,10 @@ from orderlake.changes.feed import inserted_documents
 from orderlake.layers import silver
 from orderlake.operators.skew import KeySet
 from orderlake.operators.versions import last_per_key
-from orderlake.plans.parallel import run_together
+from orderlake.parallel import run_together
 from orderlake.schemas import ORDER_DOCUMENT, SILVER_ORDER_LINE, body_of
+from orderlake.scratch import materialize
 from orderlake.sources import exports, files
-from orderlake.sources.scratch import materialize
 from orderlake.streaming.job import StreamJob, VersionedStreamJob
 
 

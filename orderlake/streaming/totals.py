@@ -12,9 +12,9 @@ from orderlake.changes.mirror import DocumentMirror
 from orderlake.functions.aggregates import money_sum, ratio
 from orderlake.functions.cleaning import read_money
 from orderlake.layers import views
-from orderlake.plans.parallel import run_together
+from orderlake.parallel import run_together
 from orderlake.schemas import ORDER_DOCUMENT, change_of
-from orderlake.sources.scratch import materialize
+from orderlake.scratch import materialize
 from orderlake.streaming.job import StreamJob, VersionedStreamJob
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, Stri
 
 from orderlake.schemas import body_of
 
+_NUMBER_KEYS = ("$numberInt", "$numberLong", "$numberDouble", "$numberDecimal")
 _JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
 
@@ -74,9 +75,9 @@ def _unwrap(value):
         ((key, text),) = value.items()
         if isinstance(text, str) and key == "$date":
             return text
-        if isinstance(text, str) and key.startswith("$number"):
+        if isinstance(text, str) and key in _NUMBER_KEYS:
             try:
-                return float(text)
+                return float(text) if text == text.strip() else NotImplemented
             except ValueError:
                 return NotImplemented
     return value

@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -39,6 +40,17 @@ def test_customer_lines_are_read_as_python_reads_them(spark, shop):
     assert_same_rows(rows_of(queries.ingest_customer_export(spark, shop)), expected)
 
 
+def test_lines_with_one_damaged_character_are_read_as_python_reads_them(spark, small_shop):
+    random, damaged = Random(7), []
+    for row in random.choices(brute_force.table_rows(small_shop, "order_export"), k=5000):
+        line, stray = row["raw_line"], random.choice('"\\{}[],:~ \t0-.e$\0')
+        at = random.randint(0, len(line))
+        damaged.append(line[:at] + stray + line[at + random.randint(0, 1) :])
+    classified = exports.classify_lines(frame(spark, EXPORT_LINE, export(damaged)), ORDER_DOCUMENT)
+    expected = [(line, *brute_force.classify(line, ORDER_DOCUMENT).values()) for line in damaged]
+    assert_rows(classified.drop("line_id", "file_name"), expected)
+
+
 def test_outcomes_of_borderline_lines(spark):
     def line(fields: str) -> str:
         return f'{{"_id": {{"$oid": "a"}}, {fields}}}'
@@ -48,6 +60,8 @@ def test_outcomes_of_borderline_lines(spark):
         line('"total_amount": {"$numberDouble": "-Infinity"}'): "ok",
         line(r'"status": "~{\":\"", "seal": 1'): "ok",
         line(f'"notes": "{r"x\n" * 50_000}"'): "ok",
+        line(r'"order_date": { "\u0024dat\u0065" : "2024" }'): "ok",
+        line('"items": [{"$date": 5}, {"$date": "2024", "zone": 0}]'): "ok",
         line('"items": [{"quantity": 2.5}]'): "wrong_type",
         line('"items": [{"quantity": {"$numberLong": "2147483648"}}]'): "wrong_type",
         line('"items": [{"$date": "2024-01-01"}]'): "wrong_type",
@@ -61,6 +75,7 @@ def test_outcomes_of_borderline_lines(spark):
         '{"_id": {"$oid": 5}}': "no_id",
         '{"_id": {"$oid": 5, "oid": ""}}': "ok",
         line('"total_amount": NaN'): "malformed",
+        line('{"$date": "status"}: "Shipped"'): "malformed",
         line('"total_amount": 01'): "malformed",
         line('"items": 5') + ', {"seal": true}]}': "malformed",
         line('"a": 1') + '], "values": [{}': "malformed",

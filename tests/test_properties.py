@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from orderlake.functions.aggregates import money_sum
 from orderlake.functions.cleaning import read_date, read_money
 from orderlake.layers import gold, kpis, silver
+from orderlake.scratch import materialize, new_folder
 from orderlake.sources import csv_files
-from orderlake.sources.scratch import materialize, new_folder
 from tests import awkward_shop as awkward
 from tests.building import frame, order, stored
 from tests.comparing import assert_rows, assert_same_rows, rows_of

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
+from orderlake import scratch
 from orderlake.layers.mode import Mode
 from orderlake.plans import extract, maintenance, queries
 from orderlake.plans.lake import Lake
 from orderlake.plans.refresh import refresh
-from orderlake.sources import csv_files, scratch
+from orderlake.sources import csv_files
 from orderlake.sources.documents import Source, scan_orders
 from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.shop import SNAPSHOT_DATE, Shop
