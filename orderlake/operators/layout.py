@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.ranges import CutPoints
@@ -61,9 +61,11 @@ def _with_z_value(frame: DataFrame, keys: Sequence[str], files: int | None) -> D
 
 def _with_rank(frame: DataFrame, key: str, name: str, rows: int, bits: int) -> DataFrame:
     """Add a row's rank by ``key`` in ``bits`` bits. Ties spread over the ranks that they share."""
-    cuts = CutPoints.sample(frame, F.col(key), rows, 2**bits)
-    frame = cuts.with_count_below(frame, F.col(key), "_low")
-    frame = cuts.with_count_below(frame, F.col(key), "_high", or_equal=True)
-    low, high = F.col("_low"), F.col("_high")
-    rank = low + F.pmod(F.xxhash64("_tie", F.lit(key)), high - low + 1)
-    return frame.withColumn(name, F.floor(rank * 2**bits / (cuts.count + 1))).drop("_low", "_high")
+
+    def position(tie: Column) -> Column:
+        return F.struct(key, F.xxhash64(tie, F.lit(key)).alias("_tie"))
+
+    # Any evenly spread tie-breaker will do for the sample, which then reads the key alone.
+    cuts = CutPoints.sample(frame, position(F.monotonically_increasing_id()), rows, 2**bits)
+    ranked = cuts.with_range(frame, position(F.col("_tie")), name)
+    return ranked.withColumn(name, F.floor(F.col(name) * 2**bits / (cuts.count + 1)))

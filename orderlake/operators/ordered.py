@@ -98,8 +98,7 @@ def scan_in_order(
     position = F.struct(*keys, *order)
     wanted = slices_for(frame.sparkSession, rows)
     cuts = CutPoints.sample(frame.where(is_sliced), position, rows, wanted)
-    located = frame.withColumn("_at", F.when(is_sliced, position))
-    ranged = cuts.with_count_below(located, F.col("_at"), "_range").drop("_at")
+    ranged = cuts.with_range(frame, F.when(is_sliced, position), "_range")
     return scan_slices(ranged, keys, order, F.col("_range"), measures, is_sliced).drop("_range")
 
 

@@ -13,44 +13,38 @@ _DRAWS_PER_CUT = 16
 
 @dataclass(frozen=True)
 class CutPoints:
-    """Approximate quantiles of a column of any orderable type, as a sorted array constant.
+    """Approximate quantiles of a struct column, as a sorted array constant.
 
-    Being constant, they give every pass and every retry of a task the same ranges.
+    Being constant, they give every pass and every retry of a task the same ranges. Structs compare
+    field by field, with null first.
     """
 
     values: Column
     count: int
 
     @classmethod
-    def sample(cls, frame: DataFrame, value: Column, rows: int, wanted: int) -> "CutPoints":
+    def sample(cls, frame: DataFrame, position: Column, rows: int, wanted: int) -> "CutPoints":
         """Find about ``wanted`` cut points from a bounded sample of a frame of ``rows`` rows."""
         draws = wanted * _DRAWS_PER_CUT
         spacing = max(1, min(rows, draws) // wanted)
-        # The struct keeps null values in the sample.
-        drawn = frame.sample(min(1.0, draws / max(rows, 1)), seed=0).select(value.alias("value"))
-        ordered = F.sort_array(F.collect_list(F.struct("value")))
+        drawn = frame.sample(min(1.0, draws / max(rows, 1)), seed=0).select(position.alias("at"))
+        ordered = F.sort_array(F.collect_list("at"))
         spaced = drawn.limit(2 * draws).agg(
             F.filter(ordered, lambda _, index: (index + 1) % spacing == 0).alias("cuts")
         )
         text = spaced.select(F.to_json("cuts")).first()[0]
         cuts = F.from_json(F.lit(text), spaced.schema["cuts"].dataType)
-        return cls(F.sort_array(cuts["value"]), len(json.loads(text)))
+        return cls(F.sort_array(cuts), len(json.loads(text)))
 
-    def with_count_below(
-        self, frame: DataFrame, value: Column, name: str, or_equal: bool = False
-    ) -> DataFrame:
-        """Add how many cut points are below ``value``. Null sorts first.
+    def with_range(self, frame: DataFrame, position: Column, name: str) -> DataFrame:
+        """Add the number of cut points below ``position``, or 0 where that is null.
 
         The binary search is unrolled into projections, which Spark compiles into one loop body.
         """
-        passed, searched = F.col("_passed"), frame.withColumn("_passed", F.lit(0))
+        searched = frame.withColumns({"_at": position, "_passed": F.lit(0)})
+        passed = F.col("_passed")
         for bit in reversed(range(self.count.bit_length())):
-            reach = passed + 2**bit
-            cut = F.get(self.values, reach - 1)
-            if or_equal:
-                is_below = F.coalesce(cut <= value, cut.isNull())
-            else:
-                is_below = F.coalesce(cut < value, value.isNotNull())
-            advanced = F.when((reach <= self.count) & is_below, reach).otherwise(passed)
+            is_below = F.get(self.values, passed + (2**bit - 1)) < F.col("_at")
+            advanced = F.when(is_below, passed + 2**bit).otherwise(passed)
             searched = searched.withColumn("_passed", advanced)
-        return with_computed(searched, **{name: passed}).drop("_passed")
+        return with_computed(searched, **{name: passed}).drop("_at", "_passed")

@@ -67,7 +67,7 @@ class Lake:
 
     def path(self, name: str) -> str:
         """Where the table lies."""
-        return f"{self.root}/{TABLES[name].layer}/{name}"
+        return f"{self.root.rstrip('/')}/{TABLES[name].layer}/{name}"
 
     def read(self, name: str) -> DataFrame:
         """The table as stored."""

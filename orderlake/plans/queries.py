@@ -40,7 +40,8 @@ def full_refresh_from_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Land the order documents unchanged."""
-    return with_oid(Lake.scratch(spark).write("bronze_orders", Shop(spark, folder).order_docs))
+    documents = spread(Shop(spark, folder).order_docs, "_id")
+    return with_oid(Lake.scratch(spark).write("bronze_orders", documents))
 
 
 def bronze_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,10 +88,9 @@ def test_ordered_scan_equals_a_loop_and_balances_its_tasks(spark, lopsided, keys
 
 def test_cut_points_count_ties_and_put_null_first(spark):
     values = frame(spark, "value string", [("b",), (None,), ("a",), ("b",), ("c",)])
-    cuts, value = CutPoints.sample(values, F.col("value"), rows=5, wanted=5), F.col("value")
-    below = cuts.with_count_below(values.distinct(), value, "below")
-    counted = cuts.with_count_below(below, value, "through", or_equal=True)
-    assert_rows(counted, [(None, 0, 1), ("a", 1, 2), ("b", 2, 4), ("c", 4, 5)])
+    cuts = CutPoints.sample(values, F.struct("value"), rows=5, wanted=5)
+    ranged = cuts.with_range(values.distinct(), F.struct("value"), "below")
+    assert_rows(ranged, [(None, 0), ("a", 1), ("b", 2), ("c", 4)])
 
 
 def test_components_follow_a_long_shuffled_chain_and_a_large_star(spark):

@@ -1,12 +1,15 @@
 """The physical plans have the shape that a large cluster needs."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake import catalog
 from orderlake.layers import silver, views
 from orderlake.schemas import ORDER_DOCUMENT
 from orderlake.sources import exports
+from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.shop import Shop
+from tests.building import AS_IF_LARGE, settings
 from tests.comparing import plan_of
 
 
@@ -52,3 +55,20 @@ def test_filtering_on_the_outcome_does_not_parse_a_line_again(spark, small_shop)
     classified = exports.classify_lines(Shop(spark, small_shop).order_export, ORDER_DOCUMENT)
     accepted = exports.accepted_documents(classified, ORDER_DOCUMENT)
     assert plan_of(accepted).count("regexp_replace") == 1
+
+
+def test_reading_a_keyed_table_splits_a_hot_key(spark, tmp_path):
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(40_000, numPartitions=4).select(key, F.xxhash64("id").alias("value"))
+    table = KeyedTable(spark, str(tmp_path), rows.schema, "key")
+    table.create(rows)
+    table.upsert(1, rows.where("key = 1"))
+    small_limits = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    }
+    with settings(spark, AS_IF_LARGE | small_limits):
+        current = table.read()
+        assert len(current.collect()) == 40_000
+        assert "skew=true" in plan_of(current)
