@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.aggregates import or_zero, ratio
-from orderlake.operators.skew import salted_join
+from orderlake.operators.skew import find_hot_keys, salted_join
 from orderlake.scratch import materialize
 
 
@@ -75,30 +75,31 @@ def pair_affinity(baskets: Baskets, min_baskets: int = 3, tile_size: int = 512)
     of pairs that other baskets propose. Any further ones are cut into tiles for many tasks.
     """
     products = baskets.frequent_products(min_baskets)
-    members = baskets.only(products)
     tiles = F.ceil(F.count("*") / tile_size).alias("tiles")
-    oversize = materialize(members.groupBy("basket").agg(tiles).where(F.col("tiles") > 1))
+    oversize = materialize(baskets.members.groupBy("basket").agg(tiles).where(F.col("tiles") > 1))
     largest = oversize.orderBy(F.desc("tiles"), "basket").limit(min_baskets).collect()
     held_back = [row.basket for row in largest[: min_baskets - 1]]
     is_held = F.col("basket").isin(held_back)
 
+    members = baskets.only(products).where(~is_held)
     if len(largest) > len(held_back):
-        extensions = _tiled_extensions(members.where(~is_held), oversize)
+        extensions = _tiled_extensions(materialize(members), oversize)
     else:
-        extensions = _extensions(_first_stems(_product_lists(members.where(~is_held), "basket")))
+        extensions = _extensions(_first_stems(_product_lists(members, "basket")))
     proposed = _count(extensions).where(F.col("baskets") + len(held_back) >= min_baskets)
     pairs = materialize(proposed.select(F.col("chosen")[0], "product", "baskets"))
 
-    holdings = members.where(is_held).groupBy("product").agg(F.collect_set("basket"))
+    holdings = baskets.members.where(is_held).groupBy("product").agg(F.collect_set("basket"))
     per_product = materialize(products.join(holdings, "product", "left"))
     scored = _score(pairs.toDF("product_a", "product_b", "proposals"), per_product, baskets.count)
     return scored.where(F.col("pair_baskets") >= min_baskets)
 
 
 def _score(pairs: DataFrame, per_product: DataFrame, all_baskets: int) -> DataFrame:
+    hot = {side: find_hot_keys(pairs, [f"product_{side}"]) for side in "ab"}
     for side in "ab":
         named = per_product.toDF(f"product_{side}", f"baskets_{side}", f"held_{side}")
-        pairs = salted_join(pairs, named, [f"product_{side}"])
+        pairs = salted_join(pairs, named, [f"product_{side}"], hot=hot[side])
     both = F.col("proposals") + or_zero(F.array_size(F.array_intersect("held_a", "held_b")))
     return pairs.select(
         "product_a",

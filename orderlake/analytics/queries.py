@@ -28,7 +28,8 @@ def monthly_growth_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_products_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-earning products in each state and year."""
-    return products.top_products(silver.order_lines(_with_state(spark, folder), keep=["state"]))
+    shop = Shop(spark, folder)
+    return products.top_products(views.lines_with_state(shop.order_docs, shop.customer_docs))
 
 
 def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:

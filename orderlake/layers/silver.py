@@ -113,23 +113,21 @@ def silver_orders(bronze: DataFrame, mode: Mode = Mode.DOCUMENTED) -> DataFrame:
     return lines if hot is None else lines.unionByName(_count_hot_orders(hot))
 
 
-def order_lines(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The lines of :func:`silver_orders` without ``item_count``, with the columns to ``keep``."""
-    gathered, hot = _distinct_lines(bronze, keep)
+def order_lines(bronze: DataFrame) -> DataFrame:
+    """The lines of :func:`silver_orders` without their ``item_count``."""
+    gathered, hot = _distinct_lines(bronze)
     return gathered.drop("_order") if hot is None else gathered.drop("_order").unionByName(hot)
 
 
-def _distinct_lines(
-    bronze: DataFrame, keep: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame | None]:
+def _distinct_lines(bronze: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The gathered lines of ordinary orders, and the lines of hot orders if there are any.
 
     One shuffle of the compact documents serves both the de-duplication and a count per order.
     """
     cleaned = clean_order_fields(bronze)
     hot = find_hot_keys(cleaned, ORDER_FIELDS)
-    gathered = to_lines(_gather_orders(cleaned.where(~hot.holds_row)), keep=[*keep, "_order"])
-    hot_lines = dedupe_rows(to_lines(cleaned.where(hot.holds_row), keep=keep)) if hot else None
+    gathered = to_lines(_gather_orders(cleaned.where(~hot.holds_row)), keep=["_order"])
+    hot_lines = dedupe_rows(to_lines(cleaned.where(hot.holds_row))) if hot else None
     return dedupe_rows(gathered), hot_lines
 
 

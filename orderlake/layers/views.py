@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.layers import silver
-from orderlake.operators.skew import salted_join
+from orderlake.operators.skew import find_hot_keys, salted_join
 from orderlake.operators.versions import last_per_key
 from orderlake.schemas import ORDER_FIELDS
 from orderlake.sources.documents import with_oid
@@ -39,6 +39,17 @@ def with_customer_state(order_docs: DataFrame, customer_docs: DataFrame) -> Data
     return _attach(order_docs, current_customers(customer_docs, "address.state"))
 
 
+def lines_with_state(order_docs: DataFrame, customer_docs: DataFrame) -> DataFrame:
+    """The distinct order lines with their customer's current ``state``."""
+    return salted_join(
+        silver.order_lines(order_docs),
+        current_customers(customer_docs, "address.state"),
+        ["customer_id"],
+        "left",
+        hot=find_hot_keys(order_docs, ["customer_id"]),
+    )
+
+
 def with_customer_region(
     order_docs: DataFrame, customer_docs: DataFrame, state_regions: DataFrame
 ) -> DataFrame:

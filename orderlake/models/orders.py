@@ -17,8 +17,8 @@ from orderlake.operators.skew import salted_join
 from orderlake.scratch import materialize
 from orderlake.sources.tables import overwrite_table, read_table
 
-# A few orders take months. Counting them as this many days keeps them from steering the fit.
-_LONGEST_ORDINARY_DAYS = 14
+# A few orders take months. Counting them as no slower than this quantile keeps the fit steady.
+_SLOWEST_ORDINARY = 0.99
 
 # A customer's own record weighs as much as the general rate once this many were expected.
 _PRIOR_CANCELLATIONS = 2.0
@@ -40,8 +40,9 @@ class ShippingModel:
     @classmethod
     def fit(cls, shipped_orders: DataFrame) -> "ShippingModel":
         """Learn from orders that have both dates."""
-        days = F.least(days_to_ship(), F.lit(_LONGEST_ORDINARY_DAYS))
-        return cls(cls._regression().fit(shipped_orders, days))
+        # The exact percentile keeps one counter per distinct number of days.
+        slowest = shipped_orders.agg(F.percentile(days_to_ship(), _SLOWEST_ORDINARY)).first()[0]
+        return cls(cls._regression().fit(shipped_orders, F.least(days_to_ship(), F.lit(slowest))))
 
     @classmethod
     def load(cls, path: str) -> "ShippingModel":

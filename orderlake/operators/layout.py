@@ -38,8 +38,8 @@ def spread(frame: DataFrame, by: str) -> DataFrame:
 
 def in_repeatable_order(frame: DataFrame, key: str) -> DataFrame:
     """Lay rows out by a unique key, so that a seeded algorithm draws the same ones on every run."""
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(partitions, key).sortWithinPartitions(key)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, key).sortWithinPartitions(key)
 
 
 def _with_z_value(frame: DataFrame, keys: Sequence[str], files: int | None) -> DataFrame:
@@ -47,25 +47,21 @@ def _with_z_value(frame: DataFrame, keys: Sequence[str], files: int | None) -> D
     bits = min(_MAX_RANK_BITS, 62 // len(keys))
     if files:
         bits = min(bits, math.ceil(math.log2(files) / len(keys)) + _RANK_BITS_WITHIN_FILE)
-    rows = frame.count()
-    lanes = len(keys)
+    rows, lanes, ranked = frame.count(), len(keys), frame
     for lane, key in enumerate(reversed(keys)):
-        frame = _with_rank(frame, key, f"_rank_{lane}", rows, bits)
+        # Any evenly spread tie-breaker will do for the sample, which then reads the key alone.
+        drawn = _position(key, F.monotonically_increasing_id())
+        cuts, rank = CutPoints.sample(frame, drawn, rows, 2**bits), f"_rank_{lane}"
+        ranked = cuts.with_range(ranked, _position(key, F.col("_tie")), rank)
+        ranked = ranked.withColumn(rank, F.floor(F.col(rank) * 2**bits / (cuts.count + 1)))
     placed_bits = (
         f"shiftleft(bigint(getbit(_rank_{lane}, {bit})), {bit * lanes + lane})"
         for lane in range(lanes)
         for bit in range(bits)
     )
-    return frame.withColumn("_place", F.expr(" | ".join(placed_bits)))
-
-
-def _with_rank(frame: DataFrame, key: str, name: str, rows: int, bits: int) -> DataFrame:
-    """Add a row's rank by ``key`` in ``bits`` bits. Ties spread over the ranks that they share."""
+    return ranked.withColumn("_place", F.expr(" | ".join(placed_bits)))
 
-    def position(tie: Column) -> Column:
-        return F.struct(key, F.xxhash64(tie, F.lit(key)).alias("_tie"))
 
-    # Any evenly spread tie-breaker will do for the sample, which then reads the key alone.
-    cuts = CutPoints.sample(frame, position(F.monotonically_increasing_id()), rows, 2**bits)
-    ranked = cuts.with_range(frame, position(F.col("_tie")), name)
-    return ranked.withColumn(name, F.floor(F.col(name) * 2**bits / (cuts.count + 1)))
+def _position(key: str, tie: Column) -> Column:
+    """The rows of a frequent value spread over all the ranks that it takes up."""
+    return F.struct(key, F.xxhash64(tie, F.lit(key)).alias("_tie"))

@@ -37,7 +37,7 @@ def parse_unwrapped(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace(text, rf'\{{"\$(?:{number_keys})":"({_JSON_NUMBER})"\}}', "$1")
     text = F.regexp_replace(text, rf'\{{"\$(?:{text_keys}|{number_keys})":({_JSON_TEXT})\}}', "$1")
     text = F.regexp_replace(text, rf'\{{"\$oid":({_JSON_TEXT})\}}', '{"oid":$1}')
-    is_object = F.col("document").isNotNull()
+    is_object = variants.members(F.col("document")).isNotNull()
     return with_computed(lines, document=F.try_parse_json(text)).withColumns(
         {
             "outcome": F.when(is_object, OK).otherwise("malformed"),

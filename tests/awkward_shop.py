@@ -109,6 +109,7 @@ def _feed(random: Random, new_document, existing: list[dict], size: int) -> list
 
 def _export_lines(random: Random, documents: list[dict]) -> list[str]:
     lines = ["", "  ", "null", "[]", '[{"_id": {"oid": "a"}}]', "7", "export ended", "{}"]
+    lines += ['{"$date": "2024"}']
     for document in documents:
         exported = _wrapped(random, dict(random.sample(list(document.items()), len(document))))
         exported["_id"] = {random.choice(["$oid", "oid"]): document["_id"]["oid"]}

@@ -31,7 +31,7 @@ def classify(line: str, document: StructType) -> dict:
     body = body_of(document)
     nothing = dict.fromkeys(["oid", *body.names])
     parsed = parse_object(line)
-    if parsed is None:
+    if not isinstance(_unwrap(parsed), dict):
         return {"outcome": "malformed", **nothing}
     holder = parsed["_id"] if isinstance(parsed.get("_id"), dict) else {}
     ids = [text for key in ("$oid", "oid") if isinstance(text := _unwrap(holder.get(key)), str)]

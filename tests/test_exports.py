@@ -176,8 +176,8 @@ def test_inferred_bronze_keeps_new_and_drifting_fields_while_silver_keeps_its_ow
 
 
 def test_inference_lands_every_json_object(spark, awkward_shop):
-    lines = brute_force.table_rows(awkward_shop, "order_export")
-    objects = sum(brute_force.parse_object(line["raw_line"]) is not None for line in lines)
+    lines = brute_force.classify_export(awkward_shop, "order_export", ORDER_DOCUMENT)
+    objects = sum(line["outcome"] != "malformed" for line in lines)
     report = rows_of(queries.ingest_with_inferred_schema(spark, awkward_shop))
     rows = {column["table_name"]: column["row_count"] for column in report}
     assert (rows["bronze_orders"], rows["rejected_order_lines"]) == (objects, len(lines) - objects)
