@@ -45,7 +45,7 @@ def erase_customers(lake: Lake, customer_ids: DataFrame, request: str) -> DataFr
 
     The receipt is stored first, under the name of the ``request``. Calling again with that name
     finishes a stopped erasure from the receipt, even if the ids can no longer be derived.
-    Quarantined export lines have no readable customer id and are not searched.
+    Quarantined export lines, and tables that feed jobs keep outside the lake, are not searched.
     """
     if lake.fmt not in PLAIN_FORMATS:
         raise ValueError(f"{lake.fmt} tables keep old files; erase with that format's own tools")

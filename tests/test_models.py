@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake import catalog
+from orderlake.functions.derived import days_to_ship
 from orderlake.layers import views
 from orderlake.models import buyers, matching, queries, recommend
 from orderlake.models.orders import CancellationModel, ShippingModel, order_facts
@@ -98,7 +99,13 @@ def test_stored_order_models_need_no_outcome_and_survive_odd_rows(spark, awkward
     predicted = ShippingModel.load(f"{tmp_path}/shipping").predict(unsettled)
     scored = rows_of(CancellationModel.load(spark, f"{tmp_path}/cancellation").predict(predicted))
     assert_same_rows(scored, expected)
-    assert all(0 <= row["risk"] <= 1 and 0 <= row["predicted_days"] < 100 for row in scored)
+    # These orders take many months to ship, and the model must follow them there.
+    timed = predicted.join(orders.select("order_id", days_to_ship().alias("days")), "order_id")
+    result = timed.where("days >= 0").toPandas()
+    days, guesses = result["days"], result["predicted_days"]
+    assert (days - guesses).abs().mean() < 0.8 * (days - days.median()).abs().mean()
+    assert all(0 <= row["risk"] <= 1 for row in scored)
+    assert all(0 <= row["predicted_days"] < 2 * days.max() for row in scored)
 
 
 def test_the_forecast_beats_the_recent_mean(spark, medium_shop):
