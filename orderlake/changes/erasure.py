@@ -51,15 +51,26 @@ def erase_customers(lake: Lake, customer_ids: DataFrame, request: str) -> DataFr
         raise ValueError(f"{lake.fmt} tables keep old files; erase with that format's own tools")
     folder = f"{lake.root}/erasures/{request}"
     if not files.is_complete(lake.spark, f"{folder}/receipt"):
+        _check_none_unfinished(lake)
         overwrite_table(_receipt(lake, customer_ids), f"{folder}/receipt", lake.fmt)
     receipt = read_table(lake.spark, f"{folder}/receipt", lake.fmt)
     if not receipt.isEmpty():
         rewrite = partial(_rewrite, lake, folder, receipt.select("customer_id"))
         tables = (*CUSTOMER_TABLES, *PERSONAL_COLUMNS)
         run_together(lake.spark, *(partial(rewrite, name) for name in tables))
+    files.mark(lake.spark, f"{folder}/done")
     return receipt
 
 
+def _check_none_unfinished(lake: Lake) -> None:
+    """Resuming a stopped request after a newer one would bring the newer one's customers back."""
+    for request in files.list_names(lake.spark, f"{lake.root}/erasures"):
+        folder = f"{lake.root}/erasures/{request}"
+        is_begun = files.is_complete(lake.spark, f"{folder}/receipt")
+        if is_begun and not files.exists(lake.spark, f"{folder}/done"):
+            raise RuntimeError(f"finish the stopped erasure {request} first")
+
+
 def _receipt(lake: Lake, customer_ids: DataFrame) -> DataFrame:
     receipt = customer_ids
     for name, column in _COUNTED_AS.items():

@@ -41,7 +41,10 @@ class MonthlyLedger:
 
         ``order_changes`` is the whole feed since ``order_docs`` was published.
         """
-        if self.sales.version() >= revision:
+        published = self.sales.version()
+        if published is None or revision > published + 1:
+            raise ValueError(f"revision {revision - 1} has not been stored")
+        if revision <= published:
             return
         headers = order_docs.select("_id", *ORDER_FIELDS)
         touched = materialize(_touched_periods(headers, order_changes))

@@ -12,7 +12,7 @@ from orderlake.sources.shop import SNAPSHOT_DATE, Shop
 
 def validate_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the order documents that cleaning would alter, and list their broken rules."""
-    checked = validation.check_orders(Shop(spark, folder).order_docs)
+    checked = validation.check_orders(spread(Shop(spark, folder).order_docs, "_id"))
     invalid = validation.quarantine(Lake.scratch(spark), checked, "valid_orders", "invalid_orders")
     return validation.violations(invalid, "order_id")
 

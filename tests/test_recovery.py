@@ -202,6 +202,8 @@ def test_restating_rewrites_only_touched_months_and_drops_abandoned_ones(spark,
     moved = change(1, "update", 1, 0, order("O2", order_date=None, total_amount=4.0))
     ledger = MonthlyLedger(spark, str(tmp_path))
     ledger.publish(documents)
+    with pytest.raises(ValueError, match="revision 1 has not been stored"):
+        ledger.restate(2, documents, frame(spark, "order_changes", [moved]))
     published = set(tmp_path.rglob("*.parquet"))
     written = []
     for _ in range(2):
@@ -230,6 +232,8 @@ def test_an_erasure_stopped_while_replacing_a_table_is_finished_by_a_restart(
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Lake, "write", lose_the_table)
         erasure.erase_customers(lake, gone, "request-1")
+    with pytest.raises(RuntimeError, match="finish the stopped erasure request-1"):
+        erasure.erase_customers(lake, gone, "request-2")
     assert_rows(erasure.erase_customers(lake, gone, "request-1"), [("C-gone", 2, 2, 4)])
 
     blank = dict.fromkeys(erasure.PERSONAL_COLUMNS["customer_orders"])
