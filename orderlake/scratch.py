@@ -33,3 +33,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame now and cut its lineage, for a result that several steps read."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def store(frame: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
+    """As :func:`materialize`, but in Parquet: readers prune its columns and Spark knows its size."""
+    folder = new_folder(frame.sparkSession, purpose)
+    frame.write.parquet(folder, compression=compression)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
