@@ -36,7 +36,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def store(frame: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
-    """As :func:`materialize`, but in Parquet: readers prune its columns and Spark knows its size."""
+    """As :func:`materialize`, but in Parquet: readers prune columns and Spark knows the size."""
     folder = new_folder(frame.sparkSession, purpose)
     frame.write.parquet(folder, compression=compression)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
