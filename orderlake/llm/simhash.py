@@ -14,20 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from orderlake.llm.arrays import bounds_of, from_binary, from_lists, owners, portions, ranges
+from orderlake.llm.arrays import from_lists, owners, portions
 from orderlake.llm.forest import Forest, least_reachable
-from orderlake.llm.texts import NOT_SPACE, Texts, per_text
+from orderlake.llm.texts import Texts, per_text
 from orderlake.operators.skew import salted_join
 from orderlake.scratch import store
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-SEED = 42
 
 # A cell with more points is cut into blocks, and each task compares two of them.
 BLOCK_POINTS = 2_048
@@ -46,20 +44,13 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
     """
 
     def compute(texts: Texts) -> pa.Array:
-        words = texts.lowered().words(texts.is_in(NOT_SPACE))
-        spaced, offsets = from_binary(pc.binary_join_element_wise(words.values, b"", b" "))
-        lengths = np.diff(words.bounds)
-        counts = np.where(lengths > 0, np.maximum(lengths - shingle_words + 1, 1), 0)
-        owner, firsts = owners(bounds_of(counts)), ranges(words.bounds[:-1], counts)
-        ends = offsets[np.minimum(firsts + shingle_words, words.bounds[owner + 1])] - 1
-        line, spans = spaced.tobytes(), zip(memoryview(offsets[firsts]), memoryview(ends))
-        hashes = np.fromiter((xxh64_intdigest(line[a:b], SEED) for a, b in spans), "<u8", len(ends))
+        hashes, bounds = texts.shingle_hashes(shingle_words)
+        slots = 256 * owners(bounds)
         votes = [
-            np.bincount(owner * 256 + byte, minlength=256 * len(texts)).reshape(-1, 256)
-            @ _BITS_OF_BYTE
+            np.bincount(slots + byte, minlength=256 * len(texts)).reshape(-1, 256) @ _BITS_OF_BYTE
             for byte in hashes.view(np.uint8).reshape(-1, 8).T
         ]
-        is_set = 2 * np.hstack(votes) > counts[:, None]
+        is_set = 2 * np.hstack(votes) > np.diff(bounds)[:, None]
         return pa.array(np.packbits(is_set, axis=1, bitorder="little").view("<i8").ravel())
 
     return per_text(compute, "long")

@@ -6,14 +6,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from orderlake.llm.arrays import bounds_of, from_binary, portions, to_binary
+from orderlake.llm.arrays import bounds_of, from_binary, portions, ranges, to_binary
 
 # Texts are worked on in chunks of this size, which bounds a task's temporary arrays.
 CHUNK_BYTES = 2**21
 
+SHINGLE_SEED = 42
+
 
 def byte_class(pattern: bytes) -> bytes:
     """A translation table with 1 for each byte that a pattern matches, else 0."""
@@ -93,6 +97,21 @@ class Texts:
         inside[np.concatenate([short, short + 1, long, long + 1, long + 2])] = False
         return inside
 
+    def shingle_hashes(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The XXH64 of every ``size`` consecutive words, and each text's bounds among them.
+
+        Words are split at white space, lower-cased and joined by spaces. Fewer are one shingle.
+        """
+        words = self.lowered().words(self.is_in(NOT_SPACE))
+        spaced, offsets = from_binary(pc.binary_join_element_wise(words.values, b"", b" "))
+        lengths = np.diff(words.bounds)
+        counts = np.where(lengths > 0, np.maximum(lengths - size + 1, 1), 0)
+        firsts = ranges(words.bounds[:-1], counts)
+        ends = offsets[np.minimum(firsts + size, np.repeat(words.bounds[1:], counts))] - 1
+        line, spans = spaced.tobytes(), zip(memoryview(offsets[firsts]), memoryview(ends))
+        hashes = (xxh64_intdigest(line[start:end], SHINGLE_SEED) for start, end in spans)
+        return np.fromiter(hashes, "<u8", len(ends)), bounds_of(counts)
+
     def characters_before(self, positions: np.ndarray, texts: np.ndarray) -> np.ndarray:
         """Turn byte positions in ``data`` into character offsets within the given texts."""
         trailing = np.flatnonzero(self.data & 0xC0 == 0x80)

@@ -1,11 +1,12 @@
 """Toxicity by multiple-instance learning: documents are labelled, but sentences are what offends.
 
 A logistic model scores each sentence from the cue words in it. A document is toxic unless all its
-sentences are harmless, which is a noisy-or (Viola, Platt and Zhang, NIPS 2005). Fitting that to
-document labels lets the true cues explain a toxic document away, so that the innocent words beside
-them lose their weight. It also means that no amount of harmless text dilutes one insult.
+sentences are harmless, which is a noisy-or (Viola, Platt and Zhang, NIPS 2005). The weights are
+fitted through that to the documents' labels. So no amount of harmless text dilutes one insult,
+and the model can point to the sentences that decided.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,11 +25,12 @@ THRESHOLD = 0.3
 _STOP, _SPACE = byte_class(rb"[.!?]"), byte_class(rb"\s")
 _VERDICT = "struct<score:double,offending:array<struct<start:long,length:long,score:double>>>"
 
-# A cue must lift the share of toxic documents this part of the way from the base rate to 1.
-_MIN_LIFT = 0.1
-_FIRST_BIAS = -9.0
-_MAX_LOGIT = 30.0
-_FIT_STEPS = 200
+# The prior, in log-odds: hardly any word is a cue, and hardly any sentence without one offends.
+_CUE_ODDS, _SUREST_CUE, _PRIOR_BIAS, _PRIOR_LEAK = -10.0, 2.0, -9.0, -5.0
+# The share of the texts with a true cue that are expected to be labelled toxic.
+_CUE_PURITY = 0.95
+_SIGNATURE_WORDS = 3
+_FIT_STEPS = 100
 
 
 @dataclass(frozen=True)
@@ -90,24 +92,26 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 50_000,
-    max_cues: int = 20_000,
-    min_support: int = 2,
-    penalty: float = 0.3,
+    max_cues: int = 50_000,
+    prior_spread: float = 4.0,
 ) -> ToxicityModel:
     """Fit the model to ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
     It learns from at most ``max_documents`` labelled documents, chosen by a hash of their ids.
-    The candidate cues are the ``max_cues`` words most tied to the label, each found in at least
-    ``min_support`` toxic texts. ``penalty`` is the L1 cost of a unit of weight, in nats.
+    The candidate cues are the ``max_cues`` words most tied to the label. Each weight has a normal
+    prior around what the word's own counts suggest, with the deviation ``prior_spread``.
 
-    Rows with a null id or label teach nothing. Equal texts count once, and are toxic if any of
-    their labels says so. Without toxic examples, the model finds nothing toxic.
+    Rows with a null id or label teach nothing. Copies with one label count once, and so do most
+    near copies: else their rare words would pass for cues. Without toxic examples, the model finds
+    nothing toxic.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic")).dropna()
     chosen = known.distinct().orderBy(F.xxhash64("doc_id"), "toxic").limit(max_documents)
     labelled = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
-    examples = store(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")), "examples")
-    cues, lift = _candidate_cues(examples, max_cues, min_support)
+    signed = labelled.withColumn("signature", per_text(_least_shingle, "long"))
+    examples = signed.groupBy("signature", "toxic").agg(F.min("text").alias("text"))
+    examples = store(examples, "toxicity-examples")
+    cues, evidence = _candidate_cues(examples, max_cues)
 
     def describe(texts: Texts) -> pa.Array:
         sentences = _Sentences.of(texts)
@@ -120,11 +124,13 @@ def train_toxicity(
         )
 
     bag = per_text(describe, "struct<sentences:long,holders:array<int>,cues:array<int>>")
-    bags = examples.select("toxic", F.xxhash64("text").alias("order"), bag.alias("bag"))
-    sample = bags.select("toxic", "order", "bag.*").orderBy("order").limit(max_documents)
-    *weights, bias, leak = _fit(sample.toArrow(), lift, penalty)
-    used = np.flatnonzero(weights)
-    return ToxicityModel(cues.take(used), np.array(weights)[used], bias, leak)
+    bags = examples.withColumn("bag", bag).select("signature", "toxic", "bag.*")
+    sample = bags.orderBy("signature", "toxic").limit(max_documents).toArrow()
+    expected = np.minimum(_CUE_ODDS + evidence, _SUREST_CUE) - _PRIOR_BIAS
+    fitted = _fit(sample, np.append(expected, [_PRIOR_BIAS, _PRIOR_LEAK]), prior_spread)
+    used = np.flatnonzero(fitted[:-2])
+    bias = fitted[-2] if len(used) else -np.inf
+    return ToxicityModel(cues.take(used), fitted[used], bias, fitted[-1])
 
 
 def score_toxicity(
@@ -150,20 +156,26 @@ def _verdict(model: ToxicityModel, threshold: float) -> Column:
     return per_text(lambda texts: model.judge(texts, threshold), _VERDICT)
 
 
-def _candidate_cues(examples: DataFrame, most: int, support: int) -> tuple[pa.Array, np.ndarray]:
-    """The words most over-represented in toxic texts, and how far each lifts their share."""
-    base_rate = examples.agg(F.count_if("toxic") / (F.count("*") + 1)).first()[0]
+def _least_shingle(texts: Texts) -> pa.Array:
+    """One MinHash value, which a text shares with its copies and with most of its near copies."""
+    hashes, bounds = texts.shingle_hashes(_SIGNATURE_WORDS)
+    least = np.full(len(texts), np.iinfo(np.int64).max)
+    np.minimum.at(least, owners(bounds), hashes.view(np.int64))
+    return pa.array(least)
+
+
+def _candidate_cues(examples: DataFrame, most: int) -> tuple[pa.Array, np.ndarray]:
+    """The words whose counts suit a cue better than chance, with that log-likelihood ratio."""
     holders = count_units(examples, F.col("toxic"), Units("binary", _distinct_words))
-    counts = holders.toDF("word", "texts", "toxic")
-    lift = (F.col("toxic") / (F.col("texts") + 1) - base_rate) / (1 - base_rate)
-    strongest = (
-        counts.where((F.col("toxic") >= support) & (lift >= _MIN_LIFT))
-        .orderBy(F.desc(lift * F.sqrt("texts")), "word")
-        .limit(most)
-        .select("word", lift.alias("lift"))
-        .toArrow()
-    )
-    return strongest["word"].combine_chunks().cast(pa.binary()), strongest["lift"].to_numpy()
+    holders = store(holders.toDF("word", "texts", "toxic"), "word-holders")
+    texts, toxic = F.col("texts"), F.col("toxic")
+    chance = holders.agg((F.zeroifnull(F.sum(toxic)) + 1) / (F.zeroifnull(F.sum(texts)) + 2))
+    chance = chance.first()[0]
+    evidence = toxic * math.log(_CUE_PURITY / chance)
+    evidence += (texts - toxic) * math.log((1 - _CUE_PURITY) / (1 - chance))
+    weighed = holders.where((toxic > 1) & (evidence > 0)).select("word", evidence.alias("evidence"))
+    strongest = weighed.orderBy(F.desc("evidence"), "word").limit(most).toArrow()
+    return strongest["word"].combine_chunks().cast(pa.binary()), strongest["evidence"].to_numpy()
 
 
 def _distinct_words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
@@ -174,8 +186,8 @@ def _distinct_words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
     return coded.dictionary.take(codes), np.searchsorted(holders, np.arange(len(texts) + 1))
 
 
-def _fit(bags: pa.Table, lift: np.ndarray, penalty: float) -> np.ndarray:
-    """The cue weights, bias and leak of greatest penalised likelihood, by resilient descent."""
+def _fit(bags: pa.Table, prior: np.ndarray, spread: float) -> np.ndarray:
+    """The most probable cue weights, bias and leak, by resilient gradient descent."""
     is_toxic, sizes = bags["toxic"].to_numpy(), bags["sentences"].to_numpy()
     holders, bounds = from_lists(bags["holders"].combine_chunks())
     cues, _ = from_lists(bags["cues"].combine_chunks())
@@ -190,20 +202,19 @@ def _fit(bags: pa.Table, lift: np.ndarray, penalty: float) -> np.ndarray:
         hazard = hazard + plain * _softplus(bias) + _softplus(leak)
         by_hazard = np.where(is_toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_logit = by_hazard[document_of] * _sigmoid(logits)
-        by_weight = np.bincount(cues, by_logit[sentence_of], len(weights)) + penalty
-        # One imagined harmless sentence keeps bias and leak low where examples are lacking.
-        by_bias = by_logit.sum() + (by_hazard @ plain + 1) * _sigmoid(bias)
-        return np.append(by_weight, [by_bias, (by_hazard.sum() + 1) * _sigmoid(leak)])
-
-    values = np.append(np.log(lift / (1 - lift)) - _FIRST_BIAS, [_FIRST_BIAS, _FIRST_BIAS])
-    lowest = np.append(np.zeros(len(lift)), [-_MAX_LOGIT, -_MAX_LOGIT])
-    steps, previous = np.full(len(values), 0.1), np.zeros(len(values))
+        by_weight = np.bincount(cues, by_logit[sentence_of], len(weights))
+        by_bias = by_logit.sum() + by_hazard @ plain * _sigmoid(bias)
+        return np.append(by_weight, [by_bias, by_hazard.sum() * _sigmoid(leak)])
+
+    values, steps, previous = prior, np.full(len(prior), 0.1), np.zeros(len(prior))
     for _ in range(_FIT_STEPS):
-        uphill = np.sign(gradient(values[:-2], *values[-2:]))
+        uphill = np.sign(gradient(values[:-2], *values[-2:]) + (values - prior) / spread**2)
         turned = uphill * previous < 0
         steps = np.minimum(steps * np.where(turned, 0.5, 1.2), 1.0)
         previous = np.where(turned, 0, uphill)
-        values = np.clip(values - previous * steps, lowest, _MAX_LOGIT)
+        values = values - previous * steps
+        # No word may excuse a sentence, or padding an insult would hide it.
+        values[:-2] = np.maximum(values[:-2], 0)
     return values
 
 
