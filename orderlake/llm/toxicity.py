@@ -1,7 +1,7 @@
 """Toxicity by multiple-instance learning: documents are labelled, but sentences are what offends.
 
-A logistic model scores each sentence from the cue words in it. A document is toxic unless all its
-sentences are harmless, which is a noisy-or (Viola, Platt and Zhang, NIPS 2005). The weights are
+Each sentence is scored from the cue words in it, whose odds add up. A document is toxic unless its
+sentences are all harmless, which is a noisy-or (Viola, Platt and Zhang, NIPS 2005). The odds are
 fitted through that to the documents' labels. So no amount of harmless text dilutes one insult,
 and the model can point to the sentences that decided.
 """
@@ -26,7 +26,7 @@ _STOP, _SPACE = byte_class(rb"[.!?]"), byte_class(rb"\s")
 _VERDICT = "struct<score:double,offending:array<struct<start:long,length:long,score:double>>>"
 
 # The prior, in log-odds: hardly any word is a cue, and hardly any sentence without one offends.
-_CUE_ODDS, _SUREST_CUE, _PRIOR_BIAS, _PRIOR_LEAK = -10.0, 2.0, -9.0, -5.0
+_CUE_ODDS, _SUREST_CUE, _PRIOR_BIAS, _PRIOR_LEAK = -10.0, 2.0, -14.0, -5.0
 # The share of the texts with a true cue that are expected to be labelled toxic.
 _CUE_PURITY = 0.95
 _SIGNATURE_WORDS = 3
@@ -61,14 +61,14 @@ class _Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence offends with the log-odds ``bias`` plus the ``weights`` of the ``cues`` in it.
+    """A sentence offends with the odds ``bias`` plus the ``odds`` of each of the ``cues`` in it.
 
-    ``leak`` is the log-odds that a document is toxic for a reason that the model cannot see.
+    ``leak`` is the odds that a document is toxic for a reason that the model cannot see.
     Without it, that risk would fall on every sentence and add up in long, harmless documents.
     """
 
     cues: pa.Array
-    weights: np.ndarray
+    odds: np.ndarray
     bias: float
     leak: float
 
@@ -76,14 +76,16 @@ class ToxicityModel:
         """Each text's score, and its sentences that reach ``threshold``."""
         sentences = _Sentences.of(texts)
         holders, cues = sentences.holding(self.cues)
-        logits = self.bias + np.bincount(holders, self.weights[cues], sentences.bounds[-1])
-        hazard = _softplus(self.leak) + run_sums(_softplus(logits), sentences.bounds)
-        flagged = np.flatnonzero(_sigmoid(logits) >= threshold)
+        odds = self.bias + np.bincount(holders, self.odds[cues], sentences.bounds[-1])
+        chances = odds / (1 + odds)
+        # A hazard is -log(1 - p), so a noisy-or adds them up.
+        hazard = np.log1p(self.leak) + run_sums(np.log1p(odds), sentences.bounds)
+        flagged = np.flatnonzero(chances >= threshold)
         owner = np.searchsorted(sentences.bounds, flagged, "right") - 1
         first = sentences.words.starts[sentences.word_bounds[flagged]]
         last = sentences.words.ends[sentences.word_bounds[flagged + 1] - 1]
         start, end = texts.characters_before(np.stack([first, last]), owner)
-        spans = to_struct(start=start, length=end - start, score=_sigmoid(logits[flagged]))
+        spans = to_struct(start=start, length=end - start, score=chances[flagged])
         offending = to_lists(spans, np.searchsorted(flagged, sentences.bounds))
         return to_struct(score=-np.expm1(-hazard), offending=offending)
 
@@ -98,8 +100,8 @@ def train_toxicity(
     """Fit the model to ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
     It learns from at most ``max_documents`` labelled documents, chosen by a hash of their ids.
-    The candidate cues are the ``max_cues`` words most tied to the label. Each weight has a normal
-    prior around what the word's own counts suggest, with the deviation ``prior_spread``.
+    The candidate cues are the ``max_cues`` words most tied to the label. Their log-odds have
+    normal priors around what each word's own counts suggest, with the deviation ``prior_spread``.
 
     Rows with a null id or label teach nothing. Copies with one label count once, and so do most
     near copies: else their rare words would pass for cues. Without toxic examples, the model finds
@@ -126,11 +128,9 @@ def train_toxicity(
     bag = per_text(describe, "struct<sentences:long,holders:array<int>,cues:array<int>>")
     bags = examples.withColumn("bag", bag).select("signature", "toxic", "bag.*")
     sample = bags.orderBy("signature", "toxic").limit(max_documents).toArrow()
-    expected = np.minimum(_CUE_ODDS + evidence, _SUREST_CUE) - _PRIOR_BIAS
+    expected = np.minimum(_CUE_ODDS + evidence, _SUREST_CUE)
     fitted = _fit(sample, np.append(expected, [_PRIOR_BIAS, _PRIOR_LEAK]), prior_spread)
-    used = np.flatnonzero(fitted[:-2])
-    bias = fitted[-2] if len(used) else -np.inf
-    return ToxicityModel(cues.take(used), fitted[used], bias, fitted[-1])
+    return ToxicityModel(cues, fitted[:-2], *fitted[-2:])
 
 
 def score_toxicity(
@@ -187,7 +187,7 @@ def _distinct_words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
 
 
 def _fit(bags: pa.Table, prior: np.ndarray, spread: float) -> np.ndarray:
-    """The most probable cue weights, bias and leak, by resilient gradient descent."""
+    """The most probable odds of the cues, bias and leak, by resilient descent on their logs."""
     is_toxic, sizes = bags["toxic"].to_numpy(), bags["sentences"].to_numpy()
     holders, bounds = from_lists(bags["holders"].combine_chunks())
     cues, _ = from_lists(bags["cues"].combine_chunks())
@@ -196,32 +196,22 @@ def _fit(bags: pa.Table, prior: np.ndarray, spread: float) -> np.ndarray:
     document_of = keys >> 32
     plain = sizes - np.bincount(document_of, minlength=len(sizes))
 
-    def gradient(weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
-        logits = bias + np.bincount(sentence_of, weights[cues])
-        hazard = np.bincount(document_of, _softplus(logits), len(sizes))
-        hazard = hazard + plain * _softplus(bias) + _softplus(leak)
+    def gradient(fitted: np.ndarray) -> np.ndarray:
+        bias, leak = fitted[-2:]
+        odds = bias + np.bincount(sentence_of, fitted[cues])
+        hazard = np.bincount(document_of, np.log1p(odds), len(sizes))
+        hazard = hazard + plain * np.log1p(bias) + np.log1p(leak)
         by_hazard = np.where(is_toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
-        by_logit = by_hazard[document_of] * _sigmoid(logits)
-        by_weight = np.bincount(cues, by_logit[sentence_of], len(weights))
-        by_bias = by_logit.sum() + by_hazard @ plain * _sigmoid(bias)
-        return np.append(by_weight, [by_bias, by_hazard.sum() * _sigmoid(leak)])
+        by_odds = by_hazard[document_of] / (1 + odds)
+        by_cue = np.bincount(cues, by_odds[sentence_of], len(fitted) - 2)
+        by_bias = by_odds.sum() + by_hazard @ plain / (1 + bias)
+        return fitted * np.append(by_cue, [by_bias, by_hazard.sum() / (1 + leak)])
 
     values, steps, previous = prior, np.full(len(prior), 0.1), np.zeros(len(prior))
     for _ in range(_FIT_STEPS):
-        uphill = np.sign(gradient(values[:-2], *values[-2:]) + (values - prior) / spread**2)
+        uphill = np.sign(gradient(np.exp(values)) + (values - prior) / spread**2)
         turned = uphill * previous < 0
         steps = np.minimum(steps * np.where(turned, 0.5, 1.2), 1.0)
         previous = np.where(turned, 0, uphill)
         values = values - previous * steps
-        # No word may excuse a sentence, or padding an insult would hide it.
-        values[:-2] = np.maximum(values[:-2], 0)
-    return values
-
-
-def _softplus(logit: np.ndarray | float) -> np.ndarray:
-    """``-log(1 - p)`` for the probability ``p`` with these log-odds. A noisy-or adds these up."""
-    return np.logaddexp(0, logit)
-
-
-def _sigmoid(logit: np.ndarray | float) -> np.ndarray:
-    return -np.expm1(-_softplus(logit))
+    return np.exp(values)
