@@ -89,7 +89,7 @@ def embedding_classes(
 
 def _digest(*columns: Column) -> Column:
     """128 bits, so that no two different vectors are taken for copies."""
-    return F.array(*(F.xxhash64(F.lit(seed), *columns) for seed in range(2)))
+    return F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(seed), *columns)) for seed in range(2)))
 
 
 def _graphs(nodes: DataFrame, shard_vectors: int) -> DataFrame:
@@ -99,8 +99,8 @@ def _graphs(nodes: DataFrame, shard_vectors: int) -> DataFrame:
     dealt = salted_join(nodes, sizes, ["space"], spread_by=["node"]).select(
         "space",
         "shards",
-        F.pmod(F.col("digest")[0], F.col("shards")).alias("shard"),
-        F.col("digest")[1].alias("position"),
+        F.pmod(F.hash("digest"), F.col("shards")).alias("shard"),
+        F.xxhash64("digest").alias("position"),
         "node",
         "copies",
         "vector",
