@@ -34,7 +34,7 @@ _UNKNOWN_WORD = -1
 _HALF_EVIDENCE = 4
 
 
-class _Automaton:
+class Automaton:
     """One state for each word of each template, and one to start from. Sets of states are bits."""
 
     def __init__(self, templates: Sequence[Template]):
@@ -164,7 +164,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     than its name. Texts of any length are scanned whole, and a null one is empty. Null and
     repeated ids are returned as they are; other columns are ignored. Nothing is shuffled.
     """
-    scanned = docs.select("doc_id", per_text(_Automaton(templates).scan, _SCAN).alias("scan"))
+    scanned = docs.select("doc_id", per_text(Automaton(templates).scan, _SCAN).alias("scan"))
     longest = F.coalesce(F.array_max("scan.matches.words"), F.lit(0))
     return scanned.select(
         "doc_id",

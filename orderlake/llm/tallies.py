@@ -21,7 +21,7 @@ BROADCAST_BYTES = 2**25
 
 # Sending a key to every executor does not pay if it is used fewer than 2**3 times.
 _LEAST_BROADCAST_TIER = 3
-_PENDING_COUNTS = 1_000_000
+PENDING_COUNTS = 1_000_000
 _COUNTS = ["key", "uses", "count"]
 
 
@@ -44,7 +44,7 @@ def count_units(docs: DataFrame, is_training: Column, units: Units) -> DataFrame
             slots = 2 * coded.indices.to_numpy() + np.repeat(trains, np.diff(bounds))
             counts = np.bincount(slots, minlength=2 * len(coded.dictionary)).reshape(-1, 2)
             pending.append(pa.table([coded.dictionary, counts.sum(axis=1), counts[:, 1]], _COUNTS))
-            if sum(map(len, pending)) > _PENDING_COUNTS:
+            if sum(map(len, pending)) > PENDING_COUNTS:
                 yield from _merged(pending)
                 pending = []
         if pending:

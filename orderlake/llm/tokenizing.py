@@ -45,13 +45,13 @@ class SharedTokenizer:
         # A worker keeps a broadcast value from task to task, and with it the words it has met.
         state = self._shared.value
         if "encoder" not in state:
-            state["encoder"] = _WordEncoder(state["definition"])
+            state["encoder"] = WordEncoder(state["definition"])
         for texts, doc_ids in texts_with(batches, "doc_id"):
             ids, bounds = state["encoder"].encode(texts)
             yield doc_ids, np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
 
-class _WordEncoder:
+class WordEncoder:
     """Cuts texts where a word-splitting tokenizer cuts them anyway, and remembers the words' ids.
 
     A tokenizer that encodes a probe text differently word by word is given whole texts instead.
@@ -66,10 +66,10 @@ class _WordEncoder:
         self._tokenizer.no_padding()
         self._forget()
         whole, _ = self._ask(pa.array([_PROBE]))
-        self._splits_words = np.array_equal(whole, self._by_words(Texts.of([_PROBE]))[0])
+        self.splits_words = np.array_equal(whole, self._by_words(Texts.of([_PROBE]))[0])
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        if self._splits_words:
+        if self.splits_words:
             return self._by_words(texts)
         return self._ask(to_binary(texts.data, texts.bounds))
 
