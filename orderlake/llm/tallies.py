@@ -21,7 +21,7 @@ BROADCAST_BYTES = 2**25
 
 # Sending a key to every executor does not pay if it is used fewer than 2**3 times.
 _LEAST_BROADCAST_TIER = 3
-PENDING_COUNTS = 1_000_000
+PENDING_COUNTS = 600_000
 _COUNTS = ["key", "uses", "count"]
 
 

@@ -14,7 +14,7 @@ from xxhash import xxh64_intdigest
 from orderlake.llm.arrays import bounds_of, from_binary, portions, ranges, to_binary
 
 # Texts are worked on in chunks of this size, which bounds a task's temporary arrays.
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**20
 
 SHINGLE_SEED = 42
 
@@ -61,11 +61,13 @@ class Texts:
         return cls(*from_binary(pa.array(strings, pa.string())))
 
     @classmethod
-    def chunks(cls, column: pa.Array) -> Iterator["Texts"]:
+    def chunks(cls, column: pa.Array, times_larger: int = 1) -> Iterator["Texts"]:
         """The texts of a column in order, in chunks that hold whole texts."""
         data, bounds = from_binary(column)
-        for first, end in portions(bounds, CHUNK_BYTES):
+        for first, end in portions(bounds, times_larger * CHUNK_BYTES):
             yield cls(data[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first])
+        # Arrow keeps what it has freed, where neither numpy nor the worker's next task can use it.
+        pa.default_memory_pool().release_unused()
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
@@ -120,11 +122,13 @@ class Texts:
         return positions - begins - skipped
 
 
-def texts_with(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[tuple[Texts, pa.Array]]:
+def texts_with(
+    batches: Iterator[pa.RecordBatch], name: str, times_larger: int = 1
+) -> Iterator[tuple[Texts, pa.Array]]:
     """The ``text`` column in chunks, each with the same rows of another column."""
     for batch in batches:
         others = batch[name]
-        for texts in Texts.chunks(batch["text"]):
+        for texts in Texts.chunks(batch["text"], times_larger):
             yield texts, others[: len(texts)]
             others = others[len(texts) :]
 

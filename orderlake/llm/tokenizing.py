@@ -46,7 +46,8 @@ class SharedTokenizer:
         state = self._shared.value
         if "encoder" not in state:
             state["encoder"] = WordEncoder(state["definition"])
-        for texts, doc_ids in texts_with(batches, "doc_id"):
+        # Every chunk costs one pass over the remembered words.
+        for texts, doc_ids in texts_with(batches, "doc_id", times_larger=2):
             ids, bounds = state["encoder"].encode(texts)
             yield doc_ids, np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
 
