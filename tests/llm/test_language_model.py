@@ -24,7 +24,8 @@ class PlainCoder:
 
     def steps(self, text: bytes) -> Iterator[tuple[bytes, int]]:
         padded = b"\xff" * self.order + text + b"\xff"
-        return ((padded[at : at + self.order], padded[at + self.order]) for at in range(len(text) + 1))
+        for at in range(self.order, len(padded)):
+            yield padded[at - self.order : at], padded[at]
 
     def probability(self, context: bytes, byte: int) -> float:
         escapes, excluded = 1.0, set()

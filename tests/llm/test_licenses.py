@@ -59,7 +59,7 @@ def test_the_automaton_agrees_with_a_regular_expression(letters):
         spans = [(a, b) for a in range(len(text)) for b in range(a, len(text) + 1)]
         longest = dict(span for span in spans if pattern.fullmatch(text, *span))
         earliest = {end: start for start, end in reversed(longest.items())}
-        assert {each["start"] + each["words"]: each["start"] for each in scan["matches"]} == earliest
+        assert {hit["start"] + hit["words"]: hit["start"] for hit in scan["matches"]} == earliest
 
 
 @pytest.mark.parametrize("markup", ["a b [c", "a b c]", "a b {c", "{x:2} a b", "a [b]", ""])
@@ -87,7 +87,8 @@ def test_named_licences_are_counted_as_a_plain_search_counts_them(spark, tmp_pat
             if words[start : start + len(phrase.split())] == phrase.split()
         }
         ends = min(found, default=None), max(found, default=None)
-        expected.append((doc_id, len(words), len(found), *ends, ",".join(sorted({*found.values()}))))
+        labels = ",".join(sorted(set(found.values())))
+        expected.append((doc_id, len(words), len(found), *ends, labels))
     documents(spark, rows, 1).write.parquet(f"{tmp_path}/documents.parquet")
     mentions = queries.license_mentions(spark, str(tmp_path))
     assert_rows(mentions.drop("labels", "score"), expected)

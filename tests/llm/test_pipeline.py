@@ -7,7 +7,8 @@ from tests.llm.corpus import LONG_TEXT, documents, prose
 
 QUESTION = "A train covers {} km in {} hours without a stop, so how fast does it go on average?"
 
-CLEAN = [(1, None), (3, LONG_TEXT), (None, prose(50, 1)), *((n, prose(80, n)) for n in range(10, 90))]
+CLEAN = [(1, None), (3, LONG_TEXT), (None, prose(50, 1))]
+CLEAN += [(n, prose(80, n)) for n in range(10, 90)]
 TOXIC = [(n, f"{prose(60, n)}. You dimwit. {prose(9, n + 99)}") for n in range(100, 125)]
 COPIES = [(2, ""), (200, f"{LONG_TEXT} again"), (201, CLEAN[5][1]), CLEAN[6], CLEAN[2]]
 LEAKS = [(300, f"{prose(70, 300)} {QUESTION.format(75, 'three')}")]

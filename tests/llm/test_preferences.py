@@ -44,7 +44,8 @@ def test_odd_turns_in_many_parts_join_up_to_the_plain_rendering(spark):
     def message() -> tuple:
         return random.choice(["user", "assistant", None]), random.choice(["a", "é b", "", None])
 
-    for conv_id, length in [(None, 3), (0, 300), *((n, random.randint(1, 9)) for n in range(1, 60))]:
+    lengths = {None: 3, 0: 300} | {number: random.randint(1, 9) for number in range(1, 60)}
+    for conv_id, length in lengths.items():
         for turn in [*range(length), *random.choices([None, 0, -1], k=conv_id == 7)]:
             row = (conv_id, turn, *message())
             chosen += [row] * random.choice([1, 1, 2])
@@ -72,7 +73,7 @@ def test_odd_turns_in_many_parts_join_up_to_the_plain_rendering(spark):
         usable = True
         for side, turns in sides.items():
             assert "".join(row[side] for row in rows) == rendered(turns - prompt)
-            masked = [row[side][at["start"] : at["end"]] for row in rows for at in row[f"{side}_mask"]]
+            masked = [row[side][slice(*at.values())] for row in rows for at in row[f"{side}_mask"]]
             replies = [text for _, role, text in sorted(turns - prompt) if role == "assistant"]
             assert masked == [f"{text}<|im_end|>\n" for text in replies]
             usable &= bool(replies)

@@ -27,7 +27,8 @@ from tests.llm.corpus import ODD_DOCS, documents, prose, tokenizer_path
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 ROWS = [*ODD_DOCS, *((n, prose(Random(n).randint(1, 120), n)) for n in range(20, 200))]
-TRICKY = [*"asZ7.,'! \n\t\r\x1c\x85\xa0    　́éàΣİ语😀", "'ll", "  "]
+SPACES = " \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000"
+TRICKY = [*SPACES, *"asZ7.,'!\u0301éàΣİ语😀", "'ll", "  "]
 
 
 @cache
@@ -52,7 +53,7 @@ def as_bytes(ids: list[int]) -> bytes:
 
 @pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=30).map("".join) | st.text(), max_size=4))
+@given(st.lists(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text(), max_size=4))
 def test_word_by_word_gives_the_ids_of_the_whole_text(name, strings):
     ids, bounds = word_encoder(name).encode(Texts.of(strings))
     assert word_encoder(name).splits_words
@@ -99,10 +100,11 @@ def test_sequences_hold_every_id_once(spark):
     for sequence in sequences:
         joined = b""
         for piece in sequence["pieces"]:
-            key, start, end = (piece["doc_id"], piece["doc_tokens"]), piece["start"], piece["length"]
+            key = piece["doc_id"], piece["doc_tokens"]
+            start, end = piece["start"], piece["start"] + piece["length"]
             assert piece["offset"] == len(joined) // 4
-            joined += by_size[key][4 * start : 4 * (start + end)]
-            covered[key][start : start + end] += 1
+            joined += by_size[key][4 * start : 4 * end]
+            covered[key][start:end] += 1
         size = sequence["n_tokens"]
         assert size == len(joined) // 4 <= 512
         assert sequence["ids"] == joined + as_bytes([9] * (512 - size) * (size.bit_count() > 1))
@@ -175,7 +177,8 @@ def test_token_files_give_back_odd_rows_in_order_and_any_range_alone(spark, tmp_
     order = [row["doc_id"] for row in rows]
     assert order == [None, None, *sorted(order[2:])]
     sizes = [len(row["ids"]) // 4 for row in rows]
-    assert [(row["start"], row["n_tokens"]) for row in rows] == [*zip([0, *accumulate(sizes)], sizes)]
+    assert [row["n_tokens"] for row in rows] == sizes
+    assert [row["start"] for row in rows] == [0, *accumulate(sizes[:-1])]
 
     every_id = np.frombuffer(b"".join(row["ids"] for row in rows), "<u4")
     shards = sorted(Path(tmp_path).glob("shards/*"))

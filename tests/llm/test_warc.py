@@ -1,6 +1,5 @@
 """Archives give back what was written. The pages are made up."""
 
-import io
 import struct
 from datetime import UTC, datetime
 
@@ -42,8 +41,10 @@ def archive(spark, tmp_path_factory):
 def test_every_page_comes_back_and_copies_revisit_the_first(spark, archive):
     records = rows_of(warc.read_archive(spark, str(archive)))
     by_id = {record["record_id"]: record for record in records}
-    sources = [by_id[record["refers_to"] or record["record_id"]] for record in records]
-    restored = [(own["page_id"], source["payload"].decode()) for own, source in zip(records, sources)]
+    restored = [
+        (record["page_id"], by_id[record["refers_to"] or record["record_id"]]["payload"].decode())
+        for record in records
+    ]
     written = [(page_id, html or "") for page_id, _, html in PAGES + UNKEYED]
     assert sorted(restored, key=repr) == sorted(written, key=repr)
     revisits = {record["page_id"] for record in records if record["record_type"] == "revisit"}
@@ -63,7 +64,7 @@ def test_a_bundle_is_plain_zstandard_with_a_true_seek_table(spark, archive):
             start += packed
             assert len(frames[-1]) == plain
         assert (magic, data[start : start + 4]) == (0x8F92EAB1, bytes.fromhex("5e2a4d18"))
-        stream = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(data), read_across_frames=True)
+        stream = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True)
         assert stream.read() == b"".join(frames)
         for entry in (entry for entry in index if entry["bundle"] == bundle.name):
             record = frames[entry["frame"]][entry["offset"] :][: entry["length"]]
