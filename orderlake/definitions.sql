@@ -87,7 +87,7 @@ literal_order_kpis AS (
            sum(total_amount) / count(DISTINCT [order_id]) AS average_order_value,
            sum(quantity) / count(DISTINCT [order_id]) AS average_quantity_per_order,
            count(DISTINCT [order_id]) AS total_orders,
-           TRY_CAST(sum(item_count) AS BIGINT) AS total_items_all_orders,
+           sum(item_count)::DECIMAL(38, 0) AS total_items_all_orders,
            avg(shipping_date - order_date) AS average_fulfillment_time
     FROM literal_lines
 ),

@@ -10,6 +10,13 @@ from orderlake.layers.mode import Mode
 from orderlake.operators import totals
 from orderlake.sources.shop import SNAPSHOT_DATE, Shop
 
+_UNIT_KPIS = (
+    "total_quantity_sold",
+    "average_quantity_per_order",
+    "total_items_all_orders",
+    "average_items_per_order",
+)
+
 
 def order_kpi_total_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The sum of all order totals."""
@@ -197,18 +204,23 @@ def _lines(spark: SparkSession, folder: str, mode: Mode = Mode.DOCUMENTED) -> Da
     return silver.silver_orders(Shop(spark, folder).order_docs, mode)
 
 
+def _counted_rows(spark: SparkSession, folder: str, name: str, mode: Mode) -> DataFrame:
+    """Only a KPI that counts units or weighs lines reads the items."""
+    if mode is Mode.LITERAL or name in _UNIT_KPIS:
+        return kpis.counted_rows(_lines(spark, folder, mode), mode)
+    return views.distinct_orders(Shop(spark, folder).order_docs)
+
+
 def _order_kpi(
     spark: SparkSession, folder: str, name: str, mode: Mode = Mode.DOCUMENTED
 ) -> DataFrame:
-    rows = kpis.counted_rows(_lines(spark, folder, mode), mode)
-    return kpis.measure(rows, kpis.order_kpis(mode), name)
+    return kpis.measure(_counted_rows(spark, folder, name, mode), kpis.order_kpis(mode), name)
 
 
 def _sales_kpi(
     spark: SparkSession, folder: str, name: str, mode: Mode = Mode.DOCUMENTED
 ) -> DataFrame:
-    rows = kpis.counted_rows(_lines(spark, folder, mode), mode)
-    return kpis.measure(rows, kpis.sales_kpis(mode), name)
+    return kpis.measure(_counted_rows(spark, folder, name, mode), kpis.sales_kpis(mode), name)
 
 
 def _customer_kpis(spark: SparkSession, folder: str, *names: str) -> DataFrame:

@@ -46,7 +46,7 @@ def order_rollup(lines: DataFrame, mode: Mode = Mode.DOCUMENTED) -> DataFrame:
         return lines.groupBy("order_id").agg(
             money_sum().alias("order_total"),
             F.sum("quantity").alias("order_quantity"),
-            F.try_sum("item_count").alias("total_items"),
+            _wide_item_sum().alias("total_items"),
         )
     return lines.select(*ORDER_FIELDS, "item_count").distinct()
 
@@ -60,20 +60,20 @@ def order_kpis(mode: Mode = Mode.DOCUMENTED) -> dict[str, Column]:
     """Revenue, quantity and fulfillment aggregates over :func:`counted_rows`."""
     numbered_orders = F.count_distinct("order_id")
     if Mode(mode) is Mode.LITERAL:
-        quantity = F.sum("quantity")
+        quantity, items = F.sum("quantity"), _wide_item_sum()
         # The lines without an order number form one more order.
         orders = numbered_orders + (F.count("*") > F.count("order_id")).cast("bigint")
         divisor = orders
     else:
-        quantity, orders, divisor = F.sum("item_count"), numbered_orders, F.count("*")
+        quantity = items = F.sum("item_count")
+        orders, divisor = numbered_orders, F.count("*")
     return {
         "total_revenue": money_sum(),
         "total_quantity_sold": quantity,
         "average_order_value": ratio(money_sum(), divisor),
         "average_quantity_per_order": ratio(quantity, divisor),
         "total_orders": orders,
-        # The literal figure grows with the square of the table, and is null beyond a bigint.
-        "total_items_all_orders": F.try_sum("item_count"),
+        "total_items_all_orders": items,
         "average_fulfillment_time": F.avg(days_to_ship()),
     }
 
@@ -85,7 +85,7 @@ def sales_kpis(mode: Mode = Mode.DOCUMENTED) -> dict[str, Column]:
         sales = (F.sum("total_amount") * rows).cast(MONEY_TOTAL)
         quantity = F.sum("quantity")
         order_value = ratio(sales, orders)
-        items_per_order = ratio(F.sum(F.col("item_count").cast("decimal(28,0)")), orders)
+        items_per_order = ratio(_wide_item_sum(), orders)
     else:
         sales, quantity = money_sum(), F.sum("item_count")
         order_value, items_per_order = money_mean(), ratio(quantity, rows)
@@ -120,14 +120,27 @@ def status_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("status").count().withColumnRenamed("count", "shipment_status_count")
 
 
-def product_revenue(lines: DataFrame, mode: Mode = Mode.DOCUMENTED) -> DataFrame:
-    """What each product earned. Literal mode credits every line with the whole table's sales."""
+def product_revenue(
+    lines: DataFrame, mode: Mode = Mode.DOCUMENTED, revenue: DataFrame | None = None
+) -> DataFrame:
+    """What each product earned.
+
+    Literal mode credits every line with the whole table's ``revenue``: one row and column, which
+    a caller that has already measured it may pass.
+    """
     product = F.col("Product_id").alias("product_id")
     if Mode(mode) is Mode.LITERAL:
-        grand_total = lines.agg(F.sum("total_amount").alias("sales"))
+        revenue = lines.agg(money_sum()) if revenue is None else revenue
+        # The product below keeps its cents only if this factor leaves room for the other.
+        grand_total = revenue.toDF("sales").select(F.col("sales").cast("decimal(28,2)"))
         credited = (F.col("sales") * F.col("count")).cast(MONEY_TOTAL)
         per_product = attach_kpis(grand_total, lines.groupBy(product).count())
         return per_product.select("product_id", credited.alias("total_revenue_by_product"))
     # An order without items has a placeholder line, which is no sale of a nameless product.
     sold = lines.where(F.col("Product_id").isNotNull() | (F.col("quantity") != 0))
     return sold.groupBy(product).agg(money_sum(line_revenue()).alias("total_revenue_by_product"))
+
+
+def _wide_item_sum() -> Column:
+    """The literal figure grows with the square of the table, far beyond a bigint."""
+    return F.sum(F.col("item_count").cast("decimal(28,0)"))

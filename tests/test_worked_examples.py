@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.layers import gold, kpis, silver
 from orderlake.layers.mode import Mode
@@ -138,3 +139,10 @@ def test_orders_without_any_product_still_give_one_row_of_sales_metrics(spark):
         gold.sales_metrics(kpis.order_rollup(lines), lines),
         [(Decimal("10.00"), 1, 10.0, 0, 0.0, 0.0, None, None, None)],
     )
+
+
+def test_the_literal_item_total_is_exact_beyond_64_bits(spark):
+    documents = frame(spark, "order_docs", stored(*(order(f"O{number}") for number in range(3))))
+    lines = silver.silver_orders(documents, Mode.LITERAL).withColumn("item_count", F.lit(2**62 + 1))
+    totals = gold.orders_analytics(lines, Mode.LITERAL).select("total_items_all_orders")
+    assert_rows(totals, [(3 * (2**62 + 1),)])
