@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.cleaning import read_date, to_cents
 from orderlake.functions.derived import full_name
 from orderlake.layers.mode import Mode
-from orderlake.operators.skew import find_hot_keys, salted_join
+from orderlake.operators.skew import HotKeys, find_hot_keys, salted_join
 from orderlake.operators.totals import with_grand_total
 from orderlake.schemas import ORDER_FIELDS
 
@@ -95,7 +95,7 @@ def _count_gathered_orders(lines: DataFrame) -> DataFrame:
 
 
 def _count_hot_orders(lines: DataFrame) -> DataFrame:
-    """Their lines stay spread out; the counts, at most ``MAX_HOT_KEYS``, come to them."""
+    """Their lines stay spread out; the counts, one for each hot key, come to them."""
     keyed = lines.withColumn("_order", F.struct(*ORDER_FIELDS))
     counts = keyed.groupBy("_order").agg(F.sum("quantity").alias("item_count"))
     return keyed.join(F.broadcast(counts), "_order").drop("_order")
@@ -154,11 +154,15 @@ def with_region(customers: DataFrame, state_regions: DataFrame | None = None) ->
     return customers.join(state_regions, "state", "left").select(*customers.columns, "region")
 
 
-def join_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def join_customers(
+    orders: DataFrame, customers: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Pair stored orders or lines with every record of their customer; unmatched ones drop out."""
-    return salted_join(orders, customers, ["customer_id"])
+    return salted_join(orders, customers, ["customer_id"], hot=hot)
 
 
-def customer_orders(lines: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_orders(
+    lines: DataFrame, customers: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Silver order lines with the details and the full name of their customer."""
-    return with_customer_name(join_customers(lines, customers))
+    return with_customer_name(join_customers(lines, customers, hot))

@@ -3,11 +3,13 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.ranges import CutPoints
+from orderlake.scratch import materialize
 
+_ROWS_PER_TASK = 1_000_000
 _MAX_RANK_BITS = 13
 _RANK_BITS_WITHIN_FILE = 4
 
@@ -38,8 +40,14 @@ def spread(frame: DataFrame, by: str) -> DataFrame:
 
 def in_repeatable_order(frame: DataFrame, key: str) -> DataFrame:
     """Lay rows out by a unique key, so that a seeded algorithm draws the same ones on every run."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key).sortWithinPartitions(key)
+    frame = materialize(frame)
+    tasks = tasks_for(frame.sparkSession, frame.count())
+    return frame.repartition(tasks, key).sortWithinPartitions(key)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough partitions to use every core, and to keep each small however many rows there are."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / _ROWS_PER_TASK))
 
 
 def _with_z_value(frame: DataFrame, keys: Sequence[str], files: int | None) -> DataFrame:
@@ -47,11 +55,12 @@ def _with_z_value(frame: DataFrame, keys: Sequence[str], files: int | None) -> D
     bits = min(_MAX_RANK_BITS, 62 // len(keys))
     if files:
         bits = min(bits, math.ceil(math.log2(files) / len(keys)) + _RANK_BITS_WITHIN_FILE)
-    rows, lanes, ranked = frame.count(), len(keys), frame
-    for lane, key in enumerate(reversed(keys)):
-        # Any evenly spread tie-breaker will do for the sample, which then reads the key alone.
-        drawn = _position(key, F.monotonically_increasing_id())
-        cuts, rank = CutPoints.sample(frame, drawn, rows, 2**bits), f"_rank_{lane}"
+    # Any evenly spread tie-breaker will do for the sample, which then reads the keys alone.
+    drawn = [_position(key, F.monotonically_increasing_id()) for key in keys]
+    cut_points = CutPoints.sample(frame, drawn, frame.count(), 2**bits)
+    lanes, ranked = len(keys), frame
+    for lane, (key, cuts) in enumerate(zip(reversed(keys), reversed(cut_points))):
+        rank = f"_rank_{lane}"
         ranked = cuts.with_range(ranked, _position(key, F.col("_tie")), rank)
         ranked = ranked.withColumn(rank, F.floor(F.col(rank) * 2**bits / (cuts.count + 1)))
     placed_bits = (

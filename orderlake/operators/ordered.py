@@ -97,7 +97,7 @@ def scan_in_order(
         is_sliced, rows = F.lit(True), frame.count()
     position = F.struct(*keys, *order)
     wanted = slices_for(frame.sparkSession, rows)
-    cuts = CutPoints.sample(frame.where(is_sliced), position, rows, wanted)
+    (cuts,) = CutPoints.sample(frame.where(is_sliced), [position], rows, wanted)
     ranged = cuts.with_range(frame, F.when(is_sliced, position), "_range")
     return scan_slices(ranged, keys, order, F.col("_range"), measures, is_sliced).drop("_range")
 

@@ -1,6 +1,7 @@
 """Cutting an ordered column into ranges of about equal weight, without sorting the table."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,18 +24,24 @@ class CutPoints:
     count: int
 
     @classmethod
-    def sample(cls, frame: DataFrame, position: Column, rows: int, wanted: int) -> "CutPoints":
-        """Find about ``wanted`` cut points from a bounded sample of a frame of ``rows`` rows."""
+    def sample(
+        cls, frame: DataFrame, positions: Sequence[Column], rows: int, wanted: int
+    ) -> list["CutPoints"]:
+        """About ``wanted`` cut points per position, from one bounded sample of ``rows`` rows."""
         draws = wanted * _DRAWS_PER_CUT
         spacing = max(1, min(rows, draws) // wanted)
-        drawn = frame.sample(min(1.0, draws / max(rows, 1)), seed=0).select(position.alias("at"))
-        ordered = F.sort_array(F.collect_list("at"))
-        spaced = drawn.limit(2 * draws).agg(
-            F.filter(ordered, lambda _, index: (index + 1) % spacing == 0).alias("cuts")
-        )
-        text = spaced.select(F.to_json("cuts")).first()[0]
-        cuts = F.from_json(F.lit(text), spaced.schema["cuts"].dataType)
-        return cls(F.sort_array(cuts), len(json.loads(text)))
+        names = [f"at_{number}" for number in range(len(positions))]
+        drawn = frame.sample(min(1.0, draws / max(rows, 1)), seed=0).select(*positions).toDF(*names)
+
+        def cuts(name: str) -> Column:
+            ordered = F.sort_array(F.collect_list(name))
+            return F.filter(ordered, lambda _, index: (index + 1) % spacing == 0).alias(name)
+
+        spaced = drawn.limit(2 * draws).agg(*map(cuts, names))
+        return [
+            cls(F.sort_array(F.from_json(F.lit(text), field.dataType)), len(json.loads(text)))
+            for text, field in zip(spaced.select(*map(F.to_json, names)).first(), spaced.schema)
+        ]
 
     def with_range(self, frame: DataFrame, position: Column, name: str) -> DataFrame:
         """Add the number of cut points below ``position``, or 0 where that is null.

@@ -1,8 +1,11 @@
 """Finding the keys that hold too many rows for one task, and joining in spite of them."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,36 +13,49 @@ from pyspark.sql import functions as F
 HOT_ROWS_SETTING = "spark.orderlake.hotKeyRows"
 DEFAULT_HOT_ROWS = 10_000
 
-# Only this many keys are split. Each of the rest holds under 0.1% of the rows.
-MAX_HOT_KEYS = 1_000
 MAX_SLICES = 8_192
 BROADCAST_BYTES = 64 * 2**20
+MAX_KEY_RANGES = 256
 
+_LEAST_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _BYTES_PER_BROADCAST_ROW = 32
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the most frequent keys of a frame, and about how many rows they hold."""
+    """The hashes of the most frequent keys of a frame, and about how many rows each holds."""
 
     key_hash: Column
-    hashes: tuple[int, ...]
-    rows: int
+    rows_of: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.rows_of)
+
+    @property
+    def rows(self) -> int:
+        """About how many rows the keys hold together."""
+        return sum(self.rows_of.values())
+
+    def salts(self, spark: SparkSession) -> Column:
+        """Into how many parts to cut a row's key: a power of two that suits that key's size."""
+        hashes_with = defaultdict(list)
+        for key_hash, rows in self.rows_of.items():
+            hashes_with[1 << (slices_for(spark, rows) - 1).bit_length()].append(key_hash)
+        sized = (F.when(self.key_hash.isin(hashes), n) for n, hashes in hashes_with.items())
+        return F.coalesce(*sized, F.lit(1))
 
     @property
     def holds_row(self) -> Column:
         """Whether a row has one of the keys. A null key is a key like any other."""
-        return self.key_hash.isin(*self.hashes) if self else F.lit(False)
+        return self.key_hash.isin(*self.rows_of) if self else F.lit(False)
 
 
 def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate from a sample of the key columns which keys are hot.
 
-    The answer only decides how rows are spread over tasks. No result depends on it.
+    The answer only decides how rows are spread over tasks. No result depends on it. At least as
+    many keys can be hot as a shuffle has partitions, so any other is smaller than a mean partition.
     """
     hot_rows = _hot_rows(frame.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
@@ -47,8 +63,9 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
     key_hash = F.xxhash64(*(F.col(key).try_cast(frame.schema[key].dataType) for key in keys))
     counts = frame.sample(fraction, seed=0).groupBy(key_hash.alias("hash")).count()
     frequent = counts.where(F.col("count") >= hot_rows * fraction)
-    hottest = dict(frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
-    return HotKeys(key_hash, tuple(hottest), math.ceil(sum(hottest.values()) / fraction))
+    most = max(_LEAST_HOT_KEYS, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    hottest = frequent.orderBy(F.desc("count")).limit(most).collect()
+    return HotKeys(key_hash, {each: math.ceil(count / fraction) for each, count in hottest})
 
 
 def slices_for(spark: SparkSession, rows: int) -> int:
@@ -81,33 +98,59 @@ def salted_join(
         hot = find_hot_keys(facts, keys)
     if not hot:
         return facts.join(lookup, list(keys), how)
-    salts = F.when(hot.holds_row, slices_for(facts.sparkSession, hot.rows)).otherwise(1)
+    salts = hot.salts(facts.sparkSession)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*(spread_by or facts.columns)), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 class KeySet:
-    """The keys in one column of a materialized frame, to filter a large table by.
+    """The text or integer keys in one column of a materialized frame, to filter a large table by.
 
     They are broadcast if they measure under ``BROADCAST_BYTES``, which spares the table a
-    shuffle. A larger set takes a salted join.
+    shuffle. Their ranges then also reach its scan, so a table stored in key order is read only
+    where the keys lie. A larger set takes a salted join.
     """
 
     def __init__(self, frame: DataFrame, key: str):
-        self._key, self._keys = key, frame.select(key)
+        self.key, self._keys = key, frame.select(key).dropna()
         width = F.octet_length(F.col(key).cast("string")) + _BYTES_PER_BROADCAST_ROW
-        self._bytes = self._keys.agg(F.sum(width)).first()[0] or 0
+        self._is_small = (self._keys.agg(F.sum(width)).first()[0] or 0) <= BROADCAST_BYTES
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        return self._filter(rows, "left_semi")
+        return self._filter(rows.where(self._in_ranges) if self._is_small else rows, "left_semi")
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
         return self._filter(rows, "left_anti")
 
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
-        if self._bytes <= BROADCAST_BYTES:
-            return rows.join(F.broadcast(self._keys), self._key, how)
-        return salted_join(rows, self._keys.distinct(), [self._key], how)
+        if self._is_small:
+            return rows.join(F.broadcast(self._keys), self.key, how)
+        return salted_join(rows, self._keys.distinct(), [self.key], how)
+
+    @cached_property
+    def _in_ranges(self) -> str:
+        keys = sorted(self._keys.toArrow()[0].unique().to_pylist())
+        bounds = (map(_literal, ends) for ends in _covering_ranges(keys))
+        tests = (f"`{self.key}` >= {low} AND `{self.key}` <= {high}" for low, high in bounds)
+        return " OR ".join(tests) or "false"
+
+
+def _covering_ranges(keys: Sequence[str | int]) -> list[tuple]:
+    """Each of a few sorted keys alone. More are parted only at wide gaps, into as few ranges."""
+    if len(keys) <= MAX_KEY_RANGES:
+        return [(key, key) for key in keys]
+    places = [key if isinstance(key, int) else _place_of_text(key) for key in keys]
+    wide = (places[-1] - places[0]) // MAX_KEY_RANGES
+    cuts = [n for n, (before, after) in enumerate(pairwise(places), 1) if after - before > wide]
+    return [(keys[first], keys[end - 1]) for first, end in pairwise([0, *cuts, len(keys)])]
+
+
+def _place_of_text(key: str) -> int:
+    return int.from_bytes(key.encode()[:32].ljust(32, b"\0"))
+
+
+def _literal(key: str | int) -> str:
+    return f"bigint('{key}')" if isinstance(key, int) else f"string(X'{key.encode().hex()}')"

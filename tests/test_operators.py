@@ -45,6 +45,23 @@ def test_salted_join_equals_a_plain_join_and_balances_its_tasks(spark, lopsided,
         assert largest_share(joined) < 0.12
 
 
+def test_each_hot_key_gets_salts_for_its_own_size(spark, lopsided):
+    salts = skew.find_hot_keys(lopsided, ["key"]).salts(spark)
+    sized = lopsided.where("id < 6").select("key", salts).distinct()
+    assert_rows(sized, [("hot", 512), (None, 256), ("1", 1), ("5", 1)])
+
+
+@pytest.mark.parametrize("count", [0, 7, 400])
+def test_key_ranges_lose_no_row(spark, count):
+    odd = ["", "'", "\\", "\uffff", "\U0001f600", "x" * 40 + "1", "x" * 40 + "2"]
+    keys = [*odd, *map(str, range(900))]
+    rows = [(key, (-1) ** n * n**6) for n, key in enumerate(keys)] + [(None, None)]
+    table = frame(spark, "text string, number long", rows)
+    wanted = frame(spark, table.schema, rows[:count] + rows[-1:])
+    for key in table.columns:
+        assert_rows(skew.KeySet(wanted, key).keep(table).select(*table.columns), rows[:count])
+
+
 def test_salted_join_refuses_to_repeat_lookup_rows(lopsided):
     with pytest.raises(ValueError, match="full join"):
         skew.salted_join(lopsided, lopsided, ["key"], "full")
@@ -88,7 +105,7 @@ def test_ordered_scan_equals_a_loop_and_balances_its_tasks(spark, lopsided, keys
 
 def test_cut_points_count_ties_and_put_null_first(spark):
     values = frame(spark, "value string", [("b",), (None,), ("a",), ("b",), ("c",)])
-    cuts = CutPoints.sample(values, F.struct("value"), rows=5, wanted=5)
+    (cuts,) = CutPoints.sample(values, [F.struct("value")], rows=5, wanted=5)
     ranged = cuts.with_range(values.distinct(), F.struct("value"), "below")
     assert_rows(ranged, [(None, 0), ("a", 1), ("b", 2), ("c", 4)])
 
