@@ -13,7 +13,9 @@ from orderlake.functions.aggregates import money_sum
 from orderlake.functions.cleaning import read_money
 from orderlake.layers import silver
 from orderlake.operators.skew import KeySet
+from orderlake.parallel import run_together
 from orderlake.scratch import materialize
+from orderlake.sources.documents import with_oid
 from orderlake.sources.keyed_table import KeyedTable
 
 
@@ -46,12 +48,15 @@ class SilverFollower:
     """A silver table in which only the groups that a batch touches are rebuilt.
 
     A group is rebuilt from all its remaining documents, so a row stays as long as any copy
-    yields it. Groups are named by a hash; two that collide are simply rebuilt together.
+    yields it. Groups are named by a hash; two that collide are simply rebuilt together. A list of
+    each group's documents is kept beside the table, so that finding them takes no scan of bronze.
     """
 
     def __init__(self, spark: SparkSession, path: str, recipe: SilverRecipe):
         schema = StructType([*recipe.schema, StructField("_group", LongType())])
         self._table = KeyedTable(spark, path, schema, key="_group")
+        member = StructType.fromDDL("_group bigint, oid string")
+        self._members = KeyedTable(spark, f"{path}-members", member, "_group", cluster_by="_group")
         self._recipe = recipe
 
     def exists(self) -> bool:
@@ -64,22 +69,28 @@ class SilverFollower:
 
     def start(self, documents: DataFrame) -> None:
         """Store the table as a full build would."""
+        self._members.create(self._membership(with_oid(documents)))
         if not self.exists():
-            self._table.create(self._grouped(self._recipe.build(documents)))
+            self._table.create(self._rows(documents))
 
     def follow(self, merge: Merge) -> None:
         """Replace the rows of every group that a document left or joined."""
-
-        def grouped(documents: DataFrame) -> DataFrame:
-            return self._grouped(self._recipe.clean(documents))
-
-        incoming = grouped(merge.incoming)
-        moved = grouped(merge.outgoing).unionByName(incoming)
+        moved = self._membership(merge.outgoing.unionByName(merge.incoming))
         touched = materialize(moved.select("_group").distinct())
-        groups = KeySet(touched, "_group")
-        remaining = merge.unchanged(only=lambda documents: groups.keep(grouped(documents)))
-        rebuilt = self._recipe.build(materialize(remaining.unionByName(incoming)))
-        self._table.replace_keys(merge.version, touched, self._grouped(rebuilt))
+        members = self._members.read(merge.version - 1, only=KeySet(touched, "_group"))
+        staying = materialize(members.join(merge.outgoing, "oid", "left_anti"))
+        documents = materialize(merge.stored(staying).unionByName(merge.incoming))
+        run_together(
+            touched.sparkSession,
+            lambda: self._members.replace_keys(merge.version, touched, self._membership(documents)),
+            lambda: self._table.replace_keys(merge.version, touched, self._rows(documents)),
+        )
+
+    def _rows(self, documents: DataFrame) -> DataFrame:
+        return self._grouped(self._recipe.build(documents))
+
+    def _membership(self, documents: DataFrame) -> DataFrame:
+        return self._grouped(self._recipe.clean(documents)).select("_group", "oid")
 
     def _grouped(self, cleaned: DataFrame) -> DataFrame:
         return cleaned.withColumn("_group", F.xxhash64(*self._recipe.group_by))

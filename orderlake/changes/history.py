@@ -66,7 +66,7 @@ class AddressHistory:
             "held.*",
             *(F.lit(None).cast("timestamp_ntz").alias(name) for name in ("valid_from", "valid_to")),
         )
-        self._steps = KeyedTable(spark, f"{folder}/address_steps", steps.schema)
+        self._steps = KeyedTable(spark, f"{folder}/address_steps", steps.schema, cluster_by="oid")
         self._versions = KeyedTable(spark, f"{folder}/address_history", versions.schema, key="oid")
         self._versions.create(versions)
         self._steps.create(steps)
@@ -76,7 +76,7 @@ class AddressHistory:
         version = self._steps.version() + 1
         arrived = materialize(to_steps(feed.effective_changes(changes), _ADDRESS).distinct())
         touched = arrived.select("oid").distinct()
-        earlier = self._steps.read(only=KeySet(arrived, "oid").keep)
+        earlier = self._steps.read(only=KeySet(arrived, "oid"))
         derived = runs(earlier.unionByName(arrived)).select("*", "held.*")
         self._versions.replace_keys(version, touched, derived)
         self._steps.append(version, arrived)

@@ -1,6 +1,7 @@
 """A bronze table that follows its collection through the change feed."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
@@ -12,26 +13,21 @@ from orderlake.operators.skew import KeySet
 from orderlake.operators.versions import last_per_key
 from orderlake.parallel import run_together
 from orderlake.scratch import materialize
-from orderlake.sources.keyed_table import KeyedTable, RowFilter
+from orderlake.sources.keyed_table import KeyedTable
 
 
+@dataclass(frozen=True)
 class Merge:
-    """What one batch does to the stored documents."""
+    """What one batch does: the stored documents that go out, and those that come in."""
 
-    def __init__(self, version: int, table: KeyedTable, winners: DataFrame):
-        self.version = version
-        self.incoming = winners.where(~F.col("deleted"))
-        self._table = table
-        self._changed = KeySet(winners, "oid")
+    version: int
+    outgoing: DataFrame
+    incoming: DataFrame
+    table: KeyedTable
 
-    @property
-    def outgoing(self) -> DataFrame:
-        """The stored documents that the batch replaces or deletes."""
-        return self._table.read(only=self._changed.keep).where(~F.col("deleted"))
-
-    def unchanged(self, only: RowFilter) -> DataFrame:
-        """Some of the stored documents that the batch leaves alone."""
-        return self._changed.drop(self._table.read(only=only).where(~F.col("deleted")))
+    def stored(self, ids: DataFrame) -> DataFrame:
+        """The documents with the ``oid`` values of a materialized frame, before the batch."""
+        return self.table.read(only=KeySet(ids, "oid")).where(~F.col("deleted"))
 
 
 class Follower(Protocol):
@@ -55,19 +51,25 @@ class DocumentMirror:
 
     def __init__(self, path: str, documents: DataFrame, followers: Sequence[Follower] = ()):
         """Open the mirror, first storing ``documents`` if it is new. It keeps their columns."""
-        initial = as_changes(documents)
-        self._table = KeyedTable(documents.sparkSession, path, initial.schema, key="oid")
+        spark, initial = documents.sparkSession, as_changes(documents)
+        self._table = KeyedTable(spark, path, initial.schema, key="oid", cluster_by="oid")
         self._followers = followers
         starts = (partial(follower.start, documents) for follower in followers)
-        run_together(documents.sparkSession, partial(self._table.create, initial), *starts)
+        run_together(spark, partial(self._table.create, initial), *starts)
 
     def apply(self, changes: DataFrame) -> None:
         """Merge one batch of the feed."""
         version = self._table.version() + 1
-        winners = self._winners(changes)
+        effective = effective_changes(changes).select(*self._table.schema.names)
+        latest = materialize(last_per_key(effective, "oid", CHANGE_ORDER))
+        known = self._table.read(only=KeySet(latest, "oid"))
+        if self._followers:
+            known = materialize(known)
+        winners = _newer(latest, known)
         if self._followers:
-            winners = materialize(winners)
-            merge = Merge(version, self._table, winners)
+            winners, exists = materialize(winners), ~F.col("deleted")
+            outgoing = known.where(exists).join(winners, "oid", "left_semi")
+            merge = Merge(version, outgoing, winners.where(exists), self._table)
             for follower in self._followers:
                 follower.follow(merge)
         self._table.upsert(version, winners)
@@ -78,11 +80,10 @@ class DocumentMirror:
         marked = existing.withColumn("last_change_id", F.col("change_id"))
         return marked.drop("deleted", *CHANGE_ORDER)
 
-    def _winners(self, changes: DataFrame) -> DataFrame:
-        """Each document's last change in the batch, unless the table holds one as new."""
-        effective = effective_changes(changes).select(*self._table.schema.names)
-        # Any change beats a document as first loaded, so Parquet statistics skip those files.
-        applied = self._table.read().where(F.col("change_id").isNotNull())
-        stored = applied.select(F.col("oid").alias("_oid"), F.struct(*CHANGE_ORDER).alias("_order"))
-        is_stale = (F.col("oid") == F.col("_oid")) & (F.struct(*CHANGE_ORDER) <= F.col("_order"))
-        return last_per_key(effective, "oid", CHANGE_ORDER).join(stored, is_stale, "left_anti")
+
+def _newer(changes: DataFrame, known: DataFrame) -> DataFrame:
+    """The changes that come after the ``known`` row of their document."""
+    applied = known.where(F.col("change_id").isNotNull())
+    stored = applied.select(F.col("oid").alias("_oid"), F.struct(*CHANGE_ORDER).alias("_order"))
+    is_stale = (F.col("oid") == F.col("_oid")) & (F.struct(*CHANGE_ORDER) <= F.col("_order"))
+    return changes.join(stored, is_stale, "left_anti")

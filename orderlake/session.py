@@ -9,11 +9,6 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Long-running feed jobs checkpoint every batch; Spark drops the files once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streaming state grows with the feed, so it is kept on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column costs more than planning a small batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs add no jars, so their sessions and tasks can share one cache of generated code.

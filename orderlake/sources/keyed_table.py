@@ -1,17 +1,17 @@
 """Upserts on plain Parquet, at a cost that follows the change and not the table."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from orderlake.operators.layout import cluster
+from orderlake.operators.skew import KeySet
 from orderlake.sources import files
 from orderlake.sources.tables import WRITE_OPTIONS
 
-RowFilter = Callable[[DataFrame], DataFrame]
-
 _SNAPSHOT, _INCREMENT = "snapshot", "increment"
 
 _BOOKKEEPING = (
@@ -30,7 +30,8 @@ class KeyedTable:
 
     To keep reads cheap, every ``merge_every``-th version takes in the increments before it, or
     becomes a snapshot if they have grown to a quarter of the table. There is one writer at a time.
-    ``folder_per_key`` suits a key with few values, such as a month.
+    ``folder_per_key`` suits a key with few values, such as a month. Rows are stored in the order
+    of ``cluster_by``, so that looking up some of its values reads only the pages where they lie.
     """
 
     spark: SparkSession
@@ -39,23 +40,27 @@ class KeyedTable:
     key: str | None = None
     merge_every: int = 16
     folder_per_key: bool = False
+    cluster_by: str | None = None
 
     def version(self) -> int | None:
         """The last complete version, or None if nothing has been stored."""
         return next((n for n, kind in self._written() if self._is_complete(n, kind)), None)
 
-    def read(self, as_of: int | None = None, only: RowFilter = lambda rows: rows) -> DataFrame:
+    def read(self, as_of: int | None = None, only: KeySet | None = None) -> DataFrame:
         """The rows as they stood after version ``as_of``, or as they stand now.
 
-        ``only`` may narrow the rows, typically by a semi-join. It applies before replaced rows
-        are taken out, so that looking up a batch's keys never shuffles the whole table.
+        ``only`` narrows the scans, before replaced rows are taken out.
         """
         snapshot, increments = self._chain(as_of)
-        rows = only(self._read(self.schema, snapshot))
+        rows = self._read(self.schema, snapshot)
+        if only:
+            rows = only.keep(rows).select(*self.schema.names)
         if not increments:
             return rows
         log = self._read_log(increments.values())
-        added = only(log.where("_is_row"))
+        added = only.keep(log.where("_is_row")) if only else log.where("_is_row")
+        if only and only.key == self.key:
+            log = only.keep(log)
         if self.key:
             replaced = log.where("_replaces_key").select(self.key, "_version").toDF("_key", "_by")
             # Both sides are plain scans, so adaptive execution can split a hot key's rows.
@@ -140,6 +145,11 @@ class KeyedTable:
     def _write(self, frame: DataFrame, version: int, kind: str) -> None:
         if version < (self.version() or 0):
             raise ValueError(f"{self.path} is past version {version}; was a checkpoint lost?")
+        if self.cluster_by:
+            # One batch alone is small, and not worth a shuffle until it is merged with others.
+            is_batch = kind == _INCREMENT and self._span(version) == 1
+            order = [self.cluster_by]
+            frame = frame.sortWithinPartitions(order) if is_batch else cluster(frame, order)
         writer = frame.write
         if self.folder_per_key:
             # Rebalancing gives each key few files, yet splits a key too large for one task.

@@ -37,8 +37,8 @@ class ShippingDeadlines(VersionedStreamJob):
         super().__init__(spark, folder)
         self._allowed = allowed
         self._clock = self.table("clock", "changed_at timestamp_ntz")
-        self._events = self.table("events", _EVENT)
-        self._watched = self.table("watched_orders", _WATCH, key="doc_oid")
+        self._events = self.table("events", _EVENT, cluster_by="doc_oid")
+        self._watched = self.table("watched_orders", _WATCH, key="doc_oid", cluster_by="deadline")
         self._alerts = self.table("alerts", _WATCH, key="doc_oid")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -63,12 +63,12 @@ class ShippingDeadlines(VersionedStreamJob):
             lambda: materialize(events.select("doc_oid").distinct()),
         )
         touched_ids = KeySet(touched, "doc_oid")
-        history = self._events.read(as_of=version, only=touched_ids.keep)
+        history = self._events.read(as_of=version, only=touched_ids)
         reviewed = materialize(self._not_closed_in_time(materialize(history)))
 
-        quiet = self._watched.read(as_of=version - 1, only=touched_ids.drop)
-        not_yet_raised = reviewed.union(quiet.where(F.col("deadline") >= self._time(version - 1)))
-        raised = not_yet_raised.where(F.col("deadline") < self._time(version))
+        watched = self._watched.read(as_of=version - 1)
+        pending = touched_ids.drop(watched.where(F.col("deadline") >= self._time(version - 1)))
+        raised = reviewed.union(pending).where(F.col("deadline") < self._time(version))
         run_together(
             self.spark,
             lambda: self._watched.replace_keys(version, touched, reviewed),
@@ -79,7 +79,9 @@ class ShippingDeadlines(VersionedStreamJob):
         return self._alerts.read()
 
     def _time(self, version: int) -> Column:
-        return self._clock.read(as_of=version).agg(F.max("changed_at")).scalar()
+        """A constant, unlike a subquery, lets the scan of the watch list skip other deadlines."""
+        now = self._clock.read(as_of=version).select(F.col("changed_at").cast("string")).first()
+        return F.lit(now and now[0]).cast("timestamp_ntz")
 
     def _not_closed_in_time(self, history: DataFrame) -> DataFrame:
         placed = first_per_key(history.where("opens"), "doc_oid", CHANGE_ORDER).select(

@@ -1,6 +1,9 @@
 """What all streaming jobs share: a folder with their checkpoint and tables, and how they run."""
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -8,6 +11,32 @@ from pyspark.sql.types import StructType
 
 from orderlake.sources.keyed_table import KeyedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """State grows with the feed, so it goes to RocksDB unless the session chose a store itself.
+
+    A query copies the settings as it starts, so the session can have its own back afterwards.
+    """
+    with _STARTING:
+        unset = [key for key in _ROCKSDB if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _ROCKSDB[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
 
 class StreamJob(ABC):
     """A stream with a stored result. Starting it again on the same folder resumes it."""
@@ -28,7 +57,8 @@ class StreamJob(ABC):
         """Run a batch every ``interval``, such as "1 minute", or else until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        with _state_on_disk(stream.sparkSession):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, then return the result."""
@@ -55,7 +85,13 @@ class VersionedStreamJob(StreamJob):
         writer = self.prepare(stream).writeStream
         return writer.foreachBatch(lambda batch, number: self.store(batch, number + 1))
 
-    def table(self, name: str, schema: StructType | str, key: str | None = None) -> KeyedTable:
+    def table(
+        self,
+        name: str,
+        schema: StructType | str,
+        key: str | None = None,
+        cluster_by: str | None = None,
+    ) -> KeyedTable:
         """One of the job's tables."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, cluster_by=cluster_by)

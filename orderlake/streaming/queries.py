@@ -6,7 +6,6 @@ returns the table that the job keeps in the cluster's shared folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.layers import views
 from orderlake.scratch import new_folder
 from orderlake.sources.shop import Shop
 from orderlake.streaming import feeds
@@ -33,8 +32,8 @@ def stream_silver_orders(spark: SparkSession, folder: str) -> DataFrame:
 def stream_regional_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Keep sales per region up to date as new orders arrive."""
     shop = Shop(spark, folder)
-    regions = views.customer_regions(shop.customer_docs, shop.state_regions)
-    job = RegionalSales(spark, new_folder(spark, "regional-sales"), regions)
+    tables = new_folder(spark, "regional-sales")
+    job = RegionalSales(spark, tables, shop.customer_source, shop.state_regions)
     return _follow_orders(job, folder)
 
 

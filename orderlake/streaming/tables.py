@@ -28,7 +28,7 @@ class ExportToBronze(VersionedStreamJob):
         super().__init__(spark, folder)
         delivery = StructType.fromDDL("oid string, line_id bigint, deliveries bigint")
         document = StructType([*delivery, *body_of(ORDER_DOCUMENT)])
-        self._bronze = self.table("bronze_orders", document, key="oid")
+        self._bronze = self.table("bronze_orders", document, key="oid", cluster_by="oid")
         self.quarantine = self.table(
             "rejected_order_lines",
             "line_id bigint, file_name string, raw_line string, reason string",
@@ -45,7 +45,7 @@ class ExportToBronze(VersionedStreamJob):
         )
 
     def _upsert(self, accepted: DataFrame, version: int) -> None:
-        known = self._bronze.read(as_of=version - 1, only=KeySet(accepted, "oid").keep)
+        known = self._bronze.read(as_of=version - 1, only=KeySet(accepted, "oid"))
         arrived = accepted.withColumn("deliveries", F.lit(1)).select(*known.columns)
         both = known.unionByName(arrived)
         current = last_per_key(both, "oid", ["line_id"], deliveries=F.sum("deliveries"))

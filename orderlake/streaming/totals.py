@@ -12,18 +12,26 @@ from orderlake.changes.mirror import DocumentMirror
 from orderlake.functions.aggregates import money_sum, ratio
 from orderlake.functions.cleaning import read_money
 from orderlake.layers import views
+from orderlake.operators.skew import KeySet
 from orderlake.parallel import run_together
 from orderlake.schemas import ORDER_DOCUMENT, change_of
 from orderlake.scratch import materialize
+from orderlake.sources.documents import Source, scan_customers
 from orderlake.streaming.job import StreamJob, VersionedStreamJob
 
 
 class RegionalSales(VersionedStreamJob):
-    """Sales of new orders per sales region of their customer."""
+    """Sales of new orders per sales region of their customer.
 
-    def __init__(self, spark: SparkSession, folder: str, customer_regions: DataFrame):
+    Each batch looks up its own customers, as they are stored by then. If the collection is
+    clustered on ``customer_id``, that reads little else.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, customers: Source, state_regions: DataFrame
+    ):
         super().__init__(spark, folder)
-        self._regions = materialize(customer_regions)
+        self._customers, self._state_regions = customers, state_regions
         self._totals = self.table(
             "regional_sales",
             "region string, order_count bigint, total_sales decimal(38,2),"
@@ -41,7 +49,10 @@ class RegionalSales(VersionedStreamJob):
 
     def store(self, batch: DataFrame, version: int) -> None:
         # Adding up per customer first leaves the join one row per key, however much one buys.
-        arrived = self._add_up(batch, "customer_id").join(self._regions, "customer_id", "left")
+        buyers = materialize(self._add_up(batch, "customer_id"))
+        documents = KeySet(buyers, "customer_id").keep(scan_customers(self.spark, self._customers))
+        regions = views.customer_regions(documents, self._state_regions)
+        arrived = buyers.join(regions, "customer_id", "left")
         both = self._totals.read(as_of=version - 1).unionByName(arrived, allowMissingColumns=True)
         self._totals.replace_all(version, self._add_up(both, "region"))
 

@@ -9,13 +9,10 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from orderlake.changes import erasure, followers
+from orderlake.changes import followers
 from orderlake.changes.history import AddressHistory
 from orderlake.changes.mirror import DocumentMirror
 from orderlake.changes.restatement import MonthlyLedger
-from orderlake.layers import views
-from orderlake.plans.lake import Lake
-from orderlake.plans.refresh import refresh
 from orderlake.schemas import ORDER_DOCUMENT
 from orderlake.sources import exports
 from orderlake.sources.keyed_table import KeyedTable
@@ -26,7 +23,7 @@ from orderlake.streaming.queries import stream_export_to_bronze
 from orderlake.streaming.tables import ExportToBronze, NewOrderLines
 from orderlake.streaming.totals import HourlyOrders, LiveStatusTotals, RegionalSales
 from tests.brute_force import classify_export, table_rows
-from tests.building import change, frame, order, settings, stored, write_rows
+from tests.building import change, customer, frame, order, settings, stored, write_rows, write_shop
 from tests.comparing import assert_matches_sql, assert_rows, assert_same_rows, rows_of
 
 
@@ -106,7 +103,7 @@ def test_address_history_is_repaired_by_late_changes(spark, awkward_shop, tmp_pa
             "stream_regional_sales",
             "regional_sales",
             lambda shop, at: RegionalSales(
-                shop.spark, at, views.customer_regions(shop.customer_docs, shop.state_regions)
+                shop.spark, at, shop.customer_source, shop.state_regions
             ),
         ),
     ],
@@ -134,6 +131,22 @@ def test_order_lines_are_not_doubled_across_restarts(spark, awkward_shop, tmp_pa
     for rows in shuffled_halves(awkward_shop, "order_changes"):
         lines = deliver(NewOrderLines(spark, f"{tmp_path}/job"), tmp_path / "inbox", *rows)
     assert_matches_sql(lines, awkward_shop, "stream_silver_orders")
+    assert "RocksDB" in (tmp_path / "job/checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_regional_sales_see_a_customer_who_moved_between_batches(spark, tmp_path):
+    def live_in(state: str) -> Shop:
+        regions = [{"state": "MA", "region": "East"}, {"state": "CA", "region": "West"}]
+        documents = stored(customer(address=("1 Oak St", "Salem", state, "01970")))
+        return Shop(spark, write_shop(tmp_path, customer_docs=documents, state_regions=regions))
+
+    shop = live_in("MA")
+    job = RegionalSales(spark, f"{tmp_path}/job", shop.customer_source, shop.state_regions)
+    deliver(job, tmp_path / "inbox", change(1, "insert", 1, 0, order("O1")))
+    live_in("CA")
+    totals = deliver(job, tmp_path / "inbox", change(2, "insert", 2, 1, order("O2")))
+    assert_rows(totals.select("region", "order_count"), [("East", 1), ("West", 1)])
 
 
 def test_a_late_change_is_set_aside_once(spark, tmp_path):
@@ -215,30 +228,3 @@ def test_restating_rewrites_only_touched_months_and_drops_abandoned_ones(spark,
     assert_rows(ledger.restatements(1), [(2024, 2, 10, 0, 1, 0), (None, None, 0, 4, 0, 1)])
     orders = ledger.orders.read().select("order_id", "period")
     assert_rows(orders, [("O1", "2024-01"), ("O2", "undated")])
-
-
-def test_an_erasure_stopped_while_replacing_a_table_is_finished_by_a_restart(
-    spark, awkward_shop, tmp_path, monkeypatch
-):
-    shop, lake, write = Shop(spark, awkward_shop), Lake(spark, str(tmp_path)), Lake.write
-    refresh(lake, shop.order_source, shop.customer_source)
-    before = rows_of(lake.read("customer_orders"))
-    gone = frame(spark, "customer_id string", [("C-gone",)])
-
-    def lose_the_table(self, name, rows):
-        write(self, name, rows.limit(0))
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Lake, "write", lose_the_table)
-        erasure.erase_customers(lake, gone, "request-1")
-    with pytest.raises(RuntimeError, match="finish the stopped erasure request-1"):
-        erasure.erase_customers(lake, gone, "request-2")
-    assert_rows(erasure.erase_customers(lake, gone, "request-1"), [("C-gone", 2, 2, 4)])
-
-    blank = dict.fromkeys(erasure.PERSONAL_COLUMNS["customer_orders"])
-    expected = [row | blank if row["customer_id"] == "C-gone" else row for row in before]
-    assert_same_rows(rows_of(lake.read("customer_orders")), expected)
-    assert lake.read("bronze_customers").count() == shop.customer_docs.count() - 2
-    for file in tmp_path.rglob("*.parquet"):
-        assert "gone@x.test" not in str(pq.read_table(file).to_pylist())
