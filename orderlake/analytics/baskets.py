@@ -19,6 +19,8 @@ from orderlake.functions.aggregates import or_zero, ratio
 from orderlake.operators.skew import find_hot_keys, salted_join
 from orderlake.scratch import materialize
 
+_TURNS_PER_HAND = 64
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -48,6 +50,7 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 5, min_support: float = 0
     """All sets of products, of any size, that enough baskets contain.
 
     At most (mean basket size / ``min_support``) products are frequent, which bounds every stem.
+    A set is named by its sorted ids, joined with commas. Their commas and backslashes are escaped.
     """
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * baskets.count))
     products = baskets.frequent_products(needed)
@@ -59,8 +62,9 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 5, min_support: float = 0
             break
         found.append(grown.select(F.array_append("chosen", F.col("product")), "baskets"))
         stems = _next_stems(_narrowed(stems, grown))
+    escaped = F.transform("chosen", lambda name: F.regexp_replace(name, r"[,\\]", r"\\$0"))
     return reduce(DataFrame.union, found).select(
-        F.array_join("chosen", ",").alias("products"),
+        F.array_join(escaped, ",").alias("products"),
         F.size("chosen").alias("set_size"),
         "baskets",
         ratio("baskets", F.lit(baskets.count)).alias("support"),
@@ -124,10 +128,9 @@ def _tiled_extensions(members: DataFrame, oversize: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.col("tile") + 1, F.col("tiles") - 1)).alias("tile"),
     )
     # These rows are small but costly, so adaptive execution must not merge their partitions.
-    tasks = 4 * members.sparkSession.sparkContext.defaultParallelism
     met = earlier.join(lists, ["basket", "tile"]).groupBy("others", "rest").count()
     between = (
-        met.repartition(tasks, F.xxhash64("others", "rest"))
+        met.repartition(_tasks(members), F.xxhash64("others", "rest"))
         .withColumn("one", F.explode("others"))
         .withColumn("other", F.explode("rest"))
         .select(F.array(F.least("one", "other")), F.greatest("one", "other"), "count")
@@ -145,17 +148,33 @@ def _first_stems(lists: DataFrame) -> DataFrame:
 
 
 def _next_stems(stems: DataFrame) -> DataFrame:
-    """Move each product of ``rest`` to ``chosen`` in turn, keeping the products after it."""
+    """Move each product of ``rest`` to ``chosen`` in turn, keeping the products after it.
+
+    The work grows with the square of ``rest``, so the turns of a long one are dealt to many tasks.
+    """
     growable = stems.where(F.size("rest") > 1).groupBy("chosen", "rest")
     merged = materialize(growable.agg(F.sum("baskets").alias("baskets")))
-    picks = F.posexplode(F.slice("rest", 1, F.size("rest") - 1)).alias("index", "product")
-    return merged.select("*", picks).select(
-        F.array_append("chosen", F.col("product")).alias("chosen"),
-        F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
-        "baskets",
+    merged = merged.withColumn("hands", F.ceil(F.size("rest") / _TURNS_PER_HAND).cast("int"))
+    dealt = merged.withColumn("first", F.explode(F.sequence(F.lit(1), "hands")))
+    # A fixed number of partitions keeps adaptive execution from merging these small, costly rows.
+    spread = dealt.where("hands > 1").repartition(_tasks(stems), "chosen", "rest", "first")
+    turns = F.explode(F.sequence("first", F.size("rest") - 1, "hands")).alias("turn")
+    return (
+        dealt.where("hands = 1")
+        .union(spread)
+        .select("*", turns)
+        .select(
+            F.array_append("chosen", F.element_at("rest", F.col("turn"))).alias("chosen"),
+            F.slice("rest", F.col("turn") + 1, F.size("rest")).alias("rest"),
+            "baskets",
+        )
     )
 
 
+def _tasks(frame: DataFrame) -> int:
+    return 4 * frame.sparkSession.sparkContext.defaultParallelism
+
+
 def _extensions(stems: DataFrame) -> DataFrame:
     return stems.select("chosen", F.explode("rest").alias("product"), "baskets")
 
@@ -170,5 +189,4 @@ def _narrowed(stems: DataFrame, grown: DataFrame) -> DataFrame:
     joined = salted_join(
         stems.where(F.size("rest") > 1), allowed.where(F.size("allowed") > 1), ["chosen"]
     )
-    kept = F.filter("rest", lambda product: F.array_contains("allowed", product))
-    return joined.select("chosen", kept.alias("rest"), "baskets")
+    return joined.select("chosen", F.array_intersect("rest", "allowed").alias("rest"), "baskets")

@@ -11,7 +11,8 @@ holdings AS (
      WHERE product > chosen[-1]
      QUALIFY count(*) OVER (PARTITION BY chosen, product) >= (SELECT needed FROM total))
 )
-SELECT array_to_string(chosen, ',') AS products, len(chosen)::INTEGER AS set_size,
+SELECT array_to_string([replace(replace(p, '\', '\\'), ',', '\,') FOR p IN chosen], ',') AS products,
+       len(chosen)::INTEGER AS set_size,
        count(*) AS baskets, count(*) / (SELECT baskets FROM total) AS support
 FROM holdings
 GROUP BY chosen

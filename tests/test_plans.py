@@ -4,13 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake import catalog
+from orderlake.analytics import baskets
+from orderlake.changes import followers
+from orderlake.changes.mirror import DocumentMirror
 from orderlake.layers import silver, views
 from orderlake.schemas import ORDER_DOCUMENT
 from orderlake.sources import exports
+from orderlake.sources.inference import conform
 from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.shop import Shop
-from tests.building import AS_IF_LARGE, settings
-from tests.comparing import plan_of
+from tests.building import AS_IF_LARGE, change, frame, settings
+from tests.comparing import assert_rows, plan_of
 
 
 @pytest.mark.parametrize(
@@ -41,6 +45,77 @@ def test_order_level_reports_do_not_read_items(spark, small_shop):
     assert "items" not in plan_of(views.distinct_orders(Shop(spark, small_shop).order_docs))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "order_kpi_total_revenue",
+        "order_kpi_average_order_value",
+        "order_kpi_total_orders",
+        "order_kpi_average_fulfillment_time",
+        "sales_kpi_total_sales",
+        "sales_kpi_total_orders",
+        "sales_kpi_average_order_value",
+        "sales_kpi_order_fulfillment_rate",
+        "sales_kpi_average_shipping_time",
+    ],
+)
+def test_order_level_kpis_build_no_lines(spark, small_shop, name):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = plan_of(catalog.queries()[name](spark, small_shop))
+    assert not any(word in plan for word in ("items", "Generate", "Window"))
+
+
+def test_a_batch_of_ten_changes_reads_a_small_share_of_the_tables(spark, tmp_path):
+    number, size = F.col("id"), 400_000
+    documents = spark.range(size).select(
+        F.struct(F.lower(F.lpad(F.hex(number), 24, "0")).alias("oid")).alias("_id"),
+        F.concat(F.lit("O"), number % (size // 2)).alias("order_id"),
+    )
+    documents = conform(documents, ORDER_DOCUMENT)
+    lines = followers.SilverFollower(spark, f"{tmp_path}/silver", followers.ORDER_LINES)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2000"}):
+        mirror = DocumentMirror(f"{tmp_path}/bronze", documents, [lines])
+    changes = [change(n, "delete", 19_000 * n, hour=0) for n in range(10)]
+    scanned = rows_scanned(spark, lambda: mirror.apply(frame(spark, "order_changes", changes)))
+    assert 0 < scanned < 0.2 * size
+    assert mirror.documents().count() == size - 10 and lines.read().count() == size // 2
+
+
+def rows_scanned(spark, action) -> int:
+    """The rows that all stages of an action read from storage."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "measured")
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("measured"))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    metrics = context._jsc.sc().statusStore()
+    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def test_a_huge_basket_is_expanded_by_many_tasks(spark, monkeypatch):
+    # Each of 4,000 products is frequent, but only three are ever bought together again.
+    alone = [(f"{n}-{copy}", f"P{n:04}") for n in range(4_000) for copy in range(2)]
+    together = [(f"set-{copy}", name) for copy in range(2) for name in ("P0000", "P3999", "a,\\")]
+    huge = [("huge", product) for product in {product for _, product in alone + together}]
+    members = frame(spark, "basket string, product string", alone + together + huge)
+    shares, count = [], baskets._count
+
+    def measured(extensions):
+        per_task = [row[1] for row in extensions.groupBy(F.spark_partition_id()).count().collect()]
+        shares.append((sum(per_task), max(per_task, default=0)))
+        return count(extensions)
+
+    monkeypatch.setattr(baskets, "_count", measured)
+    found = baskets.frequent_sets(baskets.Baskets(members, 8_003), min_baskets=3, min_support=0)
+    odd = r"a\,\\"
+    sets = ["P0000,P3999", f"P0000,{odd}", f"P3999,{odd}", f"P0000,P3999,{odd}"]
+    assert_rows(found.where("set_size > 1").select("products", "baskets"), [(s, 3) for s in sets])
+    (pairs, most), *_ = shares
+    assert pairs > 8_000_000 and most < pairs / 4
+
+
 def test_a_status_filter_reaches_the_scan(spark, small_shop):
     plan = plan_of(catalog.queries()["shipping_time_percentiles"](spark, small_shop))
     assert "EqualTo(status,Shipped)" in plan
