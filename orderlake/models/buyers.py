@@ -89,4 +89,4 @@ class RepeatPurchaseModel:
         # How many orders the customer's usual pace would have brought during their silence.
         missed = orders * F.col("days_since_last") / F.col("days_since_first")
         numbers["missed_orders"] = log_scale(missed)
-        return Regression("binomial", {"is_first_time": orders == 1}, numbers, ridge=0.01)
+        return Regression("binomial", {"is_first_time": orders == 1}, numbers)

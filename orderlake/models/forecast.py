@@ -1,6 +1,6 @@
 """Daily order volume per region."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,26 +12,22 @@ from orderlake.scratch import materialize
 
 
 def forecast_orders(
-    orders: DataFrame,
-    first_day: date,
-    last_day: date,
-    history_days: int = 1096,
-    level_days: int = 91,
+    orders: DataFrame, first_day: date, last_day: date, half_life_days: float = 60
 ) -> DataFrame:
-    """Forecast each day's orders per ``region`` from earlier orders, beside the actual count.
+    """Forecast each day's orders per ``region`` from all earlier orders, beside the actual count.
 
-    The weekly rhythm and the shape of the year are learned from all regions together, over
-    ``history_days``, because a single region's days are too noisy. That curve is then scaled to
-    what each region ordered in the last ``level_days``.
+    The weekly rhythm and the shape of the year are learned from all regions together, because a
+    single region's days are too noisy. That curve is then scaled to what each region ordered,
+    where a day counts half as much for every ``half_life_days`` of its age.
     """
     day, start = F.col("day"), F.lit(first_day)
     counts = materialize(orders.groupBy("region", F.col("order_date").alias("day")).count())
     past = counts.where(day < start)
-    curve = _fitted_curve(past, first_day, last_day, history_days)
+    curve = _fitted_curve(past, first_day, last_day)
 
-    is_recent = day.between(start - level_days, start - 1)
-    expected = curve.where(is_recent).agg(F.sum("curve")).scalar()
-    recent = past.groupBy("region").agg(F.sum(F.when(is_recent, F.col("count"))).alias("recent"))
+    weight = F.pow(F.lit(0.5), F.datediff(start, day) / half_life_days)
+    expected = curve.where(day < start).agg(F.sum(weight * F.col("curve"))).scalar()
+    recent = past.groupBy("region").agg(F.sum(weight * F.col("count")).alias("recent"))
     grid = recent.withColumn("day", F.explode(F.sequence(start, F.lit(last_day))))
     actual = counts.toDF("actual_region", "actual_day", "actual_orders")
     same_cell = F.col("region").eqNullSafe(F.col("actual_region")) & (day == F.col("actual_day"))
@@ -47,13 +43,16 @@ def forecast_orders(
     )
 
 
-def _fitted_curve(past: DataFrame, first_day: date, last_day: date, history_days: int) -> DataFrame:
+def _fitted_curve(past: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The fitted orders of all regions on each day of the history and of the forecast."""
-    day = F.col("day")
-    history = past.where(day >= first_day - timedelta(history_days))
-    totals = history.groupBy(day).agg(F.sum("count").alias("orders"))
-    ends = history.select(F.explode(F.array(day, F.lit(last_day))).alias("day"))
-    days = materialize(days_spanned(ends).join(totals, "day", "left"))
+    day, year = F.col("day"), F.year("day").alias("year")
+    totals = past.groupBy(day).agg(F.sum("count").alias("orders"))
+    # One mistyped date must not add a century of idle days, so years without orders are skipped.
+    wanted = F.array_append(F.sequence(F.lit(first_day.year), F.lit(last_day.year)), year)
+    known_years = totals.select(F.explode(wanted).alias("year")).distinct()
+    spanned = days_spanned(totals.select(F.explode(F.array(day, F.lit(last_day))).alias("day")))
+    days = spanned.select(day, year).join(known_years, "year")
+    days = materialize(days.join(totals, "day", "left"))
     # Growth is fitted so that it is not mistaken for a season, but it is not extrapolated.
     years = F.least(F.datediff(day, F.lit(first_day)), F.lit(0)) / 365
     categories = {"weekday": F.dayofweek(day), "season": F.floor(F.dayofyear(day) / 7)}

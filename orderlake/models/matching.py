@@ -1,57 +1,79 @@
 """Customer ids that are one person, even if they share no email or phone.
 
 No pairs of records are compared. Each record yields signatures, such as its first name with a
-near spelling of its last name, and the ids with the same signature form a group. A model learns
-how often such a group is one person, from the kind of signature and how common the names are.
+near spelling of its last name, and the ids with the same signature form a group. The odds that two
+of them are one person weigh how often duplicates match in that way against how many strangers
+would match by chance, given how many customers hold each value (after Fellegi and Sunter, JASA
+1969). So a common name or an office phone says little, and a rare name at one address says much.
 
-Shared emails and phones supply the examples. They confirm only some of the true duplicates, so
-the model is corrected by how many they confirm among records of the same name and street (Elkan
-and Noto, "Learning classifiers from only positive and unlabeled data", KDD 2008).
+How often duplicates match in each way, and how often they share a contact, is learned from all
+groups by expectation-maximization. Stated priors stand in for what a small table cannot show.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.aggregates import ratio
 from orderlake.functions.text import fold, near_spellings
-from orderlake.models.regression import Regression
 from orderlake.operators.components import connected_components
-from orderlake.operators.skew import KeySet, find_hot_keys, salted_join
+from orderlake.operators.skew import KeySet, salted_join
 from orderlake.quality.identities import email_key, phone_key
 from orderlake.scratch import materialize
 
-_FIELDS = {"first": "first_name", "last": "last_name", "street": "address.street"}
-_NAMES = ("first", "last")
+# The priors count as much as so many customers, and so many duplicates, that were seen.
+PRIOR_CUSTOMERS, PRIOR_DUPLICATES = 1_000, 20
+PRIOR_CONTACT_SHARE = 0.5
+
+_CONTACTS = ("email", "phone")
+_FIELDS = ("first", "last", "street_in_zip", "street_in_city", *_CONTACTS)
+_FIT_STEPS = 200
 
 
 @dataclass(frozen=True)
 class Rule:
     """Records match under a rule if the ``equal`` fields are, and ``similar`` nearly is.
 
-    They must also differ in ``varying``, or else they are left to a stricter rule. A rule that
-    asks for nothing but different ids is taken as conclusive; the others are weighed by the model.
+    They must also differ in ``varying``, or else they are left to a stricter rule. ``prior`` is
+    the share of ids that are expected to have a duplicate which matches in this way.
     """
 
     evidence: str
+    prior: float
     equal: tuple[str, ...]
     varying: str = "id"
     similar: str | None = None
 
+    @property
+    def is_by_name_alone(self) -> bool:
+        return set(self.equal) <= {"first", "last"}
+
+    @property
+    def is_by_contact(self) -> bool:
+        return not set(self.equal).isdisjoint(_CONTACTS)
+
+
+def _rules_with(field: str, noun: str) -> tuple[Rule, ...]:
+    return (
+        Rule(f"same name and {noun}", 1e-2, ("first", "last", field)),
+        Rule(f"same {noun}, similar last name", 5e-3, ("first", field), "last", "last"),
+        Rule(f"same {noun}, similar first name", 2e-3, ("last", field), "first", "first"),
+        Rule(f"same first name and {noun}", 5e-5, ("first", field), varying="last"),
+    )
+
 
-NAME_AND_STREET = Rule("same name and street", ("first", "last", "street"))
 RULES = (
-    NAME_AND_STREET,
-    Rule("same first name and email", ("first", "email")),
-    Rule("same first name and phone", ("first", "phone")),
-    Rule("same first name and street, similar last name", ("first", "street"), "last", "last"),
-    Rule("same first name and street", ("first", "street"), varying="last"),
-    Rule("same last name and street", ("last", "street"), varying="first"),
-    Rule("same name", ("first", "last"), varying="street"),
-    Rule("same first name, similar last name", ("first",), varying="last", similar="last"),
-    Rule("same last name, similar first name", ("last",), varying="first", similar="first"),
+    *_rules_with("street_in_zip", "address"),
+    *_rules_with("street_in_city", "address"),
+    *_rules_with("email", "email"),
+    *_rules_with("phone", "phone"),
+    # Nobody moves to the same house number and street in another town.
+    Rule("same name", 5e-3, ("first", "last"), varying="street"),
+    Rule("same first name, similar last name", 2e-3, ("first",), "last", "last"),
+    Rule("same last name, similar first name", 1e-3, ("last",), "first", "first"),
 )
 
 
@@ -60,104 +82,155 @@ def match_customers(customer_docs: DataFrame, threshold: float = 0.5) -> DataFra
 
     Each has its best ``evidence`` and ``probability``, and the ``person_id`` its chain leads to.
     """
-    signatures = _shared_signatures(_records(customer_docs))
-    groups = _with_probability(materialize(_groups(signatures)))
+    records = _records(customer_docs)
+    customers = max(records.select("id").distinct().count(), 1)
+    signatures = _shared_signatures(records)
+    groups = _with_probability(materialize(_groups(signatures, customers)), customers)
     likely = groups.where(F.col("probability") >= threshold)
     links = materialize(
         salted_join(signatures, likely.select("signature", "hub", "probability"), ["signature"])
         .where(F.col("id") != F.col("hub"))
         .groupBy("id", "hub")
-        .agg(F.max("probability").alias("probability"), F.min("rule").alias("rule"))
+        .agg(F.max(F.struct("probability", "rule")).alias("best"))
     )
     edges = links.select("id", "hub").toDF("src", "dst")
     people = connected_components(links.select("id").distinct(), edges)
     return links.join(people, "id").select(
         F.col("id").alias("customer_id"),
         F.col("hub").alias("matched_customer_id"),
-        F.get(F.lit([rule.evidence for rule in RULES]), "rule").alias("evidence"),
-        "probability",
+        F.get(F.lit([rule.evidence for rule in RULES]), "best.rule").alias("evidence"),
+        "best.probability",
         F.col("component").alias("person_id"),
     )
 
 
 def _records(customer_docs: DataFrame) -> DataFrame:
-    """The folded fields of each distinct record, and how many customers bear either name."""
+    """The folded fields of each distinct record, and how many customers hold each value."""
+    street, city = fold("address.street"), fold("address.city")
+    # Spreadsheets drop leading zeros, and only some records have the four further digits.
+    zip_code = fold(F.regexp_replace("address.zip", r"^\s*0+|-\d{4}\s*$", ""))
+    town = F.coalesce(zip_code, city, F.lit(""))
     folded = customer_docs.where(F.col("customer_id").isNotNull()).select(
         F.col("customer_id").alias("id"),
+        F.xxhash64(street, town == "").alias("street"),
+        fold("first_name").alias("first"),
+        fold("last_name").alias("last"),
+        F.concat(street, F.lit(" "), town).alias("street_in_zip"),
+        F.concat(street, F.lit(" "), city).alias("street_in_city"),
         email_key().alias("email"),
         phone_key().alias("phone"),
-        *(fold(source).alias(name) for name, source in _FIELDS.items()),
     )
-    records = counted = materialize(folded.distinct())
-    for name in _NAMES:
-        bearers = records.groupBy(name).agg(F.count_distinct("id").alias(f"{name}_bearers"))
-        counted = salted_join(counted, bearers, [name], "left", hot=find_hot_keys(records, [name]))
-    return materialize(counted)
+    numbered = folded.distinct().withColumn("record", F.xxhash64(F.to_json(F.struct(*_FIELDS))))
+    keys = ["id", "street", "record"]
+    values = numbered.unpivot(keys, list(_FIELDS), "field", "value")
+    values = materialize(values.dropna(subset="value"))
+    holders = values.groupBy("field", "value").agg(F.count_distinct("id").alias("holders"))
+    gathered = (
+        F.max(F.when(F.col("field") == name, F.col(source))).alias(name + suffix)
+        for name in _FIELDS
+        for source, suffix in (("value", ""), ("holders", "_holders"))
+    )
+    counted = salted_join(values, holders, ["field", "value"])
+    return materialize(counted.groupBy(*keys).agg(*gathered))
 
 
 def _shared_signatures(records: DataFrame) -> DataFrame:
     """One row per id and signature that records share. Most signatures go no further than this."""
     signatures = reduce(DataFrame.union, (_signatures(records, rule) for rule in RULES))
+    signatures = materialize(signatures)
     varies = (F.min("variety") < F.max("variety")).alias("varies")
     varied = materialize(signatures.groupBy("signature").agg(varies).where("varies"))
-    facts = ("email", "phone", "first_bearers", "last_bearers")
     per_id = KeySet(varied, "signature").keep(signatures).groupBy("signature", "rule", "id")
-    return materialize(per_id.agg(*(F.max(name).alias(name) for name in facts)))
+    return materialize(per_id.agg(*(F.max(name).alias(name) for name in ("peers", *_CONTACTS))))
 
 
 def _signatures(records: DataFrame, rule: Rule) -> DataFrame:
+    """``peers`` multiplies, over the rule's fields, the number of others who hold the value.
+
+    The two ids in question are not among them. Half a holder is added for those not yet seen.
+    """
+    peers = F.col(f"{rule.similar}_holders") - 0.5 if rule.similar else F.lit(1.0)
+    for name in rule.equal:
+        peers *= F.greatest(F.col(f"{name}_holders") - 1.5, F.lit(0))
     spellings = near_spellings(F.col(rule.similar)) if rule.similar else F.array(F.lit(0))
-    spelled = records.dropna(subset=list(rule.equal)).withColumn("spelling", F.explode(spellings))
     number = F.lit(RULES.index(rule))
-    signature = F.xxhash64(number, *rule.equal, "spelling")
-    return spelled.withColumns(
-        {"rule": number, "signature": signature, "variety": F.xxhash64(rule.varying)}
+    return (
+        records.where(peers > 0)
+        .withColumn("spelling", F.explode(spellings))
+        .select(
+            F.xxhash64(number, *rule.equal, "spelling").alias("signature"),
+            number.alias("rule"),
+            "id",
+            F.xxhash64(rule.varying).alias("variety"),
+            peers.alias("peers"),
+            *(F.struct(name, f"{name}_holders").alias(name) for name in _CONTACTS),
+        )
     )
 
 
-def _groups(signatures: DataFrame) -> DataFrame:
-    """Signatures that several ids share, and the share of their pairs that a contact confirms.
+def _groups(signatures: DataFrame, customers: int) -> DataFrame:
+    """Signatures that several ids share, with the ``strangers`` expected to share each.
 
-    The pairs are counted, not listed: those with one email, plus those with one phone, less
-    those with both.
+    ``confirmed`` is 1 if the ids have a contact in common that nobody else holds, and less the
+    more others do.
     """
-    group = ["signature", "rule"]
-    described = [F.max(f"{name}_bearers").alias(f"{name}_bearers") for name in _NAMES]
-    contacts = ([], ["email"], ["phone"], ["email", "phone"])
-    subgroups = signatures.groupingSets([group + each for each in contacts], *group, *contacts[-1])
-    counted = subgroups.agg(
-        F.count("*").alias("ids"),
+    size = F.count("*")
+    confirmations = (
+        F.when(F.min(name) == F.max(name), ratio(size - 1, F.max(name)[f"{name}_holders"] - 1))
+        for name in _CONTACTS
+    )
+    groups = signatures.groupBy("signature", "rule").agg(
+        size.alias("size"),
         F.min("id").alias("hub"),
-        (2 - F.grouping("email") - F.grouping("phone")).alias("compared"),
-        *described,
+        F.min("peers").alias("peers"),
+        F.greatest(*confirmations, F.lit(0.0)).alias("confirmed"),
     )
-    shared = F.size(F.array_compact(F.array("email", "phone")))
-    sign = F.when(shared == 2, -1).when((shared == 1) & (F.col("compared") == 1), 1).otherwise(0)
-    groups = counted.groupBy(*group).agg(
-        F.max("ids").alias("size"),
-        F.min("hub").alias("hub"),
-        ratio(F.sum(sign * _pairs(F.col("ids"))), _pairs(F.max("ids"))).alias("confirmed"),
-        *described,
+    fields = _of_rule([len(rule.equal) + bool(rule.similar) for rule in RULES])
+    # Few people have over three accounts. More ids with only a name in common show a common name.
+    crowd = F.when(_of_rule([rule.is_by_name_alone for rule in RULES]), F.col("size") - 2)
+    strangers = F.col("peers") / F.pow(F.lit(customers), fields - 1) * F.greatest(crowd, F.lit(1))
+    return groups.where(F.col("size") > 1).withColumn("strangers", strangers)
+
+
+def _with_probability(groups: DataFrame, customers: int) -> DataFrame:
+    """Add the chance that two ids of a group are one person, on that evidence alone."""
+    # There is one cell per rule and tenth of a logarithm, so a few thousand at most.
+    cells = groups.groupBy("rule", F.exp(F.round(F.log("strangers"), 1))).agg(
+        F.sum("size"), F.sum(F.col("size") * F.col("confirmed"))
     )
-    return groups.where(F.col("size") > 1)
-
-
-def _with_probability(groups: DataFrame) -> DataFrame:
-    """Add the chance that two ids of a group are one person although no contact confirms it."""
-    rule, confirmed = F.col("rule"), F.col("confirmed")
-    is_conclusive = rule.isin([n for n, each in enumerate(RULES) if each.varying == "id"])
-    recall = groups.where(rule == RULES.index(NAME_AND_STREET)).agg(F.avg(confirmed)).first()[0]
-    if not recall:
-        return groups.withColumn("probability", is_conclusive.cast("double"))
-    # A common name is weak evidence on its own, but not beside a street.
-    by_name_alone = rule.isin([n for n, each in enumerate(RULES) if "street" not in each.equal])
-    numbers = {name: F.when(by_name_alone, F.log(f"{name}_bearers")) for name in _NAMES}
-    regression = Regression("binomial", {"rule": rule}, numbers | {"size": F.log("size")})
-    model = regression.fit(groups.where(~is_conclusive), confirmed)
-    odds = F.col("expected") / (1 - F.col("expected"))
-    chance = F.when(is_conclusive, 1.0).otherwise(F.least(odds * (1 / recall - 1), F.lit(1.0)))
-    return regression.predict(model, groups, "expected").withColumn("probability", chance)
-
-
-def _pairs(count: Column) -> Column:
-    return count.cast("double") * (count - 1) / 2
+    limits = _fit(*(column.to_numpy() for column in cells.toArrow().columns), customers)
+    even_odds_at = _of_rule(limits.tolist())
+    return groups.withColumn("probability", even_odds_at / (even_odds_at + F.col("strangers")))
+
+
+def _fit(
+    rules: np.ndarray, strangers: np.ndarray, ids: np.ndarray, confirmed: np.ndarray, customers: int
+) -> np.ndarray:
+    """Per rule, the expected strangers at which a match that no contact confirms has even odds."""
+    priors = np.array([rule.prior for rule in RULES])
+    # A contact that the rule itself asks for confirms nothing.
+    can_confirm = np.array([not rule.is_by_contact for rule in RULES])
+    confirmed = confirmed * can_confirm[rules]
+
+    def duplicates_among(counts: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        return np.bincount(rules, counts * limits[rules] / (limits[rules] + strangers), len(RULES))
+
+    rates, contact_share, corrections = priors, PRIOR_CONTACT_SHARE, np.zeros(len(RULES))
+    for _ in range(_FIT_STEPS):
+        limits = rates * np.exp(corrections)
+        unconfirmed = limits * (1 - contact_share * can_confirm)
+        duplicates = duplicates_among(ids - confirmed, unconfirmed)
+        duplicates = duplicates + np.bincount(rules, confirmed, len(RULES))
+        # Values are not quite independent. Contacts show how far off the strangers' estimate is.
+        foreseen = duplicates_among(ids, limits)
+        corrections += (duplicates - foreseen - corrections) / (duplicates + foreseen + 1)
+        # One pair is left out, so that a lone match cannot vouch for itself.
+        seen = np.maximum(duplicates - 2, 0)
+        rates = (seen + PRIOR_CUSTOMERS * priors) / (customers + PRIOR_CUSTOMERS)
+        shared = confirmed.sum() + PRIOR_DUPLICATES * PRIOR_CONTACT_SHARE
+        contact_share = shared / (duplicates[can_confirm].sum() + PRIOR_DUPLICATES)
+    return unconfirmed
+
+
+def _of_rule(values: list) -> Column:
+    return F.get(F.lit(values), "rule")

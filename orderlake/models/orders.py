@@ -6,6 +6,7 @@ Both models take rows of :func:`order_facts`.
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +18,6 @@ from orderlake.operators.skew import salted_join
 from orderlake.scratch import materialize
 from orderlake.sources.tables import overwrite_table, read_table
 
-# A few orders take months. Counting them as no slower than this quantile keeps the fit steady.
-_SLOWEST_ORDINARY = 0.99
-
 # A customer's own record weighs as much as the general rate once this many were expected.
 _PRIOR_CANCELLATIONS = 2.0
 
@@ -39,10 +37,15 @@ class ShippingModel:
 
     @classmethod
     def fit(cls, shipped_orders: DataFrame) -> "ShippingModel":
-        """Learn from orders that have both dates."""
-        # The exact percentile keeps one counter per distinct number of days.
-        slowest = shipped_orders.agg(F.percentile(days_to_ship(), _SLOWEST_ORDINARY)).first()[0]
-        return cls(cls._regression().fit(shipped_orders, F.least(days_to_ship(), F.lit(slowest))))
+        """Learn from orders that have both dates.
+
+        Errors are measured on a logarithmic scale, where the few orders that take months cannot
+        pull the others along. Effects multiply there, so the slowest order seen caps predictions.
+        """
+        model = cls._regression().fit(shipped_orders, log_scale(days_to_ship()))
+        slowest = shipped_orders.agg(or_zero(F.max(days_to_ship()))).first()[0]
+        with_cap = SQLTransformer(statement=f"SELECT *, {slowest} AS slowest_days FROM __THIS__")
+        return cls(PipelineModel([model, with_cap]))
 
     @classmethod
     def load(cls, path: str) -> "ShippingModel":
@@ -55,8 +58,10 @@ class ShippingModel:
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add ``predicted_days``."""
-        predicted = self._regression().predict(self.model, orders, "predicted_days")
-        return predicted.withColumn("predicted_days", F.greatest("predicted_days", F.lit(0.0)))
+        model, with_cap = self.model.stages
+        predicted = with_cap.transform(self._regression().predict(model, orders, "log_days"))
+        days = F.greatest(F.least(F.expm1("log_days"), "slowest_days"), F.lit(0))
+        return predicted.select(*orders.columns, days.alias("predicted_days"))
 
     @staticmethod
     def _regression() -> Regression:
@@ -64,9 +69,9 @@ class ShippingModel:
             "state": _tidy_state(),
             "weekday": F.dayofweek("order_date"),
             "week": F.floor(F.dayofyear("order_date") / 7),
-            "lines": F.least("line_count", F.lit(10)),
+            "lines": F.col("line_count"),
         }
-        return Regression("gaussian", categories)
+        return Regression("gaussian", categories, {"size": log_scale("line_count")}, ridge=1e-4)
 
 
 @dataclass(frozen=True)
@@ -112,7 +117,7 @@ class CancellationModel:
     def _regression() -> Regression:
         categories = {"state": _tidy_state(), "has_total": F.col("total_amount") > 0}
         numbers = {"value": log_scale("total_amount"), "size": log_scale("line_count")}
-        return Regression("binomial", categories, numbers, ridge=0.01)
+        return Regression("binomial", categories, numbers)
 
 
 def _tidy_state() -> Column:

@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.cleaning import read_date
-from orderlake.operators.layout import in_repeatable_order
+from orderlake.operators.layout import in_repeatable_order, tasks_for
 from orderlake.operators.ordered import row_number, scan_in_order
 from orderlake.operators.skew import salted_join
 from orderlake.scratch import materialize
 
-_HASH_SLOTS = 4096
 _PRIOR_CUSTOMERS = 10
 _EVERYONE = -1
 _PLACES_PER_ROW = 1024
@@ -35,16 +34,21 @@ def purchases(order_docs: DataFrame) -> DataFrame:
     return items.dropna().groupBy("customer_id", "product_id").agg(first_bought)
 
 
-def taste_clusters(bought: DataFrame, tastes: int = 96, seed: int = 7) -> DataFrame:
-    """Each customer's ``taste`` cluster and the number of products they have ``owned``."""
-    # Hashing bounds a customer's profile, however many products they bought.
-    slots = F.collect_set(F.pmod(F.hash("product_id"), F.lit(16 * _HASH_SLOTS))).alias("slots")
+def taste_clusters(
+    bought: DataFrame, tastes: int = 96, seed: int = 7, hash_slots: int = 4096
+) -> DataFrame:
+    """Each customer's ``taste`` cluster and the number of products they have ``owned``.
+
+    For clustering only, products are hashed into ``hash_slots``, which bounds a profile and the
+    cluster centres. A larger product range deserves more. Rankings always tell products apart.
+    """
+    slots = F.collect_set(F.pmod(F.hash("product_id"), F.lit(16 * hash_slots))).alias("slots")
     profiles = bought.groupBy("customer_id").agg(slots, F.count("*").alias("owned"))
     profiles = materialize(in_repeatable_order(profiles, "customer_id"))
     if profiles.isEmpty():
         return profiles.select("customer_id", F.lit(0).alias("taste"), "owned")
     stages = [
-        HashingTF(inputCol="slots", outputCol="features", numFeatures=_HASH_SLOTS, binary=True),
+        HashingTF(inputCol="slots", outputCol="features", numFeatures=hash_slots, binary=True),
         KMeans(k=tastes, seed=seed, distanceMeasure="cosine", initMode="random", maxIter=10),
     ]
     clustered = Pipeline(stages=stages).fit(profiles).transform(profiles)
@@ -97,7 +101,7 @@ def _places_to_read(customers: DataFrame, top: int) -> DataFrame:
     depth = F.col("owned") + top
     firsts = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))
     places = F.sequence("first", F.least(depth, F.col("first") + _PLACES_PER_ROW - 1))
-    tasks = customers.sparkSession.sparkContext.defaultParallelism
+    tasks = tasks_for(customers.sparkSession, 2 * (customers.agg(F.sum(depth)).first()[0] or 0))
     return (
         customers.withColumn("first", F.explode(firsts))
         .repartition(tasks, "customer_id", "first")

@@ -7,61 +7,70 @@ solver then iterates over the cells, whose number does not grow with the table.
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.aggregates import or_zero
 from orderlake.scratch import materialize
 
-# Only the commonest category values get a coefficient; the others count as average.
-MAX_CATEGORY_VALUES = 512
+_EVERY_VALUE = 2**31 - 1
 
 
 @dataclass(frozen=True)
 class Regression:
     """A model's ``family`` (gaussian, binomial or poisson) and the features it may use.
 
-    ``numbers`` are kept to one decimal, so they should be on a small scale, such as logarithms.
+    Every value of the ``categories`` gets a coefficient. Only Spark's Poisson solver has a limit,
+    of 4,096, and it fails beyond that. ``numbers`` are rounded to ``decimals`` places, which sets
+    the number of cells, so they should be on a small scale, such as logarithms.
     """
 
     family: str
     categories: Mapping[str, Column]
     numbers: Mapping[str, Column] = field(default_factory=dict)
     ridge: float = 1e-3
+    decimals: int = 1
 
-    def fit(self, rows: DataFrame, label: Column, weight: Column | None = None) -> PipelineModel:
+    def fit(self, rows: DataFrame, label: Column) -> PipelineModel:
         """Learn the mean of ``label``. With no rows to learn from, the model predicts 0."""
-        weight = F.lit(1.0) if weight is None else weight
+        label = label.cast("double")
+        # A classifier needs the two outcomes in cells of their own.
+        outcome = [label] if self.family == "binomial" else []
         cells = materialize(
             self._with_features(rows)
-            .groupBy("_tokens", *self._number_columns)
-            .agg(
-                (F.sum(label.cast("double") * weight) / F.sum(weight)).alias("label"),
-                F.sum(weight).alias("weight"),
-            )
+            .groupBy("_tokens", *self._number_columns, *outcome)
+            .agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
+            .select("_tokens", *self._number_columns, "label", "weight")
         )
         if cells.isEmpty():
             return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS _mean FROM __THIS__")])
         stages = [
-            CountVectorizer(inputCol="_tokens", outputCol="_flags", vocabSize=MAX_CATEGORY_VALUES),
+            CountVectorizer(inputCol="_tokens", outputCol="_flags", vocabSize=_EVERY_VALUE),
             VectorAssembler(inputCols=["_flags", *self._number_columns], outputCol="features"),
-            GeneralizedLinearRegression(
-                family=self.family,
-                weightCol="weight",
-                predictionCol="_mean",
-                regParam=self.ridge,
-                tol=1e-3,
-            ),
+            self._solver(),
         ]
         return Pipeline(stages=stages).fit(cells)
 
     def predict(self, model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
         """Add the model's prediction to ``rows``."""
         scored = model.transform(self._with_features(rows))
-        return scored.select(*rows.columns, F.col("_mean").alias(name))
+        is_classifier = "_chances" in scored.columns
+        mean = vector_to_array(F.col("_chances"))[1] if is_classifier else F.col("_mean")
+        return scored.select(*rows.columns, mean.alias(name))
+
+    def _solver(self) -> Estimator:
+        shared = {"weightCol": "weight", "predictionCol": "_mean", "regParam": self.ridge}
+        if self.family == "gaussian":
+            return LinearRegression(standardization=False, **shared)
+        if self.family == "binomial":
+            shared |= {"family": "binomial", "probabilityCol": "_chances"}
+            return LogisticRegression(standardization=False, tol=1e-4, **shared)
+        return GeneralizedLinearRegression(family=self.family, tol=1e-3, **shared)
 
     @property
     def _number_columns(self) -> list[str]:
@@ -69,8 +78,10 @@ class Regression:
 
     def _with_features(self, rows: DataFrame) -> DataFrame:
         tokens = (F.concat_ws("=", F.lit(name), value) for name, value in self.categories.items())
-        tenths = {f"_{name}": or_zero(F.rint(10 * x) / 10) for name, x in self.numbers.items()}
-        return rows.withColumns({"_tokens": F.array(*tokens), **tenths})
+        scale = 10**self.decimals
+        rounded = (or_zero(F.rint(scale * number) / scale) for number in self.numbers.values())
+        numbers = dict(zip(self._number_columns, rounded))
+        return rows.withColumns({"_tokens": F.array(*tokens), **numbers})
 
 
 def log_scale(value: Column | str) -> Column:

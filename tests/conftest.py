@@ -32,13 +32,25 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_shop() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_shop() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_shop(samples) -> str:
+    return f"{samples}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_shop(samples) -> str:
+    return f"{samples}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_shop(samples) -> str:
+    return f"{samples}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import string
 from collections import Counter, defaultdict
+from datetime import date
 from random import Random
 
 import numpy as np
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from orderlake import catalog
 from orderlake.functions.derived import days_to_ship
 from orderlake.layers import views
-from orderlake.models import buyers, matching, queries, recommend
+from orderlake.models import buyers, forecast, matching, queries, recommend
 from orderlake.models.orders import CancellationModel, ShippingModel, order_facts
-from orderlake.quality.identities import phone_key
+from orderlake.models.regression import Regression
+from orderlake.quality.identities import phone_key, resolve_identities
 from orderlake.sources.shop import Shop
 from tests.building import customer, frame, stored
 from tests.comparing import assert_rows, assert_same_rows, rows_of, run_sql
@@ -108,38 +110,73 @@ def test_stored_order_models_need_no_outcome_and_survive_odd_rows(spark, awkward
     assert all(0 <= row["predicted_days"] < 2 * days.max() for row in scored)
 
 
-def test_the_forecast_beats_the_recent_mean(spark, medium_shop):
+@pytest.mark.parametrize(("size", "bar"), [("medium_shop", 0.9), ("large_shop", 0.75)])
+def test_the_forecast_beats_the_recent_mean(spark, request, size, bar):
+    shop = request.getfixturevalue(size)
     statement = """
         SELECT region,
                count(*) FILTER (order_date BETWEEN '2024-09-03' AND '2024-09-30') / 28 AS mean,
                count(*) FILTER (order_date BETWEEN '2024-10-01' AND '2024-12-31') AS quarter
         FROM placed_orders GROUP BY ALL"""
-    regions = known(medium_shop, statement)
-    result = queries.forecast_daily_orders(spark, medium_shop).toPandas().merge(regions)
+    regions = known(shop, statement)
+    result = queries.forecast_daily_orders(spark, shop).toPandas().merge(regions)
     actual = result["actual_orders"]
     assert len(result) == 92 * len(regions) and actual.sum() == regions["quarter"].sum()
     baseline = (actual - result["mean"]).abs().sum()
-    assert (actual - result["forecast_orders"]).abs().sum() < 0.9 * baseline
-
-
-def test_recommendations_beat_the_best_sellers(spark, medium_shop):
+    assert (actual - result["forecast_orders"]).abs().sum() < bar * baseline
+
+
+def test_the_forecast_uses_all_five_years_and_remembers_a_quiet_region(spark):
+    day = F.date_add(F.lit(date(2019, 10, 1)), F.col("id").cast("int"))
+    # Only the two oldest Decembers had a peak, and the West has not ordered since May.
+    volume = F.when((F.month(day) == 12) & (F.year(day) < 2021), 20).otherwise(2)
+    regions = F.when(day < date(2024, 6, 1), F.lit(["East", "West"])).otherwise(F.lit(["East"]))
+    days = spark.range(1_827).select(day.alias("order_date"), volume.alias("n"), F.explode(regions))
+    orders = days.select("order_date", F.explode(F.array_repeat("col", "n")).alias("region"))
+    stray = frame(spark, orders.schema, [(date(1901, 1, 1), "East")])
+    result = forecast.forecast_orders(orders.union(stray), date(2024, 10, 1), date(2024, 12, 31))
+    means = result.groupBy("region", F.month("forecast_date")).avg("forecast_orders").collect()
+    mean = {(region, month): value for region, month, value in means}
+    assert mean["East", 12] > 2 * mean["East", 10] > 2 and mean["West", 10] > 0.2
+
+
+@pytest.mark.parametrize("rare_values", [600, 5_000])
+def test_heavy_categories_are_learned_beside_many_rare_ones(spark, rare_values):
+    number = F.col("id")
+    kind = F.when(number < 3 * rare_values, F.floor(number / 3)).otherwise(-1 - number % 2)
+    rows = spark.range(60_000).select(kind.alias("kind"), F.when(kind >= 0, number % 3).alias("x"))
+    days = F.when(F.col("kind") == -1, 30).when(F.col("kind") == -2, 2).otherwise(16)
+    heavy = rows.where("kind < 0").distinct()
+    for family, label, means in (("gaussian", days, (30, 2)), ("binomial", days > 20, (1, 0))):
+        regression = Regression(family, {"kind": F.col("kind"), "x": F.col("x")})
+        predicted = regression.predict(regression.fit(rows, label), heavy, "mean")
+        learned = [row["mean"] for row in predicted.orderBy(F.desc("kind")).collect()]
+        assert learned == pytest.approx(means, abs=0.1)
+
+
+@pytest.mark.parametrize(("size", "bar"), [("medium_shop", 1.05), ("large_shop", 1.1)])
+def test_recommendations_beat_the_best_sellers(spark, request, size, bar):
+    shop = request.getfixturevalue(size)
     statement = """
         SELECT customer_id, product_id, min(order_date) < '2024-07-01' FROM sold GROUP BY ALL"""
     owned, later, lists = defaultdict(set), defaultdict(set), defaultdict(set)
-    for buyer, product, is_early in known(medium_shop, statement).dropna().itertuples(index=False):
+    for buyer, product, is_early in known(shop, statement).dropna().itertuples(index=False):
         (owned if is_early else later)[buyer].add(product)
-    for row in queries.recommend_products(spark, medium_shop).collect():
+    for row in queries.recommend_products(spark, shop).collect():
         lists[row.customer_id].add(row.product_id)
     assert all(len(lists[buyer] - products) == 10 for buyer, products in owned.items())
 
     popularity = Counter(product for products in owned.values() for product in products)
     popular = sorted(popularity, key=lambda product: (-popularity[product], product))
-    baseline = {buyer: [p for p in popular if p not in owned[buyer]][:10] for buyer in owned}
+    baseline = {
+        buyer: [product for product in popular[: 10 + len(has)] if product not in has][:10]
+        for buyer, has in owned.items()
+    }
     hits, baseline_hits = (
         sum(not later[buyer].isdisjoint(offers[buyer]) for buyer in owned)
         for offers in (lists, baseline)
     )
-    assert hits > 1.05 * baseline_hits
+    assert hits > bar * baseline_hits
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -194,6 +231,31 @@ def test_matching_finds_duplicates_that_share_no_contact(spark):
     assert len(hidden & {link.customer_id for link in links}) > 0.9 * len(hidden)
 
 
+def test_matching_needs_no_exact_pair_and_keeps_namesakes_apart(spark):
+    # The people, and their deliberately misspelled second accounts, are made up for the test.
+    random, documents = Random(7), []
+
+    def word() -> str:
+        return "".join(random.choices(string.ascii_lowercase, k=8))
+
+    def home() -> tuple:
+        return word(), word(), "MA", str(random.randint(10_000, 99_999))
+
+    for n in range(200):
+        first, last, email = word(), word(), f"{word()}@x.test"
+        documents.append(customer(f"A{n}", first, last, email, None, home()))
+        documents.append(customer(f"B{n}", first, last[1:], email if n % 2 else None, None, home()))
+    documents += [
+        customer("M1", "Mary", "Okafor", None, "555 010 0000", home()),
+        customer("M2", "Mary", "Lindqvist", None, "555 010 0000", home()),
+        customer("J1", "John", "Smith", address=("1 Main St", "Boston", "MA", "02134")),
+        customer("J2", "John", "Smith", address=("1 Main St", "Austin", "TX", "73301")),
+    ]
+    links = matching.match_customers(frame(spark, "customer_docs", stored(*documents)))
+    expected = [(f"B{n}", f"A{n}") for n in range(200)]
+    assert_rows(links.select("customer_id", "person_id"), expected)
+
+
 def test_matching_recovers_people_whose_shared_phone_is_hidden(spark, medium_shop):
     documents = Shop(spark, medium_shop).customer_docs
     holders = documents.groupBy(phone_key()).agg(F.sort_array(F.collect_set("customer_id")))
@@ -202,3 +264,6 @@ def test_matching_recovers_people_whose_shared_phone_is_hidden(spark, medium_sho
     found = {(link.matched_customer_id, link.customer_id) for link in links}
     assert len(found & pairs) > 0.5 * len(pairs)
     assert len(found) < 0.06 * documents.count()
+    # Some true duplicates share no contact at all, so this understates the precision.
+    person = dict(resolve_identities(documents).select("customer_id", "person_id").collect())
+    assert sum(person[one] == person[other] for one, other in found) > 0.7 * len(found)
