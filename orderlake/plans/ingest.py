@@ -61,8 +61,8 @@ def ingest_export(
     return Ingest(lake.write_all(**frames), classified)
 
 
-def ingest_inferred(lake: Lake, collection: Collection, folder: str) -> dict[str, DataFrame]:
-    """Land every JSON object with all its fields, then build silver from the declared ones.
+def land_inferred(lake: Lake, collection: Collection, folder: str) -> Ingest:
+    """Replace bronze with every JSON object and all its fields.
 
     New fields reach bronze as new columns, and a field whose type drifts is kept as a variant.
     Only lines that are no JSON object are quarantined.
@@ -70,9 +70,14 @@ def ingest_inferred(lake: Lake, collection: Collection, folder: str) -> dict[str
     parsed = materialize(inference.parse_unwrapped(exports.read_lines(lake.spark, folder)))
     documents = parsed.where(F.col("outcome") == exports.OK).select("document")
     frames = {
-        collection.bronze: inference.to_columns(documents),
+        collection.bronze: inference.to_columns(documents, collection.document),
         collection.quarantine: exports.rejected_lines(parsed),
     }
-    stored = lake.write_all(**frames)
+    return Ingest(lake.write_all(**frames), parsed)
+
+
+def ingest_inferred(lake: Lake, collection: Collection, folder: str) -> dict[str, DataFrame]:
+    """As :func:`land_inferred`, then build silver from the declared fields."""
+    stored = land_inferred(lake, collection, folder).tables
     declared = inference.conform(stored[collection.bronze], collection.document)
     return stored | lake.write_all(**{collection.silver: collection.to_silver(declared)})

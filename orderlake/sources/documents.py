@@ -3,12 +3,13 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlake.schemas import CUSTOMER_DOCUMENT, ORDER_DOCUMENT, body_of
-from orderlake.sources import exports
+from orderlake.scratch import materialize
+from orderlake.sources import exports, inference
 
 
 @dataclass(frozen=True)
@@ -41,18 +42,40 @@ def scan_documents(spark: SparkSession, source: Source, document: StructType) ->
     if source.fmt == "mongodb":
         # This connector hands over an object id as its hexadecimal text.
         text_id = StructType([StructField("_id", StringType()), *body_of(document)])
-        wrapped_id = F.struct(F.col("_id").alias("oid"))
-        return reader.schema(text_id).load(source.path).withColumn("_id", wrapped_id)
+        return reader.schema(text_id).load(source.path).withColumn("_id", _wrapped_id())
     return reader.schema(document).load(source.path)
 
 
+def scan_with_own_schema(spark: SparkSession, source: Source, document: StructType) -> DataFrame:
+    """Read a collection with every field that it holds, whether ``document`` declares it or not."""
+    if source.fmt == "json":
+        parsed = materialize(_or_fail(inference.parse_unwrapped(_filled_lines(spark, source.path))))
+        return inference.to_columns(parsed.select("document"), document)
+    options = {"mergeSchema": "true", **source.options}
+    documents = spark.read.format(source.fmt).options(**options).load(source.path)
+    if ("_id", "string") in documents.dtypes:
+        return documents.withColumn("_id", _wrapped_id())
+    return documents
+
+
+def _wrapped_id() -> Column:
+    return F.struct(F.col("_id").alias("oid"))
+
+
 def _scan_json(spark: SparkSession, folder: str, document: StructType) -> DataFrame:
+    classified = exports.classify_lines(_filled_lines(spark, folder), document)
+    return exports.accepted_documents(_or_fail(classified), document)
+
+
+def _filled_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.read_lines(spark, folder).where(F.col("raw_line").rlike(r"\S"))
+
+
+def _or_fail(lines: DataFrame) -> DataFrame:
     """A scan has nowhere to quarantine a bad line, so it fails instead of losing the line."""
-    lines = exports.read_lines(spark, folder).where(F.col("raw_line").rlike(r"\S"))
     complaint = F.concat_ws(" ", "outcome", F.lit("line in"), "file_name")
     checked = F.when(F.col("outcome") == exports.OK, exports.OK).otherwise(F.raise_error(complaint))
-    classified = exports.classify_lines(lines, document).withColumn("outcome", checked)
-    return exports.accepted_documents(classified, document)
+    return lines.withColumn("outcome", checked)
 
 
 def with_oid(documents: DataFrame) -> DataFrame:

@@ -13,14 +13,13 @@ from orderlake.schemas import body_of
 OK = "ok"
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
-_MAX_NAME_LENGTH = 200
 
 
 def read_lines(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
     """``file_name`` and ``raw_line`` of every line in every file below ``folder``.
 
-    In a ``numbered`` export each line starts with its position and a tab, as ``nl`` writes it.
-    The position is returned as ``line_id``; large files still split over many tasks.
+    In a ``numbered`` export each line starts with its ``line_id`` and the URL-encoded name of the
+    file that it first stood in, each followed by a tab. Large files still split over many tasks.
     """
     return _to_lines(spark.read.text(folder, **_TEXT_OPTIONS), numbered)
 
@@ -34,15 +33,15 @@ def stream_lines(
 
 
 def _to_lines(text: DataFrame, numbered: bool) -> DataFrame:
-    file_name = F.col("_metadata.file_path").alias("file_name")
     if not numbered:
+        file_name = F.col("_metadata.file_path").alias("file_name")
         split_start = F.col("_metadata.file_block_start").alias("split_start")
         return text.select(file_name, split_start, F.col("value").alias("raw_line"))
-    parts = F.split("value", "\t", 2)
+    parts = F.split("value", "\t", 3)
     return text.select(
         parts[0].cast("bigint").alias("line_id"),
-        file_name,
-        F.coalesce(F.get(parts, 1), F.lit("")).alias("raw_line"),
+        F.url_decode(parts[1]).alias("file_name"),
+        F.coalesce(F.get(parts, 2), F.lit("")).alias("raw_line"),
     )
 
 
@@ -57,10 +56,10 @@ def number_lines(lines: DataFrame, after: int = 0) -> DataFrame:
 
 def restore_files(archive: DataFrame, folder: str, numbered: bool = False) -> str:
     """Unpack an export that was archived as a table of lines into a new folder of text files."""
-    line = F.concat_ws("\t", "line_id", "raw_line") if numbered else F.col("raw_line")
-    # An archived name need not be one that a file system accepts.
-    name = F.substring(F.regexp_replace("file_name", r"[^A-Za-z0-9.-]", "-"), 1, _MAX_NAME_LENGTH)
-    archive.select(name.alias("file"), line).write.partitionBy("file").text(folder, lineSep="\n")
+    origin = ["line_id", F.url_encode("file_name")] if numbered else []
+    # An archived name need not be one that a file system accepts, so its digest names the folder.
+    lines = archive.select(F.md5("file_name").alias("file"), F.concat_ws("\t", *origin, "raw_line"))
+    lines.write.partitionBy("file").text(folder, lineSep="\n")
     return folder
 
 

@@ -1,5 +1,8 @@
 """Documents without a declared schema: finding their columns, and narrowing them again."""
 
+from collections.abc import Callable, Iterator
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -7,7 +10,6 @@ from pyspark.sql.types import (
     DataType,
     DecimalType,
     DoubleType,
-    NullType,
     StructField,
     StructType,
     VariantType,
@@ -15,12 +17,18 @@ from pyspark.sql.types import (
 
 from orderlake.functions import extended_json, variants
 from orderlake.operators.projection import with_computed
+from orderlake.scratch import materialize
 from orderlake.sources.exports import OK
 
-MAX_COLUMNS = 500
 OTHER_FIELDS = "_other_fields"
 
-_PLAIN_NAME = r"\A[A-Za-z_][A-Za-z0-9_]*\z"
+# For the path of each object or array, the kinds of its members. An array has one: its element.
+_Tree = dict[str, dict[str, str]]
+_ELEMENT = "[]"
+# Values that are nested deeper are stored whole, as variants.
+_MAX_DEPTH = 8
+
+_PLAIN_NAME = r"\A[A-Za-z_][A-Za-z0-9_]{0,254}\z"
 _JSON_TEXT = f'"{extended_json.STRING_BODY}"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
@@ -46,54 +54,123 @@ def parse_unwrapped(lines: DataFrame) -> DataFrame:
     )
 
 
-def to_columns(documents: DataFrame) -> DataFrame:
-    """Spread each ``document`` over typed columns, inferred from all documents.
+def to_columns(documents: DataFrame, declared: StructType, max_fields: int = 500) -> DataFrame:
+    """Spread each ``document`` over typed columns, inferred from all documents. No value is lost.
 
-    The commonest ``MAX_COLUMNS`` fields get a column. The rest, and those whose names a table
-    cannot hold or tell apart, are kept in the map ``_other_fields``, so no value is lost.
+    Every ``declared`` field gets a column, and so do the ``max_fields`` commonest others. The
+    rest, and those whose names a table cannot hold or tell apart, go into the map
+    ``_other_fields``. A nested object with such names, or one keyed by ids, stays a variant.
     """
     fields = variants.members(F.col("document"))
-    census = (
-        documents.select(F.explode(fields))
-        .where(F.col("key").rlike(_PLAIN_NAME))
-        .groupBy("key")
-        .agg(F.count("*").alias("uses"), F.schema_of_variant_agg("value").alias("type"))
-    )
-    columns: dict[str, StructField] = {}
-    for row in census.orderBy(F.desc("uses"), "key").limit(MAX_COLUMNS).collect():
-        kind = _storable(DataType.fromDDL(row.type.replace("OBJECT<", "STRUCT<")))
-        columns.setdefault(row.key.lower(), StructField(row.key, kind))
-    columns.pop(OTHER_FIELDS, None)
-    schema = StructType([columns[name] for name in sorted(columns)])
+    census = _census(documents.select(F.lit("").alias("parent"), F.explode(fields)))
+    is_declared = F.col("key").isin(declared.names)
+    commonest = census.where("is_plain").orderBy(F.desc(is_declared), F.desc("uses"), "key")
+    names, kinds = {name.lower(): name for name in declared.names}, {}
+    for row in commonest.limit(len(declared) + max_fields).collect():
+        folded = row.key.lower()
+        if folded != OTHER_FIELDS and names.setdefault(folded, row.key) == row.key:
+            kinds[row.key] = row.kind
+    tree = {"": kinds} | _nested_kinds(documents, kinds, max_fields)
+    types = {field.name: field.dataType for field in (*declared, *_struct_at("", tree))}
+    schema = StructType([StructField(name, types[name]) for name in sorted(types, key=str.lower)])
     others = F.map_filter(fields, lambda key, _: ~key.isin(schema.names)).alias(OTHER_FIELDS)
     typed = documents.select(F.col("document").cast(schema).alias("typed"), others)
     return typed.select("typed.*", OTHER_FIELDS)
 
 
-def _storable(kind: DataType) -> DataType:
-    """Keep fractions as doubles, and fall back to variant for what a columnar file cannot store."""
-    if isinstance(kind, ArrayType):
-        return ArrayType(_storable(kind.elementType))
-    if isinstance(kind, StructType):
-        distinct_names = {name.lower() for name in kind.names}
-        if not 0 < len(kind) == len(distinct_names) <= MAX_COLUMNS:
-            return VariantType()
-        return StructType([StructField(field.name, _storable(field.dataType)) for field in kind])
-    if isinstance(kind, DecimalType) and kind.scale > 0:
-        return DoubleType()
-    return VariantType() if isinstance(kind, NullType) else kind
+def _census(members: DataFrame) -> DataFrame:
+    """The ``uses`` and ``kind`` of each ``parent`` and ``key``, without looking inside values."""
+    value = F.col("value")
+    shallow = (
+        F.when(variants.members(value).isNotNull(), F.parse_json(F.lit("{}")))
+        .when(variants.elements(value).isNotNull(), F.parse_json(F.lit("[]")))
+        .otherwise(value)
+    )
+    counted = members.groupBy("parent", "key").agg(
+        F.count("*").alias("uses"), F.schema_of_variant_agg(shallow).alias("kind")
+    )
+    return counted.withColumn("is_plain", F.col("key").rlike(_PLAIN_NAME))
+
+
+def _nested_kinds(documents: DataFrame, top: dict[str, str], max_fields: int) -> _Tree:
+    """Descend level by level. Keys are counted in Spark, and only ``max_fields`` come back."""
+    value, path = F.col("value"), F.concat_ws(".", "parent", "key")
+    top_members = F.explode(variants.members(F.col("document")))
+    members = documents.select(F.lit("").alias("parent"), top_members)
+    entries = F.coalesce(
+        F.map_entries(variants.members(value)),
+        F.transform(
+            variants.elements(value),
+            lambda element: F.struct(F.lit(_ELEMENT).alias("key"), element.alias("value")),
+        ),
+    )
+    tree, level = {}, {"": top}
+    for _ in range(_MAX_DEPTH):
+        containers = [
+            f"{parent}.{key}"
+            for parent, kinds in level.items()
+            for key, kind in kinds.items()
+            if kind.startswith(("OBJECT", "ARRAY"))
+        ]
+        if not containers:
+            break
+        opened = members.where(path.isin(containers))
+        members = opened.select(path.alias("parent"), F.inline(entries))
+        census = materialize(_census(members))
+        is_storable = F.col("is_plain") | (F.col("key") == _ELEMENT)
+        names = F.count_distinct(F.when(is_storable, F.lower("key")))
+        widths = census.groupBy("parent").agg(F.count("*").alias("width"), names.alias("names"))
+        sound = sorted(widths.where("width = names").select("width", "parent").collect())
+        totals = accumulate(width for width, _ in sound)
+        chosen = [parent for (_, parent), total in zip(sound, totals) if total <= max_fields]
+        level = {parent: {} for parent in chosen}
+        for row in census.where(F.col("parent").isin(chosen)).collect():
+            level[row.parent][row.key] = row.kind
+        tree |= level
+    return tree
+
+
+def _struct_at(path: str, tree: _Tree) -> StructType:
+    kinds = sorted(tree[path].items())
+    return StructType([StructField(key, _type_at(f"{path}.{key}", k, tree)) for key, k in kinds])
+
+
+def _type_at(path: str, kind: str, tree: _Tree) -> DataType:
+    """Keep fractions as doubles, and fall back to variant for what was not looked into."""
+    if path in tree:
+        inside = _struct_at(path, tree)
+        return ArrayType(inside[_ELEMENT].dataType) if kind.startswith("ARRAY") else inside
+    if kind.startswith(("OBJECT", "ARRAY", "VOID")):
+        return VariantType()
+    scalar = DataType.fromDDL(kind)
+    return DoubleType() if isinstance(scalar, DecimalType) and scalar.scale > 0 else scalar
 
 
 def conform(bronze: DataFrame, document: StructType) -> DataFrame:
-    """The declared fields of an inferred table; null where one is absent or cannot convert."""
-
-    def declared(field: StructField) -> Column:
-        if field.name not in bronze.columns:
-            return F.lit(None).cast(field.dataType)
-        boxed = F.to_variant_object(F.struct(field.name))
-        return variants.member(boxed, field.name).try_cast(field.dataType)
-
-    return bronze.select(*(declared(field).alias(field.name) for field in document))
+    """Exactly the declared fields of a table, at any depth; null where absent or inconvertible."""
+    return bronze.select(*_declared_fields(F.col, bronze.schema, document))
+
+
+def _declared_fields(
+    field_of: Callable[[str], Column], stored: StructType, declared: StructType
+) -> Iterator[Column]:
+    for name, wanted in ((field.name, field.dataType) for field in declared):
+        if name in stored.names:
+            yield _converted(field_of(name), stored[name].dataType, wanted).alias(name)
+        else:
+            yield F.lit(None).cast(wanted).alias(name)
+
+
+def _converted(value: Column, stored: DataType, wanted: DataType) -> Column:
+    if stored.simpleString() == wanted.simpleString():
+        return value
+    if isinstance(stored, StructType) and isinstance(wanted, StructType):
+        fields = _declared_fields(value.getField, stored, wanted)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(stored, ArrayType) and isinstance(wanted, ArrayType):
+        return F.transform(value, lambda x: _converted(x, stored.elementType, wanted.elementType))
+    boxed = F.to_variant_object(F.struct(value.alias("value")))
+    return variants.member(boxed, "value").try_cast(wanted)
 
 
 def describe_columns(table_name: str, frame: DataFrame) -> DataFrame:

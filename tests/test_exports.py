@@ -5,13 +5,15 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql.types import StructType
 
+from orderlake.layers import silver
 from orderlake.plans import ingest, queries
 from orderlake.plans.lake import Lake
 from orderlake.quality import profiling, reconciliation
 from orderlake.quality.queries import export_field_census
 from orderlake.schemas import CUSTOMER_DOCUMENT, EXPORT_LINE, ORDER_DOCUMENT, SILVER_ORDER_LINE
-from orderlake.sources import exports
+from orderlake.sources import exports, inference
 from orderlake.sources.documents import Source, scan_orders
 from tests import brute_force
 from tests.building import export, frame, oid, order, stored, write_shop
@@ -96,6 +98,14 @@ def test_a_load_replaces_bronze_and_quarantines_bad_lines_unchanged(spark, tmp_p
     assert_rows(lake.read("rejected_order_lines"), rejected)
 
 
+def test_quarantined_lines_keep_the_name_of_their_archived_file(spark, tmp_path):
+    names = ["a b.jsonl", "a-b.jsonl", "é/\t\n%+", "", "x" * 300 + "1", "x" * 300 + "2"]
+    archived = [(number, name, f"bad\t{number}") for number, name in enumerate(names)]
+    folder = exports.restore_files(frame(spark, EXPORT_LINE, archived), f"{tmp_path}/in", True)
+    load = ingest.ingest_export(Lake.scratch(spark), ingest.ORDERS, folder, numbered=True)
+    assert_rows(load.tables["rejected_order_lines"].drop("reason"), archived)
+
+
 def test_a_json_scan_fails_on_a_bad_line_instead_of_losing_it(spark, tmp_path):
     documents = stored(order())
     good = Source(write_lines(tmp_path / "good", *documents, ""), "json")
@@ -175,6 +185,30 @@ def test_inferred_bronze_keeps_new_and_drifting_fields_while_silver_keeps_its_ow
     assert_rows(tables["rejected_order_lines"].drop("file_name"), [("[", "malformed")])
 
 
+def test_no_number_or_spelling_of_extra_fields_changes_silver(spark, tmp_path):
+    documents = stored(*(order(f"O{number}", shipping_date="2024-02") for number in range(3)))
+    extras = {f"a{number}": number for number in range(600)} | {"Status": "other"}
+    widened = (
+        each | extras | {"seen_by": {f"user{n}_{k}": True for k in range(400)}}
+        for n, each in enumerate(documents)
+    )
+    folder = write_lines(tmp_path / "export", *widened)
+    tables = ingest.ingest_inferred(Lake.scratch(spark), ingest.ORDERS, folder)
+    expected = silver.silver_orders(frame(spark, "order_docs", documents))
+    assert_same_rows(rows_of(tables["silver_orders"]), rows_of(expected))
+    bronze = tables["bronze_orders"]
+    (others,) = bronze.selectExpr("map_keys(_other_fields)").first()
+    assert {*extras, "seen_by"} <= {*bronze.columns, *others} and "Status" in others
+
+
+def test_an_object_keyed_by_ids_is_stored_whole_without_listing_its_keys(spark):
+    lines = [json.dumps({"a": {"plain": [{"b": 1}], "by_id": {f"k{n}": n}}}) for n in range(30)]
+    parsed = inference.parse_unwrapped(frame(spark, EXPORT_LINE, export(lines)))
+    table = inference.to_columns(parsed, StructType(), max_fields=20)
+    assert table.dtypes[0] == ("a", "struct<by_id:variant,plain:array<struct<b:bigint>>>")
+    assert_rows(table.selectExpr("to_json(a.by_id)"), [(f'{{"k{n}":{n}}}',) for n in range(30)])
+
+
 def test_inference_lands_every_json_object(spark, awkward_shop):
     lines = brute_force.classify_export(awkward_shop, "order_export", ORDER_DOCUMENT)
     objects = sum(line["outcome"] != "malformed" for line in lines)
