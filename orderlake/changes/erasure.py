@@ -1,6 +1,6 @@
 """Removing the personal data of deleted customers from every layer, while keeping their sales."""
 
-import logging
+import posixpath
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 from orderlake.changes import feed
 from orderlake.operators.skew import salted_join
 from orderlake.parallel import run_together
-from orderlake.plans.lake import Lake
+from orderlake.plans.lake import TABLES, Lake
 from orderlake.sources import files
-from orderlake.sources.tables import PLAIN_FORMATS, overwrite_table, read_table
-
-logger = logging.getLogger(__name__)
+from orderlake.sources.tables import PLAIN_FORMATS, overwrite_table, read_partitioned, read_table
 
 # The tables that lose an erased customer's rows, and those that only lose these columns.
 CUSTOMER_TABLES = ("bronze_customers", "silver_customers", "valid_customers", "invalid_customers")
@@ -25,6 +23,8 @@ PERSONAL_COLUMNS = {
     "gold_order_details": ("customer_name", "customer_email"),
 }
 
+_AFFECTED_TABLES = (*CUSTOMER_TABLES, *PERSONAL_COLUMNS)
+
 _COUNTED_AS = {
     "bronze_customers": "documents_removed",
     "silver_customers": "records_removed",
@@ -56,14 +56,17 @@ def erase_customers(lake: Lake, customer_ids: DataFrame, request: str) -> DataFr
     receipt = read_table(lake.spark, f"{folder}/receipt", lake.fmt)
     if not receipt.isEmpty():
         rewrite = partial(_rewrite, lake, folder, receipt.select("customer_id"))
-        tables = (*CUSTOMER_TABLES, *PERSONAL_COLUMNS)
-        run_together(lake.spark, *(partial(rewrite, name) for name in tables))
+        places = ((name, path) for name in _AFFECTED_TABLES for path in _locations(lake, name))
+        run_together(lake.spark, *(partial(rewrite, *place) for place in places))
     files.mark(lake.spark, f"{folder}/done")
     return receipt
 
 
 def _check_none_unfinished(lake: Lake) -> None:
-    """Resuming a stopped request after a newer one would bring the newer one's customers back."""
+    """Resuming a stopped job after a newer request would bring that one's customers back."""
+    for name in _AFFECTED_TABLES:
+        if files.list_names(lake.spark, lake.staging(name)):
+            raise RuntimeError(f"finish optimizing {name} first")
     for request in files.list_names(lake.spark, f"{lake.root}/erasures"):
         folder = f"{lake.root}/erasures/{request}"
         is_begun = files.is_complete(lake.spark, f"{folder}/receipt")
@@ -79,23 +82,30 @@ def _receipt(lake: Lake, customer_ids: DataFrame) -> DataFrame:
     return receipt.fillna(0)
 
 
-def _rewrite(lake: Lake, folder: str, erased: DataFrame, name: str) -> None:
-    """Replace a table by its scrubbed self, through a copy, so that one is always complete."""
-    spark, copy, done = lake.spark, f"{folder}/{name}", f"{folder}/{name}.done"
-    is_resumed = files.is_complete(spark, copy)
-    if files.exists(spark, done) or not (is_resumed or files.exists(spark, lake.path(name))):
+def _locations(lake: Lake, name: str) -> list[str]:
+    """The table itself, and the folders of it that optimizing has superseded."""
+    attic = lake.attic(name)
+    return [lake.path(name), *(f"{attic}/{each}" for each in files.list_names(lake.spark, attic))]
+
+
+def _rewrite(lake: Lake, folder: str, erased: DataFrame, name: str, path: str) -> None:
+    """Replace a table by its scrubbed copy, so that one of the two is always complete.
+
+    The copy is moved into the table's place. So it cannot stay behind, with the personal data of
+    customers who are erased later, wherever a run stops.
+    """
+    spark, copy = lake.spark, f"{folder}/{posixpath.basename(path)}"
+    if files.exists(spark, f"{copy}.done"):
         return
-    if is_resumed:
-        scrubbed = read_table(spark, copy, lake.fmt)
-    else:
-        scrubbed = overwrite_table(_scrub(name, lake.read(name), erased), copy, lake.fmt)
-    stored = lake.write(name, scrubbed)
-    files.mark(spark, done)
-    # The copy holds no erased value, but must not outlive the erasure of the next customer.
-    if is_resumed:
-        logger.warning("The stopped run left a copy of %s in %s; please remove it", name, copy)
-    else:
-        overwrite_table(stored.limit(0), copy, lake.fmt)
+    if not files.is_complete(spark, copy):
+        if not files.exists(spark, path):
+            return
+        table, partition_by = read_partitioned(spark, path, lake.fmt)
+        scrubbed = TABLES[name].arrange(_scrub(name, table, erased))
+        overwrite_table(scrubbed, copy, lake.fmt, partitionBy=partition_by)
+    overwrite_table(spark.range(0), path, lake.fmt)
+    files.put_in_place(spark, copy, path, f"{folder}/emptied")
+    files.mark(spark, f"{copy}.done")
 
 
 def _scrub(name: str, table: DataFrame, erased: DataFrame) -> DataFrame:

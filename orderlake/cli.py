@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 from orderlake import catalog, schemas
 from orderlake.changes import erasure, followers
 from orderlake.changes.mirror import DocumentMirror
-from orderlake.layers import views
 from orderlake.layers.mode import Mode
 from orderlake.plans import maintenance, refresh
 from orderlake.plans.lake import Lake, control_totals
@@ -35,7 +34,7 @@ _FEED_JOBS = {
     "deadlines": lambda shop, folder: ShippingDeadlines(shop.spark, folder),
     "status-totals": lambda shop, folder: LiveStatusTotals(shop.spark, folder, shop.order_docs),
     "regional-sales": lambda shop, folder: RegionalSales(
-        shop.spark, folder, views.customer_regions(shop.customer_docs, shop.state_regions)
+        shop.spark, folder, shop.customer_source, shop.state_regions
     ),
 }
 
@@ -59,7 +58,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
     lake = Lake(spark, args.lake, args.format)
     if args.source_format == "json":
-        run = refresh.refresh_from_export(lake, args.orders, args.customers, args.mode, args.as_of)
+        run = refresh.refresh_from_export(
+            lake, args.orders, args.customers, args.mode, args.as_of, args.infer_schema
+        )
     else:
         orders, customers = source(args.orders), source(args.customers)
         run = refresh.refresh(lake, orders, customers, args.mode, args.as_of)
@@ -81,6 +82,14 @@ def _zorder(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.file_inventory(stored, args.by).drop("file").show(truncate=False)
 
 
+def _optimize(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compact and cluster tables of a lake where they lie."""
+    lake = Lake(spark, args.lake, args.format)
+    maintenance.optimize_lake(lake, {name: keys for name, *keys in args.table}, args.files)
+    for name, *keys in args.table:
+        maintenance.file_inventory(lake.read(name), keys).drop("file").show(truncate=False)
+
+
 def _export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a table as CSV, with nested columns as JSON text."""
     csv_files.export_csv(read_table(spark, args.table, args.format), args.output)
@@ -152,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     rebuild = command("refresh", _refresh, "orders", "customers", "lake")
     rebuild.add_argument("--source-format", default="parquet", help="parquet, json, mongodb, ...")
     rebuild.add_argument("--option", nargs=2, action="append", default=[], help="for the reader")
+    rebuild.add_argument("--infer-schema", action="store_true", help="keep undeclared JSON fields")
     rebuild.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.DOCUMENTED)
 
     publish = command("publish", _publish, "live", "lake")
@@ -165,6 +175,12 @@ def _parser() -> argparse.ArgumentParser:
     zorder.add_argument("--by", nargs="+", required=True)
     zorder.add_argument("--files", type=int)
 
+    optimize = command("optimize", _optimize, "lake")
+    optimize.add_argument(
+        "--table", nargs="+", action="append", required=True, metavar=("NAME", "KEY")
+    )
+    optimize.add_argument("--files", type=int, help="at most so many in a partition")
+
     export = command("export-csv", _export_csv, "table", "output")
     erase = command("erase", _erase, "lake", "ids", "request")
 
@@ -184,6 +200,6 @@ def _parser() -> argparse.ArgumentParser:
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}: {run.__doc__}" for name, run in catalog.queries().items())
 
-    for sub in (rebuild, publish, compact, zorder, export, erase, query):
+    for sub in (rebuild, publish, compact, zorder, optimize, export, erase, query):
         sub.add_argument("--format", default="parquet", help="of tables: parquet, orc, delta, ...")
     return parser

@@ -13,7 +13,9 @@ from orderlake.functions.aggregates import money_mean, money_sum
 from orderlake.functions.derived import SHIPPED, full_name, has_status, order_year
 from orderlake.layers import kpis, silver
 from orderlake.layers.mode import Mode
+from orderlake.operators.skew import HotKeys
 from orderlake.operators.totals import attach_kpis, attach_kpis_outer
+from orderlake.scratch import materialize
 
 
 def orders_analytics(orders: DataFrame, mode: Mode = Mode.DOCUMENTED) -> DataFrame:
@@ -27,12 +29,28 @@ def sales_metrics(orders: DataFrame, lines: DataFrame, mode: Mode = Mode.DOCUMEN
     return attach_kpis_outer(overall, kpis.product_revenue(lines, mode))
 
 
+def kpi_tables(
+    orders: DataFrame, lines: DataFrame, mode: Mode = Mode.DOCUMENTED
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`orders_analytics` and :func:`sales_metrics`, with all their KPIs from one pass."""
+    measured = (
+        F.struct(*(value.alias(name) for name, value in named.items()))
+        for named in (kpis.order_kpis(mode), kpis.sales_kpis(mode))
+    )
+    figures = materialize(orders.agg(*measured).toDF("orders", "sales"))
+    products = kpis.product_revenue(lines, mode, figures.select("orders.total_revenue"))
+    return (
+        attach_kpis(figures.select("orders.*"), kpis.status_counts(orders)),
+        attach_kpis_outer(figures.select("sales.*"), materialize(products)),
+    )
+
+
 def customer_kpis(customers: DataFrame, as_of: date | None = None) -> DataFrame:
     """One row with the number of customers, their mean tenure and the span of registrations."""
     return kpis.measure(customers, kpis.customer_kpis(as_of))
 
 
-def order_details(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def order_details(orders: DataFrame, customers: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """One row per order and record of its customer, with name, email and region (the state)."""
     contacts = silver.with_region(customers).select(
         "customer_id",
@@ -40,7 +58,8 @@ def order_details(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.col("email").alias("customer_email"),
         "region",
     )
-    return silver.join_customers(orders, contacts).select(*orders.columns, *contacts.columns[1:])
+    joined = silver.join_customers(orders, contacts, hot)
+    return joined.select(*orders.columns, *contacts.columns[1:])
 
 
 def regional_sales(details: DataFrame) -> DataFrame:

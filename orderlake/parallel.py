@@ -9,9 +9,11 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+ACTIONS_AT_ONCE = 16
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run all actions to their end under the caller's job group, then raise the first failure."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [each.result() for each in running]

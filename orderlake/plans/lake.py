@@ -14,6 +14,7 @@ from orderlake.operators.layout import cluster
 from orderlake.parallel import run_together
 from orderlake.schemas import MONEY_TOTAL
 from orderlake.scratch import new_folder
+from orderlake.sources import files
 from orderlake.sources.tables import overwrite_table, read_table
 
 logger = logging.getLogger(__name__)
@@ -27,6 +28,10 @@ class Table:
     control: str | None = None
     cluster_by: str | None = None
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows as they should lie in the table's files."""
+        return cluster(rows, [self.cluster_by]) if self.cluster_by else rows
+
 
 TABLES = {
     "bronze_orders": Table("bronze"),
@@ -69,6 +74,18 @@ class Lake:
         """Where the table lies."""
         return f"{self.root.rstrip('/')}/{TABLES[name].layer}/{name}"
 
+    def staging(self, name: str) -> str:
+        """Where an optimized folder of the table waits to be put in place."""
+        return f"{self.root.rstrip('/')}/staged/{name}"
+
+    def attic(self, name: str) -> str:
+        """Where the table's folders are kept that optimizing has replaced."""
+        return f"{self.root.rstrip('/')}/superseded/{name}"
+
+    def stored_tables(self, layer: str) -> set[str]:
+        """The names of the layer's tables that exist."""
+        return TABLES.keys() & files.list_names(self.spark, f"{self.root.rstrip('/')}/{layer}")
+
     def read(self, name: str) -> DataFrame:
         """The table as stored."""
         return read_table(self.spark, self.path(name), self.fmt)
@@ -78,10 +95,8 @@ class Lake:
 
         Clustering is part of this one write, so no table has to be rewritten afterwards.
         """
-        if key := TABLES[name].cluster_by:
-            frame = cluster(frame, [key])
         started = time.monotonic()
-        stored = overwrite_table(frame, self.path(name), self.fmt)
+        stored = overwrite_table(TABLES[name].arrange(frame), self.path(name), self.fmt)
         logger.info("Replaced %s in %.1f s", self.path(name), time.monotonic() - started)
         return stored
 

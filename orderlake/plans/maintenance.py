@@ -1,10 +1,16 @@
-"""Rewriting a stored table into a better layout.
+"""Rewriting a stored table into a better layout, one partition folder at a time.
 
-The new layout goes to another path, so a stop at any point leaves the source complete.
+The new layout is always written to another path first, so no stop can lose a row.
 """
 
+import hashlib
 import math
-from collections.abc import Sequence
+import posixpath
+import re
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +18,76 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.aggregates import or_zero
 from orderlake.operators.layout import cluster
+from orderlake.parallel import run_together
+from orderlake.plans.lake import Lake
+from orderlake.sources import files as folders
 from orderlake.sources.tables import PLAIN_FORMATS, overwrite_table, read_table
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# Optimizing cuts no partition into files of fewer rows.
+_LEAST_FILE_ROWS = 1_000
+_STAGED_PREFIX = "partition-"
+_SCHEME = r"^[^/]*:/+"
+_FILE_NUMBERS = pa.schema({"_file": pa.string(), "file_no": pa.int32()})
+
+
+@dataclass(frozen=True)
+class _Folder:
+    """A table, or one partition of it, with what the listing of its files tells."""
+
+    rows: DataFrame
+    fmt: str
+    files: int
+    size: int
+    largest: int
+    largest_file: str | None
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, fmt: str) -> "_Folder":
+        rows = spark.read.load(path, fmt, mergeSchema=True)
+        paths = [path] if fmt in PLAIN_FORMATS else rows.inputFiles()
+        sizes = or_zero(F.sum("length")), or_zero(F.max("length")), F.max_by("path", "length")
+        listing = spark.read.load(paths, "binaryFile")
+        return cls(rows, fmt, *listing.agg(F.count("*"), *sizes).first())
+
+    def files_of(self, target_bytes: int) -> int:
+        """How many files of that size the rows need; never more than now, if none is too large."""
+        needed = math.ceil(self.size / target_bytes)
+        return max(1, min(needed, self.files) if self.largest <= 2 * target_bytes else needed)
+
+    def copy(self, rows: DataFrame, target: str) -> DataFrame:
+        """Sizes are planned from the stored bytes, so a copy keeps the compression."""
+        codec = None
+        if self.fmt == "parquet" and self.largest_file:
+            codec = folders.parquet_codec(rows.sparkSession, self.largest_file)
+        return overwrite_table(rows, target, self.fmt, **({"compression": codec} if codec else {}))
+
+    def compact(self, target: str, target_bytes: int) -> DataFrame:
+        count = self.files_of(target_bytes)
+        # Merging neighbours gives even files only if there are many, of like sizes.
+        is_even = self.files >= 4 * count and self.largest * self.files <= 1.5 * self.size
+        self.copy(self.rows.coalesce(count) if is_even or count == 1 else self._cut(count), target)
+        copy = self.open(self.rows.sparkSession, target, self.fmt)
+        while copy.largest > 2 * target_bytes:
+            if count >= self.rows.count():
+                raise ValueError(f"a single row takes more than twice {target_bytes} bytes")
+            count = math.ceil(count * copy.largest / target_bytes)
+            self.copy(self._cut(count), target)
+            copy = self.open(self.rows.sparkSession, target, self.fmt)
+        return copy.rows
+
+    def cluster(self, target: str, keys: Sequence[str], files: int | None) -> DataFrame:
+        files = files or self.files_of(TARGET_FILE_BYTES)
+        return self.copy(cluster(self.rows, keys, files), target)
+
+    def _cut(self, count: int) -> DataFrame:
+        """Equal runs of the rows in their stored order, so that sorted data stays as compact."""
+        place = F.col("_metadata.file_name"), F.col("_metadata.file_block_start")
+        placed = self.rows.withColumn("_place", F.struct(*place, F.monotonically_increasing_id()))
+        runs = placed.repartitionByRange(count, "_place").sortWithinPartitions("_place")
+        return runs.drop("_place")
+
 
 def compact_table(
     spark: SparkSession,
@@ -26,17 +98,11 @@ def compact_table(
 ) -> DataFrame:
     """Copy a table into the fewest files of about ``target_bytes``, and return the copy.
 
-    Input files are merged without a shuffle. Only if they are so uneven that an output file
-    exceeds twice the target are the rows redistributed.
+    No file exceeds twice the target, and compacting the copy again adds no file. Small, even files
+    are merged without a shuffle. Partition folders and the Parquet compression are kept.
     """
-    table = read_table(spark, source, fmt)
-    total, _ = _file_sizes(table, source, fmt)
-    files = max(1, math.ceil(total / target_bytes))
-    compacted = overwrite_table(table.coalesce(files), target, fmt)
-    _, largest = _file_sizes(compacted, target, fmt)
-    if largest > 2 * target_bytes:
-        compacted = overwrite_table(table.repartition(files), target, fmt)
-    return compacted
+    compact = partial(_Folder.compact, target_bytes=target_bytes)
+    return _copy_partitions(spark, source, target, fmt, compact)
 
 
 def zorder_table(
@@ -49,13 +115,85 @@ def zorder_table(
 ) -> DataFrame:
     """Copy a table clustered on ``keys``, so that a filter on any of them skips most files.
 
-    Readers find each file's value ranges in its footer. By default files are of the target size.
+    Readers find each file's value ranges in its footer. Each partition gets at most ``files``
+    files; by default they are of the target size.
     """
-    table = read_table(spark, source, fmt)
-    if files is None:
-        total, _ = _file_sizes(table, source, fmt)
-        files = max(1, math.ceil(total / TARGET_FILE_BYTES))
-    return overwrite_table(cluster(table, keys, files), target, fmt)
+    arrange = partial(_Folder.cluster, keys=keys, files=files)
+    return _copy_partitions(spark, source, target, fmt, arrange)
+
+
+def optimize_lake(
+    lake: Lake, keys: Mapping[str, Sequence[str]], max_files: int | None = None
+) -> None:
+    """Cluster each named table on its ``keys`` where it lies; without keys, only compact it.
+
+    Paths, schemas and partition folders stay. A partition gets at most ``max_files`` files; by
+    default they are of the target size. Each is rewritten aside and then swapped in by two
+    renames, so the file system must rename folders atomically. Running again finishes a stopped
+    job, and skips the partitions that have not changed since. Nothing is deleted: the old files
+    wait in :meth:`Lake.attic` for a retention policy.
+    """
+    if lake.fmt not in PLAIN_FORMATS:
+        raise ValueError(f"{lake.fmt} tables keep a log; optimize them with that format's tools")
+    rewrites = []
+    for name, by in keys.items():
+        _finish_swaps(lake, name)
+        for partition in folders.partition_folders(lake.spark, lake.path(name)):
+            rewrites.append(partial(_optimize, lake, name, partition, by, max_files))
+    run_together(lake.spark, *rewrites)
+
+
+def _finish_swaps(lake: Lake, name: str) -> None:
+    """A partition is missing only if a stop fell between its two renames."""
+    for staged in folders.list_names(lake.spark, lake.staging(name)):
+        path = lake.path(name) + bytes.fromhex(staged.removeprefix(_STAGED_PREFIX)).decode()
+        waiting = f"{lake.staging(name)}/{staged}"
+        if folders.is_complete(lake.spark, waiting) and not folders.exists(lake.spark, path):
+            folders.move(lake.spark, waiting, path)
+
+
+def _optimize(
+    lake: Lake, name: str, partition: str, keys: Sequence[str], max_files: int | None
+) -> None:
+    def seal(folder: str) -> str:
+        """A marker file whose name changes with the folder's data files or the layout asked for."""
+        names = folders.list_names(lake.spark, folder)
+        data = sorted(each for each in names if not each.startswith((".", "_")))
+        digest = hashlib.sha256(repr((data, list(keys), max_files)).encode()).hexdigest()
+        return f"{folder}/_optimized-{digest[:16]}"
+
+    path = lake.path(name) + partition
+    staged = f"{lake.staging(name)}/{_STAGED_PREFIX}{partition.encode().hex()}"
+    if folders.exists(lake.spark, seal(path)) and not folders.exists(lake.spark, staged):
+        return
+    source = _Folder.open(lake.spark, path, lake.fmt)
+    count = max_files and min(max_files, source.rows.count() // _LEAST_FILE_ROWS or 1)
+    if keys:
+        source.cluster(staged, keys, count)
+    else:
+        source.compact(staged, max(TARGET_FILE_BYTES, math.ceil(source.size / (count or math.inf))))
+    folders.mark(lake.spark, seal(staged))
+    folders.put_in_place(lake.spark, staged, path, lake.attic(name))
+
+
+def _copy_partitions(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    fmt: str,
+    copy: Callable[[_Folder, str], DataFrame],
+) -> DataFrame:
+    def copy_partition(partition: str) -> DataFrame:
+        return copy(_Folder.open(spark, source + partition, fmt), target + partition)
+
+    partitions = folders.partition_folders(spark, source) if fmt in PLAIN_FORMATS else [""]
+    if partitions == [""]:
+        return copy_partition("")
+    if folders.list_names(spark, target):
+        if not set(folders.partition_folders(spark, target)) <= set(partitions):
+            raise ValueError(f"will not copy into {target}: it holds data that would stay behind")
+    run_together(spark, *(partial(copy_partition, partition) for partition in partitions))
+    return read_table(spark, target, fmt)
 
 
 def file_inventory(stored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -72,19 +210,14 @@ def file_inventory(stored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def with_file_number(stored: DataFrame) -> DataFrame:
-    """Add ``file_no``, which numbers the files that hold rows from 0, in order of their names."""
-    located = stored.withColumn("_file", F.col("_metadata.file_path"))
+    """Add ``file_no``, which numbers each partition's files from 0, in order of their names."""
     # This is no more than the listing that Spark already holds of any table it reads. Spark knows
     # the size of the list, and decides by it whether to broadcast.
-    names = sorted(row[0] for row in located.select("_file").distinct().collect())
-    numbers = pa.table(
-        {"_file": pa.array(names, pa.string()), "file_no": pa.array(range(len(names)), pa.int32())}
-    )
-    return located.join(stored.sparkSession.createDataFrame(numbers), "_file").drop("_file")
-
-
-def _file_sizes(table: DataFrame, path: str, fmt: str) -> tuple[int, int]:
-    """The total and the greatest size of a table's files, from their listing alone."""
-    paths = [path] if fmt in PLAIN_FORMATS else table.inputFiles()
-    listing = table.sparkSession.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    return tuple(listing.agg(or_zero(F.sum("length")), or_zero(F.max("length"))).first())
+    paths, numbers = [], []
+    for _, siblings in groupby(sorted(stored.inputFiles()), posixpath.dirname):
+        for number, uri in enumerate(siblings):
+            paths.append(re.sub(_SCHEME, "", uri))
+            numbers.append(number)
+    listing = pa.table({"_file": paths, "file_no": numbers}, _FILE_NUMBERS)
+    located = stored.withColumn("_file", F.regexp_replace("_metadata.file_path", _SCHEME, ""))
+    return located.join(stored.sparkSession.createDataFrame(listing), "_file").drop("_file")

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.layers import gold, kpis, silver, views
 from orderlake.layers.mode import Mode
 from orderlake.operators.layout import spread
+from orderlake.operators.skew import find_hot_keys
 from orderlake.parallel import run_together
 from orderlake.plans import extract, ingest, maintenance, refresh
 from orderlake.plans.lake import Lake
-from orderlake.scratch import materialize, new_folder
+from orderlake.scratch import new_folder, store
 from orderlake.sources import csv_files, exports
 from orderlake.sources.documents import with_oid
 from orderlake.sources.inference import describe_columns
@@ -115,7 +116,7 @@ def gold_customer_kpis(spark: SparkSession, folder: str) -> DataFrame:
 def gold_order_details(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each order with its item count and its customer's name, email and region."""
     lake = Lake.scratch(spark)
-    return lake.write("gold_order_details", _order_details(lake, folder))
+    return lake.write("gold_order_details", store(_order_details(lake, folder), "order-details"))
 
 
 def gold_regional_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,7 +221,8 @@ def _stored_orders(lake: Lake, folder: str) -> DataFrame:
 
 def _order_details(lake: Lake, folder: str) -> DataFrame:
     lines, customers = _store_silver(lake, folder)
-    return gold.order_details(materialize(kpis.order_rollup(lines)), customers)
+    hot = find_hot_keys(lines, ["customer_id"])
+    return gold.order_details(kpis.order_rollup(lines), customers, hot)
 
 
 def _refresh(shop: Shop, mode: Mode) -> refresh.Refresh:

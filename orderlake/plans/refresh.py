@@ -7,17 +7,21 @@ a stopped run is repaired by running it again.
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from orderlake.layers import gold, kpis, silver
 from orderlake.layers.mode import Mode
 from orderlake.operators.layout import spread
+from orderlake.operators.skew import HotKeys, find_hot_keys
 from orderlake.parallel import run_together
 from orderlake.plans import ingest
 from orderlake.plans.lake import Lake, control_totals
-from orderlake.scratch import materialize
-from orderlake.sources.documents import Source, scan_customers, scan_orders
+from orderlake.schemas import CUSTOMER_DOCUMENT, ORDER_DOCUMENT
+from orderlake.scratch import store
+from orderlake.sources.documents import Source, scan_customers, scan_orders, scan_with_own_schema
+from orderlake.sources.inference import conform
 
 logger = logging.getLogger(__name__)
 
@@ -41,7 +45,10 @@ def refresh(
     mode: Mode = Mode.DOCUMENTED,
     as_of: date | None = None,
 ) -> Refresh:
-    """Rebuild every table of the lake from the two collections."""
+    """Rebuild every table of the lake from the two collections.
+
+    Bronze takes every field that a source has. Silver and gold keep to the declared ones.
+    """
     return _from_bronze(lake, land_bronze(lake, orders, customers), Mode(mode), as_of)
 
 
@@ -51,22 +58,30 @@ def refresh_from_export(
     customer_folder: str,
     mode: Mode = Mode.DOCUMENTED,
     as_of: date | None = None,
+    infer_schema: bool = False,
 ) -> Refresh:
-    """Rebuild every table from JSON-lines exports, quarantining the lines that do not fit."""
+    """Rebuild every table from JSON-lines exports, quarantining the lines that do not fit.
+
+    With ``infer_schema``, every JSON object fits, and bronze takes all its fields.
+    """
+    land = ingest.land_inferred if infer_schema else ingest.ingest_export
     orders, customers = run_together(
         lake.spark,
-        lambda: ingest.ingest_export(lake, ingest.ORDERS, order_folder),
-        lambda: ingest.ingest_export(lake, ingest.CUSTOMERS, customer_folder),
+        lambda: land(lake, ingest.ORDERS, order_folder),
+        lambda: land(lake, ingest.CUSTOMERS, customer_folder),
     )
     return _from_bronze(lake, orders.tables | customers.tables, Mode(mode), as_of)
 
 
 def land_bronze(lake: Lake, orders: Source, customers: Source) -> dict[str, DataFrame]:
-    """Store both collections unchanged, ids and nesting included."""
-    return lake.write_all(
-        bronze_orders=spread(scan_orders(lake.spark, orders), "_id"),
-        bronze_customers=scan_customers(lake.spark, customers),
-    )
+    """Store both collections unchanged: ids, nesting and undeclared fields included."""
+
+    def land(collection: ingest.Collection, source: Source) -> tuple[str, DataFrame]:
+        documents = scan_with_own_schema(lake.spark, source, collection.document)
+        return collection.bronze, lake.write(collection.bronze, spread(documents, "_id"))
+
+    loads = partial(land, ingest.ORDERS, orders), partial(land, ingest.CUSTOMERS, customers)
+    return dict(run_together(lake.spark, *loads))
 
 
 def load_orders(lake: Lake, orders: Source, mode: Mode = Mode.DOCUMENTED) -> DataFrame:
@@ -87,50 +102,77 @@ def publish_gold(
     customers: DataFrame,
     mode: Mode = Mode.DOCUMENTED,
     as_of: date | None = None,
+    hot_customers: HotKeys | None = None,
 ) -> dict[str, DataFrame]:
-    """Write the gold tables from stored silver: two in literal mode, otherwise eight."""
+    """Write the gold tables from stored silver: eight, or two in literal mode.
+
+    Literal mode empties the other six if an earlier load left them, so that none is stale.
+    """
     if Mode(mode) is Mode.LITERAL:
-        return lake.write_all(
-            gold_orders_analytics=gold.orders_analytics(lines, mode),
-            gold_sales_metrics=gold.sales_metrics(lines, lines, mode),
-        )
-    orders = materialize(kpis.order_rollup(lines))
-    totals, regional = run_together(
+        _empty_documented_tables(lake, lines, customers)
+        return _publish_kpis(lake, lines, lines, mode)
+    orders = store(kpis.order_rollup(lines), "orders")
+    totals, reports, regional = run_together(
         lake.spark,
-        lambda: lake.write_all(
-            gold_orders_analytics=gold.orders_analytics(orders),
-            gold_sales_metrics=gold.sales_metrics(orders, lines),
-            gold_customer_kpis=gold.customer_kpis(customers, as_of),
-            sales_by_customer=gold.sales_by_customer(orders),
-            sales_trend_monthly=gold.sales_trend_monthly(orders),
-            sales_trend_yearly=gold.sales_trend_yearly(orders),
-        ),
-        lambda: publish_regional(lake, orders, customers),
+        lambda: _publish_kpis(lake, orders, lines, mode),
+        lambda: lake.write_all(**_reports(orders, customers, as_of)),
+        lambda: _publish_regional(lake, gold.order_details(orders, customers, hot_customers)),
     )
-    return totals | regional
+    return totals | reports | regional
+
+
+def _publish_kpis(
+    lake: Lake, orders: DataFrame, lines: DataFrame, mode: Mode
+) -> dict[str, DataFrame]:
+    analytics, metrics = gold.kpi_tables(orders, lines, mode)
+    return lake.write_all(gold_orders_analytics=analytics, gold_sales_metrics=metrics)
+
+
+def _reports(orders: DataFrame, customers: DataFrame, as_of: date | None) -> dict[str, DataFrame]:
+    return {
+        "gold_customer_kpis": gold.customer_kpis(customers, as_of),
+        "sales_by_customer": gold.sales_by_customer(orders),
+        "sales_trend_monthly": gold.sales_trend_monthly(orders),
+        "sales_trend_yearly": gold.sales_trend_yearly(orders),
+    }
+
 
+def _publish_regional(lake: Lake, details: DataFrame) -> dict[str, DataFrame]:
+    # Clustering samples its input first, which would run the join twice.
+    details = store(details, "order-details")
+    sales = gold.regional_sales(details)
+    return lake.write_all(gold_order_details=details, gold_regional_sales=sales)
 
-def publish_regional(lake: Lake, orders: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
-    """Write the order details, and the regional sales from those."""
-    details = lake.write("gold_order_details", gold.order_details(orders, customers))
-    sales = lake.write("gold_regional_sales", gold.regional_sales(details))
-    return {"gold_order_details": details, "gold_regional_sales": sales}
+
+def _empty_documented_tables(lake: Lake, lines: DataFrame, customers: DataFrame) -> None:
+    stale = lake.stored_tables("gold") - {"gold_orders_analytics", "gold_sales_metrics"}
+    if stale:
+        orders = kpis.order_rollup(lines.limit(0))
+        details = gold.order_details(orders, customers)
+        shapes = _reports(orders, customers, None)
+        shapes.update(gold_order_details=details, gold_regional_sales=gold.regional_sales(details))
+        lake.write_all(**{name: shapes[name].limit(0) for name in stale})
 
 
 def _from_bronze(
     lake: Lake, bronze: dict[str, DataFrame], mode: Mode, as_of: date | None
 ) -> Refresh:
-    cleaned = lake.write_all(
-        silver_orders=silver.silver_orders(bronze["bronze_orders"], mode),
-        silver_customers=silver.silver_customers(bronze["bronze_customers"]),
-    )
-    lines, customers = cleaned["silver_orders"], cleaned["silver_customers"]
+    def clean_orders() -> tuple[DataFrame, HotKeys]:
+        documents = conform(bronze["bronze_orders"], ORDER_DOCUMENT)
+        lines = lake.write("silver_orders", silver.silver_orders(documents, mode))
+        return lines, find_hot_keys(lines, ["customer_id"])
+
+    def clean_customers() -> tuple[DataFrame, dict[str, object]]:
+        documents = conform(bronze["bronze_customers"], CUSTOMER_DOCUMENT)
+        records = lake.write("silver_customers", silver.silver_customers(documents))
+        return records, gold.customer_kpis(records, as_of).first().asDict()
+
+    (lines, hot), (customers, figures) = run_together(lake.spark, clean_orders, clean_customers)
     joined, published = run_together(
         lake.spark,
-        lambda: lake.write_all(customer_orders=silver.customer_orders(lines, customers)),
-        lambda: publish_gold(lake, lines, customers, mode, as_of),
+        lambda: lake.write_all(customer_orders=silver.customer_orders(lines, customers, hot)),
+        lambda: publish_gold(lake, lines, customers, mode, as_of, hot),
     )
-    kpi_row = published.get("gold_customer_kpis", gold.customer_kpis(customers, as_of))
-    customer_kpis = kpi_row.first().asDict()
-    logger.info("Refreshed %s; customer KPIs: %s", lake.root, customer_kpis)
-    return Refresh(bronze | cleaned | joined | published, customer_kpis)
+    logger.info("Refreshed %s; customer KPIs: %s", lake.root, figures)
+    cleaned = {"silver_orders": lines, "silver_customers": customers}
+    return Refresh(bronze | cleaned | joined | published, figures)

@@ -1,4 +1,7 @@
-"""Looking into folders and leaving marker files, through the cluster's own file system client."""
+"""Listing, marking and moving folders, through the cluster's own file system client."""
+
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +28,43 @@ def mark(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, at which nothing may exist yet."""
+    system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(origin, destination):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def put_in_place(spark: SparkSession, new: str, path: str, attic: str) -> None:
+    """Move a finished folder to ``path``. What was there is kept, under a new name in ``attic``.
+
+    Where renaming is atomic, a stop leaves the old folder at ``path``, or the new one waiting.
+    """
+    if exists(spark, path):
+        move(spark, path, f"{attic}/{uuid.uuid4().hex}")
+    move(spark, new, path)
+
+
+def partition_folders(spark: SparkSession, table: str) -> list[str]:
+    """The paths below a table of its partitions, such as "/year=2024"; only "" if it has none."""
+    names = [name for name in list_names(spark, table) if "=" in name]
+    below = (
+        f"/{name}{rest}" for name in names for rest in partition_folders(spark, f"{table}/{name}")
+    )
+    return sorted(below) or [""]
+
+
+def parquet_codec(spark: SparkSession, file: str) -> str | None:
+    """How a Parquet file is compressed, going by its footer; None if it has no rows."""
+    hadoop, (_, location) = spark._jvm.org.apache.parquet.hadoop, _locate(spark, file)
+    source = hadoop.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with closing(hadoop.ParquetFileReader.open(source)) as reader:
+        groups = reader.getRowGroups()
+        return groups.get(0).getColumns().get(0).getCodec().name().lower() if groups else None
+
+
 def size(spark: SparkSession, folder: str) -> int:
     """The bytes of all files below a folder."""
     system, location = _locate(spark, folder)

@@ -1,5 +1,6 @@
 """Tables addressed by path, in any format that the session can write."""
 
+import re
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +28,19 @@ def read_table(
     return reader.load(path)
 
 
-def overwrite_table(frame: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+def read_partitioned(spark: SparkSession, path: str, fmt: str) -> tuple[DataFrame, list[str]]:
+    """A table and its partition columns. Those are text, so that writing gives the same folders."""
+    names = re.findall(r"/([^/=]+)=", files.partition_folders(spark, path)[0])
+    stored = read_table(spark, path, fmt)
+    as_text = stored.withColumns({name: stored[name].cast("string") for name in names})
+    return read_table(spark, path, fmt, as_text.schema), names
+
+
+def overwrite_table(frame: DataFrame, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """Replace the table at ``path`` and return it as stored. Repeating this changes nothing."""
     if fmt in PLAIN_FORMATS:
         check_replaceable(frame, path)
-    frame.write.save(path, format=fmt, mode="overwrite", overwriteSchema=True, **WRITE_OPTIONS)
+    frame.write.save(path, fmt, "overwrite", overwriteSchema=True, **WRITE_OPTIONS, **options)
     return read_table(frame.sparkSession, path, fmt, frame.schema)
 
 

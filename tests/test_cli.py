@@ -28,6 +28,8 @@ def test_refresh_then_maintain_export_and_erase(spark, run, tmp_path):
     assert "gold_sales_metrics" in run(f"refresh {sources} --lake @/lake --mode literal")
     run("compact --table @/lake/silver/customer_orders --output @/compact")
     assert "min_status" in run("zorder --table @/compact --output @/clustered --by status zip")
+    tables = "--table customer_orders zip --table bronze_orders"
+    assert "max_zip" in run(f"optimize --lake @/lake {tables}")
     run("export-csv --table @/clustered --output @/csv")
     assert "Ana Ruiz" in next(tmp_path.glob("csv/*.csv")).read_text()
 
@@ -36,6 +38,15 @@ def test_refresh_then_maintain_export_and_erase(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/lake/silver/silver_customers").isEmpty()
 
 
+def test_a_refresh_from_exports_can_keep_undeclared_fields(spark, run, tmp_path):
+    for name, document in (("orders", order() | {"coupon": "X"}), ("customers", customer())):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "0.jsonl").write_text(json.dumps(stored(document)[0]))
+    sources = "--source-format json --orders @/orders --customers @/customers"
+    run(f"refresh {sources} --infer-schema --lake @/lake --mode literal")
+    assert spark.read.parquet(f"{tmp_path}/lake/bronze/bronze_orders").first().coupon == "X"
+
+
 def test_gold_is_published_from_tables_that_follow_the_feeds(spark, run, tmp_path):
     run("apply-changes orders --documents @/order_docs.parquet --changes @/inbox --live @/live")
     with pytest.raises(SystemExit, match="both collections"):

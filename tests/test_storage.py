@@ -11,17 +11,19 @@ from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from orderlake import scratch
+from orderlake.layers import silver
 from orderlake.layers.mode import Mode
 from orderlake.plans import extract, maintenance, queries
 from orderlake.plans.lake import Lake
 from orderlake.plans.refresh import refresh
+from orderlake.quality import validation
 from orderlake.sources import csv_files
 from orderlake.sources.documents import Source, scan_orders
 from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.shop import SNAPSHOT_DATE, Shop
 from orderlake.sources.tables import overwrite_table
 from tests.brute_force import table_rows
-from tests.building import frame, oid, order, stored
+from tests.building import customer, frame, oid, order, settings, stored
 from tests.comparing import assert_matches_sql, assert_rows, assert_same_rows, rows_of
 
 
@@ -47,10 +49,65 @@ def test_a_stopped_refresh_is_repaired_by_running_it_again(
     assert result.customer_kpis["total_customers"] == 50
 
 
-def test_gold_is_stored_in_key_order(spark, small_shop):
-    (file,) = queries.gold_sales_metrics(spark, small_shop).inputFiles()
-    products = pq.read_table(file)["product_id"].drop_null().to_pylist()
-    assert products == sorted(products)
+def test_gold_is_stored_in_key_order_and_no_table_outlives_a_change_of_mode(spark, small_shop):
+    lake, shop = Lake.scratch(spark), Shop(spark, small_shop)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        documented = refresh(lake, shop.order_source, shop.customer_source).tables
+    keys = {
+        "gold_sales_metrics": "product_id",
+        "gold_orders_analytics": "status",
+        "gold_order_details": "order_date",
+        "gold_regional_sales": "region",
+    }
+    for name, key in keys.items():
+        files = sorted(documented[name].inputFiles())
+        values = [x for file in files for x in pq.read_table(file)[key].drop_null().to_pylist()]
+        assert len(files) > 1 and values == sorted(values)
+    literal = refresh(lake, shop.order_source, shop.customer_source, Mode.LITERAL).tables
+    assert [lake.read(name).count() for name in documented.keys() - literal.keys()] == [0] * 6
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "json"])
+def test_a_refresh_lands_undeclared_fields_and_keeps_them_out_of_silver(spark, tmp_path, fmt):
+    orders = frame(spark, "order_docs", stored(order("O1"), order("O2", items=[None])))
+    noted = F.transform("items", lambda item: item.withField("note", F.lit("gift")))
+    gained = orders.withColumns({"items": noted, "item": F.lit("clashes with a working column")})
+    customers = frame(spark, "customer_docs", stored(customer()))
+    moved = customers.withColumn("address", F.col("address").withField("floor", F.lit(3)))
+    # Only the second file has the new fields.
+    orders.where("order_id = 'O2'").write.save(f"{tmp_path}/orders", fmt)
+    gained.where("order_id = 'O1'").write.save(f"{tmp_path}/orders", fmt, "append")
+    moved.write.save(f"{tmp_path}/customers", fmt)
+    sources = (Source(f"{tmp_path}/{name}", fmt) for name in ("orders", "customers"))
+    tables = refresh(Lake.scratch(spark), *sources, Mode.LITERAL).tables
+    landed = tables["bronze_orders"].selectExpr("order_id", "items[0].note", "item IS NULL")
+    assert_rows(landed, [("O1", "gift", False), ("O2", None, True)])
+    assert_rows(tables["bronze_customers"].select("address.floor"), [(3,)])
+    lines, records = silver.silver_orders(orders, Mode.LITERAL), silver.silver_customers(customers)
+    expected = silver.customer_orders(lines, records)
+    assert_same_rows(rows_of(tables["customer_orders"]), rows_of(expected))
+
+
+def test_validation_stores_each_document_in_exactly_one_table(spark, awkward_shop):
+    lake, shop = Lake.scratch(spark), Shop(spark, awkward_shop)
+    customers = validation.check_customers(shop.customer_docs, shop.state_regions, SNAPSHOT_DATE)
+    checks = {"order": validation.check_orders(shop.order_docs), "customer": customers}
+    for kind, checked in checks.items():
+        names = f"valid_{kind}s", f"invalid_{kind}s"
+        validation.quarantine(lake, checked, *names)
+        valid, invalid = (rows_of(lake.read(name)) for name in names)
+        assert valid and invalid and all(row.pop("broken_rules") for row in invalid)
+        assert_same_rows(valid + invalid, table_rows(awkward_shop, f"{kind}_docs"))
+
+
+def test_the_extract_stores_the_chosen_customers_documents_unchanged(spark, awkward_shop):
+    lake, shop = Lake.scratch(spark), Shop(spark, awkward_shop)
+    report = extract.write_extract(lake, shop.order_docs, shop.customer_docs, 0.4, seed=1)
+    chosen = {row.customer_id for row in report.collect()}
+    for name, source in (("bronze_orders", "order_docs"), ("bronze_customers", "customer_docs")):
+        expected = [row for row in table_rows(awkward_shop, source) if row["customer_id"] in chosen]
+        assert expected
+        assert_same_rows(rows_of(lake.read(name)), expected)
 
 
 def test_a_table_is_never_replaced_while_it_is_read(spark, tmp_path):
@@ -101,13 +158,13 @@ def test_csv_files_follow_the_standard_dialect(spark, tmp_path):
     assert all(json.loads(row[name]) == document[name] for name in ("_id", "items"))
 
 
-@pytest.mark.parametrize("fragments", [60, 1])
-def test_compaction_gives_few_files_of_the_target_size(spark, tmp_path, fragments):
+@pytest.mark.parametrize(("fragments", "codec"), [(60, "snappy"), (1, "snappy"), (60, "zstd")])
+def test_compaction_gives_few_files_of_the_target_size(spark, tmp_path, fragments, codec):
     def sizes(name: str) -> list[int]:
         return [file.stat().st_size for file in (tmp_path / name).glob("*.parquet")]
 
     rows = spark.range(12_000, numPartitions=fragments).withColumn("text", F.sha1(F.hex("id")))
-    rows.write.parquet(f"{tmp_path}/source")
+    rows.write.parquet(f"{tmp_path}/source", compression=codec)
     target = 150_000
     for source, copy in (("source", "once"), ("once", "twice")):
         paths = f"{tmp_path}/{source}", f"{tmp_path}/{copy}"
@@ -118,6 +175,18 @@ def test_compaction_gives_few_files_of_the_target_size(spark, tmp_path, fragment
     assert_same_rows(rows_of(table), rows_of(rows))
 
 
+def test_compaction_keeps_partition_folders_and_the_order_of_sorted_rows(spark, tmp_path):
+    text = F.sha2(F.floor(F.col("id") / 50).cast("string"), 512)
+    rows = spark.range(40_000, numPartitions=1).select(F.lpad(F.col("id") % 2, 2, "0"), text)
+    rows.toDF("month", "text").write.partitionBy("month").parquet(f"{tmp_path}/source")
+    counts = []
+    for source, copy in (("source", "once"), ("once", "twice")):
+        paths = f"{tmp_path}/{source}", f"{tmp_path}/{copy}"
+        table = maintenance.compact_table(spark, *paths, 40_000)
+        counts.append(len(list(tmp_path.glob(f"{copy}/month=0[01]/*.parquet"))))
+    assert counts == [6, 6] and table.count() == 40_000
+
+
 def share_of_files_read(lines, key: str) -> float:
     ranges = lines.dropna(subset=key).groupby("file_no")[key].agg(["min", "max"])
     values = lines[key].dropna().unique()
