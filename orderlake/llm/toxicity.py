@@ -108,7 +108,10 @@ def train_toxicity(
     nothing toxic.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic")).dropna()
-    chosen = known.distinct().orderBy(F.xxhash64("doc_id"), "toxic").limit(max_documents)
+    known, draw = known.distinct(), F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Thinning first keeps the task that picks the least draws from receiving many more than that.
+    thinned = known.where(draw * known.count() <= 2 * max_documents)
+    chosen = thinned.orderBy(draw, "toxic").limit(max_documents)
     labelled = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
     signed = labelled.withColumn("signature", per_text(_least_shingle, "long"))
     examples = signed.groupBy("signature", "toxic").agg(F.min("text").alias("text"))
