@@ -112,10 +112,12 @@ def _tiles(placed: DataFrame) -> DataFrame:
     sized = placed.join(store(crowded, "crowded-cells"), "cell", "left")
     blocks = F.coalesce("blocks", F.lit(1))
     own, other = F.pmod(F.xxhash64("node"), blocks), F.col("other")
+    # Grouping by the cell itself would let Spark keep the join's partitions, one for each cell.
+    tile = F.xxhash64("cell", F.least(own, other), F.greatest(own, other))
     return (
         sized.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .where((blocks == 1) | (own != other))
-        .groupBy("cell", F.least(own, other), F.greatest(own, other))
+        .groupBy(tile)
         .agg(F.collect_list("node").alias("points"))
         .where(F.size("points") > 1)
         .select("points")
