@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.texts import whole_text
+from orderlake.operators.skew import salted_join
+from orderlake.scratch import store
 
 _SIDES = ("chosen", "rejected")
 _UNNUMBERED = 2**63 - 1
@@ -66,21 +68,20 @@ def format_preferences(
     they agree again. ``chosen_mask`` and ``rejected_mask`` list the spans of a completion that
     carry loss, in characters from 0 with the end excluded. In a ``usable`` pair both have some.
 
-    There is one row per ``conv_id`` and ``part``, which is the turn number divided by
-    ``turns_per_part``. So an ordinary conversation is one row, and no task holds the whole of an
-    endless one; joining its parts in order gives the whole strings.
+    There is one row per ``conv_id`` and ``part``, from 0. A part has about ``turns_per_part`` turns
+    at most. So an ordinary conversation is one row, and no task holds the whole of an endless one;
+    joining its parts in order gives the whole strings. A text of any length stays whole.
 
     Equal conversations are all prompt, with a null fork. One without its other side is all
     completion. Repeated rows count once. Different rows with one turn number all stay, ordered by
-    role and text. A null text is empty, a null role is the template's ``missing_role``, and turns
-    without a number come last, in a part of their own. Rows with a null ``conv_id`` belong to no
-    pair and are left out. Other columns are ignored.
+    role and text within a part. A null text is empty, a null role is the template's
+    ``missing_role``, and turns without a number come last, in parts of their own. Rows with a null
+    ``conv_id`` belong to no pair and are left out. Other columns are ignored.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(_UNNUMBERED))
     sides = (
         turns.where(F.col("conv_id").isNotNull()).select(
             "conv_id",
-            F.call_function("div", turn, F.lit(turns_per_part)).alias("part"),
             turn.alias("turn"),
             F.coalesce("role", F.lit(template.missing_role)).alias("role"),
             whole_text().alias("text"),
@@ -88,11 +89,11 @@ def format_preferences(
         )
         for side, turns in zip(_SIDES, (chosen, rejected))
     )
-    turns = DataFrame.union(*sides)
+    turns = _with_place(DataFrame.union(*sides), turns_per_part)
 
     message = F.struct("turn", "role", "text")
     gathered = (F.collect_set(F.when(F.col("side") == side, message)) for side in _SIDES)
-    parts = turns.groupBy("conv_id", "part").agg(
+    parts = turns.groupBy("conv_id", "place").agg(
         *(F.sort_array(messages).alias(side) for side, messages in zip(_SIDES, gathered))
     )
 
@@ -100,7 +101,7 @@ def format_preferences(
         return F.isnull("fork_turn") | (message["turn"] < F.col("fork_turn"))
 
     rest = {side: F.filter(side, lambda message: ~is_shared(message)) for side in _SIDES}
-    return parts.join(_forks(turns, template), ["conv_id", "part"]).select(
+    return parts.join(_forks(turns, template), ["conv_id", "place"]).select(
         "conv_id",
         "part",
         "fork_turn",
@@ -111,13 +112,29 @@ def format_preferences(
     )
 
 
+def _with_place(turns: DataFrame, size: int) -> DataFrame:
+    """Add the key of each row's part: a block of turn numbers, cut up further if ties crowd it."""
+    block, rows_of_both_sides = F.call_function("div", "turn", F.lit(size)), 2 * size
+    counts = turns.groupBy("conv_id", "turn").count()
+    in_block = F.sum("count").over(Window.partitionBy("conv_id", block))
+    slices = F.when(in_block > rows_of_both_sides, F.ceil(F.col("count") / rows_of_both_sides))
+    crowded = counts.select("conv_id", "turn", slices.alias("slices")).dropna()
+    sliced = salted_join(turns, store(crowded, "crowded-turns"), ["conv_id", "turn"], "left")
+    place = F.struct(
+        block.alias("block"),
+        F.when(F.col("slices").isNotNull(), F.col("turn")).alias("turn"),
+        F.pmod(F.xxhash64("role", "text"), F.col("slices")).alias("slice"),
+    )
+    return sliced.select(*turns.columns, place.alias("place"))
+
+
 def _forks(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     """For each part, where its conversation forks. Only digests of the texts are shuffled."""
-    messages = turns.groupBy("conv_id", "part", "turn", "role", F.sha2("text", 256)).agg(
+    messages = turns.groupBy("conv_id", "place", "turn", "role", F.sha2("text", 256)).agg(
         *(F.bool_or(F.col("side") == side).alias(side) for side in _SIDES)
     )
     is_trained = F.col("role") == template.trained_role
-    parts = messages.groupBy("conv_id", "part").agg(
+    parts = messages.groupBy("conv_id", "place").agg(
         F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("turn"))).alias("fork_turn"),
         *(F.max(F.when(is_trained & F.col(side), F.col("turn"))).alias(side) for side in _SIDES),
     )
@@ -125,4 +142,6 @@ def _forks(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     fork = F.min("fork_turn").over(whole)
     replies = (F.max(side).over(whole) >= fork for side in _SIDES)
     usable = F.coalesce(operator.and_(*replies), F.lit(False))
-    return parts.select("conv_id", "part", fork.alias("fork_turn"), usable.alias("usable"))
+    part = F.row_number().over(whole.orderBy("place")) - 1
+    whole_facts = part.alias("part"), fork.alias("fork_turn"), usable.alias("usable")
+    return parts.select("conv_id", "place", *whole_facts)

@@ -3,6 +3,8 @@
 from collections import defaultdict
 from random import Random
 
+import pytest
+
 from orderlake.llm.preferences import ChatTemplate, format_preferences
 from tests.building import frame
 from tests.comparing import plan_of, rows_of
@@ -64,11 +66,13 @@ def test_odd_turns_in_many_parts_join_up_to_the_plain_rendering(spark):
     parts = defaultdict(list)
     for row in rows_of(pairs_of(spark, chosen, rejected, turns_per_part=4).orderBy("part")):
         parts[row["conv_id"]].append(row)
-    assert set(parts) == {row[0] for row in chosen + rejected} - {None} and len(parts[0]) == 75
+    assert set(parts) == {row[0] for row in chosen + rejected} - {None} and len(parts[0]) >= 75
     for conv_id, rows in parts.items():
         sides = {"chosen": turns_of(chosen, conv_id), "rejected": turns_of(rejected, conv_id)}
         fork = min(sides["chosen"] ^ sides["rejected"], default=[None])[0]
         prompt = {turn for turn in sides["chosen"] if fork is None or turn[0] < fork}
+        assert [row["part"] for row in rows] == list(range(len(rows)))
+        assert all((row["prompt"] + row["chosen"]).count("<|im_end|>") <= 8 for row in rows)
         assert "".join(row["prompt"] for row in rows) == rendered(prompt)
         usable = True
         for side, turns in sides.items():
@@ -80,5 +84,14 @@ def test_odd_turns_in_many_parts_join_up_to_the_plain_rendering(spark):
         assert {(row["fork_turn"], row["usable"]) for row in rows} == {(fork, usable)}
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_thousand_rows_with_one_turn_number_are_split_and_all_kept(spark):
+    tied = [(1, 0, "user", f"{number} ") for number in range(1_000)]
+    pairs = pairs_of(spark, tied, tied, template=ChatTemplate("", " ", ""), turns_per_part=50)
+    numbers = [row["prompt"].split()[1::2] for row in rows_of(pairs)]
+    assert max(map(len, numbers)) < 100
+    assert sorted(int(number) for part in numbers for number in part) == list(range(1_000))
+
+
 def test_no_turns_give_no_pairs(spark):
     assert pairs_of(spark, [], []).collect() == []
