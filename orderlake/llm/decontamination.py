@@ -12,6 +12,8 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from orderlake.llm import slot_words
-from orderlake.llm.arrays import owners, positions_in, ranges
+from orderlake.llm.arrays import bounds_of, owners, portions, positions_in, ranges
 from orderlake.llm.texts import Texts, byte_class, per_text, whole_text
+from orderlake.operators.skew import salted_join
+from orderlake.scratch import store
 
 # So much benchmark text is indexed and broadcast at once. The index is about ten times as large.
 BLOCK_BYTES = 8 * 2**20
@@ -32,6 +36,7 @@ _PLACEHOLDERS = pa.array([None, "<number>", "<name>", "<unit>"])
 _DIGIT, _SEPARATOR = byte_class(rb"\d"), byte_class(rb"[.,]")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_SLOTS_PER_WINDOW = 16
+_PAIRS_AT_ONCE = 2**18
 
 _MATCH = pa.struct(
     {
@@ -60,6 +65,15 @@ class Rules:
     min_consistency: float = 0.9
 
 
+class _Run(NamedTuple):
+    """``size`` benchmark words from ``place`` on, which a text has ``shift`` words further on."""
+
+    shift: int
+    place: int
+    size: int
+    is_plain: bool
+
+
 @dataclass(frozen=True)
 class _Canonical:
     """Texts as ``codes`` of distinct words, each with a ``kind`` and a plain and template form."""
@@ -148,30 +162,49 @@ class _Index:
         """For each text, its best passage of each item that it copies."""
         words = _Canonical.of(texts)
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for (text, item), hits in self._join(words).items():
-            length = self.bounds[item + 1] - self.bounds[item]
-            passages = (self._weigh(pairs, words, rules) for pairs in _passages(hits, rules))
-            matched, changed, start = min(passages, key=lambda each: (-each[0], *each[1:]))
-            if matched >= min(length, rules.min_words):
-                start -= words.bounds[text]
-                found[text].append((matched, matched / length, changed, start, self.item_ids[item]))
+        for text, runs_by_item in self._join(words):
+            for item, runs in runs_by_item.items():
+                length, item_id = self.bounds[item + 1] - self.bounds[item], self.item_ids[item]
+                passages = (self._weigh(pairs, words, rules) for pairs in _passages(runs, rules))
+                matched, changed, start = min(passages, key=lambda each: (-each[0], *each[1:]))
+                if matched >= min(length, rules.min_words):
+                    start -= words.bounds[text]
+                    found[text].append((matched, matched / length, changed, start, item_id))
         return pa.array(found, pa.list_(_MATCH))
 
-    def _join(self, words: _Canonical) -> dict[tuple[int, int], list[tuple[int, int, int, int]]]:
-        """Per text and item, their equal windows: view, shift, place in the items, and size."""
-        hits = defaultdict(list)
+    def _join(self, words: _Canonical) -> Iterator[tuple[int, dict[int, list[_Run]]]]:
+        """Each text that shares windows with items, and per item the runs that those form."""
+        hits = [np.empty((0, 5), np.int64)]
         for view, symbols in enumerate(words.symbols(self.vocabulary)):
             for size, hashes in _window_hashes(symbols, self.sizes):
                 starts = np.flatnonzero(self.may_hold[_filter_slots(hashes, self.may_hold)])
                 first = np.searchsorted(self.hashes, hashes[starts])
                 counts = np.searchsorted(self.hashes, hashes[starts], "right") - first
-                starts, places = np.repeat(starts, counts), self.places[ranges(first, counts)]
-                texts = np.searchsorted(words.bounds, starts, "right") - 1
-                items = np.searchsorted(self.bounds, places, "right") - 1
-                rows = np.column_stack([texts, items, starts - places, places])
-                for text, item, *hit in rows[starts + size <= words.bounds[texts + 1]].tolist():
-                    hits[text, item].append((view, *hit, size))
-        return hits
+                fits = starts + size <= words.bounds[np.searchsorted(words.bounds, starts, "right")]
+                columns = np.broadcast_arrays(starts, first, counts, view, size)
+                hits.append(np.column_stack(columns)[fits & (counts > 0)])
+        hits = np.concatenate(hits)
+        hits = hits[np.argsort(hits[:, 0])]
+        bounds = np.searchsorted(hits[:, 0], words.bounds)
+        for text in np.flatnonzero(np.diff(bounds)):
+            yield text, self._runs(hits[bounds[text] : bounds[text + 1]])
+
+    def _runs(self, hits: np.ndarray) -> dict[int, list[_Run]]:
+        """Pair each hit with its places, a bounded number at a time, and merge neighbours."""
+        runs = defaultdict(list)
+        for some in portions(bounds_of(hits[:, 2]), _PAIRS_AT_ONCE):
+            hit = hits[slice(*some)]
+            places = self.places[ranges(hit[:, 1], hit[:, 2])]
+            starts, _, _, views, sizes = np.repeat(hit, hit[:, 2], axis=0).T
+            items = np.searchsorted(self.bounds, places, "right") - 1
+            pairs = np.stack([places, starts - places, views, items, sizes])
+            pairs = pairs.T[np.lexsort(pairs)]
+            goes_on = (np.diff(pairs, axis=0) == [1, 0, 0, 0, 0]).all(axis=1)
+            firsts = np.flatnonzero(np.append(True, ~goes_on))
+            pairs[firsts, 4] += np.diff(firsts, append=len(pairs)) - 1
+            for place, shift, view, item, size in pairs[firsts].tolist():
+                runs[item].append(_Run(shift, place, size, is_plain=view == 0))
+        return runs
 
     def _weigh(self, pairs: dict[int, int], words: _Canonical, rules: Rules) -> tuple[int, ...]:
         """A passage's words (none if its slots disagree), changed slots and first word."""
@@ -188,18 +221,16 @@ def _filter_slots(hashes: np.ndarray, may_hold: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(65 - len(may_hold).bit_length())).view(np.int64)
 
 
-def _passages(hits: list[tuple[int, int, int, int]], rules: Rules) -> Iterator[dict[int, int]]:
-    """Line up windows of about the same shift, as maps from the item's words to the text's.
+def _passages(runs: list[_Run], rules: Rules) -> Iterator[dict[int, int]]:
+    """Line up runs of about the same shift, as maps from the item's words to the text's.
 
-    The plain windows are also lined up alone, so that odd slots beside a copy cannot excuse it.
+    The plain runs are also lined up alone, so that odd slots beside a copy cannot excuse it.
     """
-    plain = {tuple(hit) for view, *hit in hits if view == 0}
-    every = {tuple(hit) for _, *hit in hits}
-    for windows in [plain] if plain == every else [plain, every]:
+    for lined_up in ([run for run in runs if run.is_plain], runs):
         pairs: dict[int, int] = {}
-        for (shift, place, size), following in itertools.pairwise([*sorted(windows), None]):
+        for (shift, place, size, _), following in itertools.pairwise([*sorted(lined_up), None]):
             pairs.update((word, word + shift) for word in range(place, place + size))
-            if following is None or following[0] - shift >= rules.min_fixed_words:
+            if following is None or following.shift - shift >= rules.min_fixed_words:
                 yield pairs
                 pairs = {}
 
@@ -224,26 +255,39 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rul
     searched whole. A null or empty text or item matches nothing. Repeated items count once, and
     null ids are reported as null. Repeated documents are all returned; other columns are ignored.
     """
-    matches = F.sort_array(_matches(benchmark, rules), asc=False)
-    found = docs.select("doc_id", matches.alias("matches"))
-    return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
+    found = _with_matches(docs, F.col("doc_id"), benchmark, rules).toDF("doc_id", "matches")
+    matches = F.sort_array("matches", asc=False).alias("matches")
+    return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), matches)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, with all their columns."""
-    return docs.where(F.size(_matches(benchmark, rules)) == 0)
+    found = _with_matches(docs, F.struct("*"), benchmark, rules)
+    return found.where(F.size("matches") == 0).select("row.*")
 
 
-def _matches(benchmark: DataFrame, rules: Rules) -> Column:
-    """The corpus is never shuffled: the benchmark is broadcast, in blocks of measured size."""
+def _with_matches(docs: DataFrame, row: Column, benchmark: DataFrame, rules: Rules) -> DataFrame:
+    """Each document's ``row`` and ``matches``. The benchmark is broadcast in measured blocks.
+
+    One block needs no shuffle. With more, a task holds one at a time: each takes a pass over the
+    corpus, and what they find is joined back by the digest of the text.
+    """
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / BLOCK_BYTES)
-    context = benchmark.sparkSession.sparkContext
+    context, matches_type = docs.sparkSession.sparkContext, from_arrow_type(pa.list_(_MATCH))
 
     def in_block(block: int) -> Column:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         index = context.broadcast(vars(_Index.of(chosen.toArrow(), rules)))
-        result_type = from_arrow_type(pa.list_(_MATCH)).simpleString()
-        return per_text(lambda texts: _Index(**index.value).search(texts, rules), result_type)
-
-    return F.concat(*map(in_block, range(blocks)))
+        found = per_text(lambda texts: _Index(**index.value).search(texts, rules), matches_type)
+        return found.alias("matches")
+
+    if blocks == 1:
+        return docs.select(row.alias("row"), in_block(0))
+    digest = F.sha2("text", 256).alias("digest")
+    passes = (docs.select(digest, F.explode(in_block(n)).alias("match")) for n in range(blocks))
+    found = reduce(DataFrame.union, (store(each, "benchmark-matches") for each in passes))
+    by_text = found.groupBy("digest").agg(F.collect_set("match").alias("matches"))
+    keyed = docs.select(row.alias("row"), digest, "doc_id")
+    joined = salted_join(keyed, store(by_text, "copying-texts"), ["digest"], "left", ["doc_id"])
+    return joined.select("row", F.coalesce("matches", F.array()).alias("matches"))

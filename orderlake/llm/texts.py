@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 from xxhash import xxh64_intdigest
 
 from orderlake.llm.arrays import bounds_of, from_binary, portions, ranges, to_binary
@@ -133,7 +134,7 @@ def texts_with(
             others = others[len(texts) :]
 
 
-def per_text(compute: Callable[[Texts], pa.Array], result_type: str) -> Column:
+def per_text(compute: Callable[[Texts], pa.Array], result_type: DataType | str) -> Column:
     """A column with one value per ``text``, which ``compute`` makes for a chunk at a time."""
 
     def evaluate(column: pa.Array) -> pa.Array:

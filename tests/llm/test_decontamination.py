@@ -72,6 +72,12 @@ def test_dropping_keeps_every_other_row_unchanged(spark):
     assert_same_rows(rows_of(kept), rows_of(documents(spark, ODD_DOCS)))
 
 
+def test_a_text_that_repeats_one_window_endlessly_is_one_match(spark):
+    docs, benchmark = documents(spark, [(1, "la " * 20_000)]), frame(spark, ITEM, [(9, "la " * 30)])
+    found = decontamination.find_contamination(docs, benchmark)
+    assert_rows(found.select("matches.item_id", "matches.coverage"), [([9], [1.0])])
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, ODD_DOCS), frame(spark, ITEM, ITEMS)
     assert decontamination.drop_contaminated(docs, frame(spark, ITEM, [])).count() == len(ODD_DOCS)
