@@ -6,7 +6,7 @@ they follow a table that Spark commits. So a retried, doubled or lost task canno
 
 import hashlib
 import uuid
-from collections.abc import Iterable, Iterator, Sized
+from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
 import pyarrow as pa
@@ -35,12 +35,12 @@ def open_file(folder_uri: str, name: str) -> pa.NativeFile:
     return system.open_input_file(f"{folder}/{name}")
 
 
-def in_groups(items: Iterable[tuple[Item, Sized]], size: int) -> Iterator[list[tuple[Item, Sized]]]:
-    """Gather pairs of a description and its bytes until the bytes reach ``size``."""
+def in_groups(items: Iterable[Item], size: int, size_of: Callable[[Item], int]) -> Iterator[list]:
+    """Gather consecutive items until their sizes reach ``size``."""
     group, gathered = [], 0
     for item in items:
         group.append(item)
-        gathered += len(item[1])
+        gathered += size_of(item)
         if gathered >= size:
             yield group
             group, gathered = [], 0

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm import arrays
-from orderlake.llm.blobs import open_file, publish
+from orderlake.llm.blobs import in_groups, open_file, publish
 from orderlake.llm.huffman import Code, code_lengths
 from orderlake.llm.texts import id_and_text
 from orderlake.llm.tokenizing import ID_TYPE, SharedTokenizer
@@ -35,6 +35,7 @@ _HEADER = "<8s4Q"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
 _CODED = "doc_id long, n_tokens long, codes binary, blocks array<long>"
 _IDS_AT_ONCE = 2**19
+_SHARDS_PER_TASK = 10**6
 
 
 def write_token_files(
@@ -83,8 +84,13 @@ def write_token_files(
             yield _coded_documents(code, block_ids, *chunk)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if documents := list(batches):
-            yield _write_shard(uri, lengths, block_ids, pa.concat_batches(documents))
+        # Ranges hold equally many documents, so one of unusually long ones needs several files.
+        groups = in_groups(batches, 2 * shard_bytes, lambda batch: batch.nbytes)
+        for shard, group in enumerate(groups, TaskContext.get().partitionId() * _SHARDS_PER_TASK):
+            documents = pa.concat_batches(group)
+            name = publish(uri, f"{shard:013}", ".ids", _shard_bytes(lengths, block_ids, documents))
+            total = documents["n_tokens"].sum().as_py()
+            yield pa.record_batch({"shard": [shard], "name": [name], "n_tokens": [total]})
 
     coded = staged.mapInArrow(encode, _CODED)
     size = counts @ lengths / 8 + counts[end_id] * (_DOCUMENT.itemsize + 8)
@@ -186,10 +192,8 @@ def _coded_documents(
     return pa.record_batch(columns)
 
 
-def _write_shard(
-    uri: str, lengths: np.ndarray, block_ids: int, coded: pa.RecordBatch
-) -> pa.RecordBatch:
-    """Publish coded documents as one file, and return its row of the manifest."""
+def _shard_bytes(lengths: np.ndarray, block_ids: int, coded: pa.RecordBatch) -> list[bytes]:
+    """The five parts of the file that holds some coded documents."""
     documents = np.empty(len(coded), _DOCUMENT)
     documents["doc_id"] = coded["doc_id"].fill_null(0)
     documents["has_id"] = coded["doc_id"].is_valid()
@@ -199,7 +203,4 @@ def _write_shard(
     checkpoints = np.append(within + 8 * byte_bounds[arrays.owners(block_bounds)], 8 * len(codes))
     header = struct.pack(_HEADER, _MAGIC, len(lengths), block_ids, len(documents), len(within))
     tables = (table.tobytes() for table in (lengths, documents, checkpoints.astype("<i8")))
-    shard = TaskContext.get().partitionId()
-    name = publish(uri, f"{shard:07}", ".ids", [header, *tables, codes])
-    total = documents["n_tokens"].sum()
-    return pa.record_batch({"shard": [shard], "name": [name], "n_tokens": [total]})
+    return [header, *tables, codes.data]

@@ -7,9 +7,10 @@ independent frames with a seek table at the end; any Zstandard tool unpacks one
 
 import hashlib
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -151,6 +152,16 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(first, 256).to_pylist()
 
 
+class _Bytes(NamedTuple):
+    """A record with its ids, or a frame with the ids, offset and length of each record in it."""
+
+    about: Sequence
+    data: bytes
+
+    def size(self) -> int:
+        return len(self.data)
+
+
 @dataclass(frozen=True)
 class _Writer:
     uri: str
@@ -160,10 +171,9 @@ class _Writer:
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Publish a partition's bundles, and return their index entries."""
-        rows = _rows(batches)
-        records = (((row["record_id"], row["page_id"]), self._record(row)) for row in rows)
-        frames = map(self._frame, in_groups(records, self.frame_bytes))
-        for number, bundle in enumerate(in_groups(frames, self.bundle_bytes)):
+        records = in_groups(map(self._record, _rows(batches)), self.frame_bytes, _Bytes.size)
+        bundles = in_groups(map(self._frame, records), self.bundle_bytes, _Bytes.size)
+        for number, bundle in enumerate(bundles):
             contents, packed = zip(*bundle)
             plain_sizes = (sum(length for *_, length in entries) for entries in contents)
             table = seek_table(list(zip(map(len, packed), plain_sizes)))
@@ -176,7 +186,7 @@ class _Writer:
             ]
             yield pa.RecordBatch.from_struct_array(pa.array(index, pa.struct(_INDEX)))
 
-    def _record(self, row: dict) -> bytes:
+    def _record(self, row: dict) -> _Bytes:
         headers = {
             "WARC-Type": "revisit" if row["refers_to"] else "response",
             "WARC-Record-ID": row["record_id"],
@@ -187,15 +197,16 @@ class _Writer:
             "WARC-Refers-To": row["refers_to"],
             "Page-ID": row["page_id"],
         }
-        return record_bytes(headers, row["size"], row["body"])
+        ids = row["record_id"], row["page_id"]
+        return _Bytes(ids, record_bytes(headers, row["size"], row["body"]))
 
     @staticmethod
-    def _frame(records: list[tuple[tuple, bytes]]) -> tuple[list[tuple], bytes]:
-        """Each record's ids, offset and length; and the compressed frame."""
+    def _frame(records: list[_Bytes]) -> _Bytes:
         ids, parts = zip(*records)
         lengths = list(map(len, parts))
         entries = list(zip(ids, itertools.accumulate(lengths, initial=0), lengths))
-        return entries, zstandard.ZstdCompressor(write_checksum=True).compress(b"".join(parts))
+        compressor = zstandard.ZstdCompressor(write_checksum=True)
+        return _Bytes(entries, compressor.compress(b"".join(parts)))
 
 
 def _parsed(data: bytes) -> pa.RecordBatch:

@@ -22,6 +22,7 @@ from orderlake.llm.huffman import Code, code_lengths
 from orderlake.llm.packing import Piece, SumOfSquares
 from orderlake.llm.texts import Texts
 from orderlake.llm.tokenizing import WordEncoder
+from tests import building
 from tests.comparing import assert_rows, plan_of, rows_of
 from tests.llm.corpus import ODD_DOCS, documents, prose, tokenizer_path
 
@@ -169,8 +170,11 @@ def steep_code(limit: int) -> Code:
 
 
 def test_token_files_give_back_odd_rows_in_order_and_any_range_alone(spark, tmp_path):
-    path = tokenizer_path(BYTE_BPE)
-    token_files.write_token_files(documents(spark, ROWS), str(tmp_path), path, 0, 10, block_ids=7)
+    docs, path = documents(spark, ROWS), tokenizer_path(BYTE_BPE)
+    with building.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        token_files.write_token_files(
+            docs, str(tmp_path), path, end_id=0, max_bits=10, block_ids=7, shard_bytes=30_000
+        )
     rows = rows_of(token_files.read_token_files(spark, str(tmp_path)).orderBy("start"))
     expected = Counter((doc_id, as_bytes(plain_ids(BYTE_BPE, text, 0))) for doc_id, text in ROWS)
     assert Counter((row["doc_id"], row["ids"]) for row in rows) == expected
@@ -182,7 +186,7 @@ def test_token_files_give_back_odd_rows_in_order_and_any_range_alone(spark, tmp_
 
     every_id = np.frombuffer(b"".join(row["ids"] for row in rows), "<u4")
     shards = sorted(Path(tmp_path).glob("shards/*"))
-    assert len(shards) > 1
+    assert shards[1].name.startswith("0000000000001") and len(shards) > 3
     first = token_files.Shard(pa.BufferReader(shards[0].read_bytes()))
     for start, end in [(0, 1), (5, 6), (7, 14), (3_000, 9_001)]:
         assert (first.ids(start, end) == every_id[start:end]).all()
