@@ -10,18 +10,28 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from orderlake.llm.arrays import bounds_of, from_lists, positions_in, to_binary, to_lists
+from orderlake.llm.arrays import (
+    bounds_of,
+    from_binary,
+    from_lists,
+    positions_in,
+    run_sums,
+    to_binary,
+    to_lists,
+)
 from orderlake.llm.texts import Texts, byte_class, texts_with
 
 ID_TYPE = "<u4"
 
 _REMEMBERED_WORDS = 2_000_000
-_WORDS_PER_CALL = 256
+_TEXTS_PER_CALL, _WORDS_PER_LINE = 16, 32
 
 _BREAK, _VISIBLE = byte_class(rb"[ \n]"), byte_class(rb"[^\x00-\x20]")
 _STOP, _LETTER = byte_class(rb"[.,]"), byte_class(rb"[A-Za-z]")
 # The last byte but one of every white space character beyond ASCII.
 _MAYBE_SPACE = byte_class(rb"[\x80\x81\x9A\xA0\xC2]")
+# The first bytes of characters whose length a normalizer may change: all but ASCII and U+00C0-00FF.
+_BEYOND_LATIN = byte_class(rb"[\xC2\xC4-\xFF]")
 
 _PROBE = "It's 1,024.5 km,  she said.\n\n Voilà\u00a0  été... 中文 a\tb.c \n"
 
@@ -65,6 +75,7 @@ class WordEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._widths = _visible_bytes(self._tokenizer)
         self._forget()
         whole, _ = self._ask(pa.array([_PROBE]))
         self.splits_words = np.array_equal(whole, self._by_words(Texts.of([_PROBE]))[0])
@@ -81,17 +92,45 @@ class WordEncoder:
         coded = to_binary(texts.data, cuts).dictionary_encode()
         places = positions_in(self._words, coded.dictionary)
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        new_words = coded.dictionary.take(new)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, to_lists(*self._ask(new_words))])
+        places[new] = self._learn(coded.dictionary.take(new))
         ids, bounds = from_lists(self._ids.take(places).take(coded.indices))
         return ids, bounds[np.searchsorted(cuts, texts.bounds)]
 
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Remember new words, and return their places."""
+        texts = Texts(*from_binary(words))
+        is_plain = run_sums(texts.is_in(_BEYOND_LATIN), texts.bounds) == 0
+        is_plain &= texts.is_in(_BREAK)[texts.bounds[:-1]]
+        is_plain &= texts.is_in(_VISIBLE)[texts.bounds[1:] - 1]
+        plain, others = words.filter(is_plain), words.filter(~is_plain)
+        answers = self._ask_in_lines(plain) or self._ask(plain), self._ask(others)
+        places = np.empty(len(words), np.int64)
+        places[np.argsort(~is_plain, kind="stable")] = len(self._words) + np.arange(len(words))
+        self._words = pa.concat_arrays([self._words, plain, others])
+        self._ids = pa.concat_arrays([self._ids, *(to_lists(*answer) for answer in answers)])
+        return places
+
+    def _ask_in_lines(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray] | None:
+        """Encode plain words strung together, at half the cost; None if the ids cannot be parted.
+
+        A word ends where its tokens have spelled as many visible bytes as it has.
+        """
+        if self._widths is None:
+            return None
+        texts = Texts(*from_binary(words))
+        lines = np.append(texts.bounds[:-1:_WORDS_PER_LINE], texts.bounds[-1])
+        ids, _ = self._ask(to_binary(texts.data, lines))
+        spelled = bounds_of(self._widths[ids])
+        wanted = bounds_of(run_sums(texts.is_in(_VISIBLE), texts.bounds))
+        bounds = np.searchsorted(spelled, wanted)
+        if bounds[-1] == len(ids) and np.array_equal(spelled[bounds], wanted):
+            return ids, bounds
+        return None
+
     def _ask(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encoded = [
             encoding.ids
-            for some in itertools.batched(texts.cast(pa.string()).to_pylist(), _WORDS_PER_CALL)
+            for some in itertools.batched(texts.cast(pa.string()).to_pylist(), _TEXTS_PER_CALL)
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
         ]
         bounds = bounds_of(np.fromiter(map(len, encoded), np.int64))
@@ -101,6 +140,19 @@ class WordEncoder:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
 
+def _visible_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """For each id of a byte-level tokenizer, how many bytes above the space it stands for."""
+    if "ByteLevel" not in repr(tokenizer.pre_tokenizer):
+        return None
+    # Such a vocabulary spells every byte as one character, and the bytes 0 to 32 as these.
+    invisible = dict.fromkeys(range(0x100, 0x121))
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    spellings = (token.removesuffix(suffix or "").translate(invisible) for token in vocabulary)
+    widths[list(vocabulary.values())] = list(map(len, spellings))
+    return widths
+
+
 def _word_cuts(texts: Texts) -> np.ndarray:
     """Cut before the white space after a word, and between a letter and a full stop or comma."""
     is_cut = np.zeros(len(texts.data) + 1, bool)

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from orderlake.llm import packing, queries, token_files
 from orderlake.llm.arrays import bounds_of
@@ -30,6 +30,8 @@ BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 ROWS = [*ODD_DOCS, *((n, prose(Random(n).randint(1, 120), n)) for n in range(20, 200))]
 SPACES = " \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000"
 TRICKY = [*SPACES, *"asZ7.,'!\u0301éàΣİ语😀", "'ll", "  "]
+LATIN = st.text("   \n\t\x00\x7fadlsT7'.-éÉß×", min_size=20)
+TEXTS = st.lists(st.sampled_from(TRICKY), min_size=9).map("".join) | LATIN | st.text()
 
 
 @cache
@@ -54,7 +56,7 @@ def as_bytes(ids: list[int]) -> bytes:
 
 @pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text(), max_size=4))
+@given(st.lists(TEXTS, max_size=4))
 def test_word_by_word_gives_the_ids_of_the_whole_text(name, strings):
     ids, bounds = word_encoder(name).encode(Texts.of(strings))
     assert word_encoder(name).splits_words
@@ -69,6 +71,14 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert ids.tolist() == spacing.encode("one.\ntwo").ids
 
 
+def test_a_normalizer_that_shortens_words_cannot_shift_their_ids():
+    stripping = Tokenizer.from_file(tokenizer_path(BYTE_BPE))
+    stripping.normalizer = normalizers.Sequence([normalizers.NFD(), normalizers.StripAccents()])
+    encoder = WordEncoder(stripping.to_str())
+    for text in ("x éé q z ö j", "x j z q"):
+        assert encoder.encode(Texts.of([text]))[0].tolist() == stripping.encode(text).ids
+
+
 def test_each_piece_goes_where_the_squared_counts_sum_least():
     random, packer = Random(1), SumOfSquares(capacity=20, max_padding=0)
     for _ in range(500):
