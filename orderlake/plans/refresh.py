@@ -49,7 +49,8 @@ def refresh(
 
     Bronze takes every field that a source has. Silver and gold keep to the declared ones.
     """
-    return _from_bronze(lake, land_bronze(lake, orders, customers), Mode(mode), as_of)
+    mode = _checked_mode(lake, mode)
+    return _from_bronze(lake, land_bronze(lake, orders, customers), mode, as_of)
 
 
 def refresh_from_export(
@@ -64,13 +65,14 @@ def refresh_from_export(
 
     With ``infer_schema``, every JSON object fits, and bronze takes all its fields.
     """
+    mode = _checked_mode(lake, mode)
     land = ingest.land_inferred if infer_schema else ingest.ingest_export
     orders, customers = run_together(
         lake.spark,
         lambda: land(lake, ingest.ORDERS, order_folder),
         lambda: land(lake, ingest.CUSTOMERS, customer_folder),
     )
-    return _from_bronze(lake, orders.tables | customers.tables, Mode(mode), as_of)
+    return _from_bronze(lake, orders.tables | customers.tables, mode, as_of)
 
 
 def land_bronze(lake: Lake, orders: Source, customers: Source) -> dict[str, DataFrame]:
@@ -104,12 +106,8 @@ def publish_gold(
     as_of: date | None = None,
     hot_customers: HotKeys | None = None,
 ) -> dict[str, DataFrame]:
-    """Write the gold tables from stored silver: eight, or two in literal mode.
-
-    Literal mode empties the other six if an earlier load left them, so that none is stale.
-    """
-    if Mode(mode) is Mode.LITERAL:
-        _empty_documented_tables(lake, lines, customers)
+    """Write the gold tables from stored silver: two in literal mode, otherwise eight."""
+    if _checked_mode(lake, mode) is Mode.LITERAL:
         return _publish_kpis(lake, lines, lines, mode)
     orders = store(kpis.order_rollup(lines), "orders")
     totals, reports, regional = run_together(
@@ -144,14 +142,12 @@ def _publish_regional(lake: Lake, details: DataFrame) -> dict[str, DataFrame]:
     return lake.write_all(gold_order_details=details, gold_regional_sales=sales)
 
 
-def _empty_documented_tables(lake: Lake, lines: DataFrame, customers: DataFrame) -> None:
-    stale = lake.stored_tables("gold") - {"gold_orders_analytics", "gold_sales_metrics"}
-    if stale:
-        orders = kpis.order_rollup(lines.limit(0))
-        details = gold.order_details(orders, customers)
-        shapes = _reports(orders, customers, None)
-        shapes.update(gold_order_details=details, gold_regional_sales=gold.regional_sales(details))
-        lake.write_all(**{name: shapes[name].limit(0) for name in stale})
+def _checked_mode(lake: Lake, mode: Mode) -> Mode:
+    """Literal mode builds fewer gold tables, so it would leave those of a documented load stale."""
+    left_out = lake.stored_tables("gold") - {"gold_orders_analytics", "gold_sales_metrics"}
+    if Mode(mode) is Mode.LITERAL and left_out:
+        raise ValueError(f"literal mode would leave {min(left_out)} stale; give it its own lake")
+    return Mode(mode)
 
 
 def _from_bronze(

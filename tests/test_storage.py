@@ -49,7 +49,7 @@ def test_a_stopped_refresh_is_repaired_by_running_it_again(
     assert result.customer_kpis["total_customers"] == 50
 
 
-def test_gold_is_stored_in_key_order_and_no_table_outlives_a_change_of_mode(spark, small_shop):
+def test_gold_is_stored_in_key_order_and_no_change_of_mode_leaves_it_stale(spark, small_shop):
     lake, shop = Lake.scratch(spark), Shop(spark, small_shop)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         documented = refresh(lake, shop.order_source, shop.customer_source).tables
@@ -63,8 +63,9 @@ def test_gold_is_stored_in_key_order_and_no_table_outlives_a_change_of_mode(spar
         files = sorted(documented[name].inputFiles())
         values = [x for file in files for x in pq.read_table(file)[key].drop_null().to_pylist()]
         assert len(files) > 1 and values == sorted(values)
-    literal = refresh(lake, shop.order_source, shop.customer_source, Mode.LITERAL).tables
-    assert [lake.read(name).count() for name in documented.keys() - literal.keys()] == [0] * 6
+    with pytest.raises(ValueError, match="give it its own lake"):
+        refresh(lake, shop.order_source, shop.customer_source, Mode.LITERAL)
+    assert lake.read("bronze_orders").inputFiles() == documented["bronze_orders"].inputFiles()
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "json"])
