@@ -21,7 +21,7 @@ from orderlake.llm.tallies import Units, count_units, sum_per_text
 from orderlake.llm.texts import NOT_SPACE, Texts
 from orderlake.scratch import store
 
-ORDER = 4
+ORDER = 5
 
 # No UTF-8 text holds this byte. It fills the context before a text, and is coded at its end.
 _BOUNDARY = 0xFF

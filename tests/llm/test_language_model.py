@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm import queries, tallies
-from orderlake.llm.language_model import score_texts
+from orderlake.llm.language_model import ORDER, score_texts
 from tests.llm.corpus import ODD_DOCS, documents, prose
 
 ROWS = [*ODD_DOCS, *((n, f"{prose(50, n)} Qq{n}z ~{chr(0x400 + n)}") for n in range(20, 60))]
@@ -66,7 +66,7 @@ def test_scores_of_odd_rows_with_most_counts_too_many_to_broadcast(spark, tmp_pa
         return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 1
 
     training = [lowered(text) for doc_id, text in ROWS if not is_held_out(doc_id)]
-    coder = PlainCoder(training, order=4)
+    coder = PlainCoder(training, ORDER)
     counts = Counter(token for text in training for token in [*text.split(), "end"])
     total, expected = counts.total(), []
     for doc_id, text in ROWS:
