@@ -7,7 +7,6 @@ a stopped run is repaired by running it again.
 import logging
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -77,13 +76,12 @@ def refresh_from_export(
 
 def land_bronze(lake: Lake, orders: Source, customers: Source) -> dict[str, DataFrame]:
     """Store both collections unchanged: ids, nesting and undeclared fields included."""
-
-    def land(collection: ingest.Collection, source: Source) -> tuple[str, DataFrame]:
-        documents = scan_with_own_schema(lake.spark, source, collection.document)
-        return collection.bronze, lake.write(collection.bronze, spread(documents, "_id"))
-
-    loads = partial(land, ingest.ORDERS, orders), partial(land, ingest.CUSTOMERS, customers)
-    return dict(run_together(lake.spark, *loads))
+    order_docs, customer_docs = run_together(
+        lake.spark,
+        lambda: scan_with_own_schema(lake.spark, orders, ORDER_DOCUMENT),
+        lambda: scan_with_own_schema(lake.spark, customers, CUSTOMER_DOCUMENT),
+    )
+    return lake.write_all(bronze_orders=spread(order_docs, "_id"), bronze_customers=customer_docs)
 
 
 def load_orders(lake: Lake, orders: Source, mode: Mode = Mode.DOCUMENTED) -> DataFrame:
@@ -158,17 +156,18 @@ def _from_bronze(
         lines = lake.write("silver_orders", silver.silver_orders(documents, mode))
         return lines, find_hot_keys(lines, ["customer_id"])
 
-    def clean_customers() -> tuple[DataFrame, dict[str, object]]:
+    def clean_customers() -> DataFrame:
         documents = conform(bronze["bronze_customers"], CUSTOMER_DOCUMENT)
-        records = lake.write("silver_customers", silver.silver_customers(documents))
-        return records, gold.customer_kpis(records, as_of).first().asDict()
+        return lake.write("silver_customers", silver.silver_customers(documents))
 
-    (lines, hot), (customers, figures) = run_together(lake.spark, clean_orders, clean_customers)
+    (lines, hot), customers = run_together(lake.spark, clean_orders, clean_customers)
     joined, published = run_together(
         lake.spark,
         lambda: lake.write_all(customer_orders=silver.customer_orders(lines, customers, hot)),
         lambda: publish_gold(lake, lines, customers, mode, as_of, hot),
     )
+    kpi_row = published.get("gold_customer_kpis", gold.customer_kpis(customers, as_of))
+    figures = kpi_row.first().asDict()
     logger.info("Refreshed %s; customer KPIs: %s", lake.root, figures)
     cleaned = {"silver_orders": lines, "silver_customers": customers}
     return Refresh(bronze | cleaned | joined | published, figures)
