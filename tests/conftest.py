@@ -14,7 +14,8 @@ from tests.building import AS_IF_LARGE, settings, write_shop
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
-        "local[4]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "2",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
