@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.ranges import CutPoints
@@ -55,13 +55,12 @@ def _with_z_value(frame: DataFrame, keys: Sequence[str], files: int | None) -> D
     bits = min(_MAX_RANK_BITS, 62 // len(keys))
     if files:
         bits = min(bits, math.ceil(math.log2(files) / len(keys)) + _RANK_BITS_WITHIN_FILE)
-    # Any evenly spread tie-breaker will do for the sample, which then reads the keys alone.
-    drawn = [_position(key, F.monotonically_increasing_id()) for key in keys]
+    drawn = [F.struct(F.col(key).alias("value")) for key in keys]
     cut_points = CutPoints.sample(frame, drawn, frame.count(), 2**bits)
     lanes, ranked = len(keys), frame
     for lane, (key, cuts) in enumerate(zip(reversed(keys), reversed(cut_points))):
         rank = f"_rank_{lane}"
-        ranked = cuts.with_range(ranked, _position(key, F.col("_tie")), rank)
+        ranked = cuts.with_rank(ranked, F.col(key), F.xxhash64("_tie", F.lit(lane)), rank)
         ranked = ranked.withColumn(rank, F.floor(F.col(rank) * 2**bits / (cuts.count + 1)))
     placed_bits = (
         f"shiftleft(bigint(getbit(_rank_{lane}, {bit})), {bit * lanes + lane})"
@@ -69,8 +68,3 @@ def _with_z_value(frame: DataFrame, keys: Sequence[str], files: int | None) -> D
         for bit in range(bits)
     )
     return ranked.withColumn("_place", F.expr(" | ".join(placed_bits)))
-
-
-def _position(key: str, tie: Column) -> Column:
-    """The rows of a frequent value spread over all the ranks that it takes up."""
-    return F.struct(key, F.xxhash64(tie, F.lit(key)).alias("_tie"))

@@ -1,6 +1,7 @@
 """Cutting an ordered column into ranges of about equal weight, without sorting the table."""
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,11 +18,15 @@ class CutPoints:
     """Approximate quantiles of a struct column, as a sorted array constant.
 
     Being constant, they give every pass and every retry of a task the same ranges. Structs compare
-    field by field, with null first.
+    field by field, with null first. ``points`` lists the same cut points as JSON objects.
     """
 
     values: Column
-    count: int
+    points: Sequence[dict]
+
+    @property
+    def count(self) -> int:
+        return len(self.points)
 
     @classmethod
     def sample(
@@ -39,7 +44,7 @@ class CutPoints:
 
         spaced = drawn.limit(2 * draws).agg(*map(cuts, names))
         return [
-            cls(F.sort_array(F.from_json(F.lit(text), field.dataType)), len(json.loads(text)))
+            cls(F.sort_array(F.from_json(F.lit(text), field.dataType)), json.loads(text))
             for text, field in zip(spaced.select(*map(F.to_json, names)).first(), spaced.schema)
         ]
 
@@ -55,3 +60,19 @@ class CutPoints:
             advanced = F.when(is_below, passed + 2**bit).otherwise(passed)
             searched = searched.withColumn("_passed", advanced)
         return with_computed(searched, **{name: passed}).drop("_at", "_passed")
+
+    def with_rank(self, frame: DataFrame, value: Column, tie: Column, name: str) -> DataFrame:
+        """As :meth:`with_range`, for cut points whose only field is called ``value``.
+
+        A frequent value takes up several ranges, over which the number ``tie`` deals its rows.
+        Searching bare values is much quicker than searching structs that hold a tie-breaker.
+        """
+        known = [point for point in self.points if point.get("value") is not None]
+        nulls, times = self.count - len(known), Counter(map(repr, known))
+        bare = CutPoints(F.slice(self.values["value"], nulls + 1, len(known)), known)
+        repeats = F.from_json(F.lit(str([times[repr(point)] for point in known])), "array<int>")
+        below = F.col(name)
+        equal = F.when(F.get(bare.values, below) == value, F.get(repeats, below)).otherwise(0)
+        rank = F.when(value.isNull(), F.pmod(tie, F.lit(nulls + 1)))
+        rank = rank.otherwise(nulls + below + F.pmod(tie, equal + 1))
+        return bare.with_range(frame, value, name).withColumn(name, rank)

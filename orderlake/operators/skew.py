@@ -68,6 +68,18 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(key_hash, {each: math.ceil(count / fraction) for each, count in hottest})
 
 
+def hot_join_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that a join must salt. If Spark broadcasts ``lookup``: none, found without a scan."""
+    return HotKeys(F.lit(0), {}) if _is_broadcast(lookup) else find_hot_keys(facts, keys)
+
+
+def _is_broadcast(lookup: DataFrame) -> bool:
+    """Spark's own size check, by the estimate and the threshold that its planner will use."""
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+
+
 def slices_for(spark: SparkSession, rows: int) -> int:
     """Into how many parts to cut this many rows, so that no part is hot."""
     return min(MAX_SLICES, max(2, math.ceil(4 * rows / _hot_rows(spark))))
@@ -90,12 +102,12 @@ def salted_join(
     Only the ``lookup`` rows of those keys are repeated. The salt is a hash of ``spread_by`` (all
     columns by default) and never random, so a retried task sends every row where it went before.
     Unless ``hot`` is given, ``facts`` is read once more to find the keys, so it should be stored
-    or materialized. Spark still broadcasts ``lookup`` if it finds it small enough.
+    or materialized. A ``lookup`` that Spark finds small enough to broadcast needs no such read.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
     if hot is None:
-        hot = find_hot_keys(facts, keys)
+        hot = hot_join_keys(facts, lookup, keys)
     if not hot:
         return facts.join(lookup, list(keys), how)
     salts = hot.salts(facts.sparkSession)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.layers import gold, kpis, silver, views
 from orderlake.layers.mode import Mode
 from orderlake.operators.layout import spread
-from orderlake.operators.skew import find_hot_keys
+from orderlake.operators.skew import hot_join_keys
 from orderlake.parallel import run_together
 from orderlake.plans import extract, ingest, maintenance, refresh
 from orderlake.plans.lake import Lake
@@ -221,7 +221,7 @@ def _stored_orders(lake: Lake, folder: str) -> DataFrame:
 
 def _order_details(lake: Lake, folder: str) -> DataFrame:
     lines, customers = _store_silver(lake, folder)
-    hot = find_hot_keys(lines, ["customer_id"])
+    hot = hot_join_keys(lines, customers, ["customer_id"])
     return gold.order_details(kpis.order_rollup(lines), customers, hot)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from orderlake.layers import gold, kpis, silver
 from orderlake.layers.mode import Mode
 from orderlake.operators.layout import spread
-from orderlake.operators.skew import HotKeys, find_hot_keys
+from orderlake.operators.skew import HotKeys, hot_join_keys
 from orderlake.parallel import run_together
 from orderlake.plans import ingest
 from orderlake.plans.lake import Lake, control_totals
@@ -151,16 +151,16 @@ def _checked_mode(lake: Lake, mode: Mode) -> Mode:
 def _from_bronze(
     lake: Lake, bronze: dict[str, DataFrame], mode: Mode, as_of: date | None
 ) -> Refresh:
-    def clean_orders() -> tuple[DataFrame, HotKeys]:
+    def clean_orders() -> DataFrame:
         documents = conform(bronze["bronze_orders"], ORDER_DOCUMENT)
-        lines = lake.write("silver_orders", silver.silver_orders(documents, mode))
-        return lines, find_hot_keys(lines, ["customer_id"])
+        return lake.write("silver_orders", silver.silver_orders(documents, mode))
 
     def clean_customers() -> DataFrame:
         documents = conform(bronze["bronze_customers"], CUSTOMER_DOCUMENT)
         return lake.write("silver_customers", silver.silver_customers(documents))
 
-    (lines, hot), customers = run_together(lake.spark, clean_orders, clean_customers)
+    lines, customers = run_together(lake.spark, clean_orders, clean_customers)
+    hot = hot_join_keys(lines, customers, ["customer_id"])
     joined, published = run_together(
         lake.spark,
         lambda: lake.write_all(customer_orders=silver.customer_orders(lines, customers, hot)),

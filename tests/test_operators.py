@@ -45,6 +45,17 @@ def test_salted_join_equals_a_plain_join_and_balances_its_tasks(spark, lopsided,
         assert largest_share(joined) < 0.12
 
 
+def test_a_lookup_that_is_broadcast_costs_no_salt_and_no_search_for_hot_keys(spark, lopsided):
+    lookup = frame(spark, "key string, label int", [("hot", 1), ("5", 3)])
+    unreadable = lopsided.where(F.assert_true(F.col("id") < 0).isNull())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        plan = plan_of(skew.salted_join(unreadable, lookup, ["key"]))
+        assert "BroadcastHashJoin" in plan and "_salt" not in plan
+        assert skew.salted_join(lopsided, lookup, ["key"]).count() == 1001
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10"}):
+        assert "_salt" in plan_of(skew.salted_join(lopsided, lookup, ["key"]))
+
+
 def test_each_hot_key_gets_salts_for_its_own_size(spark, lopsided):
     salts = skew.find_hot_keys(lopsided, ["key"]).salts(spark)
     sized = lopsided.where("id < 6").select("key", salts).distinct()
@@ -110,6 +121,15 @@ def test_cut_points_count_ties_and_put_null_first(spark):
     assert_rows(ranged, [(None, 0), ("a", 1), ("b", 2), ("c", 4)])
 
 
+def test_a_repeated_value_takes_every_rank_between_its_neighbours(spark):
+    values = frame(spark, "value string", [("b",), (None,), ("a",), ("b",), ("c",)])
+    (cuts,) = CutPoints.sample(values, [F.struct("value")], rows=5, wanted=5)
+    ranks = {None: [0, 1], "a": [1, 2], "ab": [2], "b": [2, 3, 4], "c": [4, 5], "d": [5]}
+    rows = frame(spark, "value string, tie long", list(itertools.product(ranks, range(-3, 3))))
+    ranked = cuts.with_rank(rows, F.col("value"), F.col("tie"), "rank").drop("tie").distinct()
+    assert_rows(ranked, [(value, rank) for value, own in ranks.items() for rank in own])
+
+
 def test_components_follow_a_long_shuffled_chain_and_a_large_star(spark):
     chain = Random(1).sample(range(100), 100)
     holders = [(step, node) for step, pair in enumerate(itertools.pairwise(chain)) for node in pair]
