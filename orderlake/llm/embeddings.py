@@ -53,7 +53,9 @@ def embedding_classes(
     row with a null id takes part, but never names a class and is not kept. Other columns are
     ignored. The work for a label grows with the square of its number of shards.
     """
-    vector = F.col("embedding").cast("array<double>")
+    # Single-precision vectors travel as they are, at half the size. Tasks widen them without loss.
+    is_single = ("embedding", "array<float>") in embeddings.dtypes
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     is_usable = F.col("label").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0)
     rows = embeddings.select(
@@ -106,7 +108,7 @@ def _graphs(nodes: DataFrame, shard_vectors: int) -> DataFrame:
         "vector",
     )
     schema = dealt.withColumn("links", F.lit(None).cast("array<int>")).schema
-    return store(dealt.groupBy("space", "shard").applyInArrow(_build, schema), "graphs")
+    return dealt.groupBy("space", "shard").applyInArrow(_build, schema)
 
 
 def _meetings(graphs: DataFrame) -> GroupedData:
@@ -133,7 +135,8 @@ def _layers(shard: pa.Table) -> list[np.ndarray]:
 
 def _matrix(rows: pa.Table) -> np.ndarray:
     """The vectors, each scaled by a power of two: that is exact, and no square can overflow."""
-    vectors = from_lists(rows["vector"].combine_chunks())[0].reshape(len(rows), -1)
+    values, _ = from_lists(rows["vector"].combine_chunks())
+    vectors = values.astype(np.float64, copy=False).reshape(len(rows), -1)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 

@@ -78,5 +78,15 @@ def test_odd_rows(spark):
     assert_rows(embedding_classes(embeddings).vectors, expected)
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    first, second = [1.0, 0.0], np.float32(at_cosine(0.93)).tolist()
+    cosine = float(second[0] / np.linalg.norm(second))
+    rows = [(1, first, 0), (2, second, 0), (3, [-3e38, -3e38], 0), (4, [-1e-45, -1e-45], 0)]
+    embeddings = frame(spark, SCHEMA.replace("double", "float"), rows)
+    for margin, links in ((-1e-12, 1), (1e-12, 0)):
+        found = embedding_classes(embeddings, cosine + margin).vectors.select("vec_id", "n_links")
+        assert_rows(found, [(1, links), (2, links), (3, 1), (4, 1)])
+
+
 def test_no_vectors_give_no_rows(spark):
     assert embedding_classes(frame(spark, SCHEMA, [])).vectors.collect() == []
