@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.texts import whole_text
+from orderlake.operators.ordered import row_number, scan_in_order
 from orderlake.operators.skew import salted_join
 from orderlake.scratch import store
 
@@ -68,15 +69,15 @@ def format_preferences(
     they agree again. ``chosen_mask`` and ``rejected_mask`` list the spans of a completion that
     carry loss, in characters from 0 with the end excluded. In a ``usable`` pair both have some.
 
-    There is one row per ``conv_id`` and ``part``, from 0. A part has about ``turns_per_part`` turns
-    at most. So an ordinary conversation is one row, and no task holds the whole of an endless one;
-    joining its parts in order gives the whole strings. A text of any length stays whole.
+    There is one row per ``conv_id`` and ``part``, from 0. A pair with up to ``turns_per_part`` rows
+    a side is one row, however its turns are numbered. A longer one is cut into parts, so that no
+    task holds it all; joining them in order gives the whole strings. No text is ever cut.
 
     Equal conversations are all prompt, with a null fork. One without its other side is all
     completion. Repeated rows count once. Different rows with one turn number all stay, ordered by
     role and text within a part. A null text is empty, a null role is the template's
-    ``missing_role``, and turns without a number come last, in parts of their own. Rows with a null
-    ``conv_id`` belong to no pair and are left out. Other columns are ignored.
+    ``missing_role``, and turns without a number come last. Rows with a null ``conv_id`` belong to
+    no pair and are left out. Other columns are ignored. No turns give no rows.
     """
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(_UNNUMBERED))
     sides = (
@@ -90,22 +91,21 @@ def format_preferences(
         for side, turns in zip(_SIDES, (chosen, rejected))
     )
     turns = _with_place(DataFrame.union(*sides), turns_per_part)
-
-    message = F.struct("turn", "role", "text")
-    gathered = (F.collect_set(F.when(F.col("side") == side, message)) for side in _SIDES)
-    parts = turns.groupBy("conv_id", "place").agg(
-        *(F.sort_array(messages).alias(side) for side, messages in zip(_SIDES, gathered))
-    )
+    across = _across_parts(_parts(turns.where("is_long"), template))
+    parts = _parts(turns, template).join(across, ["conv_id", "place"], "left")
+    facts = F.coalesce("whole", "facts")
+    fork = facts["fork_turn"]
 
     def is_shared(message: Column) -> Column:
-        return F.isnull("fork_turn") | (message["turn"] < F.col("fork_turn"))
+        return fork.isNull() | (message["turn"] < fork)
 
     rest = {side: F.filter(side, lambda message: ~is_shared(message)) for side in _SIDES}
-    return parts.join(_forks(turns, template), ["conv_id", "place"]).select(
+    both_reply = operator.and_(*(facts[f"last_{side}"] >= fork for side in _SIDES))
+    return parts.select(
         "conv_id",
-        "part",
-        "fork_turn",
-        "usable",
+        F.coalesce("part", F.lit(0)).alias("part"),
+        fork.alias("fork_turn"),
+        F.coalesce(both_reply, F.lit(False)).alias("usable"),
         template.render(F.filter("chosen", is_shared)).alias("prompt"),
         *(template.render(rest[side]).alias(side) for side in _SIDES),
         *(template.mask(rest[side]).alias(f"{side}_mask") for side in _SIDES),
@@ -113,35 +113,52 @@ def format_preferences(
 
 
 def _with_place(turns: DataFrame, size: int) -> DataFrame:
-    """Add the key of each row's part: a block of turn numbers, cut up further if ties crowd it."""
-    block, rows_of_both_sides = F.call_function("div", "turn", F.lit(size)), 2 * size
-    counts = turns.groupBy("conv_id", "turn").count()
-    in_block = F.sum("count").over(Window.partitionBy("conv_id", block))
+    """Add the key of each row's part, whose fields are null unless its conversation is long.
+
+    A long one is cut into blocks of turn numbers, and those further if ties crowd them.
+    """
+    rows_of_both_sides = 2 * size
+    long = turns.groupBy("conv_id").count().where(F.col("count") > rows_of_both_sides)
+    long = store(long.select("conv_id", F.lit(True).alias("is_long")), "long-conversations")
+    block = F.when(F.col("is_long"), F.call_function("div", "turn", F.lit(size)))
+    blocked = salted_join(turns, long, ["conv_id"], "left").withColumn("block", block)
+    counts = blocked.where("is_long").groupBy("conv_id", "block", "turn").count()
+    in_block = F.sum("count").over(Window.partitionBy("conv_id", "block"))
     slices = F.when(in_block > rows_of_both_sides, F.ceil(F.col("count") / rows_of_both_sides))
     crowded = counts.select("conv_id", "turn", slices.alias("slices")).dropna()
-    sliced = salted_join(turns, store(crowded, "crowded-turns"), ["conv_id", "turn"], "left")
+    sliced = salted_join(blocked, store(crowded, "crowded-turns"), ["conv_id", "turn"], "left")
     place = F.struct(
-        block.alias("block"),
+        "block",
         F.when(F.col("slices").isNotNull(), F.col("turn")).alias("turn"),
         F.pmod(F.xxhash64("role", "text"), F.col("slices")).alias("slice"),
     )
-    return sliced.select(*turns.columns, place.alias("place"))
-
-
-def _forks(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each part, where its conversation forks. Only digests of the texts are shuffled."""
-    messages = turns.groupBy("conv_id", "place", "turn", "role", F.sha2("text", 256)).agg(
-        *(F.bool_or(F.col("side") == side).alias(side) for side in _SIDES)
-    )
-    is_trained = F.col("role") == template.trained_role
-    parts = messages.groupBy("conv_id", "place").agg(
-        F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("turn"))).alias("fork_turn"),
-        *(F.max(F.when(is_trained & F.col(side), F.col("turn"))).alias(side) for side in _SIDES),
-    )
-    whole = Window.partitionBy("conv_id")
-    fork = F.min("fork_turn").over(whole)
-    replies = (F.max(side).over(whole) >= fork for side in _SIDES)
-    usable = F.coalesce(operator.and_(*replies), F.lit(False))
-    part = F.row_number().over(whole.orderBy("place")) - 1
-    whole_facts = part.alias("part"), fork.alias("fork_turn"), usable.alias("usable")
-    return parts.select("conv_id", "place", *whole_facts)
+    return sliced.select(*turns.columns, "is_long", place.alias("place"))
+
+
+def _parts(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each part's two sides in order, and as ``facts`` its fork and each side's last reply."""
+    message, is_trained = F.struct("turn", "role", "text"), F.col("role") == template.trained_role
+    gathered = []
+    for side in _SIDES:
+        is_own = F.col("side") == side
+        gathered.append(F.sort_array(F.collect_set(F.when(is_own, message))).alias(side))
+        gathered.append(F.max(F.when(is_own & is_trained, F.col("turn"))).alias(f"last_{side}"))
+
+    def mismatch(left: Column, right: Column) -> Column:
+        return F.when(~left.eqNullSafe(right), F.least(left["turn"], right["turn"]))
+
+    fork = F.array_min(F.zip_with(*_SIDES, mismatch)).alias("fork_turn")
+    facts = F.struct(fork, *(f"last_{side}" for side in _SIDES)).alias("facts")
+    parts = turns.groupBy("conv_id", "place").agg(*gathered)
+    return parts.select("conv_id", "place", *_SIDES, facts)
+
+
+def _across_parts(parts: DataFrame) -> DataFrame:
+    """Each part's number, and the facts of its ``whole`` conversation."""
+    parts = store(parts.drop(*_SIDES), "conversation-parts")
+    last_replies = (F.max(f"facts.last_{side}").alias(f"last_{side}") for side in _SIDES)
+    whole = F.struct(F.min("facts.fork_turn").alias("fork_turn"), *last_replies).alias("whole")
+    wholes = parts.groupBy("conv_id").agg(whole)
+    joined = salted_join(parts.drop("facts"), wholes, ["conv_id"])
+    numbered = scan_in_order(joined, ["conv_id"], ["place"], part=row_number())
+    return store(numbered.withColumn("part", F.col("part") - 1), "numbered-parts")

@@ -93,5 +93,26 @@ def test_a_thousand_rows_with_one_turn_number_are_split_and_all_kept(spark):
     assert sorted(int(number) for part in numbers for number in part) == list(range(1_000))
 
 
+def test_a_short_conversation_is_one_row_however_its_turns_are_numbered(spark):
+    shared = [(1, -5_000, "user", "a"), (1, 1_023, "assistant", "b"), (1, 2**40, "user", "c")]
+    chosen, rejected = ([*shared, (1, None, "assistant", text)] for text in "de")
+    (pair,) = rows_of(pairs_of(spark, chosen, rejected, template=ChatTemplate("", ":", ";")))
+    assert (pair["part"], pair["usable"], pair["prompt"]) == (0, True, "user:a;assistant:b;user:c;")
+    assert (pair["chosen"], pair["rejected"]) == ("assistant:d;", "assistant:e;")
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_an_endless_conversation_has_one_fork_and_its_parts_in_order(spark):
+    chosen = [(1, 1_000 * number, "assistant", str(number)) for number in range(400)]
+    rejected = [*chosen[:250], (1, 250_000, "assistant", "wrong"), *chosen[251:]]
+    pairs = pairs_of(spark, chosen, rejected, template=ChatTemplate("", " ", ""), turns_per_part=8)
+    parts = rows_of(pairs.orderBy("part"))
+    assert [row["part"] for row in parts] == list(range(400))
+    assert {(row["fork_turn"], row["usable"]) for row in parts} == {(250_000, True)}
+    rendered = [f"assistant {number}" for number in range(400)]
+    assert [row["prompt"] for row in parts] == rendered[:250] + [""] * 150
+    assert [row["chosen"] for row in parts] == [""] * 250 + rendered[250:]
+
+
 def test_no_turns_give_no_pairs(spark):
     assert pairs_of(spark, [], []).collect() == []
