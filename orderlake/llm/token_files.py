@@ -27,14 +27,18 @@ from orderlake.llm.blobs import in_groups, open_file, publish
 from orderlake.llm.huffman import Code, code_lengths
 from orderlake.llm.texts import id_and_text
 from orderlake.llm.tokenizing import ID_TYPE, SharedTokenizer
+from orderlake.operators.ranges import CutPoints
 from orderlake.scratch import store
 from orderlake.sources import files
 
 _MAGIC = b"HUFFIDS1"
 _HEADER = "<8s4Q"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<i8")])
-_CODED = "doc_id long, n_tokens long, codes binary, blocks array<long>"
+_ORDER = ("doc_id", "tie")
+_CODED = "doc_id long, tie long, n_tokens long, codes binary, blocks array<long>"
 _IDS_AT_ONCE = 2**19
+# A corpus of more files than this has each task write several.
+_MAX_WRITERS = 2**15
 _SHARDS_PER_TASK = 10**6
 
 
@@ -72,7 +76,8 @@ def write_token_files(
             counts += np.bincount(ids, minlength=len(counts))
         yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    staged = store(id_and_text(docs).mapInArrow(tokenize, "doc_id long, ids binary"), "ids", "zstd")
+    tokenized = id_and_text(docs).mapInArrow(tokenize, "doc_id long, ids binary")
+    staged = store(tokenized.withColumn("tie", F.xxhash64("ids")), "ids", "zstd")
     totals = staged.mapInArrow(count, "id long, count long").groupBy("id").sum("count").toArrow()
     counts = np.zeros(tokenizer.vocabulary, np.int64)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
@@ -92,11 +97,13 @@ def write_token_files(
             total = documents["n_tokens"].sum().as_py()
             yield pa.record_batch({"shard": [shard], "name": [name], "n_tokens": [total]})
 
-    coded = staged.mapInArrow(encode, _CODED)
     size = counts @ lengths / 8 + counts[end_id] * (_DOCUMENT.itemsize + 8)
     shards = max(spark.sparkContext.defaultParallelism, math.ceil(size / shard_bytes))
-    order = ("doc_id", F.xxhash64("codes"))
-    ordered = coded.repartitionByRange(shards, *order).sortWithinPartitions(*order)
+    # Spark's own range partitioning would code every document twice, the first time for a sample.
+    position = F.struct(*_ORDER)
+    (cuts,) = CutPoints.sample(staged, [position], staged.count(), min(shards, _MAX_WRITERS))
+    coded = cuts.with_range(staged.mapInArrow(encode, _CODED), position, "range")
+    ordered = coded.repartitionById(cuts.count + 1, "range").sortWithinPartitions(*_ORDER)
     written = ordered.mapInArrow(write, "shard long, name string, n_tokens long")
     # The manifest has one short row per file.
     earlier = Window.partitionBy(F.col("shard") >= 0).orderBy("shard")
@@ -162,12 +169,13 @@ class Shard:
 
 def _staged_chunks(
     batches: Iterator[pa.RecordBatch], id_type: np.dtype
-) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """A bounded number of ids at a time, with their documents' rows and bounds."""
     for batch in batches:
         ids, bounds = arrays.from_binary(batch["ids"], id_type)
         for first, end in arrays.portions(bounds, _IDS_AT_ONCE):
             own = bounds[first : end + 1]
-            yield batch["doc_id"][first:end], ids[own[0] : own[-1]], own - own[0]
+            yield batch[first:end], ids[own[0] : own[-1]], own - own[0]
 
 
 def _block_starts(bounds: np.ndarray, block_ids: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,14 +185,14 @@ def _block_starts(bounds: np.ndarray, block_ids: int) -> tuple[np.ndarray, np.nd
 
 
 def _coded_documents(
-    code: Code, block_ids: int, doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray
+    code: Code, block_ids: int, rows: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray
 ) -> pa.RecordBatch:
     """Each document's codes, and the bit offsets of its blocks within them."""
     data, offsets = code.encode(ids, bounds)
     starts, counts = _block_starts(bounds, block_ids)
     within = offsets[starts] - np.repeat(offsets[bounds[:-1]], counts)
     columns = {
-        "doc_id": doc_ids,
+        **{name: rows[name] for name in _ORDER},
         "n_tokens": np.diff(bounds),
         "codes": arrays.to_binary(data, offsets[bounds] // 8),
         "blocks": arrays.to_lists(within, arrays.bounds_of(counts)),
