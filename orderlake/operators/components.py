@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.skew import find_hot_keys, salted_join
-from orderlake.scratch import materialize
+from orderlake.scratch import materialize, store
 
 
 def link_by_shared_key(holders: DataFrame) -> DataFrame:
@@ -55,7 +55,8 @@ def _shrink(edges: DataFrame) -> list[DataFrame]:
         for _ in range(2):
             renamed = salted_join(arcs, merges[-1], ["id"], hot=hubs)
             arcs = renamed.select("neighbour", "root").toDF("id", "neighbour")
-        arcs = materialize(arcs.where(F.col("id") != F.col("neighbour")).distinct())
+        # A checkpoint would keep the joins' size estimate, whose digits triple with every step.
+        arcs = store(arcs.where(F.col("id") != F.col("neighbour")).distinct(), "arcs")
     return merges
 
 

@@ -69,15 +69,15 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 
 def hot_join_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys that a join must salt. If Spark broadcasts ``lookup``: none, found without a scan."""
+    """The keys that a join must salt. A broadcast join has none, and needs no scan for them."""
     return HotKeys(F.lit(0), {}) if _is_broadcast(lookup) else find_hot_keys(facts, keys)
 
 
 def _is_broadcast(lookup: DataFrame) -> bool:
     """Spark's own size check, by the estimate and the threshold that its planner will use."""
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+    state = lookup.sparkSession._jsparkSession.sessionState()
+    plan = lookup._jdf.queryExecution().optimizedPlan()
+    return state.planner().JoinSelection().canBroadcastBySize(plan, state.conf())
 
 
 def slices_for(spark: SparkSession, rows: int) -> int:

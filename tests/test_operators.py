@@ -140,6 +140,13 @@ def test_components_follow_a_long_shuffled_chain_and_a_large_star(spark):
     assert_rows(connected_components(spark.range(301), edges), [*expected, (300, 300, 1)])
 
 
+def test_a_chain_that_needs_many_steps_is_one_component(spark):
+    nodes = spark.range(30_000)
+    edges = nodes.where("id > 0").selectExpr("id AS src", "id - 1 AS dst")
+    found = connected_components(nodes, edges).groupBy("component", "size").count()
+    assert_rows(found, [(0, 30_000, 30_000)])
+
+
 def test_the_greatest_open_span_at_any_time(spark):
     random = Random(2)
     spans = [("hot", None, 3, 7), ("hot", 55, None, 0), ("always", None, None, 1)]
