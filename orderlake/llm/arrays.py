@@ -77,6 +77,17 @@ def positions_in(known: pa.Array, wanted: pa.Array) -> np.ndarray:
     return positions
 
 
+def positions_in_sorted(known: pa.Array, wanted: pa.Array) -> np.ndarray:
+    """As :func:`positions_in` for an ascending array, in which numbers are found by bisection."""
+    if not len(known) or not pa.types.is_integer(known.type):
+        return positions_in(known, wanted)
+    known, wanted = known.to_numpy(), wanted.to_numpy()
+    # Asking in order keeps each search in the memory that the one before it has just read.
+    order, positions = np.argsort(wanted), np.empty(len(wanted), np.int64)
+    positions[order] = np.searchsorted(known, wanted[order])
+    return np.where(known.take(positions, mode="clip") == wanted, positions, -1)
+
+
 def to_struct(**fields: np.ndarray | pa.Array) -> pa.Array:
     """Equally long columns as an Arrow struct array."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import positions_in, run_sums, to_lists, to_struct
+from orderlake.llm.arrays import positions_in_sorted, run_sums, to_lists, to_struct
 from orderlake.llm.texts import Texts, per_text, texts_with, whole_text
 from orderlake.scratch import store
 
@@ -101,7 +101,7 @@ class _Lookup:
 
     def on_the_spot(self) -> Column:
         """Each text's number of ``units``, the sums over its common keys, and its ``rare`` keys."""
-        cut, names, common = self._units.cut, self.values, self._common.toArrow()
+        cut, names, common = self._units.cut, self.values, self._common.toArrow().sort_by("key")
         # A rare key has position -1, where it finds the appended zero.
         values = {name: np.append(common[name].to_numpy(), 0.0) for name in names}
         context = self.rare.sparkSession.sparkContext
@@ -111,7 +111,7 @@ class _Lookup:
             known, values = shared.value
             keys, bounds = cut(texts)
             coded = keys.dictionary_encode()
-            codes, places = coded.indices.to_numpy(), positions_in(known, coded.dictionary)
+            codes, places = coded.indices.to_numpy(), positions_in_sorted(known, coded.dictionary)
             sums = {name: run_sums(values[name][places].take(codes), bounds) for name in names}
             missed = np.flatnonzero((places < 0).take(codes))
             rare = to_lists(keys.take(missed), np.searchsorted(missed, bounds))
