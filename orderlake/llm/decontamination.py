@@ -54,7 +54,7 @@ class Rules:
     """When a passage counts as a copy of a benchmark item.
 
     Its matching windows, each of ``window`` words, must cover ``min_words`` words of the item, or
-    all of a shorter item. A template window needs ``min_fixed_words`` words that are no
+    all of a shorter item. A passage with changed slots needs ``min_fixed_words`` words that are no
     placeholders, and an item with fewer words than that is too slight to be recognised. At least
     the share ``min_consistency`` of the passage's slots must follow one substitution.
     """
@@ -72,6 +72,7 @@ class _Run(NamedTuple):
     place: int
     size: int
     is_plain: bool
+    has_fixed_word: bool
 
 
 @dataclass(frozen=True)
@@ -124,12 +125,16 @@ def _window_hashes(symbols: np.ndarray, sizes: list[int]) -> Iterator[tuple[int,
 
 @dataclass(frozen=True)
 class _Index:
-    """The windows of some benchmark items: sorted ``hashes`` and the ``places`` of their words."""
+    """The windows of some benchmark items: sorted ``hashes`` and the ``places`` of their words.
+
+    ``is_worded`` says for each place whether the window that starts there holds a fixed word.
+    """
 
     item_ids: list[int | None]
     bounds: np.ndarray
     words: pa.Array
     kinds: np.ndarray
+    is_worded: np.ndarray
     vocabulary: pa.Array
     sizes: list[int]
     hashes: np.ndarray
@@ -145,18 +150,18 @@ class _Index:
         fits = np.arange(len(item)) + size_at <= words.bounds[item + 1]
         sizes = np.unique(size_at[size_at >= rules.min_fixed_words]).tolist()
         fixed_before = np.append(0, np.cumsum(kinds == _WORD))
+        worded = fixed_before.take(np.arange(len(item)) + size_at, mode="clip") > fixed_before[:-1]
         windows = [np.empty((0, 2), np.uint64)]
-        for symbols, least_fixed in zip(words.symbols(vocabulary), (0, rules.min_fixed_words)):
+        for symbols in words.symbols(vocabulary):
             for size, hashes in _window_hashes(symbols, sizes):
                 places = np.flatnonzero(fits & (size_at == size))
-                places = places[fixed_before[places + size] - fixed_before[places] >= least_fixed]
                 windows.append(np.column_stack([hashes[places], places.astype(np.uint64)]))
         hashes, places = np.unique(np.concatenate(windows), axis=0).T.copy()
         may_hold = np.zeros(1 << (_FILTER_SLOTS_PER_WINDOW * len(hashes) + 1).bit_length(), bool)
         may_hold[_filter_slots(hashes, may_hold)] = True
         ids, plain = items["item_id"].to_pylist(), words.plain.take(words.codes)
-        places = places.astype(np.int64)
-        return cls(ids, words.bounds, plain, kinds, vocabulary, sizes, hashes, places, may_hold)
+        bounds, places = words.bounds, places.astype(np.int64)
+        return cls(ids, bounds, plain, kinds, worded, vocabulary, sizes, hashes, places, may_hold)
 
     def search(self, texts: Texts, rules: Rules) -> pa.Array:
         """For each text, its best passage of each item that it copies."""
@@ -191,7 +196,9 @@ class _Index:
 
     def _runs(self, hits: np.ndarray) -> dict[int, list[_Run]]:
         """Pair each hit with its places, a bounded number at a time, and merge neighbours."""
-        runs = defaultdict(list)
+        runs, suspects = defaultdict(list), self._suspects(hits)
+        if not len(suspects):
+            return runs
         for some in portions(bounds_of(hits[:, 2]), _PAIRS_AT_ONCE):
             hit = hits[slice(*some)]
             places = self.places[ranges(hit[:, 1], hit[:, 2])]
@@ -202,19 +209,28 @@ class _Index:
             goes_on = (np.diff(pairs, axis=0) == [1, 0, 0, 0, 0]).all(axis=1)
             firsts = np.flatnonzero(np.append(True, ~goes_on))
             pairs[firsts, 4] += np.diff(firsts, append=len(pairs)) - 1
-            for place, shift, view, item, size in pairs[firsts].tolist():
-                runs[item].append(_Run(shift, place, size, is_plain=view == 0))
+            worded = np.logical_or.reduceat(self.is_worded[pairs[:, 0]], firsts)
+            merged = np.column_stack([pairs[firsts], worded])[np.isin(pairs[firsts, 3], suspects)]
+            for place, shift, view, item, size, has_fixed_word in merged.tolist():
+                runs[item].append(_Run(shift, place, size, view == 0, bool(has_fixed_word)))
         return runs
 
+    def _suspects(self, hits: np.ndarray) -> np.ndarray:
+        """The items that share more than bare placeholders with a text, as any copied one does."""
+        telling = hits[(hits[:, 3] == 0) | self.is_worded[self.places[hits[:, 1]]]]
+        places = self.places[ranges(*np.unique(telling[:, 1:3], axis=0).T)]
+        return np.unique(np.searchsorted(self.bounds, places, "right") - 1)
+
     def _weigh(self, pairs: dict[int, int], words: _Canonical, rules: Rules) -> tuple[int, ...]:
-        """A passage's words (none if its slots disagree), changed slots and first word."""
+        """A passage's words (none if it is no copy), changed slots and first word."""
         slots = np.array([place for place in pairs if self.kinds[place] != _WORD], np.int64)
         originals = self.words.take(slots).to_pylist()
         fillers = words.plain.take(words.codes[[pairs[place] for place in slots]]).to_pylist()
         fillings = Counter(zip(self.kinds[slots].tolist(), originals, fillers))
         is_consistent = _consistent_slots(fillings) >= rules.min_consistency * len(slots)
         changed = sum(original != filler for original, filler in zip(originals, fillers))
-        return len(pairs) if is_consistent else 0, changed, min(pairs.values())
+        is_telling = not changed or len(pairs) - len(slots) >= rules.min_fixed_words
+        return len(pairs) if is_consistent and is_telling else 0, changed, min(pairs.values())
 
 
 def _filter_slots(hashes: np.ndarray, may_hold: np.ndarray) -> np.ndarray:
@@ -224,15 +240,23 @@ def _filter_slots(hashes: np.ndarray, may_hold: np.ndarray) -> np.ndarray:
 def _passages(runs: list[_Run], rules: Rules) -> Iterator[dict[int, int]]:
     """Line up runs of about the same shift, as maps from the item's words to the text's.
 
-    The plain runs are also lined up alone, so that odd slots beside a copy cannot excuse it.
+    The plain runs are also lined up alone, and so are those with a fixed word, so that odd slots
+    beside a copy cannot excuse it. A list of numbers matches itself at many shifts, so the longest
+    run decides where runs overlap.
     """
-    for lined_up in ([run for run in runs if run.is_plain], runs):
-        pairs: dict[int, int] = {}
-        for (shift, place, size, _), following in itertools.pairwise([*sorted(lined_up), None]):
-            pairs.update((word, word + shift) for word in range(place, place + size))
-            if following is None or following.shift - shift >= rules.min_fixed_words:
-                yield pairs
-                pairs = {}
+    plain = [run for run in runs if run.is_plain]
+    worded = [run for run in runs if run.has_fixed_word]
+    for lined_up in {tuple(sorted(some)) for some in (plain, worded, runs)}:
+        near: list[_Run] = []
+        for run, following in itertools.pairwise([*lined_up, None]):
+            near.append(run)
+            if following is None or following.shift - run.shift >= rules.min_fixed_words:
+                yield {
+                    word: word + shift
+                    for shift, place, size, *_ in sorted(near, key=lambda each: each.size)
+                    for word in range(place, place + size)
+                }
+                near = []
 
 
 def _consistent_slots(fillings: Counter) -> int:

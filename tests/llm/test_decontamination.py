@@ -66,6 +66,32 @@ def test_copies_are_found_with_their_changed_slots(spark, monkeypatch, block_byt
     assert reported == {number: [match] for number, match in enumerate(COPIES.values(), 100)}
 
 
+@pytest.mark.parametrize("block_bytes", [10**6, 100])
+def test_questions_that_are_mostly_slots_are_found_whole(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
+    # The questions and their restatements are made up for the test.
+    speed = "{} drove {} miles in {} hours. What was his average speed?".format
+    debt = "{0} gave {1} {2} dollars and {3} cents. How much does {4} owe {0}?".format
+    mean = "What is the mean of {}?".format
+    digits = "3 1 4 1 5 9 2 6 5 3 5 8 9 7 9 3 2 3 8 4 6 2 6 4"
+    tens, count = digits.replace(" ", "0 ") + "0", " ".join(map(str, range(24)))
+    items = [speed("Tom", 120, 3), debt("Tom", "Maria", 5, 20, "Maria"), mean(digits)]
+    expected = {
+        speed("Ann", 90, 2): ([0], [1.0], [3]),
+        debt("Ann", "Bob", 7, 50, "Bob"): ([1], [1.0], [6]),
+        mean(tens): ([2], [1.0], [24]),
+        f"{mean(tens)} {mean(count)}": ([2], [1.0], [24]),
+        debt("Ann", "Bob", 7, 50, "Cyd"): ([], [], []),
+        "Ann drove 90 miles in 2 hours. What a day!": ([], [], []),
+        f"the mean of {tens}": ([], [], []),
+        tens: ([], [], []),
+    }
+    docs = documents(spark, [*enumerate(expected)])
+    found = decontamination.find_contamination(docs, frame(spark, ITEM, [*enumerate(items)]))
+    found = found.select("doc_id", "matches.item_id", "matches.coverage", "matches.changed_slots")
+    assert_rows(found, [(number, *each) for number, each in enumerate(expected.values())])
+
+
 def test_dropping_keeps_every_other_row_unchanged(spark):
     docs, benchmark = documents(spark, [*ODD_DOCS, (7, ORIGINAL)]), frame(spark, ITEM, ITEMS)
     kept = decontamination.drop_contaminated(docs, benchmark)
