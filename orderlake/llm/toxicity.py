@@ -29,7 +29,8 @@ _VERDICT = "struct<score:double,offending:array<struct<start:long,length:long,sc
 _CUE_ODDS, _SUREST_CUE, _PRIOR_BIAS, _PRIOR_LEAK = -10.0, 2.0, -14.0, -5.0
 # The share of the texts with a true cue that are expected to be labelled toxic.
 _CUE_PURITY = 0.95
-_SIGNATURE_WORDS = 3
+_SIGNATURE_WORDS, _SIGNATURE_VALUES = 3, 8
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FIT_STEPS = 100
 
 
@@ -103,9 +104,9 @@ def train_toxicity(
     The candidate cues are the ``max_cues`` words most tied to the label. Their log-odds have
     normal priors around what each word's own counts suggest, with the deviation ``prior_spread``.
 
-    Rows with a null id or label teach nothing. Copies with one label count once, and so do most
-    near copies: else their rare words would pass for cues. Without toxic examples, the model finds
-    nothing toxic.
+    Rows with a null id or label teach nothing. Copies with one label count once, and so do near
+    copies that agree in all eight MinHash values: else their rare words would pass for cues.
+    Without toxic examples, the model finds nothing toxic.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean").alias("toxic")).dropna()
     known, draw = known.distinct(), F.xxhash64("doc_id") / 2.0**64 + 0.5
@@ -113,7 +114,7 @@ def train_toxicity(
     thinned = known.where(draw * known.count() <= 2 * max_documents)
     chosen = thinned.orderBy(draw, "toxic").limit(max_documents)
     labelled = id_and_text(docs).join(F.broadcast(chosen), "doc_id")
-    signed = labelled.withColumn("signature", per_text(_least_shingle, "long"))
+    signed = labelled.withColumn("signature", per_text(_signature, "array<long>"))
     examples = signed.groupBy("signature", "toxic").agg(F.min("text").alias("text"))
     examples = store(examples, "toxicity-examples")
     cues, evidence = _candidate_cues(examples, max_cues)
@@ -159,12 +160,15 @@ def _verdict(model: ToxicityModel, threshold: float) -> Column:
     return per_text(lambda texts: model.judge(texts, threshold), _VERDICT)
 
 
-def _least_shingle(texts: Texts) -> pa.Array:
-    """One MinHash value, which a text shares with its copies and with most of its near copies."""
+def _signature(texts: Texts) -> pa.Array:
+    """Each text's MinHash values. Texts of shingle similarity s share n with the chance s ** n."""
     hashes, bounds = texts.shingle_hashes(_SIGNATURE_WORDS)
-    least = np.full(len(texts), np.iinfo(np.int64).max)
-    np.minimum.at(least, owners(bounds), hashes.view(np.int64))
-    return pa.array(least)
+    least, owner = np.full((_SIGNATURE_VALUES, len(texts)), np.iinfo(np.int64).max), owners(bounds)
+    for values in least:
+        np.minimum.at(values, owner, hashes.view(np.int64))
+        # A one-to-one scramble puts the shingles in a fresh order for the next value.
+        hashes = (hashes ^ hashes >> np.uint64(32)) * _MULTIPLIER
+    return to_lists(least.T.ravel(), np.arange(len(texts) + 1) * _SIGNATURE_VALUES)
 
 
 def _candidate_cues(examples: DataFrame, most: int) -> tuple[pa.Array, np.ndarray]:

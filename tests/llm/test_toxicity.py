@@ -55,6 +55,26 @@ def test_many_copies_of_a_toxic_text_do_not_taint_its_other_words(model):
     assert judged(model, "An innocent zeppelin.")[0]["score"] < 0.1
 
 
+def test_unrelated_texts_that_share_a_phrase_all_teach(spark):
+    # Made up for the test: every text ends in the phrase that has the least hash of many.
+    phrases = [f"posted in forum{number}" for number in range(20_000)]
+    footer = phrases[Texts.of(phrases).shingle_hashes(3)[0].view("i8").argmin()]
+    rows, labels = [], []
+    for number in range(210):
+        word = INSULTS[number % 3] if number % 7 == 0 else "too"
+        rows.append((number, f"{prose(40, number)}. You {word}!\n{footer}"))
+        labels.append((number, int(number % 7 == 0)))
+    taught = toxicity.train_toxicity(documents(spark, rows), frame(spark, LABELS, labels))
+    assert all(each["score"] > 0.8 for each in judged(taught, *INSULTS))
+    assert judged(taught, footer)[0]["score"] < 0.1
+
+
+def test_near_copies_share_a_signature():
+    texts = Texts.of([LONG_TEXT, f"{LONG_TEXT} and more", prose(60, seed=1)])
+    original, near_copy, other = toxicity._signature(texts).to_pylist()
+    assert original == near_copy != other
+
+
 def test_odd_rows_are_scored_and_filtered_one_by_one(spark, model):
     docs = documents(spark, [*ODD_DOCS, (7, "dimwit"), (None, "oaf")])
     scored = rows_of(toxicity.score_toxicity(docs, model))
