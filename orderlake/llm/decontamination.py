@@ -12,7 +12,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,15 +20,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from xxhash import xxh64_intdigest
 
 from orderlake.llm import slot_words
 from orderlake.llm.arrays import bounds_of, owners, portions, positions_in, ranges
-from orderlake.llm.texts import Texts, byte_class, per_text, whole_text
+from orderlake.llm.texts import Texts, byte_class, per_text, texts_with, whole_text
 from orderlake.operators.skew import salted_join
 from orderlake.scratch import store
 
-# So much benchmark text is indexed and broadcast at once. The index is about ten times as large.
+# So much benchmark text is indexed at once, at most. The index is about ten times as large.
 BLOCK_BYTES = 8 * 2**20
 
 _WORD, _NUMBER, _NAME, _UNIT = range(4)
@@ -47,6 +48,7 @@ _MATCH = pa.struct(
         "item_id": pa.int64(),
     }
 )
+_FOUND = pa.schema({"digest": pa.string(), "match": _MATCH})
 
 
 @dataclass(frozen=True)
@@ -111,6 +113,12 @@ class _Canonical:
         places = positions_in(vocabulary, forms.dictionary)[forms.indices.to_numpy()] + 1
         return (form[self.codes] for form in places.astype(np.uint64).reshape(2, -1))
 
+    def hashed(self) -> Iterator[np.ndarray]:
+        """As :meth:`symbols`, but by hash, so that tasks agree without sharing a vocabulary."""
+        for form in (self.plain, self.template):
+            spelled = form.cast(pa.binary()).to_pylist()
+            yield np.fromiter(map(xxh64_intdigest, spelled), np.uint64, len(form))[self.codes]
+
 
 def _window_hashes(symbols: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, np.ndarray]]:
     """For each size, the hash of the window that starts at each word."""
@@ -291,27 +299,89 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: Rules = Rule
 
 
 def _with_matches(docs: DataFrame, row: Column, benchmark: DataFrame, rules: Rules) -> DataFrame:
-    """Each document's ``row`` and ``matches``. The benchmark is broadcast in measured blocks.
+    """Each document's ``row`` and ``matches``.
 
-    One block needs no shuffle. With more, a task holds one at a time: each takes a pass over the
-    corpus, and what they find is joined back by the digest of the text.
+    A benchmark that measures one block is broadcast, and needs no shuffle. A larger one stays in
+    Spark, and what is found with it is joined back by the digest of the text.
     """
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / BLOCK_BYTES)
-    context, matches_type = docs.sparkSession.sparkContext, from_arrow_type(pa.list_(_MATCH))
-
-    def in_block(block: int) -> Column:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = context.broadcast(vars(_Index.of(chosen.toArrow(), rules)))
-        found = per_text(lambda texts: _Index(**index.value).search(texts, rules), matches_type)
-        return found.alias("matches")
-
     if blocks == 1:
-        return docs.select(row.alias("row"), in_block(0))
-    digest = F.sha2("text", 256).alias("digest")
-    passes = (docs.select(digest, F.explode(in_block(n)).alias("match")) for n in range(blocks))
-    found = reduce(DataFrame.union, (store(each, "benchmark-matches") for each in passes))
+        index = docs.sparkSession.sparkContext.broadcast(vars(_Index.of(items.toArrow(), rules)))
+        matches_type = from_arrow_type(pa.list_(_MATCH))
+        matches = per_text(lambda texts: _Index(**index.value).search(texts, rules), matches_type)
+        return docs.select(row.alias("row"), matches.alias("matches"))
+    digest = F.sha2(whole_text(), 256).alias("digest")
+    meetings = _meetings(docs.select(digest, whole_text().alias("text")), items, blocks, rules)
+    found = meetings.mapInArrow(partial(_check, rules=rules), from_arrow_schema(_FOUND))
     by_text = found.groupBy("digest").agg(F.collect_set("match").alias("matches"))
     keyed = docs.select(row.alias("row"), digest, "doc_id")
     joined = salted_join(keyed, store(by_text, "copying-texts"), ["digest"], "left", ["doc_id"])
     return joined.select("row", F.coalesce("matches", F.array()).alias("matches"))
+
+
+def _meetings(texts: DataFrame, items: DataFrame, blocks: int, rules: Rules) -> DataFrame:
+    """Each distinct text with the ``items`` it shares a window with, at most a block in a row.
+
+    Texts and items are keyed by their hashes. A collision only adds a pair for the slot check.
+    """
+    key = F.xxhash64("text")
+
+    def windows_of(table: DataFrame, sizes: list[int] | None) -> DataFrame:
+        windows = partial(_windows, rules=rules, sizes=sizes)
+        keyed = table.select(key.alias("key"), "text")
+        return keyed.mapInArrow(windows, "key long, size long, hash long")
+
+    items = store(items.repartition(blocks), "benchmark-items")
+    asked = store(windows_of(items, None).toDF("item", "size", "hash"), "benchmark-windows")
+    sizes = [size for (size,) in asked.select("size").distinct().collect()]
+    shared = salted_join(windows_of(texts, sizes).drop("size"), asked.drop("size"), ["hash"])
+    pairs = store(shared.select("key", "item").distinct(), "window-sharers")
+    whole = items.select(key.alias("item"), F.struct("item_id", "text").alias("whole"))
+    block = F.pmod(F.xxhash64("whole"), F.lit(blocks)).alias("block")
+    listed = salted_join(pairs, whole, ["item"]).groupBy("key", block)
+    keys = pairs.select("key").distinct()
+    sharers = texts.withColumn("key", key).join(keys, "key", "left_semi").distinct()
+    return sharers.join(listed.agg(F.collect_list("whole").alias("items")), "key")
+
+
+def _windows(
+    batches: Iterator[pa.RecordBatch], rules: Rules, sizes: list[int] | None
+) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct windows of the ``sizes``, or without them of the size of an item's.
+
+    Any copy shares a plain window or one with a fixed word, so windows of bare placeholders need
+    not be joined. The slot check still sees them.
+    """
+    for texts, keys in texts_with(batches, "key"):
+        words = _Canonical.of(texts)
+        owner = owners(words.bounds)
+        size_at = np.minimum(np.diff(words.bounds), rules.window)[owner]
+        own_sizes = np.unique(size_at[size_at >= rules.min_fixed_words]).tolist()
+        room = words.bounds[owner + 1] - np.arange(len(owner))
+        fixed_before = bounds_of(words.kinds[words.codes] == _WORD)
+        for is_template, symbols in enumerate(words.hashed()):
+            for size, hashes in _window_hashes(symbols, own_sizes if sizes is None else sizes):
+                places = np.flatnonzero((room >= size) & ((size_at == size) | (sizes is not None)))
+                if is_template:
+                    # Without a placeholder, the window is the same as its plain form.
+                    fixed = fixed_before[places + size] - fixed_before[places]
+                    places = places[(fixed > 0) & (fixed < size)]
+                columns = {
+                    "key": keys.take(owner[places]),
+                    "size": np.full(len(places), size),
+                    "hash": hashes[places].view(np.int64),
+                }
+                distinct = pa.table(columns).group_by(list(columns), use_threads=False)
+                yield from distinct.aggregate([]).to_batches()
+
+
+def _check(batches: Iterator[pa.RecordBatch], rules: Rules) -> Iterator[pa.RecordBatch]:
+    """Search each whole text for the items listed beside it. Returns a row per match."""
+    for batch in batches:
+        found = []
+        for digest, text, items in zip(batch["digest"], batch["text"], batch["items"]):
+            index = _Index.of(pa.Table.from_struct_array(items.values), rules)
+            (matches,) = index.search(Texts.of([text.as_py()]), rules).to_pylist()
+            found += [{"digest": digest.as_py(), "match": match} for match in matches]
+        yield pa.RecordBatch.from_pylist(found, _FOUND)

@@ -104,6 +104,19 @@ def test_a_text_that_repeats_one_window_endlessly_is_one_match(spark):
     assert_rows(found.select("matches.item_id", "matches.coverage"), [([9], [1.0])])
 
 
+def test_a_large_benchmark_is_never_collected_and_gives_the_same_matches(
+    spark, monkeypatch, as_if_large
+):
+    rows = [*enumerate([*COPIES, *LOOK_ALIKES, *[ORIGINAL] * 15], 100), *ODD_DOCS]
+    docs, benchmark = documents(spark, rows), frame(spark, ITEM, [*ITEMS, (7, ORIGINAL)])
+    expected = rows_of(decontamination.find_contamination(docs, benchmark))
+    with monkeypatch.context() as patched:
+        patched.setattr(decontamination, "BLOCK_BYTES", 100)
+        patched.setattr(type(benchmark), "toArrow", lambda _: pytest.fail("a table was collected"))
+        found = decontamination.find_contamination(docs, benchmark)
+    assert_same_rows(rows_of(found), expected)
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, ODD_DOCS), frame(spark, ITEM, ITEMS)
     assert decontamination.drop_contaminated(docs, frame(spark, ITEM, [])).count() == len(ODD_DOCS)
