@@ -38,16 +38,15 @@ class Forest:
 def least_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to ``nodes`` (``node``, ``least_id``) the least id reachable, as ``component_id``.
 
-    ``links`` has the nodes ``src`` and ``dst``. Tasks of about ``LINKS_PER_TASK`` links reduce
-    them to stars. Where that takes several tasks, their stars are merged by contraction.
+    ``links`` has the nodes ``src`` and ``dst``. Several tasks, each of at most about
+    ``LINKS_PER_TASK`` links, reduce them to stars, which are then merged by contraction.
     """
     links = store(links.select("src", "dst"), "links")
-    tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    tasks = max(2, cores, math.ceil(links.count() / LINKS_PER_TASK))
     stars = store(links.repartition(tasks).mapInArrow(_stars, "src long, dst long"), "stars")
-    members = stars.union(stars.select("dst", "dst").distinct()).toDF("node", "root")
-    if tasks > 1:
-        merged = connected_components(members.select(F.col("node").alias("id")).distinct(), stars)
-        members = merged.select("id", "component").toDF("node", "root")
+    ends = stars.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    members = connected_components(ends, stars).select("id", "component").toDF("node", "root")
     members = store(members.join(nodes.select("node", "least_id"), "node"), "members")
     least = members.groupBy("root").agg(F.min("least_id").alias("component_id"))
     linked = salted_join(members, least, ["root"]).select("node", "component_id")
