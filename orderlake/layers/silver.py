@@ -1,14 +1,17 @@
 """Silver: flat, typed, de-duplicated order lines and customer records."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions.cleaning import read_date, to_cents
+from orderlake.functions.aggregates import or_zero
+from orderlake.functions.cleaning import read_date, read_item, to_cents
 from orderlake.functions.derived import full_name
 from orderlake.layers.mode import Mode
-from orderlake.operators.skew import HotKeys, find_hot_keys, salted_join
+from orderlake.operators.key_filter import KeyFilter
+from orderlake.operators.skew import HotKeys, find_hot_keys, is_broadcast, salted_join
 from orderlake.operators.totals import with_grand_total
 from orderlake.schemas import ORDER_FIELDS
 
@@ -26,6 +29,9 @@ LINE_COLUMNS = (
     "total_amount",
 )
 
+# Within one array Spark compares every pair of items, so a longer list is cheaper to shuffle.
+_MAX_ITEMS_IN_PLACE = 64
+
 
 def normalize_dates(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn text columns into dates; unreadable text becomes null."""
@@ -105,30 +111,47 @@ def silver_orders(bronze: DataFrame, mode: Mode = Mode.DOCUMENTED) -> DataFrame:
     """The distinct clean lines of all order documents, with their ``item_count``.
 
     Identical lines collapse, also within one document. Differing versions of an order all stay.
+    ``bronze`` is read more than once, so it must be stored or materialized.
     """
     if Mode(mode) is Mode.LITERAL:
         return dedupe_rows(with_item_count(to_lines(clean_order_fields(bronze), mode), mode))
-    gathered, hot = _distinct_lines(bronze)
-    lines = _count_gathered_orders(gathered)
-    return lines if hot is None else lines.unionByName(_count_hot_orders(hot))
+    lone, gathered, hot = _distinct_lines(bronze)
+    return _union(_count_gathered_orders(gathered), hot and _count_hot_orders(hot), lone)
 
 
 def order_lines(bronze: DataFrame) -> DataFrame:
     """The lines of :func:`silver_orders` without their ``item_count``."""
-    gathered, hot = _distinct_lines(bronze)
-    return gathered.drop("_order") if hot is None else gathered.drop("_order").unionByName(hot)
+    lone, gathered, hot = _distinct_lines(bronze)
+    return _union(gathered.drop("_order"), hot, lone and lone.drop("item_count"))
+
+
+def _union(*parts: DataFrame | None) -> DataFrame:
+    return reduce(DataFrame.unionByName, (part for part in parts if part is not None))
+
+
+def _lone_lines(cleaned: DataFrame) -> DataFrame:
+    """The distinct, counted lines of documents that are each the only one of their order."""
+    distinct = cleaned.withColumn("items", F.array_distinct(F.transform("items", read_item)))
+    quantity = F.aggregate("items", F.lit(0).cast("bigint"), lambda n, item: n + item["quantity"])
+    return to_lines(distinct.withColumn("item_count", or_zero(quantity)), keep=["item_count"])
 
 
-def _distinct_lines(bronze: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The gathered lines of ordinary orders, and the lines of hot orders if there are any.
+def _distinct_lines(bronze: DataFrame) -> tuple[DataFrame | None, DataFrame, DataFrame | None]:
+    """The lines of lone documents, the gathered lines of other orders, and those of hot orders.
 
-    One shuffle of the compact documents serves both the de-duplication and a count per order.
+    A document that shares its order with no other needs no shuffle; only in a small table is it
+    not worth finding those. For the rest, one shuffle of the compact documents serves both the
+    de-duplication and a count per order.
     """
-    cleaned = clean_order_fields(bronze)
+    cleaned, lone = clean_order_fields(bronze), None
     hot = find_hot_keys(cleaned, ORDER_FIELDS)
+    if not is_broadcast(bronze):
+        marked = KeyFilter.of(cleaned, ORDER_FIELDS, min_rows=2).mark(cleaned, "_shared")
+        moves = F.col("_shared") | (or_zero(F.array_size("items")) > _MAX_ITEMS_IN_PLACE)
+        cleaned, lone = marked.where(moves), _lone_lines(marked.where(~moves))
     gathered = to_lines(_gather_orders(cleaned.where(~hot.holds_row)), keep=["_order"])
     hot_lines = dedupe_rows(to_lines(cleaned.where(hot.holds_row))) if hot else None
-    return dedupe_rows(gathered), hot_lines
+    return lone, dedupe_rows(gathered), hot_lines
 
 
 def flatten_address(customers: DataFrame) -> DataFrame:

@@ -23,13 +23,13 @@ def cluster(frame: DataFrame, keys: Sequence[str], files: int | None = None) ->
         raise ValueError("clustering needs at least one key")
     # Equal keys are told apart by a hash of the row, so a hot key can span several files.
     hashable = [name for name, kind in frame.dtypes if "map<" not in kind and "variant" not in kind]
-    placed = frame.withColumn("_tie", F.xxhash64(*hashable))
-    if len(keys) == 1:
-        placed = placed.withColumn("_place", F.col(keys[0]))
-    else:
-        placed = _with_z_value(placed, keys, files)
-    ranges = [files, "_place", "_tie"] if files else ["_place", "_tie"]
-    return placed.repartitionByRange(*ranges).sortWithinPartitions("_place").select(*frame.columns)
+    # The hash would not compress, so it stays an expression and is not shuffled with the row.
+    placed, place, tie = frame, keys[0], F.xxhash64(*hashable)
+    if len(keys) > 1:
+        ranked = _with_z_value(frame.withColumn("_tie", tie), keys, files)
+        placed, place = ranked.select(*frame.columns, "_place"), "_place"
+    ranges = [files, place, tie] if files else [place, tie]
+    return placed.repartitionByRange(*ranges).sortWithinPartitions(place).select(*frame.columns)
 
 
 def spread(frame: DataFrame, by: str) -> DataFrame:

@@ -70,10 +70,10 @@ def find_hot_keys(frame: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 def hot_join_keys(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys that a join must salt. A broadcast join has none, and needs no scan for them."""
-    return HotKeys(F.lit(0), {}) if _is_broadcast(lookup) else find_hot_keys(facts, keys)
+    return HotKeys(F.lit(0), {}) if is_broadcast(lookup) else find_hot_keys(facts, keys)
 
 
-def _is_broadcast(lookup: DataFrame) -> bool:
+def is_broadcast(lookup: DataFrame) -> bool:
     """Spark's own size check, by the estimate and the threshold that its planner will use."""
     state = lookup.sparkSession._jsparkSession.sessionState()
     plan = lookup._jdf.queryExecution().optimizedPlan()

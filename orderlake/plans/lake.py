@@ -15,7 +15,7 @@ from orderlake.parallel import run_together
 from orderlake.schemas import MONEY_TOTAL
 from orderlake.scratch import new_folder
 from orderlake.sources import files
-from orderlake.sources.tables import overwrite_table, read_table
+from orderlake.sources.tables import overwrite_table, parquet_compression, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -96,7 +96,8 @@ class Lake:
         Clustering is part of this one write, so no table has to be rewritten afterwards.
         """
         started = time.monotonic()
-        stored = overwrite_table(TABLES[name].arrange(frame), self.path(name), self.fmt)
+        options = {"compression": parquet_compression(self.spark)} if self.fmt == "parquet" else {}
+        stored = overwrite_table(TABLES[name].arrange(frame), self.path(name), self.fmt, **options)
         logger.info("Replaced %s in %.1f s", self.path(name), time.monotonic() - started)
         return stored
 

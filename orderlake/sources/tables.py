@@ -18,6 +18,11 @@ WRITE_OPTIONS = {
 }
 
 
+def parquet_compression(spark: SparkSession) -> str:
+    """The codec that the session names, or else Zstandard, for its smaller files."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def read_table(
     spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None
 ) -> DataFrame:
