@@ -35,7 +35,7 @@ def kpi_tables(
     """:func:`orders_analytics` and :func:`sales_metrics`, with all their KPIs from one pass."""
     measured = (
         F.struct(*(value.alias(name) for name, value in named.items()))
-        for named in (kpis.order_kpis(mode), kpis.sales_kpis(mode))
+        for named in (kpis.order_kpis(mode, orders.columns), kpis.sales_kpis(mode, orders.columns))
     )
     figures = materialize(orders.agg(*measured).toDF("orders", "sales"))
     products = kpis.product_revenue(lines, mode, figures.select("orders.total_revenue"))
@@ -65,7 +65,7 @@ def order_details(orders: DataFrame, customers: DataFrame, hot: HotKeys | None =
 def regional_sales(details: DataFrame) -> DataFrame:
     """Sales, order volume and the span of order dates per region of :func:`order_details`."""
     return details.groupBy("region").agg(
-        *_sales_and_orders(),
+        *_sales_and_orders(details),
         money_mean().alias("average_order_value"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
@@ -74,18 +74,18 @@ def regional_sales(details: DataFrame) -> DataFrame:
 
 def sales_by_customer(orders: DataFrame) -> DataFrame:
     """Revenue and order count per ``customer_id``, unknown and missing ones included."""
-    return orders.groupBy("customer_id").agg(*_sales_and_orders())
+    return orders.groupBy("customer_id").agg(*_sales_and_orders(orders))
 
 
 def sales_trend_monthly(orders: DataFrame) -> DataFrame:
     """Sales per calendar month that has orders; undated orders form a row of their own."""
     month = F.month("order_date").alias("month")
-    return orders.groupBy(order_year(), month).agg(*_sales_and_orders())
+    return orders.groupBy(order_year(), month).agg(*_sales_and_orders(orders))
 
 
 def sales_trend_yearly(orders: DataFrame) -> DataFrame:
     """Sales per calendar year that has orders; undated orders form a row of their own."""
-    return orders.groupBy(order_year()).agg(*_sales_and_orders())
+    return orders.groupBy(order_year()).agg(*_sales_and_orders(orders))
 
 
 def order_fulfillment(orders: DataFrame) -> DataFrame:
@@ -103,5 +103,5 @@ def customer_directory(
     return placed.select("customer_id", name, "state", "region", "registration_date", "tenure")
 
 
-def _sales_and_orders() -> list[Column]:
-    return [money_sum().alias("total_sales"), F.count_distinct("order_id").alias("total_orders")]
+def _sales_and_orders(rows: DataFrame) -> list[Column]:
+    return [money_sum().alias("total_sales"), kpis.order_count(rows.columns).alias("total_orders")]

@@ -16,9 +16,13 @@ from orderlake.functions.derived import (
     line_revenue,
 )
 from orderlake.layers.mode import Mode
+from orderlake.operators.key_filter import KeyFilter
+from orderlake.operators.skew import is_broadcast
 from orderlake.operators.totals import attach_kpis
 from orderlake.schemas import MONEY_TOTAL, ORDER_FIELDS
 
+_SHARES_NUMBER = "_shares_number"
+
 
 def with_fulfillment_time(orders: DataFrame) -> DataFrame:
     """Add the days from ordering to shipping."""
@@ -56,9 +60,27 @@ def counted_rows(lines: DataFrame, mode: Mode = Mode.DOCUMENTED) -> DataFrame:
     return lines if Mode(mode) is Mode.LITERAL else order_rollup(lines)
 
 
-def order_kpis(mode: Mode = Mode.DOCUMENTED) -> dict[str, Column]:
-    """Revenue, quantity and fulfillment aggregates over :func:`counted_rows`."""
-    numbered_orders = F.count_distinct("order_id")
+def mark_shared_numbers(stored: DataFrame) -> DataFrame:
+    """Mark the rows whose ``order_id`` may be another's too, unless the table is small."""
+    if is_broadcast(stored):
+        return stored
+    return KeyFilter.of(stored, ["order_id"], min_rows=2).mark(stored, _SHARES_NUMBER)
+
+
+def order_count(columns: Sequence[str] = ()) -> Column:
+    """The exact count of distinct order numbers, over rows with these columns.
+
+    After :func:`mark_shared_numbers` only the marked numbers are shuffled. Any other occurs once.
+    """
+    if _SHARES_NUMBER not in columns:
+        return F.count_distinct("order_id")
+    shared, number = F.col(_SHARES_NUMBER), F.col("order_id")
+    return F.count(F.when(~shared, number)) + F.count_distinct(F.when(shared, number))
+
+
+def order_kpis(mode: Mode = Mode.DOCUMENTED, columns: Sequence[str] = ()) -> dict[str, Column]:
+    """Revenue, quantity and fulfillment aggregates over :func:`counted_rows` with ``columns``."""
+    numbered_orders = order_count(columns)
     if Mode(mode) is Mode.LITERAL:
         quantity, items = F.sum("quantity"), _wide_item_sum()
         # The lines without an order number form one more order.
@@ -78,9 +100,9 @@ def order_kpis(mode: Mode = Mode.DOCUMENTED) -> dict[str, Column]:
     }
 
 
-def sales_kpis(mode: Mode = Mode.DOCUMENTED) -> dict[str, Column]:
-    """Sales, fulfillment and shipping aggregates over :func:`counted_rows`."""
-    rows, orders = F.count("*"), F.count_distinct("order_id")
+def sales_kpis(mode: Mode = Mode.DOCUMENTED, columns: Sequence[str] = ()) -> dict[str, Column]:
+    """Sales, fulfillment and shipping aggregates over :func:`counted_rows` with ``columns``."""
+    rows, orders = F.count("*"), order_count(columns)
     if Mode(mode) is Mode.LITERAL:
         sales = (F.sum("total_amount") * rows).cast(MONEY_TOTAL)
         quantity = F.sum("quantity")

@@ -107,11 +107,12 @@ def publish_gold(
     """Write the gold tables from stored silver: two in literal mode, otherwise eight."""
     if _checked_mode(lake, mode) is Mode.LITERAL:
         return _publish_kpis(lake, lines, lines, mode)
-    orders = store(kpis.order_rollup(lines), "orders")
+    orders = store(kpis.order_rollup(lines), "orders", "zstd")
+    marked = kpis.mark_shared_numbers(orders)
     totals, reports, regional = run_together(
         lake.spark,
-        lambda: _publish_kpis(lake, orders, lines, mode),
-        lambda: lake.write_all(**_reports(orders, customers, as_of)),
+        lambda: _publish_kpis(lake, marked, lines, mode),
+        lambda: lake.write_all(**_reports(marked, customers, as_of)),
         lambda: _publish_regional(lake, gold.order_details(orders, customers, hot_customers)),
     )
     return totals | reports | regional
@@ -135,8 +136,8 @@ def _reports(orders: DataFrame, customers: DataFrame, as_of: date | None) -> dic
 
 def _publish_regional(lake: Lake, details: DataFrame) -> dict[str, DataFrame]:
     # Clustering samples its input first, which would run the join twice.
-    details = store(details, "order-details")
-    sales = gold.regional_sales(details)
+    details = store(details, "order-details", "zstd")
+    sales = gold.regional_sales(kpis.mark_shared_numbers(details))
     return lake.write_all(gold_order_details=details, gold_regional_sales=sales)
 
 
