@@ -10,6 +10,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators.key_filter import KeyFilter
+
 HOT_ROWS_SETTING = "spark.orderlake.hotKeyRows"
 DEFAULT_HOT_ROWS = 10_000
 
@@ -133,6 +135,10 @@ class KeySet:
         """The rows that have one of the keys."""
         return self._filter(rows.where(self._in_ranges) if self._is_small else rows, "left_semi")
 
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """As :meth:`keep`, for a table of which little matches: only likely rows are shuffled."""
+        return self.keep(rows if self._is_small else self._key_filter.split(rows)[0])
+
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
         return self._filter(rows, "left_anti")
@@ -142,6 +148,10 @@ class KeySet:
             return rows.join(F.broadcast(self._keys), self.key, how)
         return salted_join(rows, self._keys.distinct(), [self.key], how)
 
+    @cached_property
+    def _key_filter(self) -> KeyFilter:
+        return KeyFilter.of(self._keys, [self.key])
+
     @cached_property
     def _in_ranges(self) -> str:
         keys = sorted(self._keys.toArrow()[0].unique().to_pylist())

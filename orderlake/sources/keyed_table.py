@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from orderlake.operators.key_filter import KeyFilter
 from orderlake.operators.layout import cluster
-from orderlake.operators.skew import KeySet
+from orderlake.operators.skew import KeySet, is_broadcast
 from orderlake.sources import files
-from orderlake.sources.tables import WRITE_OPTIONS
+from orderlake.sources.tables import WRITE_OPTIONS, parquet_compression
 
 _SNAPSHOT, _INCREMENT = "snapshot", "increment"
 
+# A smaller snapshot is shuffled sooner than its replaced rows are told from the others.
+_LARGE_SNAPSHOT_BYTES = 16 * 2**20
+
 _BOOKKEEPING = (
     StructField("_version", LongType()),
     StructField("_is_row", BooleanType()),
@@ -54,18 +58,23 @@ class KeyedTable:
         snapshot, increments = self._chain(as_of)
         rows = self._read(self.schema, snapshot)
         if only:
-            rows = only.keep(rows).select(*self.schema.names)
+            rows = only.look_up(rows).select(*self.schema.names)
         if not increments:
             return rows
         log = self._read_log(increments.values())
-        added = only.keep(log.where("_is_row")) if only else log.where("_is_row")
+        added = only.look_up(log.where("_is_row")) if only else log.where("_is_row")
         if only and only.key == self.key:
-            log = only.keep(log)
+            log = only.look_up(log)
         if self.key:
-            replaced = log.where("_replaces_key").select(self.key, "_version").toDF("_key", "_by")
-            # Both sides are plain scans, so adaptive execution can split a hot key's rows.
+            removals = log.where("_replaces_key")
+            replaced = removals.select(self.key, "_version").toDF("_key", "_by")
+            untouched = None
+            if not (only or self._size(snapshot) < _LARGE_SNAPSHOT_BYTES or is_broadcast(replaced)):
+                rows, untouched = KeyFilter.of(removals, [self.key]).split(rows)
+            # Neither side is shuffled before, so adaptive execution can split a hot key's rows.
             same_key = F.col(self.key) == F.col("_key")
             rows = rows.join(replaced, same_key, "left_anti")
+            rows = rows if untouched is None else rows.unionByName(untouched)
             added = added.join(replaced, same_key & (F.col("_version") < F.col("_by")), "left_anti")
         return rows.unionByName(added.select(*rows.columns))
 
@@ -155,7 +164,8 @@ class KeyedTable:
             # Rebalancing gives each key few files, yet splits a key too large for one task.
             named = frame.withColumn("key", F.col(self.key))
             writer = named.hint("rebalance", "key").write.partitionBy("key")
-        writer.options(**WRITE_OPTIONS).parquet(self._folder(version, kind), mode="overwrite")
+        writer = writer.options(**WRITE_OPTIONS, compression=parquet_compression(self.spark))
+        writer.parquet(self._folder(version, kind), mode="overwrite")
 
     def _written(self) -> list[tuple[int, str]]:
         """The number and kind of every version that was begun, newest first."""
