@@ -9,7 +9,7 @@ import posixpath
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import groupby
 
 import pyarrow as pa
@@ -20,6 +20,7 @@ from orderlake.functions.aggregates import or_zero
 from orderlake.operators.layout import cluster
 from orderlake.parallel import run_together
 from orderlake.plans.lake import Lake
+from orderlake.session import with_settings
 from orderlake.sources import files as folders
 from orderlake.sources.tables import PLAIN_FORMATS, overwrite_table, read_table
 
@@ -27,6 +28,9 @@ TARGET_FILE_BYTES = 128 * 2**20
 
 # Optimizing cuts no partition into files of fewer rows.
 _LEAST_FILE_ROWS = 1_000
+# Clustering sorts about this many rows, or stored bytes, at a time, however large a file is.
+_SORT_ROWS = 1_000_000
+_SORT_BYTES = 16 * 2**20
 _STAGED_PREFIX = "partition-"
 _SCHEME = r"^[^/]*:/+"
 _FILE_NUMBERS = pa.schema({"_file": pa.string(), "file_no": pa.int32()})
@@ -37,6 +41,7 @@ class _Folder:
     """A table, or one partition of it, with what the listing of its files tells."""
 
     rows: DataFrame
+    path: str
     fmt: str
     files: int
     size: int
@@ -49,7 +54,11 @@ class _Folder:
         paths = [path] if fmt in PLAIN_FORMATS else rows.inputFiles()
         sizes = or_zero(F.sum("length")), or_zero(F.max("length")), F.max_by("path", "length")
         listing = spark.read.load(paths, "binaryFile")
-        return cls(rows, fmt, *listing.agg(F.count("*"), *sizes).first())
+        return cls(rows, path, fmt, *listing.agg(F.count("*"), *sizes).first())
+
+    @cached_property
+    def row_count(self) -> int:
+        return self.rows.count()
 
     def files_of(self, target_bytes: int) -> int:
         """How many files of that size the rows need; never more than now, if none is too large."""
@@ -70,7 +79,7 @@ class _Folder:
         self.copy(self.rows.coalesce(count) if is_even or count == 1 else self._cut(count), target)
         copy = self.open(self.rows.sparkSession, target, self.fmt)
         while copy.largest > 2 * target_bytes:
-            if count >= self.rows.count():
+            if count >= self.row_count:
                 raise ValueError(f"a single row takes more than twice {target_bytes} bytes")
             count = math.ceil(count * copy.largest / target_bytes)
             self.copy(self._cut(count), target)
@@ -78,8 +87,18 @@ class _Folder:
         return copy.rows
 
     def cluster(self, target: str, keys: Sequence[str], files: int | None) -> DataFrame:
+        """A large file is written from consecutive key ranges, each sorted in memory on its own."""
+        spark, schema = self.rows.sparkSession, self.rows.schema
         files = files or self.files_of(TARGET_FILE_BYTES)
-        return self.copy(cluster(self.rows, keys, files), target)
+        per_file = math.ceil(max(self.row_count / _SORT_ROWS, self.size / _SORT_BYTES) / files)
+        if per_file <= 1:
+            return self.copy(cluster(self.rows, keys, files), target)
+        # Coalescing joins neighbours, in order, only if it is planned before the shuffle has run.
+        # Adaptive execution plans it afterwards, and groups the ranges by where their data lies.
+        planned_ahead = with_settings(spark, {"spark.sql.adaptive.enabled": "false"})
+        rows = read_table(planned_ahead, self.path, self.fmt, schema)
+        self.copy(cluster(rows, keys, files * per_file).coalesce(files), target)
+        return read_table(spark, target, self.fmt, schema)
 
     def _cut(self, count: int) -> DataFrame:
         """Equal runs of the rows in their stored order, so that sorted data stays as compact."""
@@ -167,7 +186,7 @@ def _optimize(
     if folders.exists(lake.spark, seal(path)) and not folders.exists(lake.spark, staged):
         return
     source = _Folder.open(lake.spark, path, lake.fmt)
-    count = max_files and min(max_files, source.rows.count() // _LEAST_FILE_ROWS or 1)
+    count = max_files and min(max_files, source.row_count // _LEAST_FILE_ROWS or 1)
     if keys:
         source.cluster(staged, keys, count)
     else:

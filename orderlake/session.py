@@ -23,3 +23,13 @@ def build_session(
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("orderlake").config(map=_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session that differs in these settings, so that jobs of the first keep theirs."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    for name, value in (spark.conf.getAll | dict(settings)).items():
+        if initial.get(name) != value:
+            session.conf.set(name, value)
+    return session

@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 class Shuffled(NamedTuple):
     rows: int
     size: int
+    spilled: int
 
 
 def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> Shuffled:
-    """The rows and bytes that all stages of an action write to shuffles."""
+    """The rows and bytes that all stages of an action write to shuffles, and the bytes spilled."""
     context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
     group = uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -28,4 +29,5 @@ def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> Shuffled:
     return Shuffled(
         sum(stage.shuffleWriteRecords() for stage in stages),
         sum(stage.shuffleWriteBytes() for stage in stages),
+        sum(stage.diskBytesSpilled() for stage in stages),
     )
